@@ -1,0 +1,138 @@
+"""How sales respond to price, and how many units each product will sell next week."""
+
+from bisect import bisect_right
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelftrack.functions.numbers import or_zero, ratio
+from shelftrack.operators.calendar import sales
+from shelftrack.reports.history import with_previous_snapshot
+from shelftrack.reports.pricing import priced
+from shelftrack.schemas import PRODUCT_KEY
+from shelftrack.sources.scratch import materialize
+
+WEEK = 7
+
+_HALF_LIFE_DAYS = 21
+_SALE_LIFT_RANGE = (1.0, 3.0)
+# The chance that a product leaves the sites on any one day. Its snapshots go on, unchanged.
+_DAILY_DROPOUT = 0.01
+
+
+def price_elasticity(history: DataFrame) -> DataFrame:
+    """For each source and category, the slope of log daily sales on log price.
+
+    Every product has its own intercept, so only its own price changes count.
+    """
+    units = F.col("sold_count") - F.col("previous_sold")
+    observed = priced(with_previous_snapshot(history)).where(
+        (F.datediff("crawl_date", "previous_date") == 1)
+        & (F.col("previous_sold") > 0)
+        & (F.col("previous_sold") < F.col("sold_count"))
+    )
+    x, y, days = F.log("price"), F.log(units), F.count("*")
+    products = observed.groupBy(*PRODUCT_KEY, "category").agg(
+        days.alias("days"),
+        (F.min("price") < F.max("price")).alias("repriced"),
+        (F.covar_pop(x, y) * days).alias("xy"),
+        (F.var_pop(x) * days).alias("xx"),
+    )
+    return (
+        products.where("repriced")
+        .groupBy("source", "category")
+        .agg(
+            F.count("*").alias("products"),
+            F.sum("days").alias("observations"),
+            ratio(F.sum("xy"), F.sum("xx")).alias("elasticity"),
+        )
+    )
+
+
+def demand_forecast(history: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each product's units in the week after the history, and a back-test on its last week.
+
+    The forecast is the product's recency-weighted sales rate, with sale days counting for more
+    than ordinary ones, discounted by the chance that a product gone quiet has been delisted.
+    """
+    start, today = history.agg(F.min("crawl_date"), F.max("crawl_date")).first()
+    today = today or date.today()
+    cutoffs = {"backtest_units": today - timedelta(WEEK), "forecast_units": today}
+    sale_days = _sale_days(calendar, start or today, today + timedelta(WEEK))
+
+    counted = with_previous_snapshot(history.where(F.col("sold_count") > 0))
+    on_sale = _count_up_to(sale_days, "crawl_date") - _count_up_to(sale_days, "previous_date")
+    steps = materialize(
+        counted.select(
+            *PRODUCT_KEY,
+            "crawl_date",
+            "sold_count",
+            (F.col("sold_count") - F.col("previous_sold")).alias("rise"),
+            F.datediff("crawl_date", "previous_date").alias("days"),
+            on_sale.alias("sale_days"),
+        )
+    )
+    lifts = steps.agg(*[_sale_lift(cutoff).alias(name) for name, cutoff in cutoffs.items()]).first()
+
+    def sold_on(days_ago: int) -> Column:
+        day = today - timedelta(days_ago)
+        return F.max(F.when(F.col("crawl_date") == day, F.col("sold_count")))
+
+    def units_up_to(days_ago: int) -> Column:
+        rise = sold_on(days_ago) - sold_on(days_ago + WEEK)
+        return F.when(rise < 0, 0).otherwise(rise)
+
+    products = steps.groupBy(*PRODUCT_KEY).agg(
+        sold_on(0).alias("latest"),
+        units_up_to(0).alias("actual_units"),
+        units_up_to(WEEK).alias("naive_units"),
+        *[_week_after(day, lifts[name], sale_days).alias(name) for name, day in cutoffs.items()],
+    )
+    return products.where(F.col("latest").isNotNull()).drop("latest")
+
+
+def _sale_days(calendar: DataFrame, first: date, last: date) -> list[date]:
+    """The calendar days from ``first`` to ``last`` that lie in some sale, ascending."""
+    start, end = F.greatest("start_date", F.lit(first)), F.least("end_date", F.lit(last))
+    days = sales(calendar).where(start <= end).withColumn("day", F.explode(F.sequence(start, end)))
+    return sorted(days.agg(F.collect_set("day")).first()[0])
+
+
+def _count_up_to(days: list[date], column: str) -> Column:
+    """How many of the ascending ``days`` fall on or before the date in a column."""
+    if not days:
+        return F.lit(0)
+    eve = days[0] - timedelta(1)
+    counts = [bisect_right(days, eve + timedelta(it)) for it in range((days[-1] - eve).days)]
+    since_eve = F.greatest(F.datediff(column, F.lit(eve)), F.lit(0))
+    return F.coalesce(F.get(F.lit(counts), since_eve), F.lit(len(days)))
+
+
+def _sale_lift(cutoff: date) -> Column:
+    """How much faster everything sold on sale days than on others, up to ``cutoff``."""
+
+    def rate(sale_days: Column) -> Column:
+        used = (F.col("crawl_date") <= cutoff) & (F.col("sale_days") == sale_days)
+        units = F.greatest("rise", F.lit(0))
+        return ratio(F.sum(F.when(used, units)), F.sum(F.when(used, F.col("days"))))
+
+    lowest, highest = map(F.lit, _SALE_LIFT_RANGE)
+    return F.least(F.greatest(ratio(rate(F.col("days")), rate(F.lit(0))), lowest), highest)
+
+
+def _week_after(cutoff: date, lift: float, sale_days: list[date]) -> Column:
+    """A product's expected units in the week after ``cutoff``, from its steps up to that date."""
+    age = F.when(F.col("crawl_date") <= cutoff, F.datediff(F.lit(cutoff), "crawl_date"))
+    weight = F.pow(0.5, age / _HALF_LIFE_DAYS)
+    exposure = F.col("days") + (lift - 1) * F.col("sale_days")
+    rate = ratio(F.sum(weight * F.col("rise")), F.sum(weight * exposure))
+
+    selling_age = F.when(F.col("rise") > 0, age)
+    quiet_days = F.min(selling_age)
+    usual_pause = ratio(F.max(age) - quiet_days, F.count(selling_age))
+    still_listed = 1 / (1 + _DAILY_DROPOUT * usual_pause * F.expm1(ratio(quiet_days, usual_pause)))
+
+    coming_sale_days = sum(0 < (day - cutoff).days <= WEEK for day in sale_days)
+    expected = rate * still_listed * (WEEK + (lift - 1) * coming_sale_days)
+    return F.round(F.greatest(or_zero(expected), F.lit(0)), 3)

@@ -65,8 +65,8 @@ RAW_RECORDS = {
 
 # What a cleaned listing says about an offer.
 _OFFER = {
-    "name": "string",
     "product_url": "string",
+    "name": "string",
     "price": "bigint",
     "sold_count": "bigint",
     "review_count": "bigint",

@@ -1,0 +1,56 @@
+"""A stored table that takes upserts and deletions at the cost of the changed rows alone."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelftrack.schemas import Layout
+from shelftrack.sources.store import VERSION, StoredTable
+
+DELETED = "deleted"
+
+
+class KeyedTable:
+    """Changes are appended, and a reader takes the latest row of each key.
+
+    After ``compact_after`` changes the table is rewritten, which keeps reading cheap.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        key: Sequence[str],
+        partition_by: str | None = None,
+        compact_after: int = 48,
+    ):
+        self._columns = list(layout)
+        self._key = key
+        self._compact_after = compact_after
+        self._log = StoredTable(
+            spark, path, {**layout, DELETED: "boolean"}, partition_by, {DELETED: False}
+        )
+
+    def read(self, recent: Column | None = None) -> DataFrame:
+        """The current rows, or only those that meet ``recent``.
+
+        ``recent`` is applied in the scan, so once it holds for a key it must go on holding.
+        """
+        changes = self._log.read(with_version=True)
+        if recent is not None:
+            changes = changes.where(recent)
+        values = [name for name in self._log.layout if name not in self._key]
+        latest = changes.groupBy(*self._key).agg(F.max_by(F.struct(*values), VERSION).alias("row"))
+        return latest.select(*self._key, "row.*").where(~F.col(DELETED)).select(*self._columns)
+
+    def apply(self, changes: DataFrame, label: str) -> None:
+        """Store one row per key, once per label; a true ``deleted`` column removes its key."""
+        self._log.append(changes, label)
+        if len(self._log.live_versions()) > self._compact_after:
+            self._log.replace(self.read())
+
+    def changes(self, label: str) -> DataFrame:
+        """The rows that were applied under a label."""
+        return self._log.read_labelled([label])
