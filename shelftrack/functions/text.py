@@ -2,23 +2,23 @@
 
 import unicodedata
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelftrack.rules import KeywordRules
 
-# The look-behind keeps the match linear on long runs of inner white space.
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# Unicode white space: the separators, all of which lie below U+3001, and six control codes.
+_WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
+    it for it in map(chr, range(0x3001)) if unicodedata.category(it).startswith("Z")
+)
 
 
 def _plain_letters() -> dict[str, str]:
-    """Every accented lower-case Latin letter, mapped to the letter a-z beneath its accents."""
-    letters = (letter for letter in map(chr, range(0xC0, 0x1F00)) if letter.islower())
-    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
-    return {letter: base for letter, base in bases.items() if base.isascii()} | {"đ": "d"}
+    """Every upper-case or accented Latin letter, mapped to the letter a-z beneath it."""
+    letters = filter(str.isalpha, map(chr, range(0x2200)))
+    bases = {it: unicodedata.normalize("NFD", it.lower())[0].replace("đ", "d") for it in letters}
+    return {letter: base for letter, base in bases.items() if base.isascii() and base != letter}
 
 
 _PLAIN_LETTERS = _plain_letters()
@@ -31,12 +31,12 @@ def has_text(name: str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """The text without leading and trailing Unicode white space, no-break space included."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def title_words(title: Column | str) -> Column:
     """A title's words in order: lower-case runs of a-z and 0-9, in any Unicode form or accent."""
-    plain = F.translate(F.lower(title), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    plain = F.translate(title, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     return F.regexp_extract_all(F.regexp_replace(plain, r"\p{M}+", ""), F.lit("[a-z0-9]+"), 0)
 
 
@@ -49,7 +49,7 @@ def word_pairs(words: Column) -> Column:
 def keyword_tag(lowered: Column, rules: KeywordRules, fallback: str) -> Column:
     """The first tag that has a keyword anywhere in a lower-cased title, else ``fallback``."""
     hits = [
-        F.when(reduce(or_, map(lowered.contains, keywords)), tag)
+        F.when(F.exists(F.lit(list(keywords)), lambda keyword: lowered.contains(keyword)), tag)
         for tag, keywords in rules.items()
         if keywords
     ]

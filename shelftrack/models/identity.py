@@ -68,16 +68,14 @@ def same_product_matching(catalog: DataFrame, listings: DataFrame) -> DataFrame:
     titles = materialize(rarest_first(offers, ["node"]))
     rarest = F.slice("ranked.word", 1, _SIGNATURE_WORDS)
     signatures = F.array_append(pair_hashes(rarest), F.xxhash64("ranked.word"))
-    by_title = titles.select("*", F.explode(signatures), F.lit(_TITLE_AGREEMENT))
+    by_title = titles.select("node", F.size("ranked"), F.explode(signatures), F.lit(False))
 
     links = listings.where(has_text("product_url")).select(*_KEY, "product_url").distinct()
-    by_link = (
-        links.join(offers, _KEY)
-        .join(titles, "node")
-        .select("node", "ranked", F.xxhash64("source", "product_url"), F.lit(_LINK_AGREEMENT))
+    by_link = join_lookup(links, offers.where(F.size("words") > 0), _KEY).select(
+        "node", F.size("words"), F.xxhash64("source", "product_url"), F.lit(True)
     )
-    members = materialize(by_title.union(by_link).toDF("node", "ranked", "block", "needed"))
-    roots = connected_components(_accepted_matches(members, titles.count()))
+    members = materialize(by_title.union(by_link).toDF("node", "length", "block", "linked"))
+    roots = connected_components(_agreeing(_against_plainest(members), titles))
 
     matched = offers.join(roots, "node", "left").withColumn("master_id", F.coalesce("root", "node"))
     masters = matched.groupBy("master_id").agg(
@@ -104,8 +102,20 @@ def _offers(catalog: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def _accepted_matches(members: DataFrame, title_count: int) -> DataFrame:
-    """Links from titles to the plainest title of their block, where the two agree."""
+def _against_plainest(members: DataFrame) -> DataFrame:
+    """Each title with the shortest title of each of its blocks, and whether a link joins them."""
+    plainest = F.min_by("node", F.struct("length", "node")).alias("plain_node")
+    return (
+        join_lookup(members, members.groupBy("block").agg(plainest), ["block"])
+        .where(F.col("node") != F.col("plain_node"))
+        .groupBy("node", "plain_node")
+        .agg(F.bool_or("linked").alias("linked"))
+    )
+
+
+def _agreeing(candidates: DataFrame, titles: DataFrame) -> DataFrame:
+    """The candidates whose titles say nearly the same, and name no different variants."""
+    title_count = titles.count()
 
     def weight(ranked: Column) -> Column:
         return F.aggregate(
@@ -113,12 +123,16 @@ def _accepted_matches(members: DataFrame, title_count: int) -> DataFrame:
         )
 
     def has_own_variant(ranked: Column, other: Column) -> Column:
-        return F.exists(F.array_except(ranked, other), lambda it: it["word"].rlike(_VARIANT_WORD))
-
-    plainest = F.min(F.struct(F.size("ranked"), "node", "ranked")).alias("plainest")
-    compared = join_lookup(members, members.groupBy("block").agg(plainest), ["block"])
-    own, plain = F.col("ranked"), F.col("plainest.ranked")
-    agrees = weight(F.array_intersect(own, plain)) >= F.col("needed") * weight(plain)
-    conflicts = has_own_variant(own, plain) & has_own_variant(plain, own)
-    others = compared.where(F.col("node") != F.col("plainest.node"))
-    return others.where(agrees & ~conflicts).select("node", F.col("plainest.node").alias("match"))
+        extra = F.array_except(ranked["word"], other["word"])
+        return F.exists(extra, lambda word: word.rlike(_VARIANT_WORD))
+
+    own, plain = F.col("ranked"), F.col("plain")
+    repeated = F.filter(plain, lambda it: F.array_contains(own, it))
+    needed = F.when(F.col("linked"), _LINK_AGREEMENT).otherwise(_TITLE_AGREEMENT)
+    conflicts = has_own_variant(plain, own) & has_own_variant(own, plain)
+    both = join_lookup(candidates, titles.toDF("plain_node", "plain"), ["plain_node"])
+    return (
+        both.join(titles, "node")
+        .where(~conflicts & (weight(repeated) >= needed * weight(plain)))
+        .select("node", "plain_node")
+    )

@@ -19,7 +19,7 @@ from shelftrack.models.evaluation import is_test_row, report_quality
 
 log = logging.getLogger(__name__)
 
-_HASHED_FEATURES = 2**16
+_HASHED_FEATURES = 2**15
 _SMOOTHING = 0.1
 _LEADING_WORDS = 3
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.schemas import SEARCH_TERMS
-from shelftrack.sources.tables import literal_table
+from shelftrack.sources.frames import literal_table
 
 Terms = DataFrame | Sequence[str]
 """Search terms: a table of ``term_id`` and ``search_query``, or a list in crawl order."""

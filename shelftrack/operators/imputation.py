@@ -4,7 +4,6 @@ The values are invented, not estimated. Filling is therefore opt-in and repeatab
 filled column is named in the row's ``imputed_fields``.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,17 +58,18 @@ def is_missing(field: str) -> Column:
     return unknown
 
 
-def _fill(listings: DataFrame, stand_ins: Mapping[str, Column]) -> DataFrame:
-    """Put each non-null stand-in where its field is missing, and flag it."""
-    used = {field: is_missing(field) & value.isNotNull() for field, value in stand_ins.items()}
-    flags = F.array_compact(F.array(*[F.when(fills, field) for field, fills in used.items()]))
+def _fill(listings: DataFrame, field: str, stand_in: Column) -> DataFrame:
+    """Put the stand-in, unless it is null, where the field is missing, and flag it."""
+    # array_compact also ends a stage of generated code. Fused into one method, all the fills
+    # would be too long for the JVM to compile, and several times slower.
+    flags = F.array_compact(F.array(F.when(F.isnotnull("_stand_in"), field)))
     if IMPUTED_FIELDS in listings.columns:
-        flags = F.array_union(F.coalesce(IMPUTED_FIELDS, F.array()), flags)
-    filled = {
-        field: F.when(fills, stand_ins[field]).otherwise(F.col(field))
-        for field, fills in used.items()
-    }
-    return listings.withColumns({**filled, IMPUTED_FIELDS: F.sort_array(flags)})
+        flags = F.concat(F.coalesce(IMPUTED_FIELDS, F.array()), flags)
+    return (
+        listings.withColumn("_stand_in", F.when(is_missing(field), stand_in))
+        .withColumns({field: F.coalesce("_stand_in", field), IMPUTED_FIELDS: flags})
+        .drop("_stand_in")
+    )
 
 
 def _pool_source() -> Column:
@@ -81,7 +81,7 @@ def impute_sold_count(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFram
     """Fill sold counts as a slow or a brisk seller, with equal odds."""
     draws = Draws(seed)
     slow, brisk = draws.integer("sold", *SLOW_SALES), draws.integer("sold", *BRISK_SALES)
-    return _fill(listings, {"sold_count": F.when(draws.chance("slow", 0.5), slow).otherwise(brisk)})
+    return _fill(listings, "sold_count", F.when(draws.chance("slow", 0.5), slow).otherwise(brisk))
 
 
 def impute_review_count(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -89,18 +89,18 @@ def impute_review_count(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFr
     draws = Draws(seed)
     reviews = truncate(F.col("sold_count") * draws.uniform("reviewers", *REVIEWS_PER_SALE))
     fewest = draws.integer("fewest reviews", *FEWEST_REVIEWS)
-    return _fill(listings, {"review_count": F.when(reviews != 0, reviews).otherwise(fewest)})
+    return _fill(listings, "review_count", F.when(reviews != 0, reviews).otherwise(fewest))
 
 
 def impute_review_score(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fill scores, to one decimal."""
-    return _fill(listings, {"review_score": F.round(Draws(seed).uniform("score", *SCORES), 1)})
+    return _fill(listings, "review_score", F.round(Draws(seed).uniform("score", *SCORES), 1))
 
 
 def impute_original_price(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fill list prices with a marked-up price in whole thousands; this invents a discount."""
     marked_up = truncate(F.col("price") * Draws(seed).uniform("markup", *LIST_PRICE_MARKUP))
-    return _fill(listings, {"original_price": floor_to(marked_up, LIST_PRICE_STEP)})
+    return _fill(listings, "original_price", floor_to(marked_up, LIST_PRICE_STEP))
 
 
 def impute_shipping_fee(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -113,7 +113,7 @@ def impute_shipping_fee(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFr
         )
         for source, (free, fees) in SHIPPING.items()
     ]
-    return _fill(listings, {"shipping_fee_est": F.coalesce(*by_source)})
+    return _fill(listings, "shipping_fee_est", F.coalesce(*by_source))
 
 
 def impute_shop(listings: DataFrame, shop_pool: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -127,18 +127,22 @@ def impute_shop(listings: DataFrame, shop_pool: DataFrame, seed: int = DEFAULT_S
     sizes = F.map_from_arrays(
         F.lit([API, WEB]), F.array(*[F.count_if(F.col("source") == it) for it in (API, WEB)])
     )
-    pool_size = shop_pool.agg(sizes).scalar()[_pool_source()]
+    pool_size = F.greatest(shop_pool.agg(sizes).scalar()[_pool_source()], F.lit(1))
     drawn = F.when(is_missing("shop_name"), Draws(seed).integer("shop", 1, pool_size))
     seated = listings.withColumns({"_pool": _pool_source(), "_seat": drawn})
-    stand_ins = {field: F.col("_shop")[field] for field in ("shop_name", "shop_location")}
-    return _fill(seated.join(pool, ["_pool", "_seat"], "left"), stand_ins).drop(*pool.columns)
+    return (
+        seated.join(pool, ["_pool", "_seat"], "left")
+        .transform(_fill, "shop_name", F.col("_shop.shop_name"))
+        .transform(_fill, "shop_location", F.col("_shop.shop_location"))
+        .drop(*pool.columns)
+    )
 
 
 def impute_stock_status(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fill stock states: any of the three for a best seller, else in stock."""
     any_state = Draws(seed).choice("stock", (IN_STOCK, LOW_STOCK, OUT_OF_STOCK))
     state = F.when(F.col("sold_count") > BEST_SELLER_UNITS, any_state).otherwise(IN_STOCK)
-    return _fill(listings, {"stock_status": state})
+    return _fill(listings, "stock_status", state)
 
 
 def impute_demand(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

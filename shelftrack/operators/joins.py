@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_DAYS_PER_BLOCK = 8
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -25,10 +27,14 @@ def join_date_ranges(
 ) -> DataFrame:
     """Join each fact to every range with ``first <= day <= last``.
 
-    Ranges are cut into calendar months, which turns the nested loop of a plain range join into
+    Ranges are cut into blocks of days, which turns the nested loop of a plain range join into
     an equi-join. A range that ends before it starts matches nothing.
     """
-    months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
-    pieces = ranges.where(first <= last).withColumn("_month", F.explode(months))
-    inside = (F.trunc(day, "month") == F.col("_month")) & F.col(day).between(first, last)
-    return facts.join(pieces, inside, how).drop("_month")
+
+    def block(date: Column | str) -> Column:
+        return F.floor(F.unix_date(date) / _DAYS_PER_BLOCK)
+
+    blocks = F.explode(F.sequence(block(first), block(last)))
+    pieces = ranges.where(first <= last).withColumn("_days", blocks)
+    inside = (block(day) == F.col("_days")) & F.col(day).between(first, last)
+    return facts.join(pieces, inside, how).drop("_days")

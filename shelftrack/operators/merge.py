@@ -62,7 +62,8 @@ def collapse_batch(
     ``last_c``. This also works on a stream.
     """
     rule, place = MergeRule(listings.columns, refreshed), F.struct(*order)
-    ends = listings.groupBy(*per, *PRODUCT_KEY).agg(
+    # This aggregation sorts. A leading hash spares it from comparing long titles that start alike.
+    ends = listings.groupBy(F.xxhash64(*per, *PRODUCT_KEY).alias("hash"), *per, *PRODUCT_KEY).agg(
         F.count("*").alias("occurrences"),
         F.min(place).alias("first"),
         F.max(place).alias("last"),

@@ -20,7 +20,7 @@ from shelftrack.schemas import (
     RUN_SUMMARY,
     WEB,
 )
-from shelftrack.sources.tables import literal_table
+from shelftrack.sources.frames import literal_table
 
 # A history id holds the day in its high bits and the product's id in this many low ones.
 _PRODUCT_ID_BITS = 47

@@ -8,6 +8,7 @@ from the staged rows alone.
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from shelftrack.operators.metrics import derive_metrics
 from shelftrack.operators.snapshots import run_summary, runs_of, snapshot_history, snapshot_runs
 from shelftrack.operators.validation import split_listings
 from shelftrack.schemas import IMPUTED_FIELDS
+from shelftrack.session import run_together
 from shelftrack.sources.scratch import materialize
 from shelftrack.sources.warehouse import Warehouse
 
@@ -101,8 +103,11 @@ def load_batch(
         raise ValueError("Listings with stand-in values need a warehouse with flag_imputed=True")
     label = label or uuid4().hex
     changes, rejects = prepare_changes(listings, warehouse.catalog.read(), order, refusal)
-    warehouse.quarantine.append(rejects, label)
-    warehouse.changes.append(changes, label)
+    run_together(
+        warehouse.spark,
+        partial(warehouse.changes.append, changes, label),
+        partial(warehouse.quarantine.append, rejects, label),
+    )
     _finish(warehouse, label)
     return warehouse.summaries.read_labelled([label])
 

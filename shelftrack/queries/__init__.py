@@ -5,9 +5,28 @@ stores tables puts them in a fresh folder under ``spark.checkpoint.dir`` and ret
 reads back.
 """
 
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    modules = [import_module(f"{__name__}.{it.name}") for it in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
 
 def plain_sql(name: str) -> str:
     """A query's result stated independently in DuckDB SQL, over views named after the tables.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftrack.operators import fetches, html_feed, json_feed, ratings
 from shelftrack.operators.fetches import PAGE_KEY
-from shelftrack.plans import feeds
+from shelftrack.plans import daily, feeds
 from shelftrack.rules import API_PAGES_PER_TERM, WEB_PAGES_PER_TERM
 from shelftrack.schemas import API, WEB
 from shelftrack.sources.scratch import fresh_folder
@@ -27,9 +27,19 @@ def search_scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_page_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON pages of each term and day that come before its first bad one."""
     terms = read_table(spark, data_dir, "search_terms")
+    parsed = json_feed.parse_responses(read_pages(spark, data_dir, "api_pages"))
+    counted = parsed.withColumn("item_count", F.size("items"))
+    pages = fetches.search_scope_filter(
+        counted, terms, API_PAGES_PER_TERM, keep=["problem", "item_count"]
+    )
+    return json_feed.valid_page_prefix(pages).select(*PAGE_KEY, "fetch_id", "item_count")
+
+
+def stopped_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bad JSON page that cut each term's crawl short, and what was wrong with it."""
+    terms = read_table(spark, data_dir, "search_terms")
     responses = feeds.scoped_responses(read_pages(spark, data_dir, "api_pages"), terms)
-    kept = json_feed.valid_page_prefix(responses)
-    return kept.select(*PAGE_KEY, "fetch_id", F.size("items").alias("item_count"))
+    return json_feed.stopped_terms(responses)
 
 
 def json_listing_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +52,11 @@ def html_card_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_feed.html_card_scan(read_pages(spark, data_dir, "search_pages"))
 
 
+def complete_card_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that can become listings: those with a name, a price text and a link."""
+    return html_feed.complete_card_filter(html_card_scan(spark, data_dir))
+
+
 def cap_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 180 complete cards of each search term and day."""
     terms = read_table(spark, data_dir, "search_terms")
@@ -82,3 +97,8 @@ def html_feed_etl(spark: SparkSession, data_dir: str) -> DataFrame:
         terms=read_table(spark, data_dir, "search_terms"),
     )
     return listings.drop("shop_name", "shipping_fee_est", "stock_status")
+
+
+def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings of both feeds in one shape, as the daily run hands them to the load."""
+    return daily.run_feeds(spark, data_dir, fresh_folder(spark, "feeds"))

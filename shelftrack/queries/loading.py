@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shelftrack.functions.dates import utc_midnight
 from shelftrack.functions.numbers import or_zero, total
-from shelftrack.operators import merge, validation
+from shelftrack.operators import imputation, merge, validation
 from shelftrack.plans import daily, load
-from shelftrack.schemas import HISTORY_KEY, PRODUCT_KEY, SNAPSHOT_COLUMNS
+from shelftrack.schemas import HISTORY_KEY, IMPUTED_FIELDS, PRODUCT_KEY, SNAPSHOT_COLUMNS
 from shelftrack.session import run_together
 from shelftrack.sources.scratch import fresh_folder
 from shelftrack.sources.store import StoredTable, publish
@@ -104,6 +104,16 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.drop("id")
 
 
+def filled_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after merging gap-filled listings, with the stored values that are stand-ins."""
+    catalog = read_table(spark, data_dir, "all_products")
+    gap_filling = imputation.GapFilling(shop_pool=read_table(spark, data_dir, "shop_pool"))
+    listings = imputation.enrich_products(read_table(spark, data_dir, "listings"), gap_filling)
+    changes, _ = load.prepare_changes(listings, catalog)
+    merged = merge.upsert_products(catalog, changes).drop("id")
+    return merged.withColumn(IMPUTED_FIELDS, F.array_join(IMPUTED_FIELDS, ","))
+
+
 def catalog_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's listings insert into the catalog or really change in it."""
     listings = validation.loadable(read_table(spark, data_dir, "listings"))

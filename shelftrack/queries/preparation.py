@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftrack.operators import cleaning, imputation, metrics, tagging
 from shelftrack.schemas import API, CATALOG, IMPUTED_FIELDS, PRODUCT_KEY, WEB
-from shelftrack.sources.scratch import fresh_folder
+from shelftrack.sources.scratch import fresh_folder, materialize
 from shelftrack.sources.store import publish
 from shelftrack.sources.tables import read_table
 
@@ -16,7 +16,7 @@ _CLEANED = ("record_id", "name", "price", *_DEMAND, "original_price")
 
 def _flagged(listings: DataFrame, *columns: str) -> DataFrame:
     """Some columns of filled listings, with their flags as text."""
-    flags = F.array_join(IMPUTED_FIELDS, ",").alias(IMPUTED_FIELDS)
+    flags = F.array_join(F.sort_array(IMPUTED_FIELDS), ",").alias(IMPUTED_FIELDS)
     return listings.select("listing_id", *PRODUCT_KEY, *columns, flags)
 
 
@@ -40,9 +40,9 @@ def tag_brand_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retag_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog retagged by the analyst's rules, and show which rule decided what."""
-    retagged = tagging.retag_with_rules(
-        read_table(spark, data_dir, "all_products"), read_table(spark, data_dir, "keyword_rules")
-    )
+    catalog = read_table(spark, data_dir, "all_products")
+    rules = read_table(spark, data_dir, "keyword_rules")
+    retagged = materialize(tagging.retag_with_rules(catalog, rules))
     new_tags = {"brand": F.col("new_brand"), "category": F.col("new_category")}
     publish(retagged.withColumns(new_tags).select(*CATALOG), fresh_folder(spark, "retagged"))
     return retagged.select(

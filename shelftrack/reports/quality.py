@@ -1,6 +1,6 @@
 """Where the warehouse may mislead: gaps, frozen values, merged offers and vanished products."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrack.functions.dates import utc_date
@@ -71,24 +71,33 @@ def frozen_column_drift(catalog: DataFrame, listings: DataFrame) -> DataFrame:
 def title_collisions(listings: DataFrame) -> DataFrame:
     """Products whose title stood for several links on one day, and so for several offers."""
     price = F.when(F.col("price") > 0, F.col("price"))
-    linked = named(listings).where(has_text("product_url"))
-    crowded_days = (
-        linked.groupBy(*HISTORY_KEY)
-        .agg(
-            F.count_distinct("product_url").alias("worst_urls"),
-            F.min(price).alias("min_price"),
-            F.max(price).alias("max_price"),
-        )
-        .where(F.col("worst_urls") > 1)
+    offer = [*PRODUCT_KEY, "product_url"]
+    sightings = (
+        named(listings)
+        .where(has_text("product_url"))
+        .groupBy(*offer, "crawl_date")
+        .agg(F.min(price).alias("min_price"), F.max(price).alias("max_price"))
+        .withColumn("first_seen", F.min("crawl_date").over(Window.partitionBy(*offer)))
+    )
+    days = sightings.groupBy(*HISTORY_KEY).agg(
+        F.count("*").alias("urls"),
+        F.count_if(F.col("crawl_date") == F.col("first_seen")).alias("new_urls"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
     )
-    day = F.struct(F.col("crawl_date").alias("worst_date"), "worst_urls", "min_price", "max_price")
-    collisions = crowded_days.groupBy(*PRODUCT_KEY).agg(
-        F.count("*").alias("collision_days"),
-        F.max_by(day, F.struct("worst_urls", -F.unix_date("crawl_date"))).alias("worst"),
+    urls = F.col("urls")
+    day = F.struct(
+        F.col("crawl_date").alias("worst_date"), urls.alias("worst_urls"), "min_price", "max_price"
     )
-    links = linked.groupBy(*PRODUCT_KEY).agg(F.count_distinct("product_url").alias("total_urls"))
-    return collisions.join(links, list(PRODUCT_KEY)).select(
-        *PRODUCT_KEY, "collision_days", "worst.*", "total_urls"
+    return (
+        days.groupBy(*PRODUCT_KEY)
+        .agg(
+            F.count_if(urls > 1).alias("collision_days"),
+            F.max_by(day, F.struct(urls, -F.unix_date("crawl_date"))).alias("worst"),
+            F.sum("new_urls").alias("total_urls"),
+        )
+        .where(F.col("collision_days") > 0)
+        .select(*PRODUCT_KEY, "collision_days", "worst.*", "total_urls")
     )
 
 
@@ -97,13 +106,14 @@ def stale_products(catalog: DataFrame, history: DataFrame, days: int = 7) -> Dat
     seen = catalog.select(*PRODUCT_KEY, utc_date("crawled_at").alias("last_seen"))
     unseen = F.datediff(seen.agg(F.max("last_seen")).scalar(), "last_seen")
     stale = seen.withColumn("days_unseen", unseen).where(F.col("days_unseen") >= days)
-    carried = F.col("crawl_date") > F.col("last_seen")
+    # An inner join lets Spark filter the history by the stale products before any shuffle.
+    carried = history.join(stale, list(PRODUCT_KEY)).where(F.col("crawl_date") > F.col("last_seen"))
     return (
-        stale.join(history, list(PRODUCT_KEY), "left")
+        carried.unionByName(stale, allowMissingColumns=True)
         .groupBy(*stale.columns)
         .agg(
-            F.count_if(carried).alias("carried_rows"),
-            total(F.when(carried, F.col("est_monthly_revenue"))).alias("carried_revenue"),
+            F.count("crawl_date").alias("carried_rows"),
+            total("est_monthly_revenue").alias("carried_revenue"),
         )
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrack.schemas import Layout, ddl
-from shelftrack.sources.tables import conform, literal_table
+from shelftrack.sources.frames import conform, literal_table
 
 APPEND = "append"
 REPLACE = "replace"

@@ -1,19 +1,18 @@
-"""Read input tables with their declared layouts, and shape DataFrames to a layout."""
+"""Read input tables, in batch or as streams, with their declared layouts."""
 
-from collections.abc import Iterable, Mapping, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from shelftrack.schemas import INPUT_TABLES, Layout, ddl
+from shelftrack.schemas import COLUMN_DEFAULTS, INPUT_TABLES, ddl
+from shelftrack.sources.store import StoredTable
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The Parquet file or folder ``<data_dir>/<table>.parquet``."""
-    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{data_dir}/{table}.parquet")
+    """A table of the warehouse in ``data_dir``, else the file or folder ``<table>.parquet``."""
+    layout = INPUT_TABLES[table]
+    stored = StoredTable(spark, f"{data_dir}/{table}", layout, defaults=COLUMN_DEFAULTS)
+    if stored.labels():
+        return stored.read()
+    return spark.read.schema(ddl(layout)).parquet(f"{data_dir}/{table}.parquet")
 
 
 def read_pages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -37,23 +36,3 @@ def read_landing(
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder)
-
-
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], layout: Layout) -> DataFrame:
-    """A few rows of settings as a DataFrame whose size the planner knows."""
-    schema = StructType.fromDDL(ddl(layout))
-    records = [dict(zip(layout, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def conform(rows: DataFrame, layout: Layout, defaults: Mapping | None = None) -> DataFrame:
-    """Exactly the layout's columns; those that ``rows`` lacks get their default, else null."""
-    present = dict(rows.dtypes)
-
-    def shaped(name: str, kind: str):
-        if present.get(name) == kind:
-            return name
-        value = F.col(name) if name in present else F.lit((defaults or {}).get(name))
-        return value.cast(kind).alias(name)
-
-    return rows.select(*[shaped(name, kind) for name, kind in layout.items()])

@@ -84,14 +84,19 @@ class Warehouse:
         run_together(self.spark, *checks)
         run_together(self.spark, *writes)
 
+    def loads(self) -> list[str]:
+        """The labels of the loads whose changes and rejects are both staged, oldest first."""
+        with_rejects = set(self.quarantine.labels())
+        return [label for label in self.changes.labels() if label in with_rejects]
+
     def rejects(self) -> DataFrame:
         """The listings that loads have set aside, with their ``reject_reason``."""
-        return self.quarantine.read_labelled(set(self.changes.labels()))
+        return self.quarantine.read_labelled(self.loads())
 
     def open_loads(self) -> list[str]:
         """The labels of the loads that were staged but not finished, oldest first."""
         finished = set(self.summaries.labels())
-        return [label for label in self.changes.labels() if label not in finished]
+        return [label for label in self.loads() if label not in finished]
 
     def finished_dates(self) -> list[date]:
         """The crawl dates that have been loaded."""

@@ -56,7 +56,7 @@ class IncrementalLoad(StreamJob):
 
     def read(self) -> DataFrame:
         """The history rows that loads have added."""
-        return self.warehouse.history.read_labelled(set(self.warehouse.changes.labels()))
+        return self.warehouse.history.read_labelled(self.warehouse.loads())
 
 
 class LiveCatalog(StreamJob):

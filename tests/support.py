@@ -6,10 +6,11 @@ from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftrack.schemas import INPUT_TABLES
-from shelftrack.sources.tables import literal_table
+from shelftrack.sources.frames import literal_table
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -17,6 +18,11 @@ def data_dir(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def file_rows(folder: str, name: str) -> list[dict]:
+    """An input table's rows, read without Spark."""
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
 def day(number: int) -> date:
     """Day 1 is 1 March 2025."""
     return date(2025, 2, 28) + timedelta(days=number)
