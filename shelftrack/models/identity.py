@@ -60,15 +60,13 @@ def product_identity_groups(listings: DataFrame) -> DataFrame:
 def same_product_matching(catalog: DataFrame, listings: DataFrame) -> DataFrame:
     """A master catalog: every stored or listed title, with the physical product that it offers.
 
-    Titles form a block when they share two of their three rarest words, or a link. Each is
-    compared with its block's plainest title only, so the work is linear, and accepted matches
-    are chained. A master is named after its shortest title and carries its range of prices.
+    Titles form a block when they share a link or their rarest words. Each is compared with its
+    block's plainest title only, so the work is linear, and accepted matches are chained. A
+    master is named after its shortest title and has its range of prices.
     """
     offers = materialize(_offers(catalog, listings))
     titles = materialize(rarest_first(offers, ["node"]))
-    rarest = F.slice("ranked.word", 1, _SIGNATURE_WORDS)
-    signatures = F.array_append(pair_hashes(rarest), F.xxhash64("ranked.word"))
-    by_title = titles.select("node", F.size("ranked"), F.explode(signatures), F.lit(False))
+    by_title = _title_blocks(titles).select("node", F.size("ranked"), "block", F.lit(False))
 
     links = listings.where(has_text("product_url")).select(*_KEY, "product_url").distinct()
     by_link = join_lookup(links, offers.where(F.size("words") > 0), _KEY).select(
@@ -102,6 +100,18 @@ def _offers(catalog: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def _title_blocks(titles: DataFrame) -> DataFrame:
+    """Blocks by all words, by two of the three rarest recurring ones, and by the model code."""
+    recurring = F.filter("ranked", lambda it: it["titles"] > 1)["word"]
+    codes = F.filter("recurring", lambda word: word.rlike(_VARIANT_WORD))
+    blocks = F.concat(
+        F.array(F.xxhash64("ranked.word")),
+        pair_hashes(F.slice("recurring", 1, _SIGNATURE_WORDS)),
+        F.transform(F.slice(codes, 1, 1), lambda code: F.xxhash64(code)),
+    )
+    return titles.withColumn("recurring", recurring).withColumn("block", F.explode(blocks))
+
+
 def _against_plainest(members: DataFrame) -> DataFrame:
     """Each title with the shortest title of each of its blocks, and whether a link joins them."""
     plainest = F.min_by("node", F.struct("length", "node")).alias("plain_node")

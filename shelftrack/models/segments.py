@@ -1,25 +1,28 @@
 """Discover market segments inside a catch-all category.
 
-A phrase defines a segment if many titles use it and their prices lie close together. That keeps
-"tempered glass" and drops colours, makers and slogans, which occur at every price. A product
-belongs to the first such phrase of its title, where Vietnamese names the kind of thing.
+A Vietnamese title opens with the kind of thing on offer. A phrase defines a segment if many
+titles open with it and their prices lie close together, which keeps "tempered glass" and drops
+slogans that occur at every price. A product belongs to the first such phrase anywhere in its
+title.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrack.functions.text import title_words
-from shelftrack.operators.joins import join_lookup
 from shelftrack.reports.catalog import volume
 from shelftrack.rules import OTHER_CATEGORY
 from shelftrack.sources.scratch import materialize
 
 UNSEGMENTED = "other"
 
+_BRACKETED_SLOGAN = r"\[[^\[\]]*\]|\([^()]*\)"
 _LONGEST_PHRASE = 4
-_MIN_PRODUCTS = 3
+_MIN_PRODUCTS = 5
 # A phrase's interquartile range of log prices may be at most this share of the category's.
-_MAX_SPREAD = 0.75
+_MAX_SPREAD = 0.9
+# A longer phrase must account for this share of the titles that open with its first word.
+_MIN_BRANCH_SHARE = 0.3
 
 
 def _quartile(quarter: int) -> Column:
@@ -31,6 +34,31 @@ def _price_spread() -> Column:
     return F.log(_quartile(3) / _quartile(1))
 
 
+def _with_phrases(words_from: DataFrame) -> DataFrame:
+    """One row per ``length`` of phrase that fits in ``words`` from ``start``, as ``segment``."""
+    start, length = F.col("start"), F.col("length")
+    return (
+        words_from.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_PHRASE))))
+        .where(start + length <= F.size("words"))
+        .withColumn("segment", F.array_join(F.slice("words", start + 1, length), " "))
+    )
+
+
+def _defining_phrases(products: DataFrame, min_share: float) -> DataFrame:
+    """The phrases that name segments; there are at most ``1 / min_share`` of each length."""
+    size, spread = products.agg(F.count("*"), _price_spread()).first()
+    common = (
+        _with_phrases(products.withColumn("start", F.lit(0)))
+        .groupBy("segment", F.get("words", 0).alias("first_word"))
+        .agg(F.count("*").alias("titles"), _price_spread().alias("spread"))
+        .where(F.col("titles") >= max(_MIN_PRODUCTS, min_share * size))
+    )
+    branch = F.col("titles") / F.max("titles").over(Window.partitionBy("first_word"))
+    is_tight = F.col("spread") <= _MAX_SPREAD * (spread or 0.0)
+    kept = common.withColumn("branch", branch).where(F.col("branch") >= _MIN_BRANCH_SHARE)
+    return kept.where(is_tight).select("segment")
+
+
 def assign_segments(
     catalog: DataFrame, category: str = OTHER_CATEGORY, min_share: float = 0.01
 ) -> DataFrame:
@@ -41,31 +69,16 @@ def assign_segments(
     products = materialize(
         catalog.where(F.col("category") == category)
         .select("id", "name", "price", "sold_count", "est_monthly_revenue")
-        .withColumn("words", title_words("name"))
+        .withColumn("words", title_words(F.regexp_replace("name", _BRACKETED_SLOGAN, " ")))
     )
-    start, length = F.col("start"), F.col("length")
-    uses = (
-        products.select("id", "price", "words", F.posexplode("words").alias("start", "word"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_PHRASE))))
-        .where(start + length <= F.size("words"))
-        .withColumn("segment", F.array_join(F.slice("words", start + 1, length), " "))
-        .drop("words", "word")
-    )
-
-    size, spread = products.agg(F.count("*"), _price_spread()).first()
-    needed = max(_MIN_PRODUCTS, min_share * size)
-    common = uses.groupBy("segment").count().where(F.col("count") >= needed)
-    common_uses = materialize(join_lookup(uses, common, ["segment"], "left_semi"))
-    defines = (F.count("*") >= needed) & (_price_spread() <= _MAX_SPREAD * (spread or 0.0))
-    phrases = (
-        common_uses.select("segment", "id", "price")
-        .distinct()
-        .groupBy("segment")
-        .agg(defines.alias("defines"))
-        .where("defines")
+    starts = products.select("id", "words", F.posexplode("words").alias("start", "word"))
+    first_and_longest = F.min_by("segment", F.struct("start", -F.col("length"))).alias("segment")
+    chosen = (
+        _with_phrases(starts)
+        .join(F.broadcast(_defining_phrases(products, min_share)), "segment")
+        .groupBy("id")
+        .agg(first_and_longest)
     )
-    first_phrase = F.min_by("segment", F.struct(start, -length)).alias("segment")
-    chosen = join_lookup(common_uses, phrases, ["segment"]).groupBy("id").agg(first_phrase)
     return products.drop("words").join(chosen, "id", "left").fillna({"segment": UNSEGMENTED})
 
 

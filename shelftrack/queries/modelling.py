@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftrack.models import (
-    demand,
+    elasticity,
     estimates,
+    forecast,
     identity,
     product_types,
     prominence,
@@ -73,11 +74,11 @@ def fair_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly daily sales respond to a product's own price, by source and category."""
-    return demand.price_elasticity(read_table(spark, data_dir, "price_history"))
+    return elasticity.price_elasticity(read_table(spark, data_dir, "price_history"))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's units for the coming week, with a back-test on the last one."""
-    return demand.demand_forecast(
+    return forecast.demand_forecast(
         read_table(spark, data_dir, "price_history"), read_table(spark, data_dir, "sale_periods")
     )

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from shelftrack.models import demand, estimates, identity, product_types, segments
+from shelftrack.models import estimates, forecast, identity, product_types, segments
 from shelftrack.queries import market, modelling
 from shelftrack.sources.tables import read_table
 from tests.brute_force import grouped
@@ -153,23 +153,25 @@ def test_fair_price_estimate(spark, tmp_path):
 
 def test_estimates_from_one_train_row_or_none(spark, tmp_path):
     blank = {"id": 5, "name": "", "brand": None, "category": None}
-    for rows, sold, price in [([blank], None, None), ([{}, blank], 10, 100)]:
+    for rows, expected in [([blank], (None, None)), ([{}, blank], pytest.approx((10, 100), 1e-5))]:
         catalog = table(spark, "all_products", rows)
         found = estimates.sold_count_estimate(catalog, str(tmp_path)).join(
             estimates.fair_price_estimate(catalog, str(tmp_path)), "id"
         )
         for row in records(found):
-            assert (row["estimated_sold"], row["fair_price"]) == pytest.approx((sold, price), 1e-5)
+            assert (row["estimated_sold"], row["fair_price"]) == expected
 
 
-@pytest.mark.parametrize("weeks_back", [0, 1, 2])
-def test_the_forecast_beats_last_weeks_units_and_never_looks_ahead(spark, weeks_back):
-    history = read_table(spark, data_dir(), "price_history")
-    calendar = read_table(spark, data_dir(), "sale_periods")
+@pytest.mark.parametrize(
+    ("scale", "weeks_back"), [("sf0.01", 0), ("sf0.01", 1), ("sf0.01", 2), ("sf0.1", 0)]
+)
+def test_the_forecast_beats_last_weeks_units_and_never_looks_ahead(spark, scale, weeks_back):
+    history = read_table(spark, data_dir(scale), "price_history")
+    calendar = read_table(spark, data_dir(scale), "sale_periods")
     today = history.agg(F.max("crawl_date")).first()[0] - timedelta(weeks=weeks_back)
     history = history.where(F.col("crawl_date") <= today)
-    forecast = demand.demand_forecast(history, calendar)
-    rows = tuples(forecast)
+    predicted = forecast.demand_forecast(history, calendar)
+    rows = tuples(predicted)
 
     counts = {
         (it["name"], it["source"], (today - it["crawl_date"]).days): it["sold_count"]
@@ -189,8 +191,9 @@ def test_the_forecast_beats_last_weeks_units_and_never_looks_ahead(spark, weeks_
 
     boost = F.when(F.col("crawl_date") > today - timedelta(7), 9).otherwise(1)
     tampered = history.withColumn("sold_count", F.col("sold_count") * boost)
+    again = forecast.demand_forecast(tampered, calendar)
     backtest = ("name", "source", "backtest_units")
-    assert tuples(demand.demand_forecast(tampered, calendar), *backtest) == tuples(forecast, *backtest)
+    assert tuples(again, *backtest) == tuples(predicted, *backtest)
 
 
 def test_matching_joins_rewordings_but_not_variants(spark):
