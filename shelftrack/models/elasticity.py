@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.functions.numbers import ratio
-from shelftrack.reports.history import with_previous_snapshot
-from shelftrack.reports.pricing import priced
+from shelftrack.operators.offers import priced
+from shelftrack.operators.series import with_previous_snapshot
 from shelftrack.schemas import PRODUCT_KEY
 
 

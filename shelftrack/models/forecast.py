@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelftrack.functions.numbers import or_zero, ratio, total
 from shelftrack.operators.calendar import sales
-from shelftrack.reports.history import with_previous_snapshot
+from shelftrack.operators.series import with_previous_snapshot
 from shelftrack.schemas import PRODUCT_KEY
 from shelftrack.sources.scratch import materialize
 

@@ -9,6 +9,7 @@ from shelftrack.operators.joins import join_lookup
 from shelftrack.operators.ordered import serial_number
 from shelftrack.operators.similarity import pair_hashes, rarest_first, word_set
 from shelftrack.schemas import PRODUCT_KEY
+from shelftrack.sources.frames import stack
 from shelftrack.sources.scratch import materialize
 
 _KEY = list(PRODUCT_KEY)
@@ -88,9 +89,7 @@ def same_product_matching(catalog: DataFrame, listings: DataFrame) -> DataFrame:
 
 def _offers(catalog: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per title and source, with its latest real price, its words and a ``node`` id."""
-    sightings = listings.select(*_KEY, "price", "crawl_date", "listing_id").unionByName(
-        catalog.select(*_KEY, "price"), allowMissingColumns=True
-    )
+    sightings = stack(listings, catalog.select(*_KEY, "price"))
     dated_price = F.when(F.col("price") > 0, F.struct("crawl_date", "listing_id", "price"))
     return (
         sightings.where(F.col("name").isNotNull())

@@ -59,6 +59,7 @@ def product_type_classifier(labels: DataFrame, catalog: DataFrame, out_dir: str)
 
     A title with a test label is ``held_out`` from training. The model is saved in
     ``<out_dir>/model`` for ``PipelineModel.load``, and its accuracy in ``<out_dir>/quality``.
+    A saved model is never overwritten, so each training needs a folder of its own.
     """
     known = labels.where(F.col("product_type").isNotNull())
     test = known.where(is_test_row("label_id"))

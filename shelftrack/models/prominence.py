@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.operators.joins import join_lookup
-from shelftrack.reports.search import named, result_place
+from shelftrack.operators.offers import named, result_place
 from shelftrack.schemas import PRODUCT_KEY
 from shelftrack.sources.scratch import materialize
 

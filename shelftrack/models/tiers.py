@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelftrack.functions.numbers import ceil_div
 from shelftrack.operators.joins import join_lookup
+from shelftrack.operators.offers import priced
 from shelftrack.operators.ordered import order_statistics
-from shelftrack.reports.pricing import priced
 from shelftrack.sources.scratch import materialize
 
 _TIE = 1e-9

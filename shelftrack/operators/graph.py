@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.operators.joins import join_lookup
-from shelftrack.sources.scratch import materialize
+from shelftrack.sources.scratch import materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
     )
-    edges = materialize(edges.distinct())
+    edges = materialize_measured(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_measured(_small_star(_large_star(edges)))
     return edges
 
 

@@ -87,7 +87,7 @@ def impute_sold_count(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFram
 def impute_review_count(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fill review counts as a share of the sold count, and never with 0."""
     draws = Draws(seed)
-    reviews = truncate(F.col("sold_count") * draws.uniform("reviewers", *REVIEWS_PER_SALE))
+    reviews = truncate(F.col("sold_count") * draws.uniform("reviews per sale", *REVIEWS_PER_SALE))
     fewest = draws.integer("fewest reviews", *FEWEST_REVIEWS)
     return _fill(listings, "review_count", F.when(reviews != 0, reviews).otherwise(fewest))
 

@@ -15,6 +15,7 @@ from shelftrack.functions.numbers import or_zero
 from shelftrack.functions.text import names_where
 from shelftrack.operators.ordered import serial_number
 from shelftrack.schemas import CATALOG, IMPUTED_FIELDS, PRODUCT_KEY, REFRESHED_COLUMNS, RUN_KEY
+from shelftrack.sources.frames import stack
 
 LISTING_ORDER = ("listing_id",)
 
@@ -101,7 +102,7 @@ def upsert_products(
     """The catalog after all runs of ``changes``. New products are inserted and none is deleted."""
     # Stored rows have no run and so sort first. A product has at most one row per run, which
     # leaves nothing to gain from sorting and combining before the shuffle.
-    rows = catalog.unionByName(changes, allowMissingColumns=True).repartition(*PRODUCT_KEY)
+    rows = stack(catalog, changes).repartition(*PRODUCT_KEY)
     merged = collapse_batch(rows, (), RUN_KEY, refreshed)
     return merged.select(*[name for name in (*CATALOG, IMPUTED_FIELDS) if name in merged.columns])
 
@@ -117,7 +118,7 @@ def catalog_change_feed(catalog: DataFrame, listings: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     differing = {name: ~old[name].eqNullSafe(new[name]) for name in _WATCHED_COLUMNS}
     return (
-        daily.unionByName(stored, allowMissingColumns=True)
+        stack(daily, stored)
         .withColumn("old", F.lag("new").over(by_date))
         .where(F.col("crawl_date").isNotNull() & ~old.eqNullSafe(new))
         .select(

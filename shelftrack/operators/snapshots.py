@@ -1,26 +1,15 @@
-"""Copy the catalog into the price history, and account for what each run did."""
+"""Copy the catalog into the price history."""
 
 from datetime import date, datetime
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrack.functions.dates import utc_midnight
-from shelftrack.functions.numbers import total
 from shelftrack.operators.merge import MergeRule
-from shelftrack.schemas import (
-    API,
-    HISTORY,
-    HISTORY_KEY,
-    IMPUTED_FIELDS,
-    PRODUCT_KEY,
-    RUN_KEY,
-    RUN_SUMMARY,
-    WEB,
-)
-from shelftrack.sources.frames import literal_table
+from shelftrack.schemas import HISTORY, HISTORY_KEY, IMPUTED_FIELDS, PRODUCT_KEY, RUN_KEY
+from shelftrack.sources.frames import literal_table, stack
 
 # A history id holds the day in its high bits and the product's id in this many low ones.
 _PRODUCT_ID_BITS = 47
@@ -75,7 +64,7 @@ def snapshot_runs(
     ]
     steps = F.broadcast(literal_table(catalog.sparkSession, numbered, _NUMBERED_RUNS))
     offered = changes.join(steps, list(RUN_KEY)).drop(*RUN_KEY, "opens")
-    rows = catalog.withColumn("step", F.lit(-1)).unionByName(offered, allowMissingColumns=True)
+    rows = stack(catalog.withColumn("step", F.lit(-1)), offered)
 
     rule = MergeRule(rows.columns)
     timeline = Window.partitionBy(*PRODUCT_KEY).orderBy("step")
@@ -96,48 +85,3 @@ def snapshot_runs(
     )
     dates = sorted({run.crawl_date for run in runs})
     return _unrecorded(copies, history.where(F.col("crawl_date").isin(dates)))
-
-
-def run_summary(
-    catalog: DataFrame, changes: DataFrame, rejects: DataFrame, snapshots: DataFrame
-) -> DataFrame:
-    """For each run: rows delivered, loaded and rejected, and the growth of catalog and history.
-
-    ``catalog`` is the state before the first run, and ``snapshots`` are the history rows added.
-    """
-    arrivals = (
-        changes.select(*PRODUCT_KEY, *RUN_KEY)
-        .unionByName(catalog.select(*PRODUCT_KEY), allowMissingColumns=True)
-        .groupBy(*PRODUCT_KEY)
-        .agg(F.min(F.struct(*RUN_KEY)).alias("run"))
-    )
-    one = F.lit(1)
-    events = [
-        changes.select(*RUN_KEY, "source", F.col("occurrences").alias("loaded")),
-        rejects.select(*RUN_KEY, "source", one.alias("rejected")),
-        snapshots.select("crawl_date", F.col("created_at").alias("run_at"), one.alias("added")),
-        arrivals.select("run.*", one.alias("arrived")),
-    ]
-    delivered = F.coalesce("loaded", "rejected")
-    per_run = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), events)
-        .groupBy(F.col("crawl_date").alias("run_date"), "run_at")
-        .agg(
-            total(F.when(F.col("source") == API, delivered)).alias("api_count"),
-            total(F.when(F.col("source") == WEB, delivered)).alias("web_count"),
-            total("loaded").alias("processed_total"),
-            total("rejected").alias("rejected_total"),
-            total("added").alias("history_added"),
-            total("arrived").alias("arrived"),
-        )
-    )
-    return _with_catalog_size(per_run).where(F.col("run_date").isNotNull()).select(*RUN_SUMMARY)
-
-
-def _with_catalog_size(per_run: DataFrame) -> DataFrame:
-    """Add up ``arrived`` along the runs, of which there are one or two for each calendar day."""
-    in_order = per_run.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("runs"))
-    so_far = F.slice(F.col("runs.arrived"), 1, F.col("index") + 1)
-    size = F.aggregate(so_far, F.lit(0).cast("bigint"), lambda known, new: known + new)
-    each = in_order.select("runs", F.posexplode("runs").alias("index", "run"))
-    return each.select("run.*", size.alias("products_after"))

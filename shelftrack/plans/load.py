@@ -18,9 +18,10 @@ from shelftrack.functions.dates import utc_midnight
 from shelftrack.operators.calendar import seed_sale_periods
 from shelftrack.operators.merge import LISTING_ORDER, run_changes, upsert_products
 from shelftrack.operators.metrics import derive_metrics
-from shelftrack.operators.snapshots import run_summary, runs_of, snapshot_history, snapshot_runs
+from shelftrack.operators.snapshots import runs_of, snapshot_history, snapshot_runs
+from shelftrack.operators.summary import run_summary
 from shelftrack.operators.validation import split_listings
-from shelftrack.schemas import IMPUTED_FIELDS
+from shelftrack.schemas import IMPUTED_FIELDS, PRODUCT_KEY, RUN_KEY
 from shelftrack.session import run_together
 from shelftrack.sources.scratch import materialize
 from shelftrack.sources.warehouse import Warehouse
@@ -28,19 +29,21 @@ from shelftrack.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def _in_runs(rows: DataFrame) -> DataFrame:
+    """Make each crawl date one run at 00:00 UTC, unless the rows bring their own ``run_at``."""
+    if "run_at" in rows.columns:
+        return rows
+    return rows.withColumn("run_at", utc_midnight("crawl_date"))
+
+
 def prepare_changes(
     listings: DataFrame,
     catalog: DataFrame,
     order: Sequence[str] = LISTING_ORDER,
     refusal: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """What each run offers the catalog, and the rejected listings.
-
-    Each crawl date is one run at 00:00 UTC, unless the listings bring their own ``run_at``.
-    """
-    if "run_at" not in listings.columns:
-        listings = listings.withColumn("run_at", utc_midnight("crawl_date"))
-    accepted, rejects = split_listings(derive_metrics(listings), refusal)
+    """What each run offers the catalog, and the rejected listings."""
+    accepted, rejects = split_listings(derive_metrics(_in_runs(listings)), refusal)
     return run_changes(accepted, catalog, order), rejects
 
 
@@ -91,13 +94,17 @@ def recover(warehouse: Warehouse) -> None:
 def load_batch(
     warehouse: Warehouse,
     listings: DataFrame,
+    *,
     order: Sequence[str] = LISTING_ORDER,
     refusal: Column | None = None,
+    crawled_dates: DataFrame | None = None,
     label: str | None = None,
 ) -> DataFrame:
     """Load all of ``listings`` into a recovered warehouse, and return the run summaries.
 
-    ``order`` sorts the listings of a run. Repeating a ``label`` does not repeat the load.
+    ``order`` sorts the listings of a run, and ``refusal`` is an extra reason to reject some.
+    ``crawled_dates`` get a summary even without listings. Repeating a ``label`` does not repeat
+    the load.
     """
     if IMPUTED_FIELDS in listings.columns and not warehouse.flag_imputed:
         raise ValueError("Listings with stand-in values need a warehouse with flag_imputed=True")
@@ -108,11 +115,11 @@ def load_batch(
         partial(warehouse.changes.append, changes, label),
         partial(warehouse.quarantine.append, rejects, label),
     )
-    _finish(warehouse, label)
+    _finish(warehouse, label, None if crawled_dates is None else _in_runs(crawled_dates))
     return warehouse.summaries.read_labelled([label])
 
 
-def _finish(warehouse: Warehouse, label: str) -> None:
+def _finish(warehouse: Warehouse, label: str, planned: DataFrame | None = None) -> None:
     """Apply a staged load. A table that already holds its label is left alone."""
     changes = warehouse.changes.read_labelled([label])
     before = warehouse.catalog.read(before=label)
@@ -125,17 +132,29 @@ def _finish(warehouse: Warehouse, label: str) -> None:
         else:
             snapshots = snapshot_runs(recorded, before, changes, runs)
         warehouse.history.append(snapshots, label)
-    rejects = warehouse.quarantine.read_labelled([label])
-    added = warehouse.history.read_labelled([label])
-    warehouse.summaries.append(run_summary(before, changes, rejects, added), label)
+    summary = run_summary(
+        changes=changes,
+        rejects=warehouse.quarantine.read_labelled([label]),
+        before=before,
+        after=warehouse.catalog.read(),
+        snapshots=warehouse.history.read_labelled([label]),
+        planned=planned,
+    )
+    warehouse.summaries.append(summary, label)
 
 
 def preview_load(catalog: DataFrame, history: DataFrame, listings: DataFrame) -> DataFrame:
     """The run summaries that loading ``listings`` would give, without changing any table."""
     changes, rejects = prepare_changes(listings, catalog)
-    changes = materialize(changes)
-    added = snapshot_runs(history, catalog, changes, runs_of(changes))
-    return run_summary(catalog, changes, rejects, added)
+    products = catalog.select("id", *PRODUCT_KEY, "crawled_at")
+    changes = materialize(changes.select(*products.columns, *RUN_KEY, "occurrences"))
+    return run_summary(
+        changes=changes,
+        rejects=rejects,
+        before=products,
+        after=upsert_products(products, changes),
+        snapshots=snapshot_runs(history, products, changes, runs_of(changes)),
+    )
 
 
 def take_snapshot(warehouse: Warehouse, run_date: date) -> int:

@@ -12,6 +12,7 @@ from shelftrack.operators import imputation, merge, validation
 from shelftrack.plans import daily, load
 from shelftrack.schemas import HISTORY_KEY, IMPUTED_FIELDS, PRODUCT_KEY, SNAPSHOT_COLUMNS
 from shelftrack.session import run_together
+from shelftrack.sources.frames import stack
 from shelftrack.sources.scratch import fresh_folder
 from shelftrack.sources.store import StoredTable, publish
 from shelftrack.sources.tables import read_table
@@ -22,9 +23,10 @@ _FIRST_SNAPSHOT_DATE = date(2025, 1, 1)
 
 
 def imported_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A fresh warehouse that holds the folder's ``catalog``, ``history`` or ``calendar``."""
+    """A fresh warehouse with a copy of the folder's ``catalog``, ``history`` or ``calendar``."""
     warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"))
-    warehouse.import_tables(**{it: read_table(spark, data_dir, _INPUT_OF[it]) for it in tables})
+    copies = {table: read_table(spark, data_dir, _INPUT_OF[table]) for table in tables}
+    warehouse.import_tables(**copies, verify=False)
     return warehouse
 
 
@@ -59,10 +61,10 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     whole, day, price = F.lit("all"), F.col("crawl_date").cast("string"), F.col("price")
     catalog = warehouse.catalog.read().agg(*totals("all_products", whole, "name", price))
-    calendar = warehouse.calendar.read().agg(*totals("sale_periods", whole, "period_name", F.lit(0)))
+    periods = warehouse.calendar.read().agg(*totals("sale_periods", whole, "period_name", F.lit(0)))
     days = warehouse.history.read().groupBy("crawl_date")
     history = days.agg(*totals("price_history", day, "name", price)).drop("crawl_date")
-    return catalog.union(calendar).union(history)
+    return stack(catalog, periods, history)
 
 
 def seed_sale_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +83,9 @@ def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(publish, accepted, f"{folder}/loadable"),
         partial(publish, rejected, f"{folder}/rejected"),
     )
-    return rejected.select("listing_id", validation.REASON).unionByName(
-        accepted.select("listing_id", "review_count", "review_score"), allowMissingColumns=True
+    return stack(
+        rejected.select("listing_id", validation.REASON),
+        accepted.select("listing_id", "review_count", "review_score"),
     )
 
 

@@ -1,13 +1,12 @@
 """Watch the crawlers: failed fetches, and selectors that stop finding anything."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.functions.text import has_text
 from shelftrack.operators.fetches import fetch_failed
 from shelftrack.operators.html_feed import Selectors, is_complete, parse_search_pages
+from shelftrack.sources.frames import stack
 
 _COVERED_FIELDS = {
     "with_name": "name_raw",
@@ -38,7 +37,7 @@ def crawl_health(
     ]
     failed, fetch_id = F.col("failed"), F.col("fetch_id")
     targets = (
-        reduce(DataFrame.union, kinds)
+        stack(*kinds)
         .distinct()
         .groupBy("crawl_date", "page_kind", "target")
         .agg(

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from shelftrack.functions.numbers import exact, percent, ratio
 from shelftrack.operators.calendar import sales
 from shelftrack.operators.joins import join_date_ranges
-from shelftrack.reports.history import product_timeline
-from shelftrack.reports.pricing import priced
-from shelftrack.reports.sales import sales_steps
+from shelftrack.operators.offers import priced
+from shelftrack.operators.series import product_timeline, sales_steps
 from shelftrack.schemas import PRODUCT_KEY
 
 # Days before a sale: those in which a price rise is suspect, and those that show the usual price.

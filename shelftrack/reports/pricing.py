@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelftrack.functions.numbers import ceil_div, exact, floor_div, or_zero, total
 from shelftrack.functions.text import title_words
 from shelftrack.operators.joins import join_lookup
+from shelftrack.operators.offers import priced
 from shelftrack.operators.ordered import magnitude_block, order_statistics, running
 from shelftrack.reports.catalog import cheaper_source
 from shelftrack.schemas import API, PRODUCT_KEY, WEB
@@ -16,11 +17,6 @@ _HIGHEST_PRICE = 2**63 - 1
 _SCORE_BITS = 10
 
 
-def priced(rows: DataFrame) -> DataFrame:
-    """The rows with a real price; 0 means unknown, and a negative price is a slip."""
-    return rows.where(F.col("price") > 0)
-
-
 def cross_source_price_gap(catalog: DataFrame) -> DataFrame:
     """Each source's lowest price for titles that both carry, whatever their case or accents."""
     api, web = (F.when(F.col("source") == source, F.col("price")) for source in (API, WEB))

@@ -7,9 +7,10 @@ from shelftrack.functions.dates import utc_date
 from shelftrack.functions.numbers import total
 from shelftrack.functions.text import has_text, names_where
 from shelftrack.operators.imputation import is_missing
+from shelftrack.operators.offers import named
 from shelftrack.operators.validation import loadable
-from shelftrack.reports.search import named
 from shelftrack.schemas import CATALOG, FROZEN_COLUMNS, HISTORY_KEY, PRODUCT_KEY, SNAPSHOT_COLUMNS
+from shelftrack.sources.frames import stack
 
 _PROFILED_FIELDS = (
     "price",
@@ -109,7 +110,7 @@ def stale_products(catalog: DataFrame, history: DataFrame, days: int = 7) -> Dat
     # An inner join lets Spark filter the history by the stale products before any shuffle.
     carried = history.join(stale, list(PRODUCT_KEY)).where(F.col("crawl_date") > F.col("last_seen"))
     return (
-        carried.unionByName(stale, allowMissingColumns=True)
+        stack(carried, stale)
         .groupBy(*stale.columns)
         .agg(
             F.count("crawl_date").alias("carried_rows"),

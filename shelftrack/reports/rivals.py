@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.operators.joins import join_lookup
+from shelftrack.operators.offers import named
 from shelftrack.operators.ordered import top_per_group
-from shelftrack.reports.search import named
 from shelftrack.rules import RESULTS_PER_PAGE
 from shelftrack.schemas import PRODUCT_KEY
 from shelftrack.sources.scratch import materialize

@@ -7,27 +7,13 @@ from shelftrack.functions.dates import week_start
 from shelftrack.functions.numbers import ratio
 from shelftrack.functions.text import has_text
 from shelftrack.operators.joins import join_lookup
-from shelftrack.reports.history import product_timeline, with_previous_snapshot
+from shelftrack.operators.series import product_timeline, sales_steps
 from shelftrack.rules import OUT_OF_STOCK
 from shelftrack.schemas import HISTORY_KEY, PRODUCT_KEY
 
 _DAYS_PER_MONTH = 30
 
 
-def sales_steps(history: DataFrame) -> DataFrame:
-    """Each snapshot with a known sold count that follows another such snapshot.
-
-    ``units`` is the rise in the count, or 0 if it fell, and ``days`` is the time that it took.
-    """
-    counted = with_previous_snapshot(history.where(F.col("sold_count") > 0))
-    return counted.where(F.col("previous_date").isNotNull()).withColumns(
-        {
-            "units": F.greatest(F.col("sold_count") - F.col("previous_sold"), F.lit(0)),
-            "days": F.datediff("crawl_date", "previous_date"),
-        }
-    )
-
-
 def weekly_brand_share(history: DataFrame) -> DataFrame:
     """Each brand's share of a category's units in each week, and in the week before."""
     brands = (

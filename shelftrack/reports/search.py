@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrack.operators.joins import join_lookup
-from shelftrack.rules import RESULTS_PER_PAGE
+from shelftrack.operators.offers import named, result_place
 from shelftrack.schemas import PRODUCT_KEY
 from shelftrack.sources.scratch import materialize
 
@@ -13,16 +13,6 @@ _SKETCH_BITS = 14
 _COUNTING_CELLS = 2**16
 
 
-def named(listings: DataFrame) -> DataFrame:
-    """The listings that identify a product."""
-    return listings.where(F.col("name").isNotNull())
-
-
-def result_place() -> Column:
-    """A listing's place in its term's results, from 1."""
-    return (F.col("page").cast("bigint") - 1) * RESULTS_PER_PAGE + F.col("pos") + 1
-
-
 def search_rank_moves(listings: DataFrame) -> DataFrame:
     """How each product's best place for a term moved since the term's previous crawl."""
     search = ["source", "search_query"]

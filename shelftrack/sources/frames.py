@@ -1,6 +1,7 @@
-"""Make DataFrames that have a declared layout."""
+"""Make, shape and stack DataFrames by column name."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,3 +30,8 @@ def conform(rows: DataFrame, layout: Layout, defaults: Mapping | None = None) ->
         return value.cast(kind).alias(name)
 
     return rows.select(*[shaped(name, kind) for name, kind in layout.items()])
+
+
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of all tables, repeats included; a column that a table lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

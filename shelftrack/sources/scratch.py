@@ -33,3 +33,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_measured(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size the planner can see.
+
+    A checkpoint inherits the estimated size of its plan. In a loop that joins a table with
+    itself, that estimate is squared again and again until planning takes longer than the work.
+    """
+    folder = fresh_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

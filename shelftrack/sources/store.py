@@ -6,7 +6,6 @@ Nothing is overwritten, renamed or removed. A table has one writer at a time.
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 from zlib import crc32
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrack.schemas import Layout, ddl
-from shelftrack.sources.frames import conform, literal_table
+from shelftrack.sources.frames import conform, literal_table, stack
 
 APPEND = "append"
 REPLACE = "replace"
@@ -120,7 +119,7 @@ class StoredTable:
         return {name for columns in stored for name in self.layout if name not in columns}
 
     def migrate(self) -> set[str]:
-        """Rewrite the table if rows lack columns, which get their defaults; return those columns."""
+        """Rewrite the table with defaults for any columns that rows lack; return those columns."""
         missing = self.missing_columns()
         if missing:
             self.replace(self.read())
@@ -149,7 +148,7 @@ class StoredTable:
     def _read(self, versions: list[Version]) -> DataFrame:
         layout = {**self.layout, VERSION: "string"}
         parts = [conform(self._scan(it), layout, self.defaults) for it in _by_layout(versions)]
-        return reduce(DataFrame.union, parts) if parts else literal_table(self.spark, [], layout)
+        return stack(*parts) if parts else literal_table(self.spark, [], layout)
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         """Versions of one layout, with just the columns that they were stored with."""
@@ -177,8 +176,8 @@ def _by_layout(versions: list[Version]) -> list[list[Version]]:
     return list(groups.values())
 
 
-def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def publish(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the new content of the table at ``path``, and return them as read back."""
-    table = StoredTable(rows.sparkSession, path, dict(rows.dtypes), partition_by)
+    table = StoredTable(rows.sparkSession, path, dict(rows.dtypes))
     table.replace(rows)
     return table.read()

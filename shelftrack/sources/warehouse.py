@@ -28,7 +28,8 @@ def check_constraints(rows: DataFrame, key: Sequence[str], required: Sequence[st
     faults = incomplete.select(F.lit(f"a null in one of {filled}"), F.to_json(F.struct(*filled)))
     for unique in (["id"], list(key)):
         repeated = rows.groupBy(*unique).count().where(F.col("count") > 1)
-        faults = faults.union(repeated.select(F.lit("a repeated key"), F.to_json(F.struct(*unique))))
+        example = F.to_json(F.struct(*unique))
+        faults = faults.union(repeated.select(F.lit("a repeated key"), example))
     fault = faults.first()
     if fault:
         raise ConstraintError("Refusing rows with {}: {}".format(*fault))
@@ -69,8 +70,12 @@ class Warehouse:
         catalog: DataFrame | None = None,
         history: DataFrame | None = None,
         calendar: DataFrame | None = None,
+        verify: bool = True,
     ) -> None:
-        """Replace tables with existing data. If any rows break a constraint, nothing is written."""
+        """Replace tables with existing data. If any rows break a constraint, nothing is written.
+
+        ``verify=False`` saves that check, and its shuffle, for copies of a trusted warehouse.
+        """
         offered = [
             (self.catalog, catalog, schemas.PRODUCT_KEY, ()),
             (self.history, history, schemas.HISTORY_KEY, ()),
@@ -81,7 +86,8 @@ class Warehouse:
             if rows is not None:
                 checks.append(partial(check_constraints, rows, key, required))
                 writes.append(partial(table.replace, rows))
-        run_together(self.spark, *checks)
+        if verify:
+            run_together(self.spark, *checks)
         run_together(self.spark, *writes)
 
     def loads(self) -> list[str]:

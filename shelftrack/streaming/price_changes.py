@@ -11,6 +11,7 @@ from shelftrack.functions.text import has_text
 from shelftrack.operators.joins import join_lookup
 from shelftrack.operators.ordered import running
 from shelftrack.session import run_together
+from shelftrack.sources.frames import stack
 from shelftrack.sources.keyed import DELETED, KeyedTable
 from shelftrack.streaming.job import StreamJob
 
@@ -73,7 +74,7 @@ class PriceChanges(StreamJob):
         )
 
         sightings = (
-            stored.unionByName(batch, allowMissingColumns=True)
+            stack(stored, batch)
             .groupBy(*_SIGHTING)
             .agg(F.max("previous_price").alias("stored_price"), F.count("day").alias("stored"))
             .withColumn("sighting", F.struct(*_ORDER, "price"))

@@ -9,6 +9,7 @@ from shelftrack.functions.dates import MINUTE, later_by_over, time_slot, utc_dat
 from shelftrack.operators.html_feed import Selectors, explode_cards, parse_search_pages
 from shelftrack.operators.joins import join_lookup
 from shelftrack.operators.ratings import successful_ratings, unpack_rating
+from shelftrack.sources.frames import stack
 from shelftrack.sources.keyed import KeyedTable
 from shelftrack.sources.store import StoredTable
 from shelftrack.streaming.job import StreamJob
@@ -53,8 +54,7 @@ class RatingJoin(StreamJob):
         pages = parse_search_pages(search_pages, self._selectors)
         cards = explode_cards(pages, ["fetch_id", "fetched_at"]).where(F.col("product_url") != "")
         ratings = successful_ratings(product_pages).select("product_url", "fetched_at", "rating")
-        events = cards.unionByName(ratings, allowMissingColumns=True)
-        return events.withColumn("day", utc_date("fetched_at")).select(*_EVENTS)
+        return stack(cards, ratings).withColumn("day", utc_date("fetched_at")).select(*_EVENTS)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self._events.append(batch, label)

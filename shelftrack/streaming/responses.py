@@ -11,6 +11,7 @@ from shelftrack.operators.fetches import fetch_failed
 from shelftrack.operators.json_feed import json_field_project, json_listing_scan, parse_responses
 from shelftrack.operators.tagging import tag_brand_category
 from shelftrack.schemas import API_PAGES
+from shelftrack.sources.frames import stack
 from shelftrack.sources.keyed import DELETED, KeyedTable
 from shelftrack.sources.store import StoredTable
 from shelftrack.streaming.job import StreamJob
@@ -104,8 +105,7 @@ class CrawlPasses(StreamJob):
             .join(minutes.select("search_query").distinct(), "search_query")
             .withColumn("stored", F.lit(True))
         )
-        pieces = stored.unionByName(minutes, allowMissingColumns=True)
-        self._passes.apply(_merge_passes(pieces), label)
+        self._passes.apply(_merge_passes(stack(stored, minutes)), label)
 
     def read(self) -> DataFrame:
         """One row per pass, the latest ones included."""

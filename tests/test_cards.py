@@ -39,7 +39,7 @@ def card(name, price="1 ₫"):
         ("<span class=del>never closed", "original_price_raw", "never closed"),
         ('<a title href="../p?a=1&amp;b=2">', "product_url", "https://shop.example/p?a=1&b=2"),
         ('<a title href="/p?a&region=2">', "product_url", "https://shop.example/p?a&region=2"),
-        ('<a title data-href="/no" href="//cdn.example/p">', "product_url", "https://cdn.example/p"),
+        ('<a title data-href="/no" href="//m.example/p">', "product_url", "https://m.example/p"),
         ('<a title href="">', "product_url", ""),
         ('<a title href="http://[bad">', "product_url", "http://[bad"),
     ],

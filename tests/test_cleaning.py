@@ -73,7 +73,8 @@ def test_sold_counts(spark):
 
 def test_struck_out_prices(spark):
     texts = ["Giá cũ: 1,500đ", "0 ₫", "--", None]
-    found = cleaned(spark, cleaning.clean_card_extras, "original_price_raw", texts, "original_price")
+    clean = cleaning.clean_card_extras
+    found = cleaned(spark, clean, "original_price_raw", texts, "original_price")
     assert found == [1500, None, None, None]
 
 
@@ -100,7 +101,8 @@ def test_callers_may_pass_their_own_rules(spark):
 def test_a_long_rule_table_is_joined_with_the_same_result(spark, rough_dir):
     catalog, rules = (read_table(spark, rough_dir, it) for it in ("all_products", "keyword_rules"))
     retagged = tagging.retag_with_rules(catalog, rules, max_inline_rules=10)
-    assert_matches_sql(retagged.drop(*catalog.columns[1:]), plain_sql("retag_with_rules"), rough_dir)
+    decisions = retagged.drop(*catalog.columns[1:])
+    assert_matches_sql(decisions, plain_sql("retag_with_rules"), rough_dir)
 
 
 def test_words_ignore_case_accents_and_unicode_form(spark):

@@ -11,6 +11,7 @@ from shelftrack.operators.imputation import GapFilling, enrich_products
 from shelftrack.operators.merge import upsert_products
 from shelftrack.operators.metrics import derive_metrics
 from shelftrack.plans import load
+from shelftrack.plans.daily import daily_run
 from shelftrack.queries import extraction, loading, preparation
 from shelftrack.schemas import CATALOG, HISTORY_KEY, SNAPSHOT_COLUMNS
 from shelftrack.sources.warehouse import Warehouse
@@ -80,9 +81,10 @@ def test_a_load_that_stops_at_any_write_is_finished_by_the_next(spark, tmp_path,
 
     stopped = Warehouse(spark, str(tmp_path))
     stopped.bootstrap()
-    with patch.object(getattr(stopped, step), "save", die_half_way), pytest.raises(InterruptedError):
+    target = getattr(stopped, step)
+    with patch.object(target, "save", die_half_way), pytest.raises(InterruptedError):
         load.daily_load(stopped, listings)
-    assert getattr(stopped, step).read().isEmpty()
+    assert target.read().isEmpty()
 
     restarted = Warehouse(spark, str(tmp_path))
     if step in ("changes", "quarantine"):
@@ -135,6 +137,17 @@ def test_stand_ins_stay_flagged_in_the_warehouse(spark, tmp_path):
     ]
 
 
+def test_a_date_whose_pages_all_failed_still_gets_a_summary(spark, tmp_path):
+    landed = {"api_pages": [{"status": 503}], "search_terms": [{}]}
+    for name in ("api_pages", "search_pages", "product_pages", "search_terms"):
+        table(spark, name, landed.get(name, [])).write.parquet(f"{tmp_path}/{name}.parquet")
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    warehouse.import_tables(table(spark, "all_products", [{}]))
+    summary = daily_run(spark, str(tmp_path), warehouse.root)
+    assert tuples(summary) == [(day(1), at(1), 0, 0, 0, 0, 1, 0)]
+    assert warehouse.history.read().isEmpty()
+
+
 def test_filled_catalog(spark, rough_dir):
     given = {row["listing_id"]: row for row in file_rows(rough_dir, "listings")}
     enriched = records(preparation.enrich_products(spark, rough_dir))

@@ -61,7 +61,7 @@ def test_search_prominence(spark, rough_dir):
     for _ in range(20):
         scores = {
             node: 0.15 / len(edges)
-            + 0.85 * sum(scores[other] * weight / strength[other] for other, weight in links.items())
+            + 0.85 * sum(scores[it] * weight / strength[it] for it, weight in links.items())
             for node, links in edges.items()
         }
     expected = [(*it, len(edges[it]), scores[it]) for it in edges if isinstance(it, tuple)]
@@ -210,7 +210,8 @@ def test_matching_joins_rewordings_but_not_variants(spark):
         table(spark, "all_products"), table(spark, "listings", rows)
     )
     masters = dict(tuples(matched, "name", "master_id"))
-    assert len({(kind, masters[name]) for kind, name, _ in offers}) == len(set(masters.values())) == 4
+    assert len(set(masters.values())) == 4
+    assert len({(kind, masters[name]) for kind, name, _ in offers}) == 4
 
 
 def test_matching_agrees_with_the_model_codes_in_the_sample_titles(spark):
@@ -218,7 +219,8 @@ def test_matching_agrees_with_the_model_codes_in_the_sample_titles(spark):
         return sum(math.comb(size, 2) for size in Counter(labels).values())
 
     matched = tuples(modelling.same_product_matching(spark, data_dir()), "name", "master_id")
-    coded = [(it[0], master) for name, master in matched if (it := re.search(r"[A-Z]{2}\d{4}", name))]
+    model_code = re.compile(r"[A-Z]{2}\d{4}")
+    coded = [(code[0], master) for name, master in matched if (code := model_code.search(name))]
     codes, masters = zip(*coded)
     assert pairs(coded) >= 0.95 * max(pairs(codes), pairs(masters))
 

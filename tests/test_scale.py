@@ -73,8 +73,8 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
 
 
 def test_components_of_long_chains_stars_and_cycles(spark):
-    nodes = random.Random(2).sample(range(-500, 500), 700)
-    chain, star, cycle = nodes[:300], nodes[300:690], nodes[690:]
+    nodes = random.Random(2).sample(range(-20_000, 20_000), 20_000)
+    chain, star, cycle = sorted(nodes[:15_000]), nodes[15_000:19_900], nodes[19_900:]
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star)]
     links += zip(cycle, cycle[1:] + cycle)
     found = connected_components(literal_table(spark, links * 2, {"a": "bigint", "b": "bigint"}))
