@@ -43,10 +43,18 @@ def _print_runs(summaries: DataFrame) -> None:
     print("\n".join(lines) or "No dates were due")
 
 
+def _database(spark: SparkSession, url: str) -> Database:
+    login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+    return Database(spark, url, login)
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Import an existing catalog, history and calendar into a warehouse."""
+    """Import an existing catalog, history and calendar from a folder or a database."""
     tables = ("all_products", "price_history", "sale_periods")
-    frames = [read_table(spark, args.data, table) for table in tables]
+    if args.url:
+        frames = map(_database(spark, args.url).read_by_id, tables)
+    else:
+        frames = (read_table(spark, args.data, table) for table in tables)
     Warehouse(spark, args.warehouse).import_tables(*frames)
 
 
@@ -83,10 +91,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the warehouse to the dashboards' database."""
-    login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
     warehouse = Warehouse(spark, args.warehouse)
     tables = [table.read() for table in (warehouse.catalog, warehouse.history, warehouse.calendar)]
-    bi_database_export(Database(spark, args.url, login), *tables, args.history_from).show()
+    bi_database_export(_database(spark, args.url), *tables, args.history_from).show()
 
 
 def _dates(args: argparse.Namespace) -> tuple[date | None, date | None]:
@@ -113,7 +120,10 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(action=action)
         return own
 
-    command("import", _import, data, warehouse)
+    origin = command("import", _import, warehouse).add_mutually_exclusive_group(required=True)
+    origin.add_argument("--data", help="folder of the three tables")
+    origin.add_argument("--url", help="JDBC URL of a database with the three tables")
+
     command("load", _load, data, warehouse, dates)
 
     run = command("daily-run", _daily_run, data, warehouse, dates)

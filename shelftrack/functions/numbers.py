@@ -1,4 +1,4 @@
-"""Arithmetic that neither overflows nor rounds where an exact answer is needed."""
+"""Arithmetic that neither overflows nor loses digits where an exact answer is needed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelftrack.functions.numbers import ratio
 from shelftrack.functions.text import title_words, word_pairs
 from shelftrack.models.evaluation import is_test_row, report_quality
+from shelftrack.operators.joins import join_lookup
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,7 @@ def product_type_classifier(labels: DataFrame, catalog: DataFrame, out_dir: str)
     """
     known = labels.where(F.col("product_type").isNotNull())
     test = known.where(is_test_row("label_id"))
-    training = known.join(test.select("name").distinct(), "name", "left_anti")
+    training = join_lookup(known, test.select("name").distinct(), ["name"], "left_anti")
     titles = (
         labels.select("name", F.col("product_type").isNotNull() & is_test_row("label_id"))
         .union(catalog.select("name", F.lit(False)))

@@ -4,6 +4,7 @@ The values are invented, not estimated. Filling is therefore opt-in and repeatab
 filled column is named in the row's ``imputed_fields``.
 """
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,10 @@ from shelftrack.schemas import API, IMPUTED_FIELDS, WEB
 
 DEFAULT_SEED = 42
 
+DEMAND_FIELDS = ("sold_count", "review_count", "review_score")
+DRAWN_FIELDS = (*DEMAND_FIELDS, "original_price", "shipping_fee_est", "stock_status")
+SHOP_FIELDS = ("shop_name", "shop_location")
+
 # Ranges of the stand-in values.
 SLOW_SALES = (50, 200)
 BRISK_SALES = (500, 5000)
@@ -50,7 +55,7 @@ def is_missing(field: str) -> Column:
     """
     if field == "shipping_fee_est":
         return F.col(field).isNull()
-    if field in ("shop_name", "shop_location", "stock_status"):
+    if field in (*SHOP_FIELDS, "stock_status"):
         return ~has_text(field)
     unknown = or_zero(field) == 0
     if field == "original_price":
@@ -58,62 +63,74 @@ def is_missing(field: str) -> Column:
     return unknown
 
 
-def _fill(listings: DataFrame, field: str, stand_in: Column) -> DataFrame:
-    """Put the stand-in, unless it is null, where the field is missing, and flag it."""
-    # array_compact also ends a stage of generated code. Fused into one method, all the fills
-    # would be too long for the JVM to compile, and several times slower.
-    flags = F.array_compact(F.array(F.when(F.isnotnull("_stand_in"), field)))
-    if IMPUTED_FIELDS in listings.columns:
-        flags = F.concat(F.coalesce(IMPUTED_FIELDS, F.array()), flags)
-    return (
-        listings.withColumn("_stand_in", F.when(is_missing(field), stand_in))
-        .withColumns({field: F.coalesce("_stand_in", field), IMPUTED_FIELDS: flags})
-        .drop("_stand_in")
-    )
-
-
 def _pool_source() -> Column:
     """The source whose habits apply to a listing: any but the JSON feed counts as the web."""
     return F.when(F.col("source") == API, API).otherwise(WEB)
 
 
-def impute_sold_count(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fill sold counts as a slow or a brisk seller, with equal odds."""
-    draws = Draws(seed)
+def _sold_count(draws: Draws) -> Column:
+    """A slow or a brisk seller, with equal odds."""
     slow, brisk = draws.integer("sold", *SLOW_SALES), draws.integer("sold", *BRISK_SALES)
-    return _fill(listings, "sold_count", F.when(draws.chance("slow", 0.5), slow).otherwise(brisk))
+    return F.when(draws.chance("slow", 0.5), slow).otherwise(brisk)
 
 
-def impute_review_count(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fill review counts as a share of the sold count, and never with 0."""
-    draws = Draws(seed)
+def _review_count(draws: Draws) -> Column:
+    """A share of the sold count, and never 0."""
     reviews = truncate(F.col("sold_count") * draws.uniform("reviews per sale", *REVIEWS_PER_SALE))
-    fewest = draws.integer("fewest reviews", *FEWEST_REVIEWS)
-    return _fill(listings, "review_count", F.when(reviews != 0, reviews).otherwise(fewest))
+    return F.coalesce(F.nullifzero(reviews), draws.integer("fewest reviews", *FEWEST_REVIEWS))
+
+
+def _review_score(draws: Draws) -> Column:
+    """A score with one decimal."""
+    return F.rint(draws.uniform("score", *SCORES) * 10) / 10
+
+
+def _original_price(draws: Draws) -> Column:
+    """The price marked up, in whole thousands; this invents a discount."""
+    marked_up = truncate(F.col("price") * draws.uniform("markup", *LIST_PRICE_MARKUP))
+    return floor_to(marked_up, LIST_PRICE_STEP)
+
+
+def _shipping_fee(draws: Draws) -> Column:
+    """A fee by the habits of the listing's source."""
+    api_fee, web_fee = (
+        F.when(draws.chance("free shipping", free), 0).otherwise(draws.choice("fee", fees))
+        for free, fees in (SHIPPING[API], SHIPPING[WEB])
+    )
+    return F.when(F.col("source") == API, api_fee).otherwise(web_fee)
+
+
+def _stock(draws: Draws) -> Column:
+    """Any of the three states for a best seller, else in stock."""
+    any_state = draws.choice("stock", (IN_STOCK, LOW_STOCK, OUT_OF_STOCK))
+    return F.when(F.col("sold_count") > BEST_SELLER_UNITS, any_state).otherwise(IN_STOCK)
 
 
-def impute_review_score(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fill scores, to one decimal."""
-    return _fill(listings, "review_score", F.round(Draws(seed).uniform("score", *SCORES), 1))
+# How each field is drawn. Those of the second step build on the filled sold count.
+_STAND_IN_STEPS = (
+    {"sold_count": _sold_count, "review_score": _review_score, "original_price": _original_price},
+    {"review_count": _review_count, "shipping_fee_est": _shipping_fee, "stock_status": _stock},
+)
 
 
-def impute_original_price(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fill list prices with a marked-up price in whole thousands; this invents a discount."""
-    marked_up = truncate(F.col("price") * Draws(seed).uniform("markup", *LIST_PRICE_MARKUP))
-    return _fill(listings, "original_price", floor_to(marked_up, LIST_PRICE_STEP))
+def _fill(listings: DataFrame, stand_ins: Mapping[str, Column]) -> DataFrame:
+    """Put each stand-in, unless it is null, where its field is missing, and flag it."""
+    offers = {f"_{field}": F.when(is_missing(field), value) for field, value in stand_ins.items()}
+    flags = F.array_compact(F.array(*[F.when(F.isnotnull(f"_{it}"), it) for it in stand_ins]))
+    if IMPUTED_FIELDS in listings.columns:
+        flags = F.concat(F.coalesce(IMPUTED_FIELDS, F.array()), flags)
+    filled = {field: F.coalesce(f"_{field}", field) for field in stand_ins}
+    return listings.withColumns(offers).withColumns(filled | {IMPUTED_FIELDS: flags}).drop(*offers)
 
 
-def impute_shipping_fee(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fill shipping fees by the habits of the listing's source."""
-    draws = Draws(seed)
-    by_source = [
-        F.when(
-            _pool_source() == source,
-            F.when(draws.chance("free shipping", free), 0).otherwise(draws.choice("fee", fees)),
-        )
-        for source, (free, fees) in SHIPPING.items()
-    ]
-    return _fill(listings, "shipping_fee_est", F.coalesce(*by_source))
+def impute(listings: DataFrame, fields: Collection[str], seed: int = DEFAULT_SEED) -> DataFrame:
+    """Fill the gaps in some of ``DRAWN_FIELDS``."""
+    if unknown := set(fields) - set(DRAWN_FIELDS):
+        raise ValueError(f"There are no stand-ins for {sorted(unknown)}")
+    for step in _STAND_IN_STEPS:
+        if stand_ins := {it: draw(Draws(seed)) for it, draw in step.items() if it in fields}:
+            listings = _fill(listings, stand_ins)
+    return listings
 
 
 def impute_shop(listings: DataFrame, shop_pool: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -122,7 +139,7 @@ def impute_shop(listings: DataFrame, shop_pool: DataFrame, seed: int = DEFAULT_S
     pool = shop_pool.select(
         F.col("source").alias("_pool"),
         seat.cast("bigint").alias("_seat"),
-        F.struct("shop_name", "shop_location").alias("_shop"),
+        F.struct(*SHOP_FIELDS).alias("_shop"),
     )
     sizes = F.map_from_arrays(
         F.lit([API, WEB]), F.array(*[F.count_if(F.col("source") == it) for it in (API, WEB)])
@@ -130,40 +147,14 @@ def impute_shop(listings: DataFrame, shop_pool: DataFrame, seed: int = DEFAULT_S
     pool_size = F.greatest(shop_pool.agg(sizes).scalar()[_pool_source()], F.lit(1))
     drawn = F.when(is_missing("shop_name"), Draws(seed).integer("shop", 1, pool_size))
     seated = listings.withColumns({"_pool": _pool_source(), "_seat": drawn})
-    return (
-        seated.join(pool, ["_pool", "_seat"], "left")
-        .transform(_fill, "shop_name", F.col("_shop.shop_name"))
-        .transform(_fill, "shop_location", F.col("_shop.shop_location"))
-        .drop(*pool.columns)
-    )
-
-
-def impute_stock_status(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fill stock states: any of the three for a best seller, else in stock."""
-    any_state = Draws(seed).choice("stock", (IN_STOCK, LOW_STOCK, OUT_OF_STOCK))
-    state = F.when(F.col("sold_count") > BEST_SELLER_UNITS, any_state).otherwise(IN_STOCK)
-    return _fill(listings, "stock_status", state)
-
-
-def impute_demand(listings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fill sold counts, then review counts from them, then scores."""
-    return impute_review_score(impute_review_count(impute_sold_count(listings, seed), seed), seed)
-
-
-def impute_fulfilment(
-    listings: DataFrame, shop_pool: DataFrame | None, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Fill shipping fees, stock states and, given a pool, shops."""
-    filled = impute_stock_status(impute_shipping_fee(listings, seed), seed)
-    return filled if shop_pool is None else impute_shop(filled, shop_pool, seed)
+    stand_ins = {field: F.col("_shop")[field] for field in SHOP_FIELDS}
+    return _fill(seated.join(pool, ["_pool", "_seat"], "left"), stand_ins).drop(*pool.columns)
 
 
 def enrich_products(listings: DataFrame, gap_filling: GapFilling | None = None) -> DataFrame:
     """Derive the metrics, after filling every gap if ``gap_filling`` is given."""
     if gap_filling:
-        listings = (
-            listings.transform(impute_demand, gap_filling.seed)
-            .transform(impute_original_price, gap_filling.seed)
-            .transform(impute_fulfilment, gap_filling.shop_pool, gap_filling.seed)
-        )
+        listings = impute(listings, DRAWN_FIELDS, gap_filling.seed)
+        if gap_filling.shop_pool is not None:
+            listings = impute_shop(listings, gap_filling.shop_pool, gap_filling.seed)
     return derive_metrics(listings)

@@ -29,26 +29,30 @@ class MergeRule:
         values = [name for name in CATALOG if name in columns and name not in PRODUCT_KEY]
         self._frozen = [name for name in values if name not in refreshed]
         self._refreshed = [name for name in values if name in refreshed]
-        self._flags = [IMPUTED_FIELDS] if IMPUTED_FIELDS in columns else []
+        self._flagged = IMPUTED_FIELDS in columns
 
     def frozen_part(self) -> Column:
         """What a product takes from its first row, nulls included."""
-        return F.struct(*self._frozen, *self._flags)
+        return self._part(self._frozen, "frozen_flags")
 
     def refreshed_part(self) -> Column:
         """What a product takes from its last row, nulls included."""
-        return F.struct(*self._refreshed, *self._flags)
+        return self._part(self._refreshed, "refreshed_flags")
 
-    def merged(self, first: str, last: str) -> list[Column]:
-        """The columns of a product, given those two parts. Each flag follows its column."""
-        columns = [F.col(first)[name].alias(name) for name in self._frozen]
-        columns += [F.col(last)[name].alias(name) for name in self._refreshed]
-        for flags in self._flags:
-            kept = F.array_intersect(F.col(first)[flags], F.lit(self._frozen))
-            renewed = F.array_intersect(F.col(last)[flags], F.lit(self._refreshed))
-            both = F.concat(F.coalesce(kept, F.array()), F.coalesce(renewed, F.array()))
-            columns.append(F.sort_array(both).alias(flags))
-        return columns
+    def unpack(self, products: DataFrame) -> DataFrame:
+        """Turn ``frozen`` and ``refreshed``, which hold those parts, into plain columns."""
+        plain = products.select("*", "frozen.*", "refreshed.*").drop("frozen", "refreshed")
+        if not self._flagged:
+            return plain
+        flags = F.sort_array(F.concat("frozen_flags", "refreshed_flags"))
+        return plain.withColumn(IMPUTED_FIELDS, flags).drop("frozen_flags", "refreshed_flags")
+
+    def _part(self, columns: list[str], flags: str) -> Column:
+        """Some columns as a struct; the flag of a stand-in travels with its column."""
+        if not self._flagged:
+            return F.struct(*columns)
+        own = F.array_intersect(F.coalesce(IMPUTED_FIELDS, F.array()), F.lit(columns))
+        return F.struct(*columns, own.alias(flags))
 
 
 def collapse_batch(
@@ -72,9 +76,7 @@ def collapse_batch(
         F.max_by(rule.refreshed_part(), place).alias("refreshed"),
     )
     span = [F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "last") for name in order]
-    return ends.select(
-        *per, *PRODUCT_KEY, "occurrences", *span, *rule.merged("frozen", "refreshed")
-    )
+    return rule.unpack(ends.select(*per, *PRODUCT_KEY, "occurrences", *span, "frozen", "refreshed"))
 
 
 def run_changes(

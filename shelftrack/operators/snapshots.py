@@ -81,7 +81,7 @@ def snapshot_runs(
         .withColumn("step", F.explode(F.sequence("since", F.col("until") - 1)))
         .join(steps, "step")
         .where(F.col("opens") | (F.col("step") == F.col("inserted")))
-        .select(*PRODUCT_KEY, *RUN_KEY, *rule.merged("frozen", "refreshed"))
+        .transform(rule.unpack)
     )
     dates = sorted({run.crawl_date for run in runs})
     return _unrecorded(copies, history.where(F.col("crawl_date").isin(dates)))

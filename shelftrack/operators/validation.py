@@ -13,7 +13,6 @@ REASON = "reject_reason"
 
 _REQUIRED = ("price", "sold_count", "brand", "category")
 _INT32_COLUMNS = ("price", "sold_count", "review_count", "original_price", "shipping_fee_est")
-_INT32_RANGE = (-(2**31), 2**31 - 1)
 _ZERO_BY_DEFAULT = (
     "review_count",
     "review_score",
@@ -25,18 +24,24 @@ _ZERO_BY_DEFAULT = (
 _SCORE_LIMIT = 9.995
 
 
-def constraint_check(listings: DataFrame, refusal: Column | None = None) -> DataFrame:
+def constraint_check(
+    listings: DataFrame, refusal: Column | None = None, int32: bool = True
+) -> DataFrame:
     """Add ``reject_reason``: the first rule that a listing breaks, or null if it is loadable.
 
     ``refusal`` is a reason of the caller's own, null for most rows, that goes before the others.
+    With ``int32``, prices and counts must fit 32 bits; larger ones are digits run together.
     """
     broken = {
-        "missing_key": [F.col(name).isNull() for name in PRODUCT_KEY],
-        "missing_field": [F.col(name).isNull() for name in _REQUIRED],
-        "bad_score": [F.isnan("review_score"), F.abs("review_score") >= _SCORE_LIMIT],
-        "out_of_range": [~F.col(name).between(*_INT32_RANGE) for name in _INT32_COLUMNS],
+        "missing_key": reduce(or_, map(F.isnull, PRODUCT_KEY)),
+        "missing_field": reduce(or_, map(F.isnull, _REQUIRED)),
+        # Spark sorts NaN above every number, so this catches it too.
+        "bad_score": F.abs("review_score") >= _SCORE_LIMIT,
     }
-    reasons = [F.when(reduce(or_, tests), reason) for reason, tests in broken.items()]
+    if int32:
+        lowest, highest = F.least(*_INT32_COLUMNS), F.greatest(*_INT32_COLUMNS)
+        broken["out_of_range"] = (lowest < -(2**31)) | (highest >= 2**31)
+    reasons = [F.when(is_broken, reason) for reason, is_broken in broken.items()]
     if refusal is not None:
         reasons.insert(0, refusal)
     return listings.withColumn(REASON, F.coalesce(*reasons))

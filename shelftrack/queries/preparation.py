@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrack.operators import cleaning, imputation, metrics, tagging
+from shelftrack.operators.imputation import DEMAND_FIELDS
 from shelftrack.schemas import API, CATALOG, IMPUTED_FIELDS, PRODUCT_KEY, WEB
 from shelftrack.sources.scratch import fresh_folder, materialize
 from shelftrack.sources.store import publish
 from shelftrack.sources.tables import read_table
 
-_DEMAND = ("sold_count", "review_count", "review_score")
 _FULFILMENT = ("shipping_fee_est", "shop_name", "shop_location", "stock_status")
-_CLEANED = ("record_id", "name", "price", *_DEMAND, "original_price")
+_CLEANED = ("record_id", "name", "price", *DEMAND_FIELDS, "original_price")
 
 
 def _flagged(listings: DataFrame, *columns: str) -> DataFrame:
@@ -58,20 +58,21 @@ def derive_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings with flagged stand-ins for missing sold counts, review counts and scores."""
-    return _flagged(imputation.impute_demand(read_table(spark, data_dir, "listings")), *_DEMAND)
+    filled = imputation.impute(read_table(spark, data_dir, "listings"), DEMAND_FIELDS)
+    return _flagged(filled, *DEMAND_FIELDS)
 
 
 def impute_original_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings with a flagged stand-in where they have no real list price, and the discount."""
-    filled = imputation.impute_original_price(read_table(spark, data_dir, "listings"))
+    filled = imputation.impute(read_table(spark, data_dir, "listings"), ["original_price"])
     return _flagged(metrics.discount_rate(filled), "price", "original_price", "discount_rate")
 
 
 def impute_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings with flagged stand-ins for missing shipping fees, shops and stock states."""
-    filled = imputation.impute_fulfilment(
-        read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "shop_pool")
-    )
+    listings = read_table(spark, data_dir, "listings")
+    drawn = imputation.impute(listings, ["shipping_fee_est", "stock_status"])
+    filled = imputation.impute_shop(drawn, read_table(spark, data_dir, "shop_pool"))
     return _flagged(filled, *_FULFILMENT)
 
 
@@ -80,5 +81,5 @@ def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
     gap_filling = imputation.GapFilling(shop_pool=read_table(spark, data_dir, "shop_pool"))
     enriched = imputation.enrich_products(read_table(spark, data_dir, "listings"), gap_filling)
     return _flagged(
-        enriched, "price", *_DEMAND, "original_price", *_FULFILMENT, *metrics.METRIC_COLUMNS
+        enriched, "price", *DEMAND_FIELDS, "original_price", *_FULFILMENT, *metrics.METRIC_COLUMNS
     )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shelftrack.operators.joins import join_lookup
 from shelftrack.operators.offers import named
 from shelftrack.operators.ordered import top_per_group
-from shelftrack.rules import RESULTS_PER_PAGE
 from shelftrack.schemas import PRODUCT_KEY
 from shelftrack.sources.scratch import materialize
 
@@ -18,9 +17,7 @@ _MIN_SHARED_PAGES = 2
 _PAGE = ["source", "page_id"]
 
 
-def co_listed_rivals(
-    listings: DataFrame, limit: int = 5, crowded_above: int = 2 * RESULTS_PER_PAGE
-) -> DataFrame:
+def co_listed_rivals(listings: DataFrame, limit: int = 5, crowded_above: int = 500) -> DataFrame:
     """Each product's ``limit`` best rivals by the overlap of their pages, of which two are common.
 
     ``crowded_above`` only chooses how a page is processed; it never changes the result.
@@ -29,7 +26,7 @@ def co_listed_rivals(
     crowded = materialize(visits.groupBy(*_PAGE).count().where(F.col("count") > crowded_above))
     shared = _neighbours(visits.join(crowded, _PAGE, "left_anti"))
     if not crowded.isEmpty():
-        crowded_visits = visits.join(crowded, _PAGE, "left_semi")
+        crowded_visits = visits.join(crowded, _PAGE)
         shared = _add_crowded_pages(materialize(shared), crowded_visits, products, limit)
 
     rivals = products.select(
@@ -87,12 +84,16 @@ def _add_crowded_pages(
 
     Products on exactly the same crowded pages form a crowd. As rivals that share nothing else,
     its members rank by fewest pages and then by name, so only a crowd's first few can place.
+    Such a rival shares two crowded pages, and so is found without looking at its largest.
     """
     page_hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *_PAGE)) for seed in (1, 2)]
-    crowds = visits.groupBy("product").agg(F.array(*page_hashes).alias("crowd"))
-    members = crowds.join(products, "product")
+    crowds = visits.groupBy("product").agg(
+        F.array(*page_hashes).alias("crowd"),
+        F.max_by("page_id", F.struct("count", "page_id")).alias("largest_page"),
+    )
+    members = crowds.join(products.drop("source"), "product")
     leaders = top_per_group(members, ["crowd"], ["pages", "name"], limit + 1, "place")
-    leader_visits = visits.join(leaders, "product", "left_semi")
+    leader_visits = visits.join(leaders, "product").where(F.col("page_id") != F.col("largest_page"))
 
     pair = ["product", "rival"]
     candidates = (

@@ -21,6 +21,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], layout: Layout)
 
 def conform(rows: DataFrame, layout: Layout, defaults: Mapping | None = None) -> DataFrame:
     """Exactly the layout's columns; those that ``rows`` lacks get their default, else null."""
+    if rows.dtypes == list(layout.items()):
+        return rows
     present = dict(rows.dtypes)
 
     def shaped(name: str, kind: str) -> Column | str:

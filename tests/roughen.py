@@ -25,8 +25,8 @@ _ODD_VALUES = {
     "status": [None, 399, 400],
     "body": [None, "", '{"data": []}', '{"data": [{}]} and more'],
     "html": [None, ""],
-    "name_raw": [None, "", "....", "　...  ", "m...i"],
-    "price_raw": [None, "+5", "9" * 19, "1 2 ₫"],
+    "name_raw": [None, "", "....", "\u3000... \u00a0", "m...i"],
+    "price_raw": [None, "+5", "9" * 19, "1 2\u2003₫"],
     "sold_raw": [None, ".", "k", "5.k", "9" * 25],
     "price_number": [None, -1.9, 1e19, float("nan"), float("inf")],
     "sold_number": [None, -0.5, float("nan")],

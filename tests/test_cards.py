@@ -79,7 +79,7 @@ PIECES = [
     "<br>",
     "<!-- </div> -->",
     "<script>'</div>'</script>",
-    " text ",
+    " text\u00a0",
     "&lt;&#7889;",
 ]
 

@@ -26,8 +26,8 @@ def test_names(spark):
     names = {
         " iPhone 15... ": "iPhone 15",
         "a....b": "a.b",
-        "　 A  b…\n": "A  b…",
-        "​A": "​A",
+        "\u3000\u00a0A  b…\n": "A  b…",
+        "\u200bA": "\u200bA",
         None: "",
     }
     assert cleaned(spark, cleaning.clean_names, "name_raw", names, "name") == list(names.values())
@@ -35,7 +35,7 @@ def test_names(spark):
 
 def test_prices(spark):
     prices = {
-        "16.390.000 ₫": (16390000, 16390000),
+        "16.390.000\u00a0₫": (16390000, 16390000),
         "199.99": (19999, 19999),
         "1,299,000đ": (1299000, None),
         "-5": (5, -5),

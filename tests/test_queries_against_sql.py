@@ -5,10 +5,16 @@ from importlib.resources import files
 import pytest
 
 from shelftrack.queries import all_queries, plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, data_dir
+from tests.ties import write_tied_tables
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if (files("shelftrack.queries") / f"sql/{name}.sql").is_file()]
+ANALYSES = [
+    name
+    for name in STATED
+    if QUERIES[name].__module__.endswith(("market", "monitoring", "modelling"))
+]
 
 
 @pytest.fixture(autouse=True)
@@ -22,3 +28,15 @@ def far_from_utc(spark):
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, rough_dir, name):
     assert assert_matches_sql(QUERIES[name](spark, rough_dir), plain_sql(name), rough_dir) > 0
+
+
+@pytest.fixture(scope="module")
+def tied_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("tied"))
+    write_tied_tables(data_dir("sf0.001"), folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_ties_and_boundaries_fall_as_in_sql(spark, tied_dir, name):
+    assert assert_matches_sql(QUERIES[name](spark, tied_dir), plain_sql(name), tied_dir) > 0
