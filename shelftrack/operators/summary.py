@@ -15,12 +15,11 @@ def run_summary(
     before: DataFrame,
     after: DataFrame,
     snapshots: DataFrame,
-    planned: DataFrame | None = None,
 ) -> DataFrame:
     """For each run: rows delivered, loaded and rejected, and the growth of catalog and history.
 
     ``before`` and ``after`` are the catalog around all the runs, and ``snapshots`` the history
-    rows that they added. A run in ``planned`` is reported even if it had no listings at all.
+    rows that they added.
     """
     # A change's id reaches the catalog only if that change inserted its product.
     inserts = changes.join(after, "id", "left_semi")
@@ -32,8 +31,6 @@ def run_summary(
         inserts.select(*RUN_KEY, one.alias("arrived")),
         before.select(one.alias("arrived")),
     ]
-    if planned is not None:
-        events.append(planned.select(*RUN_KEY))
     delivered = F.coalesce("loaded", "rejected")
     per_run = (
         stack(*events)

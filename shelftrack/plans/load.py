@@ -23,6 +23,7 @@ from shelftrack.operators.summary import run_summary
 from shelftrack.operators.validation import split_listings
 from shelftrack.schemas import IMPUTED_FIELDS, PRODUCT_KEY, RUN_KEY
 from shelftrack.session import run_together
+from shelftrack.sources.frames import stack
 from shelftrack.sources.scratch import materialize
 from shelftrack.sources.warehouse import Warehouse
 
@@ -57,9 +58,10 @@ def with_late_runs(listings: DataFrame) -> DataFrame:
 def due_dates(
     warehouse: Warehouse, first: date | None = None, last: date | None = None, rerun: bool = False
 ) -> Column:
-    """Whether a row's crawl date is in a range and, unless it is a ``rerun``, not loaded yet."""
+    """Whether a row's crawl date is in a range and, but for a ``rerun``, after all loaded."""
     day = F.col("crawl_date")
-    due = F.lit(True) if rerun else ~day.isin(warehouse.finished_dates())
+    loaded = None if rerun else warehouse.last_loaded_date()
+    due = day > loaded if loaded else F.lit(True)
     if first:
         due &= day >= first
     if last:
@@ -76,8 +78,9 @@ def daily_load(
 ) -> DataFrame:
     """Load the crawl dates from ``first`` to ``last`` in order, and return their run summaries.
 
-    A date that has been loaded is skipped unless ``rerun`` is set. A rerun updates the catalog,
-    but adds history rows only for products that the date lacks.
+    Dates up to the last one loaded are skipped, so that old prices never replace newer ones by
+    accident. With ``rerun`` they are loaded: that updates the catalog, but adds history rows only
+    for products that the date lacks.
     """
     recover(warehouse)
     return load_batch(warehouse, listings.where(due_dates(warehouse, first, last, rerun)))
@@ -110,18 +113,22 @@ def load_batch(
         raise ValueError("Listings with stand-in values need a warehouse with flag_imputed=True")
     label = label or uuid4().hex
     changes, rejects = prepare_changes(listings, warehouse.catalog.read(), order, refusal)
+    if crawled_dates is not None:
+        changes = stack(changes, _in_runs(crawled_dates.distinct()))
     run_together(
         warehouse.spark,
         partial(warehouse.changes.append, changes, label),
         partial(warehouse.quarantine.append, rejects, label),
     )
-    _finish(warehouse, label, None if crawled_dates is None else _in_runs(crawled_dates))
+    _finish(warehouse, label)
     return warehouse.summaries.read_labelled([label])
 
 
-def _finish(warehouse: Warehouse, label: str, planned: DataFrame | None = None) -> None:
+def _finish(warehouse: Warehouse, label: str) -> None:
     """Apply a staged load. A table that already holds its label is left alone."""
-    changes = warehouse.changes.read_labelled([label])
+    staged = warehouse.changes.read_labelled([label])
+    # A staged row without a product only says that its run took place.
+    changes = staged.where(F.isnotnull("id"))
     before = warehouse.catalog.read(before=label)
     runs = runs_of(changes)
     if runs:
@@ -133,12 +140,11 @@ def _finish(warehouse: Warehouse, label: str, planned: DataFrame | None = None)
             snapshots = snapshot_runs(recorded, before, changes, runs)
         warehouse.history.append(snapshots, label)
     summary = run_summary(
-        changes=changes,
+        changes=staged,
         rejects=warehouse.quarantine.read_labelled([label]),
         before=before,
         after=warehouse.catalog.read(),
         snapshots=warehouse.history.read_labelled([label]),
-        planned=planned,
     )
     warehouse.summaries.append(summary, label)
 

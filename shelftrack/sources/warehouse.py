@@ -104,11 +104,11 @@ class Warehouse:
         finished = set(self.summaries.labels())
         return [label for label in self.loads() if label not in finished]
 
-    def finished_dates(self) -> list[date]:
-        """The crawl dates that have been loaded."""
+    def last_loaded_date(self) -> date | None:
+        """The latest crawl date of any finished load."""
         if not self.summaries.labels():
-            return []
-        return sorted(self.summaries.read().agg(F.collect_set("run_date")).first()[0])
+            return None
+        return self.summaries.read().agg(F.max("run_date")).first()[0]
 
     def latest_snapshot_date(self) -> date | None:
         """The last date of the history, if it has any rows."""
