@@ -10,12 +10,19 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution is what splits a hot join key over several tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default of 4096 rows would hold gigabytes when the rows are whole web pages.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The JVM does not compile longer methods, so longer generated code is split up instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Without this, one repeated key makes a whole JSON response invalid.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Lets Spark drop the checkpoint of a stream batch once the batch is done.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for each expression slows down building the larger plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,5 +1,6 @@
 """Cleaning and tagging, on shop-front texts that are made up for the tests."""
 
+import re
 import unicodedata
 
 from pyspark.sql import functions as F
@@ -111,3 +112,15 @@ def test_words_ignore_case_accents_and_unicode_form(spark):
     listings = table(spark, "listings", [{"name": title} for title in [*titles, "…"]])
     expected = (["dien", "thoai", "op", "5g"], ["dien thoai", "thoai op", "op 5g"])
     assert tuples(listings.select(words, word_pairs(words))) == [([], []), expected, expected]
+
+
+def test_words_equal_a_full_unicode_decomposition_for_every_letter(spark):
+    def plain_words(title):
+        letters = unicodedata.normalize("NFD", title.lower())
+        bare = "".join(it for it in letters if not unicodedata.category(it).startswith("M"))
+        return re.findall("[a-z0-9]+", bare.replace("đ", "d"))
+
+    characters = [*filter(str.isalpha, map(chr, range(0x10000))), *map(chr, range(0x370))]
+    title = " ".join(f"x{character}y" for character in characters)
+    words = table(spark, "listings", [{"name": title}]).select(title_words("name"))
+    assert words.first()[0] == plain_words(title)

@@ -64,11 +64,12 @@ def assert_loaded(warehouse, listings):
     assert sum(run["api_count"] + run["web_count"] for run in summaries) == listings.count()
 
 
-def test_one_date_then_a_range_and_nothing_twice(spark, tmp_path, listings):
+def test_one_date_then_a_range_and_never_back_in_time(spark, tmp_path, listings):
     warehouse = Warehouse(spark, str(tmp_path))
     assert load.daily_load(warehouse, listings, day(1), day(1)).count() == 1
     assert load.daily_load(warehouse, listings).count() == 3
-    assert load.daily_load(warehouse, listings).count() == 0
+    missed_day = table(spark, "listings", [{"crawl_date": day(4)}])
+    assert load.daily_load(warehouse, listings.union(missed_day)).count() == 0
     assert_loaded(warehouse, listings)
 
 
