@@ -5,8 +5,9 @@ most-significant-digit radix passes. The groups that are still equal at that dep
 repeated windows. No hash ever decides that two windows are equal.
 
 To spread the sort, each window goes to the task named by its *anchor*, the smallest hash of a
-short string inside it, which equal windows share. Neighbouring windows mostly have one anchor and
-travel together as a *run*, so a suffix costs about four bytes, not a whole window.
+shorter string inside it, which equal windows share. Neighbouring windows mostly have one anchor and
+travel together as a *run*. Anchors are counted first, and a run whose anchor occurs nowhere else
+stays behind, since its suffixes are already known to be alone in their groups.
 """
 
 from typing import NamedTuple
@@ -15,22 +16,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelftrack.llm import arrays
 from shelftrack.llm.blocks import PARCELS, Blocks, columns_in, documents_in, records_in
-from shelftrack.llm.columns import arrow_schema, text_function
+from shelftrack.llm.columns import arrow_schema
+from shelftrack.llm.counting import Tally, corpus_counts, counts_elsewhere
 from shelftrack.llm.texts import Texts
 
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
 
-_ANCHOR_BYTES = 16
 _DIGIT_BYTES = 5
 _WINDOWS_PER_RUN = 64
 _WINDOWS_PER_SORT = 2**16
 _STRIP = 2**15
-_RUNS_PER_PROBE = 128
-_MOST_CROWDED_ANCHORS = 2**20
+_SPARE_KEY_BITS = 3
+# An anchor is crowded when it has a run for every so many bytes of a block.
+_BYTES_PER_CROWDED_RUN = 256
 
 
 class _Runs(NamedTuple):
@@ -58,14 +59,26 @@ def remove_repeats(docs: DataFrame, length: int = 50, blocks: Blocks | None = No
     if length < 1:
         raise ValueError("length must be at least one byte")
     blocks = blocks or Blocks.covering(docs)
-    crowded = _crowded_anchors(docs, length, blocks)
+    crowded = max(2, blocks.corpus_bytes // blocks.count // _BYTES_PER_CROWDED_RUN)
+    # Shortened hashes can only overstate a count, and alike in all blocks.
+    dropped_bits = max(0, 64 - blocks.corpus_bytes.bit_length() - _SPARE_KEY_BITS)
     schema = arrow_schema(_RESULT)
 
-    def post_runs(block: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
-        records, anchors = _run_records(documents_in(parcels), length, crowded)
-        home = pa.repeat(block[0], len(records))
-        to = arrays.scramble(anchors) % np.uint64(blocks.count)
-        return blocks.post(records.append_column("block", home), to)
+    def runs_of(documents: pa.Table) -> tuple[Texts, _Runs, Tally, np.ndarray]:
+        texts = Texts.of(documents["text"].filter(documents["doc_id"].is_valid()))
+        runs = _runs(texts, length)
+        keys = arrays.scramble(runs.anchors) >> dropped_bits
+        firsts, slots = arrays.distinct(keys)
+        return texts, runs, Tally(keys[firsts], np.bincount(slots)), slots
+
+    def post_runs(block: tuple[pa.Scalar, ...], parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        documents = documents_in(parcels)
+        texts, runs, tally, slots = runs_of(documents)
+        counts = corpus_counts(tally, answers)[slots]
+        ids, shared = documents["doc_id"].drop_null().to_numpy(), counts > 1
+        records, routes = _records(texts, ids, runs.pick(shared), counts[shared] > crowded, length)
+        records = records.append_column("block", pa.repeat(block[0], len(records)))
+        return blocks.post(records, arrays.scramble(routes) % np.uint64(blocks.count))
 
     def post_spans(parcels: pa.Table) -> pa.Table:
         return blocks.post(*_repeated_spans(records_in(parcels), length))
@@ -75,7 +88,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, blocks: Blocks | None = No
         return pa.table(_cut(documents_in(parcels), starts, starts + sizes), schema)
 
     corpus = blocks.split(docs)
-    runs = blocks.deliver(corpus.applyInArrow(post_runs, PARCELS))
+    counts = counts_elsewhere(blocks, corpus, lambda documents: runs_of(documents)[2])
+    runs = blocks.deliver(corpus.cogroup(counts).applyInArrow(post_runs, PARCELS))
     spans = blocks.deliver(runs.applyInArrow(post_spans, PARCELS))
     return corpus.cogroup(spans).applyInArrow(cut, _RESULT)
 
@@ -107,12 +121,12 @@ def equal_windows(texts: Texts, suffixes: np.ndarray, depth: int) -> tuple[np.nd
 
 def _window_anchors(texts: Texts, begin: int, end: int, length: int) -> np.ndarray:
     """The anchors of the windows that start from ``begin`` up to ``end``."""
-    width = min(_ANCHOR_BYTES, length)
+    width = max(min(length, 8), length // 16 * 8)
     choices = length - width + 1
-    eights, stop, tail = texts.eights(), end + choices - 1, max(width - 8, 0)
-    hashes = (eights[begin:stop] << 8 * max(8 - width, 0)) * arrays.MULTIPLIERS[0]
-    if tail:
-        hashes += eights[begin + tail : stop + tail] * arrays.MULTIPLIERS[1]
+    eights = texts.eights()[begin : end + max(length - 8, 0)] << 8 * max(8 - width, 0)
+    hashes = eights * arrays.GOLDEN
+    for skipped in range(8, width, 8):
+        hashes = (hashes[:-8] + eights[skipped:]) * arrays.GOLDEN
     covered = 1
     while covered < choices:
         step = min(covered, choices - covered)
@@ -140,39 +154,8 @@ def _runs(texts: Texts, length: int) -> _Runs:
     return _Runs(starts, windows, np.repeat(anchors, pieces))
 
 
-def _crowded_anchors(docs: DataFrame, length: int, blocks: Blocks) -> np.ndarray:
-    """Anchors with so many different runs that they would fill a good part of one task.
-
-    The estimate probes every text, and only chooses a route: results never depend on it.
-    """
-
-    def probe(column: pa.Array) -> dict:
-        texts = Texts.of(column)
-        runs = _runs(texts, length)
-        eights, ends = texts.eights(), runs.starts + runs.windows + length - 1
-        edges = eights[runs.starts] * arrays.GOLDEN + eights[np.maximum(ends - 8, 0)]
-        contents = arrays.scramble(edges)
-        chosen = np.flatnonzero(contents % _RUNS_PER_PROBE == 0)
-        fields = [runs.anchors[chosen].view(np.int64), contents[chosen].view(np.int64)]
-        probes = pa.StructArray.from_arrays(fields, ["anchor", "content"])
-        offsets = np.searchsorted(runs.starts[chosen], texts.offsets)
-        return {"probes": pa.ListArray.from_arrays(offsets, probes)}
-
-    probes = text_function(probe, "probes array<struct<anchor:bigint,content:bigint>>")
-    runs_per_block = blocks.corpus_bytes / blocks.count / max(1, (length - _ANCHOR_BYTES) / 2)
-    crowded = (
-        docs.select(F.inline(probes("text")["probes"]))
-        .groupBy("anchor")
-        .agg(F.count_distinct("content").alias("probes"))
-        .where(F.col("probes") >= max(4, runs_per_block / 4 / _RUNS_PER_PROBE))
-        .orderBy(F.desc("probes"), "anchor")
-        .limit(_MOST_CROWDED_ANCHORS)
-    )
-    return np.sort(crowded.toArrow()["anchor"].to_numpy().view(np.uint64))
-
-
-def _run_records(
-    documents: pa.Table, length: int, crowded: np.ndarray
+def _records(
+    texts: Texts, ids: np.ndarray, runs: _Runs, crowded: np.ndarray, length: int
 ) -> tuple[pa.Table, np.ndarray]:
     """A block's runs as records, and the hash that routes each.
 
@@ -180,8 +163,6 @@ def _run_records(
     the block also has is known to be repeated, and travels without its bytes. A run with a crowded
     anchor is broken into single windows, each routed by the hash of all its bytes.
     """
-    documents = documents.slice(0, len(documents) - documents["doc_id"].null_count)
-    texts, ids = Texts.of(documents["text"]), documents["doc_id"].to_numpy()
 
     def as_records(runs: _Runs) -> tuple[pa.Table, np.ndarray]:
         sizes = runs.windows + length - 1
@@ -197,9 +178,8 @@ def _run_records(
         }
         return pa.table(columns), np.where(known, owners.view(np.uint64), runs.anchors)
 
-    runs = _runs(texts, length)
     records, routes = as_records(runs)
-    broken = (arrays.find(crowded, runs.anchors) >= 0) & (records["size"].to_numpy() == 0)
+    broken = crowded & (records["size"].to_numpy() == 0)
     if not broken.any():
         return records, routes
     starts = arrays.ranges(runs.starts[broken], runs.windows[broken])
@@ -243,10 +223,8 @@ def _repeated_spans(records: pa.Table, length: int) -> tuple[pa.Table, np.ndarra
 
     anchors = _first_anchors(texts, texts.offsets[unknown], length)
     order = np.argsort(anchors)
-    opens = arrays.changes(anchors[order])
-    in_company = ~(opens & np.roll(opens, -1))
-    rows = unknown[order][in_company]
-    bounds = np.append(np.flatnonzero(opens[in_company]), len(rows))
+    rows = unknown[order]
+    bounds = np.append(np.flatnonzero(arrays.changes(anchors[order])), len(rows))
     windows = np.diff(texts.offsets) - length + 1
 
     for part in arrays.slices(arrays.piece_sums(windows[rows], bounds), _WINDOWS_PER_SORT):

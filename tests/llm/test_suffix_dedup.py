@@ -53,15 +53,15 @@ def test_the_threshold_is_exact_and_matches_stay_inside_documents(spark):
 def test_a_phrase_that_every_document_has_is_spread_over_tasks(spark):
     phrase = "a phrase that is in all of these documents"
     rows = [(at, f"{prose(at, 6, 50)} {phrase} {prose(-at, 6, 50)}") for at in range(1, 4000)]
-    blocks = Blocks(16, 400_000)
-    crowded = suffix_dedup._crowded_anchors(documents(spark, rows), 50, blocks)
-    table = pa.table(list(zip(*rows)), ["doc_id", "text"])
+    ids, texts = np.arange(1, 4000), Texts.of(pa.array([text for _, text in rows]))
+    runs = suffix_dedup._runs(texts, 50)
 
-    def heaviest_route(anchors):
-        return np.unique_counts(suffix_dedup._run_records(table, 50, anchors)[1]).counts.max()
+    def heaviest_route(crowded):
+        _, routes = suffix_dedup._records(texts, ids, runs, np.full(len(runs.starts), crowded), 50)
+        return np.unique_counts(routes).counts.max()
 
-    assert heaviest_route(crowded[:0]) > 3000 > 4 * heaviest_route(crowded)
-    check(spark, rows, 50, blocks)
+    assert heaviest_route(False) > 3000 > 4 * heaviest_route(True)
+    check(spark, rows, 50, Blocks(16, 400_000))
 
 
 @pytest.mark.parametrize("rows", [[], [(None, "no id " * 20)] * 2, [(1, None)]])
