@@ -1,8 +1,8 @@
 """A stored table that takes upserts and deletions at the cost of the changed rows alone."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrack.schemas import Layout
@@ -14,7 +14,8 @@ DELETED = "deleted"
 class KeyedTable:
     """Changes are appended, and a reader takes the latest row of each key.
 
-    After ``compact_after`` changes the table is rewritten, which keeps reading cheap.
+    A partition that has had ``compact_after`` changes is rewritten, and no other with it, which
+    keeps reading cheap. A key must always fall in the same partition.
     """
 
     def __init__(
@@ -33,24 +34,44 @@ class KeyedTable:
             spark, path, {**layout, DELETED: "boolean"}, partition_by, {DELETED: False}
         )
 
-    def read(self, recent: Column | None = None) -> DataFrame:
-        """The current rows, or only those that meet ``recent``.
+    def read(
+        self,
+        partitions: Collection | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+    ) -> DataFrame:
+        """The current rows of some or all partitions.
 
-        ``recent`` is applied in the scan, so once it holds for a key it must go on holding.
+        ``only`` narrows the stored changes before they are shuffled. It must keep all changes of
+        a key or none.
         """
-        changes = self._log.read(with_version=True)
-        if recent is not None:
-            changes = changes.where(recent)
-        values = [name for name in self._log.layout if name not in self._key]
-        latest = changes.groupBy(*self._key).agg(F.max_by(F.struct(*values), VERSION).alias("row"))
-        return latest.select(*self._key, "row.*").where(~F.col(DELETED)).select(*self._columns)
+        latest = self._latest(only(self._stored(partitions)))
+        return latest.where(~F.col(DELETED)).select(*self._columns)
+
+    def partitions(self) -> list[str]:
+        """The values of the partition column, as text."""
+        return list(self._log.partitions())
 
     def apply(self, changes: DataFrame, label: str) -> None:
         """Store one row per key, once per label; a true ``deleted`` column removes its key."""
-        self._log.append(changes, label)
-        if len(self._log.live_versions()) > self._compact_after:
-            self._log.replace(self.read())
+        log, limit = self._log, self._compact_after
+        log.append(changes, label)
+        if not log.partition_by:
+            if len(log.live_versions()) > limit:
+                log.replace(self.read())
+        elif due := [value for value, writes in log.partitions().items() if len(writes) > limit]:
+            # Deletions stay, because a partition without rows would not replace the old one.
+            log.refresh(self._latest(self._stored(due)))
 
     def changes(self, label: str) -> DataFrame:
         """The rows that were applied under a label."""
         return self._log.read_labelled([label])
+
+    def _stored(self, partitions: Collection | None) -> DataFrame:
+        if partitions is None:
+            return self._log.read(with_version=True)
+        return self._log.read_partitions(partitions, with_version=True)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in self._log.layout if name not in self._key]
+        latest = changes.groupBy(*self._key).agg(F.max_by(F.struct(*values), VERSION).alias("row"))
+        return latest.select(*self._key, "row.*")

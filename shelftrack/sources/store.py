@@ -11,13 +11,13 @@ from uuid import uuid4
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelftrack.schemas import Layout, ddl
 from shelftrack.sources.frames import conform, literal_table, stack
 
 APPEND = "append"
 REPLACE = "replace"
+REFRESH = "refresh"
 
 VERSION = "version"
 """A column that sorts rows by the write that stored them; Spark reads it from the folder name."""
@@ -43,6 +43,9 @@ class Version(NamedTuple):
         return f"{VERSION}={self.number:09d}-{self.mode}-{self.layout_id}-{self.label}"
 
 
+_Folder = tuple[Version, str]
+
+
 @dataclass
 class StoredTable:
     """A table whose rows are its latest replacement plus the appends after that.
@@ -72,28 +75,43 @@ class StoredTable:
             live.append(version)
         return live
 
+    def live_folders(self) -> list[str]:
+        """The folders that any Parquet reader must read, and no others, to see the table."""
+        if self.partition_by:
+            return sorted(folder for _, folder in self._partition_folders(self.partitions()))
+        return [folder for _, folder in self._folders(self.live_versions())]
+
+    def superseded_folders(self, keep: int = 1) -> list[str]:
+        """The folders that are safe to remove, sparing ``keep`` earlier states for slow readers."""
+        replacements = [it.number for it in self._finished() if it.mode == REPLACE]
+        oldest_kept = min(replacements[-keep - 1 :]) if len(replacements) > keep else 0
+        older = [it for it in self._started() if it.number < oldest_kept]
+        return [folder for _, folder in self._folders(older)]
+
     def read(self, before: str | None = None, with_version: bool = False) -> DataFrame:
         """The table's rows, now or just before the write labelled ``before``."""
-        rows = self._read(self.live_versions(before))
-        return rows if with_version else rows.drop(VERSION)
+        live = self.live_versions(before)
+        if any(version.mode == REFRESH for version in live):
+            return self._read(self._partition_folders(None, before), with_version)
+        return self._read(self._folders(live), with_version)
 
     def read_labelled(self, labels: Collection[str]) -> DataFrame:
         """Only the rows that were written under these labels."""
-        return self._read([it for it in self._finished() if it.label in labels]).drop(VERSION)
-
-    def partitions(self) -> list[str]:
-        """The values of the partition column, ascending, from folder names alone."""
-        live = {version.folder for version in self.live_versions()}
-        found = self._glob(f"{VERSION}=*/{self.partition_by}=*")
-        return sorted({parts[-1].partition("=")[2] for parts in found if parts[-2] in live})
-
-    def read_partitions(self, values: Collection) -> DataFrame:
-        """The rows of some partitions. If none of them exists, the planner sees an empty table."""
-        stored = set(self.partitions())
-        wanted = [value for value in values if str(value) in stored]
-        if not wanted:
-            return literal_table(self.spark, [], self.layout)
-        return self.read().where(F.col(self.partition_by).isin(wanted))
+        return self._read(self._folders([it for it in self._finished() if it.label in labels]))
+
+    def partitions(self, before: str | None = None) -> dict[str, list[Version]]:
+        """The values of the partition column as ascending text, with the writes that hold each."""
+        live, holders = {version.folder: version for version in self.live_versions(before)}, {}
+        for *_, folder, partition in sorted(self._glob(f"{VERSION}=*/{self.partition_by}=*")):
+            if version := live.get(folder):
+                value = partition.partition("=")[2]
+                earlier = [] if version.mode == REFRESH else holders.get(value, [])
+                holders[value] = [*earlier, version]
+        return dict(sorted(holders.items()))
+
+    def read_partitions(self, values: Collection, with_version: bool = False) -> DataFrame:
+        """The rows of some partitions; the files of all others are neither listed nor read."""
+        return self._read(self._partition_folders(set(map(str, values))), with_version)
 
     def uses_layout(self) -> bool:
         """Whether any part of the table was written with exactly the declared columns."""
@@ -112,10 +130,14 @@ class StoredTable:
         """Make ``rows`` the whole table; they may be derived from the table itself."""
         self._write(rows, REPLACE, label)
 
+    def refresh(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall in."""
+        self._write(rows, REFRESH, None)
+
     def missing_columns(self) -> set[str]:
         """The declared columns that some rows were stored without."""
         older = [it for it in self.live_versions() if it.layout_id != self._layout_id]
-        stored = [self._scan(group).columns for group in _by_layout(older)]
+        stored = [self._scan(group).columns for group in _by_layout(self._folders(older))]
         return {name for columns in stored for name in self.layout if name not in columns}
 
     def migrate(self) -> set[str]:
@@ -141,23 +163,39 @@ class StoredTable:
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> None:
         if label and label in self.labels():
             return
-        started = [Version.parse(parts[-1]).number for parts in self._glob(f"{VERSION}=*")]
-        version = Version(max(started, default=0) + 1, mode, self._layout_id, label or uuid4().hex)
+        number = max((version.number for version in self._started()), default=0) + 1
+        version = Version(number, mode, self._layout_id, label or uuid4().hex)
         self.save(rows, f"{self.path}/{version.folder}")
 
-    def _read(self, versions: list[Version]) -> DataFrame:
-        layout = {**self.layout, VERSION: "string"}
-        parts = [conform(self._scan(it), layout, self.defaults) for it in _by_layout(versions)]
+    def _folders(self, versions: list[Version]) -> list[_Folder]:
+        return [(version, f"{self.path}/{version.folder}") for version in versions]
+
+    def _partition_folders(
+        self, values: Collection[str] | None, before: str | None = None
+    ) -> list[_Folder]:
+        return [
+            (version, f"{folder}/{self.partition_by}={value}")
+            for value, holders in self.partitions(before).items()
+            if values is None or value in values
+            for version, folder in self._folders(holders)
+        ]
+
+    def _read(self, folders: list[_Folder], with_version: bool = False) -> DataFrame:
+        layout = {**self.layout, VERSION: "string"} if with_version else self.layout
+        parts = [conform(self._scan(it), layout, self.defaults) for it in _by_layout(folders)]
         return stack(*parts) if parts else literal_table(self.spark, [], layout)
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        """Versions of one layout, with just the columns that they were stored with."""
-        folders = [f"{self.path}/{version.folder}" for version in versions]
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        """Folders of one layout, with just the columns that they were stored with."""
+        versions, paths = zip(*folders)
         schema = ddl({**self.layout, VERSION: "string"})
-        declared = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        declared = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         if versions[0].layout_id == self._layout_id or not declared.inputFiles():
             return declared
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        return self.spark.read.option("basePath", self.path).parquet(*paths)
+
+    def _started(self) -> list[Version]:
+        return sorted(Version.parse(parts[-1]) for parts in self._glob(f"{VERSION}=*"))
 
     def _finished(self) -> list[Version]:
         return sorted(Version.parse(parts[-2]) for parts in self._glob(f"{VERSION}=*/_SUCCESS"))
@@ -169,10 +207,10 @@ class StoredTable:
         return [found.getPath().toString().split("/") for found in files.globStatus(glob) or []]
 
 
-def _by_layout(versions: list[Version]) -> list[list[Version]]:
+def _by_layout(folders: list[_Folder]) -> list[list[_Folder]]:
     groups = {}
-    for version in versions:
-        groups.setdefault(version.layout_id, []).append(version)
+    for version, path in folders:
+        groups.setdefault(version.layout_id, []).append((version, path))
     return list(groups.values())
 
 

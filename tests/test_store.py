@@ -60,6 +60,32 @@ def test_a_keyed_table_keeps_the_latest_row_through_compaction(spark, tmp_path):
     assert tuples(keyed.read()) == [(None, 3), ("a", None), ("c", 4)]
 
 
+def test_compaction_rewrites_only_the_partitions_that_changed(spark, tmp_path):
+    layout = {"key": "string", "part": "int"}
+    keyed = KeyedTable(spark, str(tmp_path), layout, ["key"], "part", compact_after=1)
+    batches = [
+        [("a", 1, False), ("b", 2, False), ("c", 3, False)],
+        [("b", 2, True), ("d", 3, False)],
+    ]
+    for number, rows in enumerate(batches):
+        keyed.apply(literal_table(spark, rows, layout | {"deleted": "boolean"}), f"batch{number}")
+    assert tuples(keyed.read()) == [("a", 1), ("c", 3), ("d", 3)]
+    assert sorted(path.name for path in tmp_path.glob("*refresh*/part=*")) == ["part=2", "part=3"]
+    assert ["refresh" in path for path in keyed.read([3]).inputFiles()] == [True]
+
+
+def test_live_and_superseded_folders(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), NUMBERS)
+    stored.append(spark.range(1))
+    stored.replace(spark.range(1, 2))
+    assert stored.superseded_folders() == []
+    stored.replace(spark.range(2, 3))
+    stored.append(spark.range(3, 4))
+    assert tuples(spark.read.parquet(*stored.live_folders())) == [(2,), (3,)]
+    assert tuples(spark.read.parquet(*stored.superseded_folders())) == [(0,)]
+    assert tuples(spark.read.parquet(*stored.superseded_folders(keep=0))) == [(0,), (1,)]
+
+
 def test_bootstrap_creates_empty_tables_once(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.bootstrap()
