@@ -18,8 +18,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The JVM does not compile longer methods, so longer generated code is split up instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Without this, one repeated key makes a whole JSON response invalid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Lets Spark drop the checkpoint of a stream batch once the batch is done.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each expression slows down building the larger plans.

@@ -3,6 +3,7 @@
 import json
 
 from shelftrack.operators.json_feed import json_listing_extract, parse_responses
+from shelftrack.operators.ratings import jsonld_rating_scan
 from shelftrack.plans.feeds import run_json_feed
 from tests.support import records, table, tuples
 
@@ -78,3 +79,19 @@ def test_a_bad_page_stops_its_term_and_is_reported(spark, tmp_path):
     ]
     stops = spark.read.parquet(f"{tmp_path}/stopped_terms")
     assert tuples(stops, "term_id", "page", "problem") == [(2, 5, "not_a_json_object")]
+
+
+def test_a_repeated_key_loses_nothing_in_a_session_with_default_settings(spark, tmp_path):
+    def with_defaults(name, rows):
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+        return table(spark, name, rows)
+
+    repeated = '{"data": [{"name": "first", "name": "last"}]}'
+    following = {"page": 2, "body": body({"name": "B"})}
+    pages = with_defaults("api_pages", [{"body": repeated}, following])
+    assert tuples(run_json_feed(pages, str(tmp_path)), "page", "name") == [(1, "last"), (2, "B")]
+
+    block = '{"a": 1, "a": 2, "aggregateRating": {"reviewCount": 7, "ratingValue": 4.5}}'
+    page = {"html": f'<script type="application/ld+json">{block}</script>'}
+    rated = jsonld_rating_scan(with_defaults("product_pages", [page]))
+    assert tuples(rated, "review_count", "review_score") == [(7, 4.5)]
