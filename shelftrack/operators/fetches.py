@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftrack.operators.joins import sieve
 from shelftrack.schemas import SEARCH_TERMS
 from shelftrack.sources.frames import literal_table
 
@@ -22,17 +23,29 @@ def fetch_failed() -> Column:
     return F.col("status").isNull() | (F.col("status") >= _FIRST_ERROR_STATUS)
 
 
+def _within_depth(pages: int | None) -> Column:
+    return F.col("page").between(1, pages) if pages else F.col("page") >= 1
+
+
+def worth_parsing(fetches: DataFrame, terms: Terms, pages: int | None) -> DataFrame:
+    """Without shuffling them, leave out the fetches that ``search_scope_filter`` would drop."""
+    fetches = fetches.where(_within_depth(pages))
+    if isinstance(terms, DataFrame):
+        return sieve(fetches, terms, ["search_query"])
+    return fetches.where(F.col("search_query").isin(list(terms)))
+
+
 def search_scope_filter(
-    fetches: DataFrame, terms: Terms, pages: int, keep: Sequence[str] = ()
+    fetches: DataFrame, terms: Terms, pages: int | None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per crawl date, term and page from 1 to ``pages``: its latest fetch.
+    """One row per crawl date, term and page from 1 to ``pages``, if that is set: its latest fetch.
 
     The result has ``fetch_id``, the number of distinct ``fetches`` and the ``keep`` columns of
     that fetch. Parse pages first and keep the parsed columns, so that bodies are not shuffled.
     """
-    fetches = fetches.where(F.col("page").between(1, pages))
+    fetches = fetches.where(_within_depth(pages))
     if not isinstance(terms, DataFrame):
-        fetches = fetches.where(F.col("search_query").isin(list(terms)))
+        fetches = worth_parsing(fetches, terms, pages)
         terms = literal_table(fetches.sparkSession, enumerate(terms, 1), SEARCH_TERMS)
     latest = fetches.groupBy("crawl_date", "search_query", "page").agg(
         F.max("fetch_id").alias("fetch_id"),

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from shelftrack.operators import html_feed, json_feed
 from shelftrack.operators.cleaning import canonical_project, clean_api_records, clean_web_records
-from shelftrack.operators.fetches import PAGE_KEY, Terms, search_scope_filter
+from shelftrack.operators.fetches import PAGE_KEY, Terms, search_scope_filter, worth_parsing
 from shelftrack.operators.imputation import GapFilling, enrich_products
+from shelftrack.operators.joins import sieve
 from shelftrack.operators.ratings import attach_ratings
 from shelftrack.operators.tagging import tag_brand_category
 from shelftrack.rules import API_PAGES_PER_TERM, CARDS_PER_TERM, DEFAULT_TERMS, WEB_PAGES_PER_TERM
@@ -22,28 +23,31 @@ FEED_ORDER = ("term_id", "page", "pos")
 
 
 def scoped_responses(
-    api_pages: DataFrame, terms: Terms = DEFAULT_TERMS, pages: int = API_PAGES_PER_TERM
+    api_pages: DataFrame, terms: Terms = DEFAULT_TERMS, pages: int | None = API_PAGES_PER_TERM
 ) -> DataFrame:
     """The latest response of each planned page, parsed."""
-    parsed = json_feed.parse_responses(api_pages)
+    parsed = json_feed.parse_responses(worth_parsing(api_pages, terms, pages))
     return search_scope_filter(parsed, terms, pages, keep=["problem", "items"])
 
 
 def scoped_cards(
     search_pages: DataFrame,
     terms: Terms = DEFAULT_TERMS,
-    pages: int = WEB_PAGES_PER_TERM,
+    pages: int | None = WEB_PAGES_PER_TERM,
     cap: int | None = CARDS_PER_TERM,
     selectors: html_feed.Selectors = None,
 ) -> DataFrame:
     """The first ``cap`` complete cards of each term and day, from each page's latest fetch."""
-    parsed = html_feed.parse_search_pages(search_pages, selectors)
+    parsed = html_feed.parse_search_pages(worth_parsing(search_pages, terms, pages), selectors)
     cards = html_feed.explode_cards(search_scope_filter(parsed, terms, pages, ["cards"]), PAGE_KEY)
     return html_feed.cap_per_query(html_feed.complete_card_filter(cards), cap)
 
 
-def _listings(cleaned: DataFrame, source: str, gap_filling: GapFilling | None) -> DataFrame:
-    return enrich_products(canonical_project(tag_brand_category(cleaned), source), gap_filling)
+def _listings(
+    cleaned: DataFrame, source: str, tag_rules: DataFrame | None, gap_filling: GapFilling | None
+) -> DataFrame:
+    tagged = tag_brand_category(cleaned, tag_rules)
+    return enrich_products(canonical_project(tagged, source), gap_filling)
 
 
 def run_json_feed(
@@ -51,7 +55,8 @@ def run_json_feed(
     out_dir: str,
     *,
     terms: Terms = DEFAULT_TERMS,
-    pages: int = API_PAGES_PER_TERM,
+    pages: int | None = API_PAGES_PER_TERM,
+    tag_rules: DataFrame | None = None,
     gap_filling: GapFilling | None = None,
 ) -> DataFrame:
     """Store the JSON feed's listings in ``<out_dir>/listings`` and return them as read back.
@@ -64,7 +69,7 @@ def run_json_feed(
         log.warning("Bad pages cut %d term crawls short; see %s/stopped_terms", stops, out_dir)
     items = json_feed.json_listing_scan(json_feed.valid_page_prefix(responses), PAGE_KEY)
     cleaned = clean_api_records(json_feed.json_field_project(items))
-    return publish(_listings(cleaned, API, gap_filling), f"{out_dir}/listings")
+    return publish(_listings(cleaned, API, tag_rules, gap_filling), f"{out_dir}/listings")
 
 
 def run_html_feed(
@@ -74,9 +79,10 @@ def run_html_feed(
     *,
     term: str | None = None,
     terms: Terms | None = None,
-    pages: int = WEB_PAGES_PER_TERM,
+    pages: int | None = WEB_PAGES_PER_TERM,
     cap: int | None = CARDS_PER_TERM,
     selectors: html_feed.Selectors = None,
+    tag_rules: DataFrame | None = None,
     gap_filling: GapFilling | None = None,
 ) -> DataFrame:
     """Store the HTML feed's listings in ``<out_dir>/listings`` and return them as read back.
@@ -87,6 +93,7 @@ def run_html_feed(
         raise ValueError("Give either one term or a list of terms, not both")
     if terms is None:
         terms = DEFAULT_TERMS if term is None else [term]
-    cards = scoped_cards(search_pages, terms, pages, cap, selectors)
-    cleaned = clean_web_records(attach_ratings(cards, product_pages))
-    return publish(_listings(cleaned, WEB, gap_filling), f"{out_dir}/listings")
+    cards = materialize(scoped_cards(search_pages, terms, pages, cap, selectors))
+    linked_pages = sieve(product_pages, cards, ["crawl_date", "product_url"])
+    cleaned = clean_web_records(attach_ratings(cards, linked_pages))
+    return publish(_listings(cleaned, WEB, tag_rules, gap_filling), f"{out_dir}/listings")
