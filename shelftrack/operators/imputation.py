@@ -7,7 +7,7 @@ filled column is named in the row's ``imputed_fields``.
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.functions.draws import Draws
@@ -135,20 +135,13 @@ def impute(listings: DataFrame, fields: Collection[str], seed: int = DEFAULT_SEE
 
 def impute_shop(listings: DataFrame, shop_pool: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give nameless shops one from their source's pool; a known location is kept."""
-    seat = F.row_number().over(Window.partitionBy("source").orderBy("shop_name"))
-    pool = shop_pool.select(
-        F.col("source").alias("_pool"),
-        seat.cast("bigint").alias("_seat"),
-        F.struct(*SHOP_FIELDS).alias("_shop"),
-    )
-    sizes = F.map_from_arrays(
-        F.lit([API, WEB]), F.array(*[F.count_if(F.col("source") == it) for it in (API, WEB)])
-    )
-    pool_size = F.greatest(shop_pool.agg(sizes).scalar()[_pool_source()], F.lit(1))
-    drawn = F.when(is_missing("shop_name"), Draws(seed).integer("shop", 1, pool_size))
-    seated = listings.withColumns({"_pool": _pool_source(), "_seat": drawn})
-    stand_ins = {field: F.col("_shop")[field] for field in SHOP_FIELDS}
-    return _fill(seated.join(pool, ["_pool", "_seat"], "left"), stand_ins).drop(*pool.columns)
+    shop = F.struct(*SHOP_FIELDS)
+    lists = [F.sort_array(F.collect_list(F.when(F.col("source") == it, shop))) for it in (API, WEB)]
+    pool = shop_pool.agg(F.map_from_arrays(F.lit([API, WEB]), F.array(*lists))).scalar()
+    pool = pool[_pool_source()]
+    seat = Draws(seed).integer("shop", 0, F.greatest(F.size(pool), F.lit(1)) - 1).cast("int")
+    seated = listings.withColumn("_shop", F.when(is_missing("shop_name"), F.get(pool, seat)))
+    return _fill(seated, {field: F.col("_shop")[field] for field in SHOP_FIELDS}).drop("_shop")
 
 
 def enrich_products(listings: DataFrame, gap_filling: GapFilling | None = None) -> DataFrame:
