@@ -10,10 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftrack.functions.dates import utc_midnight
 from shelftrack.functions.numbers import or_zero
 from shelftrack.functions.text import names_where
-from shelftrack.operators.ordered import serial_number
+from shelftrack.operators.ordered import numbering_bucket, serial_number
 from shelftrack.schemas import CATALOG, IMPUTED_FIELDS, PRODUCT_KEY, REFRESHED_COLUMNS, RUN_KEY
 from shelftrack.sources.frames import stack
 
@@ -39,14 +38,6 @@ class MergeRule:
         """What a product takes from its last row, nulls included."""
         return self._part(self._refreshed, "refreshed_flags")
 
-    def unpack(self, products: DataFrame) -> DataFrame:
-        """Turn ``frozen`` and ``refreshed``, which hold those parts, into plain columns."""
-        plain = products.select("*", "frozen.*", "refreshed.*").drop("frozen", "refreshed")
-        if not self._flagged:
-            return plain
-        flags = F.sort_array(F.concat("frozen_flags", "refreshed_flags"))
-        return plain.withColumn(IMPUTED_FIELDS, flags).drop("frozen_flags", "refreshed_flags")
-
     def _part(self, columns: list[str], flags: str) -> Column:
         """Some columns as a struct; the flag of a stand-in travels with its column."""
         if not self._flagged:
@@ -55,6 +46,21 @@ class MergeRule:
         return F.struct(*columns, own.alias(flags))
 
 
+def unpack_parts(products: DataFrame) -> DataFrame:
+    """Turn ``frozen`` and ``refreshed``, which hold a rule's two parts, into plain columns."""
+    plain = products.select("*", "frozen.*", "refreshed.*").drop("frozen", "refreshed")
+    if "frozen_flags" not in plain.columns:
+        return plain
+    flags = F.sort_array(F.concat("frozen_flags", "refreshed_flags"))
+    return plain.withColumn(IMPUTED_FIELDS, flags).drop("frozen_flags", "refreshed_flags")
+
+
+def as_catalog(products: DataFrame) -> DataFrame:
+    """The catalog rows of products that have a ``frozen`` and a ``refreshed`` part."""
+    plain = unpack_parts(products)
+    return plain.select(*[name for name in (*CATALOG, IMPUTED_FIELDS) if name in plain.columns])
+
+
 def collapse_batch(
     listings: DataFrame,
     per: Sequence[str] = ("crawl_date",),
@@ -76,37 +82,48 @@ def collapse_batch(
         F.max_by(rule.refreshed_part(), place).alias("refreshed"),
     )
     span = [F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "last") for name in order]
-    return rule.unpack(ends.select(*per, *PRODUCT_KEY, "occurrences", *span, "frozen", "refreshed"))
+    parts = ends.select(*per, *PRODUCT_KEY, "occurrences", *span, "frozen", "refreshed")
+    return unpack_parts(parts)
 
 
-def run_changes(
-    listings: DataFrame,
-    catalog: DataFrame,
-    order: Sequence[str] = LISTING_ORDER,
-    refreshed: Sequence[str] = REFRESHED_COLUMNS,
-) -> DataFrame:
-    """What each run offers the catalog: a whole catalog row per run and product.
+def merge_by_product(rows: DataFrame, catalog: DataFrame, **parts: Column) -> DataFrame:
+    """Aggregate stored and offered rows to ``parts``, and give new products an unused id.
 
-    Every row gets an unused ``id``, which only takes effect if the product turns out to be new.
+    One part must be ``frozen``. A product has few rows, which leaves nothing to gain from combining
+    them before the shuffle, and the one shuffle also serves to number the new products.
     """
+    rows = rows.withColumn("bucket", numbering_bucket(PRODUCT_KEY)).repartition("bucket")
+    aggregates = [part.alias(name) for name, part in parts.items()]
+    products = rows.groupBy("bucket", *PRODUCT_KEY).agg(F.min("id").alias("id"), *aggregates)
     highest_id = or_zero(catalog.agg(F.max("id")).scalar())
-    return collapse_batch(listings, RUN_KEY, order, refreshed).withColumns(
-        {
-            "id": highest_id + serial_number([*PRODUCT_KEY, *RUN_KEY]),
-            "crawled_at": utc_midnight("crawl_date"),
-        }
-    )
+    unused_id = highest_id + serial_number(PRODUCT_KEY, F.isnull("id"), "bucket")
+    frozen = F.col("frozen").withField("id", F.coalesce("id", "unused_id"))
+    numbered = products.withColumn("unused_id", unused_id).withColumn("frozen", frozen)
+    return numbered.select(*PRODUCT_KEY, *parts)
 
 
 def upsert_products(
-    catalog: DataFrame, changes: DataFrame, refreshed: Sequence[str] = REFRESHED_COLUMNS
+    catalog: DataFrame,
+    changes: DataFrame,
+    refreshed: Sequence[str] = REFRESHED_COLUMNS,
+    keep_newer: bool = False,
 ) -> DataFrame:
-    """The catalog after all runs of ``changes``. New products are inserted and none is deleted."""
-    # Stored rows have no run and so sort first. A product has at most one row per run, which
-    # leaves nothing to gain from sorting and combining before the shuffle.
-    rows = stack(catalog, changes).repartition(*PRODUCT_KEY)
-    merged = collapse_batch(rows, (), RUN_KEY, refreshed)
-    return merged.select(*[name for name in (*CATALOG, IMPUTED_FIELDS) if name in merged.columns])
+    """The catalog after all runs of ``changes``. New products are inserted and none is deleted.
+
+    With ``keep_newer``, a product that was crawled after a run is not refreshed by it.
+    """
+    rows = stack(catalog, changes)
+    # Stored rows have no run and so sort first.
+    rule, run = MergeRule(rows.columns, refreshed), F.struct(*RUN_KEY)
+    latest = F.max_by(rule.refreshed_part(), F.struct("crawled_at", run) if keep_newer else run)
+    first = F.min_by(rule.frozen_part(), run)
+    return as_catalog(merge_by_product(rows, catalog, frozen=first, refreshed=latest))
+
+
+def upsert_listings(catalog: DataFrame, listings: DataFrame) -> DataFrame:
+    """The catalog after loading prepared listings, with no state kept for the dates in between."""
+    net = collapse_batch(listings, (), (*RUN_KEY, *LISTING_ORDER))
+    return upsert_products(catalog, net.withColumnsRenamed({f"last_{it}": it for it in RUN_KEY}))
 
 
 def catalog_change_feed(catalog: DataFrame, listings: DataFrame) -> DataFrame:

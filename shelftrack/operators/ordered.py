@@ -104,8 +104,18 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
-def serial_number(keys: Sequence[str]) -> Column:
-    """A repeatable positive number, with gaps, that differs for each distinct row of ``keys``."""
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_NUMBERING_BUCKETS))
-    turn = F.row_number().over(Window.partitionBy(bucket).orderBy(*keys)).cast("bigint") - 1
-    return turn * _NUMBERING_BUCKETS + bucket + 1
+def numbering_bucket(keys: Sequence[str]) -> Column:
+    """The bucket within which ``serial_number`` counts a row."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_NUMBERING_BUCKETS))
+
+
+def serial_number(
+    keys: Sequence[str], among: Column | bool = True, bucket: str | None = None
+) -> Column:
+    """A repeatable positive number, with gaps, for each distinct row of ``keys`` in ``among``.
+
+    Rows already partitioned by a ``bucket`` column of ``numbering_bucket`` need no shuffle.
+    """
+    bucket = F.col(bucket) if bucket else numbering_bucket(keys)
+    so_far = Window.partitionBy(bucket).orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    return (F.count_if(F.lit(among)).over(so_far) - 1) * _NUMBERING_BUCKETS + bucket + 1

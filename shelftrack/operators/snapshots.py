@@ -3,16 +3,19 @@
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrack.functions.dates import utc_midnight
-from shelftrack.operators.merge import MergeRule
+from shelftrack.operators.merge import MergeRule, merge_by_product, unpack_parts
+from shelftrack.operators.ordered import serial_number
 from shelftrack.schemas import HISTORY, HISTORY_KEY, IMPUTED_FIELDS, PRODUCT_KEY, RUN_KEY
 from shelftrack.sources.frames import literal_table, stack
 
 # A history id holds the day in its high bits and the product's id in this many low ones.
 _PRODUCT_ID_BITS = 47
+# Rows that stem from no catalog row are numbered from here, far above any product's id.
+_FIRST_SPARE_ID = 2 ** (_PRODUCT_ID_BITS - 1)
 
 _NUMBERED_RUNS = {"step": "int", "crawl_date": "date", "run_at": "timestamp", "opens": "boolean"}
 
@@ -29,12 +32,28 @@ def runs_of(changes: DataFrame) -> list[Run]:
     return sorted(Run(**row) for row in changes.select(*RUN_KEY).distinct().toArrow().to_pylist())
 
 
-def _unrecorded(copies: DataFrame, history: DataFrame) -> DataFrame:
-    """History rows for those dated copies of catalog rows that the history lacks."""
+def numbered_runs(spark: SparkSession, runs: list[Run]) -> DataFrame:
+    """The runs with their ``step`` from 0, and whether each ``opens`` its date."""
+    numbered = [
+        (step, *run, step == 0 or runs[step - 1].crawl_date != run.crawl_date)
+        for step, run in enumerate(runs)
+    ]
+    return F.broadcast(literal_table(spark, numbered, _NUMBERED_RUNS))
+
+
+def _unrecorded(copies: DataFrame, history: DataFrame, number: Column) -> DataFrame:
+    """History rows for the dated copies that the history lacks; ``number`` makes their ids."""
     day_bits = F.shiftleft(F.unix_date("crawl_date").cast("bigint"), _PRODUCT_ID_BITS)
-    rows = copies.withColumns({"id": day_bits.bitwiseXOR(F.col("id")), "created_at": copies.run_at})
-    columns = [name for name in (*HISTORY, IMPUTED_FIELDS) if name in rows.columns]
-    return rows.join(history, list(HISTORY_KEY), "left_anti").select(*columns)
+    rows = copies.join(history, list(HISTORY_KEY), "left_anti")
+    rows = rows.withColumn("id", day_bits.bitwiseXOR(number))
+    return rows.select(*[name for name in (*HISTORY, IMPUTED_FIELDS) if name in rows.columns])
+
+
+def foreign_snapshots(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Those of some history rows from elsewhere that ``history`` lacks, under unused ids."""
+    highest = history.agg(F.max(F.col("id").bitwiseAND(2**_PRODUCT_ID_BITS - 1))).scalar()
+    spare = F.greatest(highest, F.lit(_FIRST_SPARE_ID)) + serial_number(HISTORY_KEY)
+    return _unrecorded(rows, history, spare)
 
 
 def snapshot_history(
@@ -45,43 +64,69 @@ def snapshot_history(
     A product's first snapshot on a date wins. The run time defaults to 00:00 UTC on that date.
     """
     day = F.lit(run_date)
-    run = {"crawl_date": day, "run_at": F.lit(run_at) if run_at else utc_midnight(day)}
-    return _unrecorded(catalog.withColumns(run), history.where(F.col("crawl_date") == day))
+    run = {"crawl_date": day, "created_at": F.lit(run_at) if run_at else utc_midnight(day)}
+    recorded = history.where(F.col("crawl_date") == day)
+    return _unrecorded(catalog.withColumns(run), recorded, F.col("id"))
 
 
-def snapshot_runs(
-    history: DataFrame, catalog: DataFrame, changes: DataFrame, runs: list[Run]
+def snapshot_missed_run(
+    recorded: DataFrame, earlier: DataFrame, catalog: DataFrame, changes: DataFrame, run: Run
 ) -> DataFrame:
-    """The rows added by merging and snapshotting ``runs`` in turn, starting from ``catalog``.
+    """The rows that a run adds to its date when newer runs have moved the catalog on.
 
-    Instead of one pass over the catalog for each run, every state of a product is worked out in
-    one window and repeated for the runs until its next state. A date's later runs only add the
-    products that they insert.
+    A product in ``changes`` has that day's values with the frozen ones of ``catalog``. Every other
+    one repeats its row of ``earlier``, the snapshot before.
     """
-    numbered = [
-        (step, *run, step == 0 or runs[step - 1].crawl_date != run.crawl_date)
-        for step, run in enumerate(runs)
-    ]
-    steps = F.broadcast(literal_table(catalog.sparkSession, numbered, _NUMBERED_RUNS))
-    offered = changes.join(steps, list(RUN_KEY)).drop(*RUN_KEY, "opens")
-    rows = stack(catalog.withColumn("step", F.lit(-1)), offered)
+    key = list(PRODUCT_KEY)
+    seen = changes.select(*key, MergeRule(changes.columns).refreshed_part().alias("refreshed"))
+    stored = catalog.select(*key, MergeRule(catalog.columns).frozen_part().alias("frozen"))
+    rows = stack(unpack_parts(seen.join(stored, key)), earlier.join(changes, key, "left_anti"))
+    dated = rows.withColumns({"crawl_date": F.lit(run.crawl_date), "created_at": F.lit(run.run_at)})
+    return foreign_snapshots(dated, recorded)
+
+
+def product_timelines(catalog: DataFrame, changes: DataFrame, runs: list[Run]) -> DataFrame:
+    """What ``runs`` do to each product, from one shuffle of the catalog.
 
+    A row has the ``frozen`` and final ``refreshed`` parts, the step at which the product was
+    ``inserted`` (-1 if it was stored), and its ``states``: the refreshed part from each step on.
+    """
+    offered = changes.join(numbered_runs(catalog.sparkSession, runs), list(RUN_KEY))
+    rows = stack(catalog.withColumn("step", F.lit(-1)), offered)
     rule = MergeRule(rows.columns)
-    timeline = Window.partitionBy(*PRODUCT_KEY).orderBy("step")
-    states = rows.select(
+    states = F.sort_array(F.collect_list(F.struct("step", rule.refreshed_part().alias("values"))))
+    first = F.min_by(rule.frozen_part(), "step")
+    timelines = merge_by_product(rows, catalog, frozen=first, inserted=F.min("step"), states=states)
+    return timelines.withColumn("refreshed", F.element_at("states", -1)["values"])
+
+
+def state_spans(timelines: DataFrame, runs: list[Run]) -> DataFrame:
+    """One row per state of a product, which holds from step ``since`` to before ``until``."""
+    states = timelines.select("*", F.posexplode("states").alias("index", "state"))
+    following = F.get("states", F.col("index") + 1)["step"]
+    spans = states.select(
         *PRODUCT_KEY,
-        F.first(rule.frozen_part()).over(timeline).alias("frozen"),
-        rule.refreshed_part().alias("refreshed"),
-        F.first("step").over(timeline).alias("inserted"),
-        F.greatest("step", F.lit(0)).alias("since"),
-        F.lead("step", default=len(runs)).over(timeline).alias("until"),
+        "frozen",
+        "inserted",
+        F.col("state.values").alias("refreshed"),
+        F.greatest("state.step", F.lit(0)).alias("since"),
+        F.coalesce(following, F.lit(len(runs))).alias("until"),
     )
+    return spans.where(F.col("since") < F.col("until"))
+
+
+def snapshot_runs(history: DataFrame, timelines: DataFrame, runs: list[Run]) -> DataFrame:
+    """The rows that a snapshot after each of ``runs`` adds to the history.
+
+    Every state of a product is repeated for the runs until its next state. A date's later runs
+    only add the products that they insert.
+    """
     copies = (
-        states.where(F.col("since") < F.col("until"))
+        state_spans(timelines, runs)
         .withColumn("step", F.explode(F.sequence("since", F.col("until") - 1)))
-        .join(steps, "step")
+        .join(numbered_runs(history.sparkSession, runs), "step")
         .where(F.col("opens") | (F.col("step") == F.col("inserted")))
-        .transform(rule.unpack)
+        .withColumnRenamed("run_at", "created_at")
     )
-    dates = sorted({run.crawl_date for run in runs})
-    return _unrecorded(copies, history.where(F.col("crawl_date").isin(dates)))
+    recorded = history.where(F.col("crawl_date").isin([run.crawl_date for run in runs]))
+    return _unrecorded(unpack_parts(copies), recorded, F.col("id"))

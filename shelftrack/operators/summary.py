@@ -9,27 +9,19 @@ from shelftrack.sources.frames import stack
 
 
 def run_summary(
-    *,
-    changes: DataFrame,
-    rejects: DataFrame,
-    before: DataFrame,
-    after: DataFrame,
-    snapshots: DataFrame,
+    *, changes: DataFrame, rejects: DataFrame, arrivals: DataFrame, snapshots: DataFrame
 ) -> DataFrame:
     """For each run: rows delivered, loaded and rejected, and the growth of catalog and history.
 
-    ``before`` and ``after`` are the catalog around all the runs, and ``snapshots`` the history
-    rows that they added.
+    ``arrivals`` says how many products ``arrived`` with each run, the stored ones under no run.
+    ``snapshots`` are the history rows that the runs added.
     """
-    # A change's id reaches the catalog only if that change inserted its product.
-    inserts = changes.join(after, "id", "left_semi")
     one = F.lit(1)
     events = [
         changes.select(*RUN_KEY, "source", F.col("occurrences").alias("loaded")),
         rejects.select(*RUN_KEY, "source", one.alias("rejected")),
         snapshots.select("crawl_date", F.col("created_at").alias("run_at"), one.alias("added")),
-        inserts.select(*RUN_KEY, one.alias("arrived")),
-        before.select(one.alias("arrived")),
+        arrivals.select(*RUN_KEY, "arrived"),
     ]
     delivered = F.coalesce("loaded", "rejected")
     per_run = (

@@ -29,7 +29,7 @@ def constraint_check(
 ) -> DataFrame:
     """Add ``reject_reason``: the first rule that a listing breaks, or null if it is loadable.
 
-    ``refusal`` is a reason of the caller's own, null for most rows, that goes before the others.
+    ``refusal`` is a reason of the caller's own, for rows that break no rule; null lets them in.
     With ``int32``, prices and counts must fit 32 bits; larger ones are digits run together.
     """
     broken = {
@@ -43,7 +43,7 @@ def constraint_check(
         broken["out_of_range"] = (lowest < -(2**31)) | (highest >= 2**31)
     reasons = [F.when(is_broken, reason) for reason, is_broken in broken.items()]
     if refusal is not None:
-        reasons.insert(0, refusal)
+        reasons.append(refusal)
     return listings.withColumn(REASON, F.coalesce(*reasons))
 
 

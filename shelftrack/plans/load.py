@@ -6,7 +6,7 @@ from the staged rows alone.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 from uuid import uuid4
@@ -15,20 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.functions.dates import utc_midnight
+from shelftrack.operators import snapshots
 from shelftrack.operators.calendar import seed_sale_periods
-from shelftrack.operators.merge import LISTING_ORDER, run_changes, upsert_products
+from shelftrack.operators.merge import LISTING_ORDER, as_catalog, collapse_batch, upsert_products
 from shelftrack.operators.metrics import derive_metrics
-from shelftrack.operators.snapshots import runs_of, snapshot_history, snapshot_runs
 from shelftrack.operators.summary import run_summary
-from shelftrack.operators.validation import split_listings
+from shelftrack.operators.validation import REASON, constraint_check, split_listings
 from shelftrack.schemas import IMPUTED_FIELDS, PRODUCT_KEY, RUN_KEY
 from shelftrack.session import run_together
-from shelftrack.sources.frames import stack
+from shelftrack.sources.frames import literal_table, stack
 from shelftrack.sources.scratch import materialize
-from shelftrack.sources.warehouse import Warehouse
+from shelftrack.sources.warehouse import DateRecord, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Why a sound listing is set aside: its date is yet to come, is loaded, or has been overtaken.
+FUTURE_DATE, LATE, STALE = "future_date", "late", "stale"
+
+# A label that starts like this tells whoever finishes the load that newer dates are stored.
+_BACKFILL = "backfill"
+
 
 def _in_runs(rows: DataFrame) -> DataFrame:
     """Make each crawl date one run at 00:00 UTC, unless the rows bring their own ``run_at``."""
@@ -37,15 +43,12 @@ def _in_runs(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_at", utc_midnight("crawl_date"))
 
 
-def prepare_changes(
-    listings: DataFrame,
-    catalog: DataFrame,
-    order: Sequence[str] = LISTING_ORDER,
-    refusal: Column | None = None,
+def prepare_listings(
+    listings: DataFrame, refusal: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """What each run offers the catalog, and the rejected listings."""
+    """The loadable listings with their run and all catalog columns, and the rejected ones."""
     accepted, rejects = split_listings(derive_metrics(_in_runs(listings)), refusal)
-    return run_changes(accepted, catalog, order), rejects
+    return accepted.withColumn("crawled_at", utc_midnight("crawl_date")), rejects
 
 
 def with_late_runs(listings: DataFrame) -> DataFrame:
@@ -55,18 +58,10 @@ def with_late_runs(listings: DataFrame) -> DataFrame:
     return listings.withColumn("run_at", run_at)
 
 
-def due_dates(
-    warehouse: Warehouse, first: date | None = None, last: date | None = None, rerun: bool = False
-) -> Column:
-    """Whether a row's crawl date is in a range and, but for a ``rerun``, after all loaded."""
+def in_date_range(first: date | None, last: date | None) -> Column:
+    """Whether a row's crawl date lies from ``first`` to ``last``; either end may be open."""
     day = F.col("crawl_date")
-    loaded = None if rerun else warehouse.last_loaded_date()
-    due = day > loaded if loaded else F.lit(True)
-    if first:
-        due &= day >= first
-    if last:
-        due &= day <= last
-    return due
+    return (day >= first if first else F.lit(True)) & (day <= last if last else F.lit(True))
 
 
 def daily_load(
@@ -75,15 +70,100 @@ def daily_load(
     first: date | None = None,
     last: date | None = None,
     rerun: bool = False,
+    *,
+    today: date | None = None,
+    order: Sequence[str] = LISTING_ORDER,
+    crawled_dates: Collection[date] = (),
 ) -> DataFrame:
     """Load the crawl dates from ``first`` to ``last`` in order, and return their run summaries.
 
-    Dates up to the last one loaded are skipped, so that old prices never replace newer ones by
-    accident. With ``rerun`` they are loaded: that updates the catalog, but adds history rows only
-    for products that the date lacks.
+    A date that has loaded rows before is skipped, with a line in the log, unless ``rerun`` is set.
+    A rerun updates the catalog, but adds history rows only for products that the date lacks. A
+    date older than the newest loaded one is backfilled, so old prices never replace newer ones.
+
+    Listings dated after ``today`` are rejected. ``order`` sorts the listings of a date, and
+    ``crawled_dates`` get a summary even without listings.
+    """
+    recover(warehouse)
+    day = F.col("crawl_date")
+    listings, refusal = listings.where(in_date_range(first, last)), F.when(day > today, FUTURE_DATE)
+    skipped, overtaken = _sort_dates(warehouse, constraint_check(listings, refusal), rerun)
+    summaries = [_backfill_date(warehouse, listings, it, order) for it in overtaken]
+    done = [*skipped, *overtaken]
+    crawled = set(crawled_dates).difference(done)
+    others = listings.where(~day.isin(done))
+    latest = load_batch(warehouse, others, order=order, refusal=refusal, crawled_dates=crawled)
+    return stack(*summaries, latest)
+
+
+def _sort_dates(
+    warehouse: Warehouse, checked: DataFrame, rerun: bool
+) -> tuple[list[date], list[date]]:
+    """The offered dates that need no load, and those with sound rows that newer ones overtook."""
+    records = warehouse.date_records()
+    if not records:
+        return [], []
+    newest = max((day for day, record in records.items() if record.loaded), default=date.min)
+    offers = checked.groupBy("crawl_date").agg(F.count_if(F.isnull(REASON)), F.count(REASON))
+    skipped, overtaken = [], []
+    for day, *counts in sorted(offers.collect()):
+        offer, record = DateRecord(*counts), records.get(day, DateRecord(0, 0))
+        if not rerun and (record.loaded or offer == record):
+            skipped.append(day)
+            message = "Skipping %s, which has run: %d listings are offered, and its runs saw %d"
+            level = logging.INFO if offer == record else logging.WARNING
+            log.log(level, message, day, sum(offer), sum(record))
+        elif offer.loaded and day < newest:
+            overtaken.append(day)
+    return skipped, overtaken
+
+
+def backfill(warehouse: Warehouse, listings: DataFrame, dates: Collection[date]) -> DataFrame:
+    """Load missed ``dates`` after newer ones, oldest first, and return the history rows added.
+
+    A product that was crawled later keeps its newer values, and stored history rows never change.
+    """
+    recover(warehouse)
+    earlier_loads = set(warehouse.loads())
+    for day in sorted(dates):
+        _backfill_date(warehouse, listings, day, LISTING_ORDER)
+    return warehouse.history.read_labelled(set(warehouse.loads()) - earlier_loads)
+
+
+def _backfill_date(
+    warehouse: Warehouse, listings: DataFrame, day: date, order: Sequence[str]
+) -> DataFrame:
+    log.info("Backfilling %s", day)
+    rows = listings.where(F.col("crawl_date") == day)
+    return load_batch(warehouse, rows, order=order, label=f"{_BACKFILL}{uuid4().hex}")
+
+
+def load_delivery(warehouse: Warehouse, listings: DataFrame, today: date) -> DataFrame:
+    """Load the listings that landed on one day, and store and return what became of them all.
+
+    Sound rows of a date that has loaded are quarantined as ``late``, and those of any other date
+    before the latest snapshot as ``stale``. Delivering the same rows again thus changes neither
+    catalog nor history. The result has one row per crawl date.
     """
     recover(warehouse)
-    return load_batch(warehouse, listings.where(due_dates(warehouse, first, last, rerun)))
+    day, reason, label = F.col("crawl_date"), F.col(REASON), uuid4().hex
+    refusal = (
+        F.when(day > today, FUTURE_DATE)
+        .when(day.isin(warehouse.loaded_dates()), LATE)
+        .when(day < warehouse.latest_snapshot_date(), STALE)
+    )
+    summaries = load_batch(warehouse, listings, refusal=refusal, label=label)
+    set_aside = warehouse.quarantine.read_labelled([label]).groupBy(day)
+    untimely = set_aside.agg(*[F.count_if(reason == it).alias(it) for it in (LATE, STALE)])
+    counts = (
+        summaries.withColumnsRenamed({"run_date": "crawl_date", "processed_total": "loaded"})
+        .join(untimely, "crawl_date", "left")
+        .fillna(0)
+        .withColumn("rejected", F.col("rejected_total") - F.col(LATE) - F.col(STALE))
+        .withColumn("call_date", F.lit(today))
+    )
+    warehouse.deliveries.append(counts, label)
+    return warehouse.deliveries.read_labelled([label])
 
 
 def recover(warehouse: Warehouse) -> None:
@@ -100,7 +180,7 @@ def load_batch(
     *,
     order: Sequence[str] = LISTING_ORDER,
     refusal: Column | None = None,
-    crawled_dates: DataFrame | None = None,
+    crawled_dates: Collection[date] = (),
     label: str | None = None,
 ) -> DataFrame:
     """Load all of ``listings`` into a recovered warehouse, and return the run summaries.
@@ -112,9 +192,11 @@ def load_batch(
     if IMPUTED_FIELDS in listings.columns and not warehouse.flag_imputed:
         raise ValueError("Listings with stand-in values need a warehouse with flag_imputed=True")
     label = label or uuid4().hex
-    changes, rejects = prepare_changes(listings, warehouse.catalog.read(), order, refusal)
-    if crawled_dates is not None:
-        changes = stack(changes, _in_runs(crawled_dates.distinct()))
+    accepted, rejects = prepare_listings(listings, refusal)
+    changes = collapse_batch(accepted, RUN_KEY, order)
+    if crawled_dates:
+        dates = literal_table(warehouse.spark, zip(crawled_dates), {"crawl_date": "date"})
+        changes = stack(changes, _in_runs(dates))
     run_together(
         warehouse.spark,
         partial(warehouse.changes.append, changes, label),
@@ -128,47 +210,92 @@ def _finish(warehouse: Warehouse, label: str) -> None:
     """Apply a staged load. A table that already holds its label is left alone."""
     staged = warehouse.changes.read_labelled([label])
     # A staged row without a product only says that its run took place.
-    changes = staged.where(F.isnotnull("id"))
+    changes = staged.where(F.isnotnull("name"))
     before = warehouse.catalog.read(before=label)
-    runs = runs_of(changes)
-    if runs:
-        warehouse.catalog.replace(upsert_products(before, changes), label)
-        recorded = warehouse.history.read_partitions({run.crawl_date for run in runs})
-        if len(runs) == 1:
-            snapshots = snapshot_history(recorded, warehouse.catalog.read(), *runs[0])
-        else:
-            snapshots = snapshot_runs(recorded, before, changes, runs)
-        warehouse.history.append(snapshots, label)
+    runs = snapshots.runs_of(changes)
+    if len(runs) > 1:
+        arrivals = _apply_runs(warehouse, label, before, changes, runs)
+    else:
+        arrivals = before.select(F.lit(-1).alias("step"), F.count("*").alias("arrived"))
+        if runs:
+            _apply_run(warehouse, label, before, changes, *runs)
+            growth = F.count("*") - before.agg(F.count("*")).scalar()
+            arrivals = arrivals.union(warehouse.catalog.read().select(F.lit(0), growth))
     summary = run_summary(
         changes=staged,
         rejects=warehouse.quarantine.read_labelled([label]),
-        before=before,
-        after=warehouse.catalog.read(),
+        arrivals=arrivals.join(snapshots.numbered_runs(warehouse.spark, runs), "step", "left"),
         snapshots=warehouse.history.read_labelled([label]),
     )
     warehouse.summaries.append(summary, label)
 
 
+def _apply_run(
+    warehouse: Warehouse, label: str, before: DataFrame, changes: DataFrame, run: snapshots.Run
+) -> None:
+    """Merge one run, and snapshot the catalog as it was stored."""
+    missed, history = label.startswith(_BACKFILL), warehouse.history
+    warehouse.catalog.replace(upsert_products(before, changes, keep_newer=missed), label)
+    catalog, recorded = warehouse.catalog.read(), history.read_partitions([run.crawl_date])
+    if missed:
+        earlier = history.read_partitions([warehouse.latest_snapshot_date(run.crawl_date)])
+        added = snapshots.snapshot_missed_run(recorded, earlier, catalog, changes, run)
+    else:
+        added = snapshots.snapshot_history(recorded, catalog, *run)
+    history.append(added, label)
+
+
+def _apply_runs(
+    warehouse: Warehouse,
+    label: str,
+    before: DataFrame,
+    changes: DataFrame,
+    runs: list[snapshots.Run],
+) -> DataFrame:
+    """Merge and snapshot many runs from one pass; return the ``step`` of each product's arrival."""
+    timelines = materialize(snapshots.product_timelines(before, changes, runs))
+    warehouse.catalog.replace(as_catalog(timelines), label)
+    recorded = warehouse.history.read_partitions({run.crawl_date for run in runs})
+    warehouse.history.append(snapshots.snapshot_runs(recorded, timelines, runs), label)
+    return timelines.select(F.col("inserted").alias("step"), F.lit(1).alias("arrived"))
+
+
 def preview_load(catalog: DataFrame, history: DataFrame, listings: DataFrame) -> DataFrame:
-    """The run summaries that loading ``listings`` would give, without changing any table."""
-    changes, rejects = prepare_changes(listings, catalog)
-    products = catalog.select("id", *PRODUCT_KEY, "crawled_at")
-    changes = materialize(changes.select(*products.columns, *RUN_KEY, "occurrences"))
-    return run_summary(
-        changes=changes,
+    """The summaries that one run per crawl date would give, without changing any table.
+
+    No snapshot is built: a date adds the products known by then, less those that it already has.
+    """
+    day, key = F.col("crawl_date"), list(PRODUCT_KEY)
+    accepted, rejects = split_listings(listings.withColumn("run_at", utc_midnight(day)))
+    dates = listings.agg(F.collect_set(day)).first()[0]
+    sightings = stack(
+        catalog.select(*key),
+        accepted.select(*key, day),
+        history.where(day.isin(dates)).select(*key, day.alias("recorded")),
+    )
+    # A stored product arrives on no date, which sorts first.
+    arrival = F.min(F.when(F.isnull("recorded"), F.struct(day))).alias("arrival")
+    products = sightings.groupBy(key).agg(arrival, F.collect_set("recorded").alias("recorded"))
+    products = materialize(products.where(F.isnotnull("arrival")).select("arrival.*", "recorded"))
+    known_by_then = F.filter("recorded", lambda it: day.isNull() | (day <= it))
+    recorded = _in_runs(products.select(F.explode(known_by_then).alias("crawl_date")))
+    summary = run_summary(
+        changes=accepted.withColumn("occurrences", F.lit(1)),
         rejects=rejects,
-        before=products,
-        after=upsert_products(products, changes),
-        snapshots=snapshot_runs(history, products, changes, runs_of(changes)),
+        arrivals=_in_runs(products).withColumn("arrived", F.lit(1)),
+        snapshots=recorded.withColumnRenamed("run_at", "created_at"),
     )
+    unrecorded = F.col("products_after") - F.col("history_added")
+    added = F.when(F.col("processed_total") > 0, unrecorded).otherwise(0)
+    return summary.withColumn("history_added", added)
 
 
 def take_snapshot(warehouse: Warehouse, run_date: date) -> int:
     """Snapshot the stored catalog under a date, and return the number of rows added."""
-    label = uuid4().hex
-    recorded = warehouse.history.read_partitions([run_date])
-    warehouse.history.append(snapshot_history(recorded, warehouse.catalog.read(), run_date), label)
-    added = warehouse.history.read_labelled([label]).count()
+    label, history = uuid4().hex, warehouse.history
+    recorded = history.read_partitions([run_date])
+    history.append(snapshots.snapshot_history(recorded, warehouse.catalog.read(), run_date), label)
+    added = history.read_labelled([label]).count()
     log.info("The snapshot of %s added %d history rows", run_date, added)
     return added
 

@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrack.functions.dates import utc_midnight
-from shelftrack.functions.numbers import or_zero, total
+from shelftrack.functions.dates import utc_date, utc_midnight
+from shelftrack.functions.numbers import total
 from shelftrack.operators import imputation, merge, validation
 from shelftrack.plans import daily, load
-from shelftrack.schemas import HISTORY_KEY, IMPUTED_FIELDS, PRODUCT_KEY, SNAPSHOT_COLUMNS
+from shelftrack.reports import replays, stand_ins
+from shelftrack.schemas import HISTORY_KEY, IMPUTED_FIELDS, SNAPSHOT_COLUMNS
 from shelftrack.session import run_together
 from shelftrack.sources.frames import stack
 from shelftrack.sources.scratch import fresh_folder
@@ -20,6 +21,8 @@ from shelftrack.sources.warehouse import Warehouse
 
 _INPUT_OF = {"catalog": "all_products", "history": "price_history", "calendar": "sale_periods"}
 _FIRST_SNAPSHOT_DATE = date(2025, 1, 1)
+# The price element of a card, in the usual page layout and in the newer one.
+_BOTH_PRICE_CLASSES = {"price_raw": "span.ooOxS, span.pq3Zk"}
 
 
 def imported_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
@@ -98,23 +101,37 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog with all loadable listings merged into it, and the rejects beside it."""
     folder = fresh_folder(spark, "merged")
     catalog = read_table(spark, data_dir, "all_products")
-    changes, rejects = load.prepare_changes(read_table(spark, data_dir, "listings"), catalog)
+    accepted, rejects = load.prepare_listings(read_table(spark, data_dir, "listings"))
     merged, _ = run_together(
         spark,
-        partial(publish, merge.upsert_products(catalog, changes), f"{folder}/all_products"),
+        partial(publish, merge.upsert_listings(catalog, accepted), f"{folder}/all_products"),
         partial(publish, rejects, f"{folder}/rejected"),
     )
     return merged.drop("id")
 
 
+def _filled_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    gap_filling = imputation.GapFilling(shop_pool=read_table(spark, data_dir, "shop_pool"))
+    checked = validation.constraint_check(read_table(spark, data_dir, "listings"))
+    return imputation.enrich_products(checked, gap_filling)
+
+
 def filled_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after merging gap-filled listings, with the stored values that are stand-ins."""
-    catalog = read_table(spark, data_dir, "all_products")
-    gap_filling = imputation.GapFilling(shop_pool=read_table(spark, data_dir, "shop_pool"))
-    listings = imputation.enrich_products(read_table(spark, data_dir, "listings"), gap_filling)
-    changes, _ = load.prepare_changes(listings, catalog)
-    merged = merge.upsert_products(catalog, changes).drop("id")
-    return merged.withColumn(IMPUTED_FIELDS, F.array_join(IMPUTED_FIELDS, ","))
+    accepted, _ = load.prepare_listings(_filled_listings(spark, data_dir))
+    merged = merge.upsert_listings(read_table(spark, data_dir, "all_products"), accepted)
+    return merged.drop("id").withColumn(IMPUTED_FIELDS, F.array_join(IMPUTED_FIELDS, ","))
+
+
+def stand_in_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each gap-filled load, how many values and how much revenue rest on stand-ins.
+
+    Whether a listing is loadable is judged before its gaps are filled.
+    """
+    sound = _filled_listings(spark, data_dir).where(F.isnull(validation.REASON))
+    run = dict.fromkeys(["run_at", "crawled_at"], utc_midnight("crawl_date"))
+    listings = validation.load_defaults(sound).withColumns(run)
+    return stand_ins.stand_in_exposure(read_table(spark, data_dir, "all_products"), listings)
 
 
 def catalog_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +157,15 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.history.read().select(*HISTORY_KEY, *SNAPSHOT_COLUMNS)
 
 
+def load_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of the listings when each day's arrivals are loaded as one delivery."""
+    root = imported_warehouse(spark, data_dir, "catalog", "history").root
+    listings, landed_on = read_table(spark, data_dir, "listings"), utc_date("landed_at")
+    for today in sorted(listings.agg(F.collect_set(landed_on)).first()[0]):
+        load.load_delivery(Warehouse(spark, root), listings.where(landed_on == today), today)
+    return Warehouse(spark, root).deliveries.read()
+
+
 def same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows added when each date's late listings get a second run."""
     warehouse = imported_warehouse(spark, data_dir, "catalog", "history")
@@ -163,6 +189,23 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog, with each product's number of snapshots, after running every landed date."""
     warehouse = imported_warehouse(spark, data_dir, *_INPUT_OF)
     daily.daily_run(spark, data_dir, warehouse.root)
-    snapshots = warehouse.history.read().groupBy(*PRODUCT_KEY).count()
-    counted = warehouse.catalog.read().join(snapshots, list(PRODUCT_KEY), "left")
-    return counted.withColumn("history_rows", or_zero("count")).drop("id", "count")
+    counted = replays.with_history_rows(warehouse.catalog.read(), warehouse.history.read())
+    return counted.drop("id", "first_date")
+
+
+def replay_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the catalog changes with all pages and cards, both price classes and own tag rules."""
+
+    def rebuilt(settings: daily.FeedSettings) -> DataFrame:
+        warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"))
+        daily.daily_run(spark, data_dir, warehouse.root, settings=settings)
+        return replays.with_history_rows(warehouse.catalog.read(), warehouse.history.read())
+
+    own = daily.FeedSettings(
+        api_pages=None,
+        web_pages=None,
+        cap=None,
+        selectors=_BOTH_PRICE_CLASSES,
+        tag_rules=read_table(spark, data_dir, "keyword_rules"),
+    )
+    return replays.compare_catalogs(rebuilt(own), rebuilt(daily.FeedSettings()))

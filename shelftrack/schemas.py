@@ -181,6 +181,17 @@ RUN_SUMMARY = {
     "history_added": "bigint",
 }
 
+DELIVERIES = {
+    "call_date": "date",
+    "crawl_date": "date",
+    "loaded": "bigint",
+    "rejected": "bigint",
+    "late": "bigint",
+    "stale": "bigint",
+    "history_added": "bigint",
+    "products_after": "bigint",
+}
+
 # Names the columns of a row that hold stand-in values rather than observed ones.
 IMPUTED_FIELDS = "imputed_fields"
 IMPUTATION_FLAGS = {IMPUTED_FIELDS: "array<string>"}

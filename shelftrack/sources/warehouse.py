@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ _CHANGES = {**_RUN, **schemas.CATALOG, "occurrences": "bigint"}
 _REJECTS = {**schemas.LISTINGS, **schemas.FEED_LISTINGS, **_RUN, "reject_reason": "string"}
 
 
+class DateRecord(NamedTuple):
+    """How many listings of one crawl date were fit to load, and how many were not."""
+
+    loaded: int
+    rejected: int
+
+
 class ConstraintError(ValueError):
     """Rows break a table's unique keys or required columns."""
 
@@ -55,6 +63,7 @@ class Warehouse:
         self.changes = self._table("load_changes", _CHANGES | flags)
         self.quarantine = self._table("load_rejects", _REJECTS | flags)
         self.summaries = self._table("run_summary", schemas.RUN_SUMMARY)
+        self.deliveries = self._table("load_deliveries", schemas.DELIVERIES)
 
     def _table(self, name: str, layout: schemas.Layout, by: str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{name}", layout, by, schemas.COLUMN_DEFAULTS)
@@ -76,20 +85,24 @@ class Warehouse:
 
         ``verify=False`` saves that check, and its shuffle, for copies of a trusted warehouse.
         """
-        offered = [
-            (self.catalog, catalog, schemas.PRODUCT_KEY, ()),
-            (self.history, history, schemas.HISTORY_KEY, ()),
-            (self.calendar, calendar, ("period_name",), ("start_date", "end_date", "period_type")),
-        ]
-        checks, writes = [], []
-        for table, rows, key, required in offered:
-            if rows is not None:
-                checks.append(partial(check_constraints, rows, key, required))
-                writes.append(partial(table.replace, rows))
         if verify:
-            run_together(self.spark, *checks)
+            self.check_tables(catalog, history, calendar)
+        offered = [(self.catalog, catalog), (self.history, history), (self.calendar, calendar)]
+        writes = [partial(table.replace, rows) for table, rows in offered if rows is not None]
         run_together(self.spark, *writes)
 
+    def check_tables(
+        self, catalog: DataFrame | None, history: DataFrame | None, calendar: DataFrame | None
+    ) -> None:
+        """Raise ``ConstraintError`` if any of the given tables is unfit for the warehouse."""
+        offered = [
+            (catalog, schemas.PRODUCT_KEY, ()),
+            (history, schemas.HISTORY_KEY, ()),
+            (calendar, ("period_name",), ("start_date", "end_date", "period_type")),
+        ]
+        checks = [partial(check_constraints, *it) for it in offered if it[0] is not None]
+        run_together(self.spark, *checks)
+
     def loads(self) -> list[str]:
         """The labels of the loads whose changes and rejects are both staged, oldest first."""
         with_rejects = set(self.quarantine.labels())
@@ -104,13 +117,19 @@ class Warehouse:
         finished = set(self.summaries.labels())
         return [label for label in self.loads() if label not in finished]
 
-    def last_loaded_date(self) -> date | None:
-        """The latest crawl date of any finished load."""
+    def date_records(self) -> dict[date, DateRecord]:
+        """What finished loads have done with each crawl date."""
         if not self.summaries.labels():
-            return None
-        return self.summaries.read().agg(F.max("run_date")).first()[0]
-
-    def latest_snapshot_date(self) -> date | None:
-        """The last date of the history, if it has any rows."""
-        dates = self.history.partitions()
-        return date.fromisoformat(dates[-1]) if dates else None
+            return {}
+        days = self.summaries.read().groupBy("run_date")
+        totals = days.agg(F.sum("processed_total"), F.sum("rejected_total")).collect()
+        return {day: DateRecord(*counts) for day, *counts in totals}
+
+    def loaded_dates(self) -> set[date]:
+        """The crawl dates that loaded rows. Rejects and empty runs never close a date."""
+        return {day for day, record in self.date_records().items() if record.loaded}
+
+    def latest_snapshot_date(self, before: date = date.max) -> date | None:
+        """The last date of the history, or the last one before a day, if there is any."""
+        dates = map(date.fromisoformat, self.history.partitions())
+        return max((day for day in dates if day < before), default=None)

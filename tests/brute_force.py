@@ -160,7 +160,7 @@ class RowByRowWarehouse:
 
     def run(self, listings: list[dict]) -> None:
         """Merge one date's listings, which carry their metrics, in order; then snapshot."""
-        loadable = [row for row in map(self._stored_form, listings) if row]
+        loadable = [row for row in map(self.stored_form, listings) if row]
         for row in loadable:
             product = self.catalog.setdefault((row["name"], row["source"]), row)
             product.update({name: row[name] for name in REFRESHED_COLUMNS})
@@ -169,7 +169,7 @@ class RowByRowWarehouse:
             self.history.setdefault((*key, listings[0]["crawl_date"]), copy)
 
     @staticmethod
-    def _stored_form(listing: dict) -> dict | None:
+    def stored_form(listing: dict) -> dict | None:
         required = ("name", "source", "price", "sold_count", "brand", "category")
         numbers = ("price", "sold_count", "review_count", "original_price", "shipping_fee_est")
         score = Decimal(repr(listing["review_score"] or 0.0))

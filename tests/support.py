@@ -62,6 +62,12 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping] = ()) -> DataF
     return literal_table(spark, [[row.get(column) for column in layout] for row in full], layout)
 
 
+def write_tables(spark: SparkSession, folder: os.PathLike, **tables: Iterable[Mapping]) -> None:
+    """Add rows, as ``table`` completes them, to the input tables of a data folder."""
+    for name, rows in tables.items():
+        table(spark, name, rows).coalesce(1).write.parquet(f"{folder}/{name}.parquet", "append")
+
+
 def records(frame: DataFrame) -> list[dict]:
     """The rows as dicts, with timestamps in UTC."""
     return frame.toArrow().to_pylist()

@@ -1,7 +1,8 @@
 """Loads give what merging listings one by one would, however they are cut, stopped or repeated."""
 
+import json
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import Decimal
 from unittest.mock import patch
 
@@ -12,11 +13,21 @@ from shelftrack.operators.merge import upsert_products
 from shelftrack.operators.metrics import derive_metrics
 from shelftrack.plans import load
 from shelftrack.plans.daily import daily_run
-from shelftrack.queries import extraction, loading, preparation
-from shelftrack.schemas import CATALOG, HISTORY_KEY, SNAPSHOT_COLUMNS
+from shelftrack.queries import extraction, loading, plain_sql, preparation
+from shelftrack.schemas import CATALOG, HISTORY_KEY, REFRESHED_COLUMNS, SNAPSHOT_COLUMNS
 from shelftrack.sources.warehouse import Warehouse
 from tests.brute_force import RowByRowWarehouse, grouped
-from tests.support import assert_rows, at, day, file_rows, records, table, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    day,
+    file_rows,
+    records,
+    table,
+    tuples,
+    write_tables,
+)
 
 VALUES = [name for name in CATALOG if name != "id"]
 
@@ -64,15 +75,87 @@ def assert_loaded(warehouse, listings):
     assert sum(run["api_count"] + run["web_count"] for run in summaries) == listings.count()
 
 
-def test_one_date_then_a_range_and_never_back_in_time(spark, tmp_path, listings):
+def offers(spark, *rows):
+    """Listings from their day, name and price."""
+    named = [{"crawl_date": day(it), "name": name, "price": price} for it, name, price in rows]
+    return table(spark, "listings", named)
+
+
+def prices(warehouse):
+    history = tuples(warehouse.history.read(), "crawl_date", "name", "price")
+    by_day = [((date - day(0)).days, *rest) for date, *rest in history]
+    return tuples(warehouse.catalog.read(), "name", "price"), by_day
+
+
+def test_finished_dates_are_skipped_and_reported(spark, tmp_path, listings, caplog):
     warehouse = Warehouse(spark, str(tmp_path))
     assert load.daily_load(warehouse, listings, day(1), day(1)).count() == 1
     assert load.daily_load(warehouse, listings).count() == 3
-    missed_day = table(spark, "listings", [{"crawl_date": day(4)}])
-    assert load.daily_load(warehouse, listings.union(missed_day)).count() == 0
+    with_late_row = listings.union(offers(spark, (2, "late", 1)))
+    with caplog.at_level("INFO", logger="shelftrack"):
+        caplog.clear()
+        assert load.daily_load(warehouse, with_late_row).count() == 0
+    reported = [(it.args[0], it.levelname) for it in caplog.records if "Skipping" in it.message]
+    assert reported == [(day(1), "INFO"), (day(2), "WARNING"), (day(3), "INFO"), (day(5), "INFO")]
     assert_loaded(warehouse, listings)
 
 
+def test_rejects_neither_block_other_dates_nor_close_their_own(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    first = offers(spark, (1, "A", 10), (2, "A", None), (900, "A", None), (901, "A", 5))
+    load.daily_load(warehouse, first, today=day(2))
+    load.daily_load(warehouse, offers(spark, (2, "A", 20)))
+    assert prices(warehouse) == ([("A", 20)], [(1, "A", 10), (2, "A", 20)])
+    assert ("future_date", day(901)) in tuples(warehouse.rejects(), "reject_reason", "crawl_date")
+
+
+def test_a_missed_day_is_backfilled_and_never_overwrites_newer_prices(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    load.daily_load(warehouse, offers(spark, (1, "A", 10), (1, "B", 11), (3, "A", 30)))
+    load.daily_load(warehouse, offers(spark, (2, "A", 20), (2, "C", 22), (4, "B", 41)))
+    history = [(1, "A", 10), (1, "B", 11), (2, "A", 20), (2, "B", 11), (2, "C", 22)]
+    history += [(3, "A", 30), (3, "B", 11), (4, "A", 30), (4, "B", 41), (4, "C", 22)]
+    expected = [("A", 30), ("B", 41), ("C", 22)], history
+    assert prices(warehouse) == expected
+    load.daily_load(warehouse, offers(spark, (1, "A", 99)), rerun=True)
+    assert prices(warehouse) == expected
+    assert len(set(tuples(warehouse.history.read(), "id"))) == len(history)
+
+
+def test_a_stopped_backfill_is_finished_as_a_backfill(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.import_tables(table(spark, "all_products", [{"price": 30, "crawled_at": at(3)}]))
+    warehouse.bootstrap()
+    with patch.object(warehouse.catalog, "save", side_effect=OSError), pytest.raises(OSError):
+        load.backfill(warehouse, offers(spark, (2, "A", 20)), [day(2)])
+    load.recover(Warehouse(spark, str(tmp_path)))
+    assert prices(warehouse) == ([("A", 30)], [(2, "A", 20)])
+
+
+def test_deliveries_account_for_every_row(spark, tmp_path):
+    landed = {
+        2: [(1, "A", 10), (2, "A", None), (9, "A", 90)],
+        4: [(1, "B", 11), (1, "B", None), (2, "A", 20), (4, "C", 42)],
+        5: [(3, "A", 30), (4, "C", 42)],
+    }
+    rows = [
+        {"landed_at": at(today, 60), "crawl_date": day(number), "name": name, "price": price}
+        for today, delivery in landed.items()
+        for number, name, price in delivery
+    ]
+    write_tables(spark, tmp_path, listings=rows, all_products=[], price_history=[])
+    assert tuples(loading.load_by_arrival(spark, str(tmp_path))) == [
+        (day(2), day(1), 1, 0, 0, 0, 1, 1),
+        (day(2), day(2), 0, 1, 0, 0, 0, 1),
+        (day(2), day(9), 0, 1, 0, 0, 0, 1),
+        (day(4), day(1), 0, 1, 1, 0, 0, 1),
+        (day(4), day(2), 1, 0, 0, 0, 1, 1),
+        (day(4), day(4), 1, 0, 0, 0, 2, 2),
+        (day(5), day(3), 0, 0, 0, 1, 0, 2),
+        (day(5), day(4), 0, 0, 1, 0, 0, 2),
+    ]
+
+
 @pytest.mark.parametrize("step", ["changes", "quarantine", "catalog", "history", "summaries"])
 def test_a_load_that_stops_at_any_write_is_finished_by_the_next(spark, tmp_path, listings, step):
     def die_half_way(rows, folder):
@@ -114,7 +197,7 @@ def test_a_rerun_updates_the_catalog_but_not_the_days_snapshot(spark, tmp_path):
 
 def test_the_refreshed_columns_are_a_parameter(spark):
     catalog = table(spark, "all_products", [{"review_score": Decimal(3), "price": 1}])
-    changes, _ = load.prepare_changes(table(spark, "listings", [{"review_score": 5.0}]), catalog)
+    changes, _ = load.prepare_listings(table(spark, "listings", [{"review_score": 5.0}]))
     merged = upsert_products(catalog, changes, refreshed=["review_score"])
     assert tuples(merged, "id", "review_score", "price") == [(1, 5, 1)]
 
@@ -138,25 +221,103 @@ def test_stand_ins_stay_flagged_in_the_warehouse(spark, tmp_path):
     ]
 
 
-def test_a_date_whose_pages_all_failed_still_gets_a_summary(spark, tmp_path):
-    landed = {"api_pages": [{"status": 503}], "search_terms": [{}]}
-    for name in ("api_pages", "search_pages", "product_pages", "search_terms"):
-        table(spark, name, landed.get(name, [])).write.parquet(f"{tmp_path}/{name}.parquet")
+def test_a_date_whose_pages_all_failed_gets_a_summary_and_loads_once_refetched(spark, tmp_path):
+    pages = {"api_pages": [{"status": 503}], "search_pages": [], "product_pages": []}
+    write_tables(spark, tmp_path, **pages, search_terms=[{}])
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     warehouse.import_tables(table(spark, "all_products", [{}]))
     summary = daily_run(spark, str(tmp_path), warehouse.root)
     assert tuples(summary) == [(day(1), at(1), 0, 0, 0, 0, 1, 0)]
     assert warehouse.history.read().isEmpty()
 
+    refetch = {"fetch_id": 2, "body": '{"data": [{"name": "A", "price": 7}]}'}
+    write_tables(spark, tmp_path, api_pages=[refetch])
+    daily_run(spark, str(tmp_path), warehouse.root, day(1), day(1))
+    assert prices(warehouse) == ([("A", 7)], [(1, "A", 7)])
+    assert daily_run(spark, str(tmp_path), warehouse.root).isEmpty()
+
+
+def test_a_replay_uses_its_own_depth_cap_selectors_and_tags(spark, tmp_path):
+    def card(name, price_class):
+        content = f'<a title href="/{name}">{name}</a><span class="{price_class}">5</span>'
+        return f"<div data-qa-locator=product-item>{content}</div>"
+
+    def items(*names):
+        return json.dumps({"data": [{"name": name, "price": 7} for name in names]})
+
+    html = card("renamed", "pq3Zk") + card("usual", "ooOxS") * 180 + card("capped", "ooOxS")
+    write_tables(
+        spark,
+        tmp_path,
+        api_pages=[{"body": items("Nova cable")}, {"page": 9, "body": items("deep")}],
+        search_pages=[{"html": html}],
+        product_pages=[],
+        search_terms=[{}],
+        keyword_rules=[{"applies_to": "brand", "tag": "Nova", "keyword": "NOVA"}],
+    )
+    compared = loading.replay_with_settings(spark, str(tmp_path))
+    assert tuples(compared, "name", "change_type", "brand", "default_brand", "history_rows") == [
+        ("Nova cable", "changed", "Nova", "Unknown", 1),
+        ("capped", "gained", "Unknown", None, 1),
+        ("deep", "gained", "Unknown", None, 1),
+        ("renamed", "gained", "Unknown", None, 1),
+        ("usual", "same", "Unknown", "Unknown", 1),
+    ]
+
 
 def test_filled_catalog(spark, rough_dir):
     given = {row["listing_id"]: row for row in file_rows(rough_dir, "listings")}
     enriched = records(preparation.enrich_products(spark, rough_dir))
     filled = [given[row["listing_id"]] | row for row in enriched]
     model = RowByRowWarehouse(file_rows(rough_dir, "all_products"))
-    products = run_by_date(model, filled, "listing_id").catalog.values()
-    found = loading.filled_catalog(spark, rough_dir).drop("imputed_fields")
-    assert_rows(found, [map(row.get, VALUES) for row in products])
+    stored = set(model.catalog)
+    products = run_by_date(model, filled, "listing_id").catalog
+    loaded = grouped(filter(model.stored_form, filled), "name", "source")
+
+    def flags(key):
+        in_order = sorted(loaded[key], key=lambda row: (row["crawl_date"], row["listing_id"]))
+        named = [set(row["imputed_fields"].split(",")) - {""} for row in in_order] or [set()]
+        frozen = set() if key in stored else named[0].difference(REFRESHED_COLUMNS)
+        return ",".join(sorted(frozen | named[-1].intersection(REFRESHED_COLUMNS)))
+
+    expected = [(*map(row.get, VALUES), flags(key)) for key, row in products.items()]
+    assert len({row[-1] for row in expected}) > 10
+    assert_rows(loading.filled_catalog(spark, rough_dir), expected)
+
+
+def test_stand_in_exposure(spark, rough_dir):
+    given = {row["listing_id"]: row for row in file_rows(rough_dir, "listings")}
+    enriched = records(preparation.enrich_products(spark, rough_dir))
+    loadable = [it for it in enriched if RowByRowWarehouse.stored_form(given[it["listing_id"]])]
+    filled = [given[row["listing_id"]] | row for row in loadable]
+    catalog = {
+        (row["name"], row["source"]): (row["category"], set(), set(), row["est_monthly_revenue"])
+        for row in file_rows(rough_dir, "all_products")
+    }
+    totals = defaultdict(Counter)
+    for (date,), batch in sorted(grouped(filled, "crawl_date").items()):
+        for row in sorted(batch, key=lambda it: it["listing_id"]):
+            key, flags = (row["name"], row["source"]), set(row["imputed_fields"].split(",")) - {""}
+            latest = flags.intersection(REFRESHED_COLUMNS)
+            frozen = catalog.get(key, (row["category"], flags - latest))[:2]
+            catalog[key] = (*frozen, latest, row["est_monthly_revenue"])
+        for (_, source), (category, frozen, latest, revenue) in catalog.items():
+            group = totals[date, source, category]
+            group.update(["products", *(f"filled_{name}" for name in frozen | latest)])
+            group["filled_products"] += bool(frozen | latest)
+            group["stand_in_revenue" if "sold_count" in latest else "real_revenue"] += revenue or 0
+    found = loading.stand_in_exposure(spark, rough_dir)
+    measures = found.columns[3:]
+    assert_rows(found, [(*key, *(it[name] for name in measures)) for key, it in totals.items()])
+
+
+def test_the_union_holds_exactly_the_rows_of_both_feeds(spark, rough_dir):
+    feeds = extraction.union_feeds(spark, rough_dir)
+    api = extraction.json_feed_etl(spark, rough_dir)
+    web = extraction.html_feed_etl(spark, rough_dir)
+    api_rows = feeds.where("source = 'api'").select(api.columns)
+    assert assert_matches_sql(api_rows, plain_sql("json_feed_etl"), rough_dir) > 0
+    assert assert_rows(feeds.where("source != 'api'").select(web.columns), tuples(web)) > 0
 
 
 def test_daily_run(spark, rough_dir):
