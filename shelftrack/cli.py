@@ -4,14 +4,15 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftrack.operators.imputation import DEFAULT_SEED, GapFilling
-from shelftrack.plans.daily import daily_run, describe_run
-from shelftrack.plans.export import bi_database_export
-from shelftrack.plans.load import daily_load
+from shelftrack.plans.daily import FeedSettings, daily_run, describe_run
+from shelftrack.plans.export import bi_database_export, bi_schema_upgrade
+from shelftrack.plans.imports import import_warehouse
+from shelftrack.plans.load import backfill, daily_load, load_delivery
 from shelftrack.queries import all_queries
 from shelftrack.session import build_session
 from shelftrack.sources.database import Database
@@ -55,7 +56,7 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
         frames = map(_database(spark, args.url).read_by_id, tables)
     else:
         frames = (read_table(spark, args.data, table) for table in tables)
-    Warehouse(spark, args.warehouse).import_tables(*frames)
+    import_warehouse(Warehouse(spark, args.warehouse), *frames, source_labels=dict(args.source))
 
 
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,14 +64,42 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
     gap_filling = None
     if args.fill_gaps:
         gap_filling = GapFilling(args.seed, read_table(spark, args.data, "shop_pool"))
-    options = {"rerun": args.rerun, "gap_filling": gap_filling}
+    settings = FeedSettings(
+        api_pages=args.api_pages,
+        web_pages=args.web_pages,
+        cap=args.cap,
+        selectors=dict(args.selector),
+        tag_rules=spark.read.parquet(args.tag_rules) if args.tag_rules else None,
+        gap_filling=gap_filling,
+    )
+    options = {"rerun": args.rerun, "settings": settings, "today": _latest_today()}
     _print_runs(daily_run(spark, args.data, args.warehouse, *_dates(args), **options))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load cleaned listings into the warehouse."""
+    warehouse, listings = Warehouse(spark, args.warehouse), read_table(spark, args.data, "listings")
+    _print_runs(daily_load(warehouse, listings, *_dates(args), args.rerun, today=_latest_today()))
+
+
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load newly landed listings, and quarantine those that come late or stale."""
+    listings = read_table(spark, args.data, "listings")
+    load_delivery(Warehouse(spark, args.warehouse), listings, args.today).show()
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load missed dates of cleaned listings without overwriting newer prices."""
     listings = read_table(spark, args.data, "listings")
-    _print_runs(daily_load(Warehouse(spark, args.warehouse), listings, *_dates(args), args.rerun))
+    added = backfill(Warehouse(spark, args.warehouse), listings, args.dates)
+    print(f"The history gained {added.count():,} rows")
+
+
+def _folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that a reader of a table needs, or those that are safe to remove."""
+    table = getattr(Warehouse(spark, args.warehouse), args.table)
+    for folder in table.superseded_folders() if args.superseded else table.live_folders():
+        print(folder)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,6 +125,24 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     bi_database_export(_database(spark, args.url), *tables, args.history_from).show()
 
 
+def _upgrade(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the missing columns and rows to outdated published tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    place = _database(spark, args.url) if args.url else Warehouse(spark, args.folder)
+    upgraded = bi_schema_upgrade(place, warehouse.catalog.read(), warehouse.history.read())
+    upgraded.groupBy("action").count().show()
+
+
+def _latest_today() -> date:
+    """The date in the easternmost time zone; no crawl can be dated after it."""
+    return (datetime.now(UTC) + timedelta(hours=14)).date()
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _dates(args: argparse.Namespace) -> tuple[date | None, date | None]:
     return args.date or args.first, args.date or args.last
 
@@ -120,13 +167,32 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(action=action)
         return own
 
-    origin = command("import", _import, warehouse).add_mutually_exclusive_group(required=True)
+    repeated = {"type": _assignment, "action": "append", "default": []}
+
+    imports = command("import", _import, warehouse)
+    imports.add_argument("--source", metavar="OLD=NEW", help="map a source label", **repeated)
+    origin = imports.add_mutually_exclusive_group(required=True)
     origin.add_argument("--data", help="folder of the three tables")
     origin.add_argument("--url", help="JDBC URL of a database with the three tables")
 
     command("load", _load, data, warehouse, dates)
 
-    run = command("daily-run", _daily_run, data, warehouse, dates)
+    deliver = command("deliver", _deliver, data, warehouse)
+    deliver.add_argument("--today", type=date.fromisoformat, required=True, help="day of landing")
+
+    missed = command("backfill", _backfill, data, warehouse)
+    missed.add_argument("dates", type=date.fromisoformat, nargs="+", help="the missed crawl dates")
+
+    folders = command("folders", _folders, warehouse)
+    folders.add_argument("table", choices=["catalog", "history", "calendar", "summaries"])
+    folders.add_argument("--superseded", action="store_true", help="list the removable folders")
+
+    run, usual = command("daily-run", _daily_run, data, warehouse, dates), FeedSettings()
+    run.add_argument("--api-pages", type=int, default=usual.api_pages, help="per term; 0 for all")
+    run.add_argument("--web-pages", type=int, default=usual.web_pages, help="per term; 0 for all")
+    run.add_argument("--cap", type=int, default=usual.cap, help="cards per term and day; 0 for all")
+    run.add_argument("--selector", metavar="FIELD=CSS", help="replace a card selector", **repeated)
+    run.add_argument("--tag-rules", help="Parquet table of keyword rules, in place of the defaults")
     run.add_argument("--fill-gaps", action="store_true", help="fill gaps with flagged stand-ins")
     run.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the stand-ins")
 
@@ -142,7 +208,11 @@ def _parser() -> argparse.ArgumentParser:
 
     export = command("export", _export, warehouse)
     export.add_argument("--url", required=True, help="JDBC URL of the database")
-    export.add_argument("--history-from", type=date.fromisoformat, help="first date to send")
+    export.add_argument("--history-from", type=date.fromisoformat, help="send again from this date")
+
+    place = command("upgrade", _upgrade, warehouse).add_mutually_exclusive_group(required=True)
+    place.add_argument("--url", help="JDBC URL of the database with the published tables")
+    place.add_argument("--folder", help="folder of the published tables")
     return parser
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelftrack.cli import main
 from shelftrack.sources.tables import read_table
 from shelftrack.sources.warehouse import Warehouse
-from tests.support import data_dir, table, tuples
+from tests.support import data_dir, table, tuples, write_tables
 
 
 def test_a_days_run_with_gap_filling_and_its_rerun(spark, tmp_path, capsys):
@@ -34,6 +34,24 @@ def test_a_days_run_with_gap_filling_and_its_rerun(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/trend").count() == len(history)
 
 
+def test_crawl_settings_and_tag_rules_reach_the_feeds(spark, tmp_path):
+    card = '<div data-qa-locator=product-item><a title href="/{0}">{0}</a><b>5</b></div>'.format
+    write_tables(
+        spark,
+        tmp_path,
+        api_pages=[{"page": 2, "body": '{"data": [{"name": "too deep", "price": 7}]}'}],
+        search_pages=[{"page": 9, "html": card("first") + card("second")}],
+        product_pages=[],
+        search_terms=[{}],
+        keyword_rules=[{"applies_to": "category", "tag": "Own", "keyword": "fir"}],
+    )
+    root, rules = f"{tmp_path}/warehouse", f"{tmp_path}/keyword_rules.parquet"
+    settings = "--api-pages 1 --web-pages 0 --cap 1 --selector price_raw=b".split()
+    places = ["--data", str(tmp_path), "--warehouse", root, "--tag-rules", rules]
+    main(["daily-run", *places, *settings])
+    assert tuples(Warehouse(spark, root).catalog.read(), "name", "category") == [("first", "Own")]
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     table(spark, "listings", [{}, {}]).write.parquet(f"{tmp_path}/listings")
     main(["stream", "hourly-volume", "--landing", str(tmp_path), "--out", f"{tmp_path}/job"])
