@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrack.functions.dates import HOUR, later_by_over, utc_hour
+from shelftrack.functions.dates import HOUR, later_by_over, time_slot, utc_date, utc_hour
+from shelftrack.functions.numbers import exact, ratio
 from shelftrack.operators.merge import collapse_batch
 from shelftrack.operators.validation import loadable
-from shelftrack.plans.load import load_batch, recover
+from shelftrack.plans.load import STALE, load_batch, recover
 from shelftrack.schemas import CATALOG, FROZEN_COLUMNS, LISTINGS, PRODUCT_KEY, REFRESHED_COLUMNS
+from shelftrack.sources.frames import stack
 from shelftrack.sources.keyed import KeyedTable
+from shelftrack.sources.store import StoredTable
 from shelftrack.sources.warehouse import Warehouse
 from shelftrack.streaming.job import StreamJob
 
@@ -29,8 +32,11 @@ _HOURLY_VOLUME = {
     "late_count": "bigint",
     "min_price": "bigint",
     "max_price": "bigint",
-    "mean_price": "double",
+    "price_count": "bigint",
+    "price_sum": "decimal(38,0)",
+    "day": "date",
 }
+_COUNTED = {"listing_id": "bigint", "hour": "bigint"}
 
 
 class IncrementalLoad(StreamJob):
@@ -51,7 +57,7 @@ class IncrementalLoad(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         recover(self.warehouse)
-        stale = F.when(F.col("crawl_date") < self.warehouse.latest_snapshot_date(), "stale")
+        stale = F.when(F.col("crawl_date") < self.warehouse.latest_snapshot_date(), STALE)
         load_batch(self.warehouse, batch, refusal=stale, label=label)
 
     def read(self) -> DataFrame:
@@ -88,39 +94,54 @@ class LiveCatalog(StreamJob):
 class HourlyVolume(StreamJob):
     """Count listings and their prices per hour of fetch time, source and category.
 
-    A late listing revises the hour in which it was fetched.
+    A late listing revises the hour in which it was fetched. The job keeps no state of its own:
+    the ids that it has counted are stored by hour, and a batch reads back only its own hours.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._hours = KeyedTable(spark, f"{folder}/hours", _HOURLY_VOLUME, _HOURLY_KEY)
+        self._counted = StoredTable(spark, f"{folder}/counted", _COUNTED, "hour")
+        self._hours = KeyedTable(spark, f"{folder}/hours", _HOURLY_VOLUME, _HOURLY_KEY, "day")
 
     def plan(self, listings: DataFrame) -> DataFrame:
-        sightings = listings.select(
+        is_priced = F.col("price") > 0
+        price = F.when(is_priced, F.col("price"))
+        return listings.select(
             "listing_id",
+            time_slot("fetched_at", HOUR).alias("hour"),
             utc_hour("fetched_at").alias("hour_start"),
             "source",
             "category",
-            later_by_over("landed_at", "fetched_at", HOUR).alias("late"),
-            F.when(F.col("price") > 0, F.col("price")).alias("price"),
+            F.lit(1).alias("listing_count"),
+            later_by_over("landed_at", "fetched_at", HOUR).cast("int").alias("late_count"),
+            price.alias("min_price"),
+            price.alias("max_price"),
+            is_priced.cast("int").alias("price_count"),
+            F.when(is_priced, exact("price")).alias("price_sum"),
+            utc_date("fetched_at").alias("day"),
         )
-        return (
-            sightings.dropDuplicates(["listing_id"])
-            .groupBy(*_HOURLY_KEY)
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        hours, days = batch.agg(F.collect_set("hour"), F.collect_set("day")).first()
+        counted = self._counted.read_partitions(hours)
+        new = batch.dropDuplicates(["listing_id"]).join(counted, "listing_id", "left_anti")
+        stored = self._hours.read(days).where(time_slot("hour_start", HOUR).isin(hours))
+        sums = ("listing_count", "late_count", "price_count", "price_sum")
+        revised = (
+            stack(new, stored)
+            .groupBy(*_HOURLY_KEY, "day")
             .agg(
-                F.count("*").alias("listing_count"),
-                F.count_if("late").alias("late_count"),
-                F.min("price").alias("min_price"),
-                F.max("price").alias("max_price"),
-                F.avg("price").alias("mean_price"),
+                F.min("min_price").alias("min_price"),
+                F.max("max_price").alias("max_price"),
+                *[F.sum(name).alias(name) for name in sums],
             )
         )
-
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        self._hours.apply(batch, label)
+        # The ids go last, so that a replayed batch still finds its listings new.
+        self._hours.apply(revised, label)
+        self._counted.append(new, label)
 
     def read(self) -> DataFrame:
         """One row per hour, source and category."""
-        return self._hours.read()
+        mean = ratio(F.col("price_sum"), F.col("price_count"))
+        hours = self._hours.read().withColumn("mean_price", mean)
+        return hours.drop("price_sum", "price_count", "day")

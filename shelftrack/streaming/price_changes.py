@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrack.functions.dates import HOUR, time_slot, utc_date
@@ -13,6 +13,7 @@ from shelftrack.operators.ordered import running
 from shelftrack.session import run_together
 from shelftrack.sources.frames import stack
 from shelftrack.sources.keyed import DELETED, KeyedTable
+from shelftrack.sources.scratch import materialize
 from shelftrack.streaming.job import StreamJob
 
 _ORDER = ("fetched_at", "listing_id")
@@ -23,73 +24,52 @@ _SIGHTING = {
     "price": "bigint",
 }
 _CHAINED = {**_SIGHTING, "previous_price": "bigint", "revised": "boolean", "day": "date"}
-_ALERTS = {**_SIGHTING, "previous_price": "bigint", "change_pct": "double"}
+_ALERTS = {**_SIGHTING, "previous_price": "bigint", "change_pct": "double", "day": "date"}
+_LATEST = {**_SIGHTING, "bucket": "bigint"}
+_BUCKETS = 32
 
 
 class PriceChanges(StreamJob):
     """Keep a table of the sightings whose price differs by ``min_percent`` from the one before.
 
-    Every sighting is stored with its predecessor's price, and every offer with its latest
-    sighting. A batch therefore reads back no further than its own earliest day. A late sighting
-    takes its place in the order, and can add, alter or withdraw its successor's alert.
+    Every sighting is stored by day with its predecessor's price, and every offer by hash bucket
+    with its latest sighting. A batch reads its own buckets, and days from its earliest on; of
+    those it shuffles only its own offers, each from its own earliest day. A late sighting takes
+    its place in the order, and can add, alter or withdraw its successor's alert.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_percent: int = 5):
         super().__init__(spark, folder)
         self._min_percent = min_percent
         self._sightings = KeyedTable(spark, f"{folder}/sightings", _CHAINED, ["listing_id"], "day")
-        self._latest = KeyedTable(spark, f"{folder}/latest", _SIGHTING, ["product_url"])
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, ["listing_id"])
+        self._latest = KeyedTable(spark, f"{folder}/latest", _LATEST, ["product_url"], "bucket")
+        self._alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, ["listing_id"], "day")
 
     def plan(self, listings: DataFrame) -> DataFrame:
         return listings.where((F.col("price") > 0) & has_text("product_url")).select(*_SIGHTING)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self._sightings.apply(self._rechained(batch), label)
+        earliest = utc_date(F.min("fetched_at")).alias("since")
+        offers = materialize(batch.groupBy("product_url").agg(earliest))
+        since, buckets = offers.agg(F.min("since"), F.collect_set(_bucket())).first()
+
+        def of_offers(stored: DataFrame) -> DataFrame:
+            return stored.join(offers, "product_url")
+
+        days = [day for day in self._sightings.partitions() if day >= str(since)]
+        recent = self._sightings.read(days, lambda it: of_offers(it).where("day >= since"))
+        latest = materialize(self._latest.read(buckets, of_offers).drop("bucket"))
+        self._sightings.apply(_rechained(batch, materialize(recent), latest), label)
         changed = self._sightings.changes(label)
         run_together(
             self.spark,
             partial(self._alerts.apply, self._alert_changes(changed), label),
-            partial(self._latest.apply, self._newly_latest(changed), label),
+            partial(self._latest.apply, _newly_latest(changed, latest), label),
         )
 
     def read(self) -> DataFrame:
         """The alerts that stand, given all sightings so far."""
-        return self._alerts.read()
-
-    def _rechained(self, batch: DataFrame) -> DataFrame:
-        """The batch's new sightings, and the stored ones that they give another predecessor."""
-        first_day = batch.agg(utc_date(F.min("fetched_at"))).first()[0]
-        offers = batch.select("product_url").distinct()
-        recent = self._sightings.read(recent=F.col("day") >= first_day)
-        stored = join_lookup(recent, offers, ["product_url"])
-
-        # The price before these days is on an offer's earliest stored sighting within them.
-        # Without such a sighting, it is the offer's latest price.
-        openings = (
-            stored.select("product_url", F.lit(0).alias("rank"), *_ORDER, "previous_price")
-            .union(self._latest.read().select("product_url", F.lit(1), *_ORDER, "price"))
-            .groupBy("product_url")
-            .agg(F.min_by("previous_price", F.struct("rank", *_ORDER)).alias("opening_price"))
-        )
-
-        sightings = (
-            stack(stored, batch)
-            .groupBy(*_SIGHTING)
-            .agg(F.max("previous_price").alias("stored_price"), F.count("day").alias("stored"))
-            .withColumn("sighting", F.struct(*_ORDER, "price"))
-        )
-        hour = time_slot("fetched_at", HOUR)
-        chained = running(sightings, ["product_url"], hour, _ORDER, maxima=["sighting"])
-        previous = F.coalesce("sighting_before.price", "opening_price")
-        revised = F.col("stored") > 0
-        return (
-            join_lookup(chained, openings, ["product_url"], "left")
-            .where(~revised | ~previous.eqNullSafe(F.col("stored_price")))
-            .withColumns(
-                {"previous_price": previous, "revised": revised, "day": utc_date("fetched_at")}
-            )
-        )
+        return self._alerts.read().drop("day")
 
     def _alert_changes(self, changed: DataFrame) -> DataFrame:
         """Alerts for the sightings that moved enough, and withdrawals for other revised ones."""
@@ -100,9 +80,44 @@ class PriceChanges(StreamJob):
             {"change_pct": percent(move, F.col("previous_price")), DELETED: ~alerts}
         )
 
-    def _newly_latest(self, changed: DataFrame) -> DataFrame:
-        """The changed sightings that come after all that were known of their offer."""
-        known = self._latest.read().withColumn("known", F.lit(True))
-        seen = changed.select(*_SIGHTING, F.lit(False).alias("known")).union(known)
-        last = F.max(F.struct(*_ORDER, "price", "known")).alias("last")
-        return seen.groupBy("product_url").agg(last).select("*", "last.*").where("NOT known")
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("product_url"), F.lit(_BUCKETS))
+
+
+def _rechained(batch: DataFrame, stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The batch's new sightings, and the stored ones that they give another predecessor."""
+    # The price before an offer's days is on its earliest stored sighting within them.
+    # Without such a sighting, it is the offer's latest price.
+    openings = (
+        stored.select("product_url", F.lit(0).alias("rank"), *_ORDER, "previous_price")
+        .union(latest.select("product_url", F.lit(1), *_ORDER, "price"))
+        .groupBy("product_url")
+        .agg(F.min_by("previous_price", F.struct("rank", *_ORDER)).alias("opening_price"))
+    )
+
+    sightings = (
+        stack(stored, batch)
+        .groupBy(*_SIGHTING)
+        .agg(F.max("previous_price").alias("stored_price"), F.count("day").alias("stored"))
+        .withColumn("sighting", F.struct(*_ORDER, "price"))
+    )
+    hour = time_slot("fetched_at", HOUR)
+    chained = running(sightings, ["product_url"], hour, _ORDER, maxima=["sighting"])
+    previous = F.coalesce("sighting_before.price", "opening_price")
+    revised = F.col("stored") > 0
+    return (
+        join_lookup(chained, openings, ["product_url"], "left")
+        .where(~revised | ~previous.eqNullSafe(F.col("stored_price")))
+        .withColumns(
+            {"previous_price": previous, "revised": revised, "day": utc_date("fetched_at")}
+        )
+    )
+
+
+def _newly_latest(changed: DataFrame, latest: DataFrame) -> DataFrame:
+    """The changed sightings that come after all that were known of their offer."""
+    known = latest.withColumn("known", F.lit(True))
+    seen = changed.select(*_SIGHTING, F.lit(False).alias("known")).union(known)
+    last = seen.groupBy("product_url").agg(F.max(F.struct(*_ORDER, "price", "known")).alias("last"))
+    return last.select("*", "last.*", _bucket().alias("bucket")).where("NOT known")

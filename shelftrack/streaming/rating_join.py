@@ -1,16 +1,16 @@
 """Join the stream of product cards with the product pages fetched shortly after them."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrack.functions.dates import MINUTE, later_by_over, time_slot, utc_date
+from shelftrack.functions.dates import HOUR, MINUTE, later_by_over, time_slot, utc_date
 from shelftrack.operators.html_feed import Selectors, explode_cards, parse_search_pages
 from shelftrack.operators.joins import join_lookup
+from shelftrack.operators.ordered import running
 from shelftrack.operators.ratings import successful_ratings, unpack_rating
 from shelftrack.sources.frames import stack
 from shelftrack.sources.keyed import KeyedTable
+from shelftrack.sources.scratch import materialize
 from shelftrack.sources.store import StoredTable
 from shelftrack.streaming.job import StreamJob
 
@@ -24,7 +24,7 @@ _EVENTS = {
     "fetch_id": "bigint",
     "pos": "int",
     "rating": "struct<fetch_id:bigint,review_count:bigint,review_score:double>",
-    "day": "date",
+    "hour": "bigint",
 }
 _RATED_CARDS = {
     "fetch_id": "bigint",
@@ -33,40 +33,43 @@ _RATED_CARDS = {
     "rating_fetch_id": "bigint",
     "review_count": "bigint",
     "review_score": "double",
+    "day": "date",
 }
 
 
 class RatingJoin(StreamJob):
     """Rate each card from the first successful fetch of its link within five minutes after it.
 
-    Either side may arrive first, however late. Both are stored as events by day, and a batch
-    rates again only the cards in the five-minute slots that its events touch. A card shows
-    zeros until its rating arrives.
+    Either side may arrive first, however late. Both are stored as events by hour. A batch reads
+    back just the hours around its events, and rates again only the cards in the five-minute slots
+    that they touch. A card shows zeros until its rating arrives.
     """
 
     def __init__(self, spark: SparkSession, folder: str, selectors: Selectors = None):
         super().__init__(spark, folder)
         self._selectors = selectors
-        self._events = StoredTable(spark, f"{folder}/events", _EVENTS, "day")
-        self._cards = KeyedTable(spark, f"{folder}/rated_cards", _RATED_CARDS, _CARD_KEY)
+        self._events = StoredTable(spark, f"{folder}/events", _EVENTS, "hour")
+        self._cards = KeyedTable(spark, f"{folder}/rated_cards", _RATED_CARDS, _CARD_KEY, "day")
 
     def plan(self, search_pages: DataFrame, product_pages: DataFrame) -> DataFrame:
         pages = parse_search_pages(search_pages, self._selectors)
         cards = explode_cards(pages, ["fetch_id", "fetched_at"]).where(F.col("product_url") != "")
         ratings = successful_ratings(product_pages).select("product_url", "fetched_at", "rating")
-        return stack(cards, ratings).withColumn("day", utc_date("fetched_at")).select(*_EVENTS)
+        events = stack(cards, ratings).withColumn("hour", time_slot("fetched_at", HOUR))
+        return events.select(*_EVENTS)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self._events.append(batch, label)
-        days = batch.agg(F.collect_set("day")).first()[0]
-        nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
-        touched = _in_slots(batch).select(*_SLOT).distinct()
-        events = join_lookup(_in_slots(self._events.read_partitions(nearby)), touched, _SLOT)
-        self._cards.apply(_rate_cards(events.distinct()), label)
+        touched = _in_slots(batch).select(*_SLOT)
+        slots = touched.agg(F.collect_set("slot")).first()[0]
+        hours = {(slot + later) * _MAX_DELAY // HOUR for slot in slots for later in (0, 1)}
+        stored = _in_slots(self._events.read_partitions(hours))
+        events = materialize(join_lookup(stored, touched.distinct(), _SLOT).distinct())
+        self._cards.apply(_rate_cards(events).withColumn("day", utc_date("fetched_at")), label)
 
     def read(self) -> DataFrame:
         """One row per card that has a link."""
-        return self._cards.read()
+        return self._cards.read().drop("day")
 
 
 def _in_slots(events: DataFrame) -> DataFrame:
@@ -77,10 +80,16 @@ def _in_slots(events: DataFrame) -> DataFrame:
 
 
 def _rate_cards(events: DataFrame) -> DataFrame:
-    """Sweep each slot backwards in time, so a sponsored link's cards and pages never pair up."""
-    from_now_on = Window.partitionBy(*_SLOT).orderBy(F.desc("fetched_at"))
+    """Sweep each slot backwards in time, so a sponsored link's cards and pages never pair up.
+
+    The sweep is cut by the second, which spreads a burst of one link over many tasks.
+    """
     is_card = F.col("rating").isNull()
-    following = F.min(F.when(~is_card, F.struct("fetched_at", "rating"))).over(from_now_on)
-    cards = events.withColumn("next", following).where(is_card)
+    # The greatest of these is the earliest fetch, and of equally early ones the lowest id.
+    priority = -F.unix_micros("fetched_at"), F.bitwise_not("rating.fetch_id")
+    pages = events.withColumn("page", F.when(~is_card, F.struct(*priority, "fetched_at", "rating")))
+    backwards = [F.desc("fetched_at"), is_card]
+    swept = running(pages, _SLOT, -time_slot("fetched_at", 1), backwards, maxima=["page"])
+    cards = swept.where(is_card).withColumnRenamed("page_before", "next")
     in_time = ~later_by_over("next.fetched_at", "fetched_at", _MAX_DELAY)
     return unpack_rating(cards.withColumn("rating", F.when(in_time, F.col("next.rating"))))

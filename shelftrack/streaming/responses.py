@@ -32,7 +32,7 @@ _LISTINGS = {
 _BAD_RESPONSES = {**API_PAGES, "problem": "string"}
 
 _PASS_GAP = MINUTE
-_PASS_KEY = ("search_query", "started_at")
+_PASS_KEY = ("search_query", "started_at", "ended_on")
 _PASSES = {
     "search_query": "string",
     "started_at": "timestamp",
@@ -47,11 +47,13 @@ _PASSES = {
 class JsonListings(StreamJob):
     """Parse, clean and tag responses as they land, each fetch once however often it arrives.
 
-    Failed and unreadable responses go to ``quarantine`` whole, with their ``problem``.
+    Failed and unreadable responses go to ``quarantine`` whole, with their ``problem``. A table of
+    ``tag_rules`` takes the place of the default keywords.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, tag_rules: DataFrame | None = None):
         super().__init__(spark, folder)
+        self._tag_rules = tag_rules
         self._listings = StoredTable(spark, f"{folder}/listings", _LISTINGS)
         self.quarantine = StoredTable(spark, f"{folder}/rejected", _BAD_RESPONSES)
 
@@ -63,7 +65,7 @@ class JsonListings(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         items = json_listing_scan(batch, ["fetch_id", "search_query", "fetched_at"])
-        listings = tag_brand_category(clean_api_records(json_field_project(items)))
+        listings = tag_brand_category(clean_api_records(json_field_project(items)), self._tag_rules)
         self._listings.append(listings, label)
         self.quarantine.append(batch.where(F.col("problem").isNotNull()), label)
 
@@ -100,12 +102,10 @@ class CrawlPasses(StreamJob):
             F.max("page").alias("last_page"),
         )
         eve = batch.agg(utc_date(F.min("fetched_at"))).first()[0] - timedelta(days=1)
-        stored = (
-            self._passes.read(recent=F.col("ended_on") >= eve)
-            .join(minutes.select("search_query").distinct(), "search_query")
-            .withColumn("stored", F.lit(True))
-        )
-        self._passes.apply(_merge_passes(stack(stored, minutes)), label)
+        days = [day for day in self._passes.partitions() if day >= str(eve)]
+        stored = self._passes.read(days, lambda it: it.join(minutes, "search_query", "left_semi"))
+        pieces = stack(stored.withColumn("stored", F.lit(True)), minutes)
+        self._passes.apply(_merge_passes(pieces), label)
 
     def read(self) -> DataFrame:
         """One row per pass, the latest ones included."""
@@ -113,7 +113,7 @@ class CrawlPasses(StreamJob):
 
 
 def _merge_passes(pieces: DataFrame) -> DataFrame:
-    """The passes that time spans merge into, and deletions of the stored ones that they absorb."""
+    """The passes that time spans merge into, and deletions of the stored ones that they replace."""
     by_start = Window.partitionBy("search_query").orderBy("started_at", "ended_at")
     reached = F.max("ended_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(later_by_over("started_at", reached, _PASS_GAP), F.lit(True))
@@ -125,8 +125,8 @@ def _merge_passes(pieces: DataFrame) -> DataFrame:
         F.sum("fetches").alias("fetches"),
         F.sum("failed").alias("failed"),
         F.max("last_page").alias("last_page"),
+        utc_date(F.max("ended_at")).alias("ended_on"),
         F.lit(False).alias(DELETED),
     )
-    absorbed = placed.where(F.col("stored") & (F.col("started_at") != F.col("pass_start")))
-    deletions = absorbed.withColumn(DELETED, F.lit(True)).select(*merged.columns)
-    return merged.union(deletions).withColumn("ended_on", utc_date("ended_at"))
+    replaced = pieces.where("stored").join(merged, list(_PASS_KEY), "left_anti")
+    return merged.union(replaced.withColumn(DELETED, F.lit(True)).select(*merged.columns))

@@ -1,6 +1,7 @@
 """Streams end with the right tables despite late rows, copies, restarts and replayed batches."""
 
 import random
+from contextlib import contextmanager
 from itertools import pairwise
 
 import pytest
@@ -101,6 +102,17 @@ def test_json_listings(deliver):
     ]
 
 
+def test_json_listings_take_own_tag_rules_and_repeated_keys(spark, deliver):
+    class OwnTags(JsonListings):
+        def __init__(self, session, folder):
+            rules = [{"applies_to": "brand", "tag": "Own", "keyword": "LAST"}]
+            super().__init__(session, folder, table(session, "keyword_rules", rules))
+
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    job = deliver(OwnTags, api_pages=[{"body": '{"data": [{"name": "first", "name": "last"}]}'}])
+    assert tuples(job.read(), "name", "brand") == [("last", "Own")]
+
+
 def test_crawl_passes(deliver):
     def fetch(number, seconds, **more):
         return {"fetch_id": number, "page": number, "fetched_at": at(2, seconds), **more}
@@ -178,3 +190,47 @@ def test_rating_join(deliver):
         (1, 2, None, 0),
         (2, 0, 13, 13),
     ]
+
+
+@contextmanager
+def unreadable(folder, spared):
+    """Garble a job's data files for a while, but for those with one of ``spared`` in their path."""
+    files = [it for it in folder.rglob("*.parquet") if not any(part in str(it) for part in spared)]
+    assert len(files) > 5
+    contents = {path: path.read_bytes() for path in files}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def partitions_of(instant):
+    return [f"day={instant.date()}/", f"hour={int(instant.timestamp()) // 3600}/"]
+
+
+def test_a_late_listing_reads_only_its_own_hour(deliver, tmp_path):
+    deliver(HourlyVolume, listings=[{"fetched_at": at(1, 20_000 * it)} for it in range(12)])
+    with unreadable(tmp_path / "job", partitions_of(at(1))):
+        job = deliver(HourlyVolume, listings=[{"listing_id": 99}])
+    assert tuples(job.read(), "hour_start", "listing_count")[0] == (at(1), 2)
+
+
+def test_a_sighting_reads_only_its_own_day_and_bucket(spark, deliver, tmp_path):
+    one_a_day = [{"product_url": f"/{it}", "fetched_at": at(it)} for it in range(9)]
+    deliver(PriceChanges, listings=one_a_day)
+    own = spark.read.parquet(f"{tmp_path}/job/latest").where("product_url = '/0'").first()
+    with unreadable(tmp_path / "job", [*partitions_of(at(8)), f"bucket={own.bucket}/"]):
+        sighting = {"listing_id": 99, "product_url": "/0", "fetched_at": at(8), "price": 50}
+        job = deliver(PriceChanges, listings=[sighting])
+    assert tuples(job.read(), "listing_id", "change_pct") == [(99, -50.0)]
+
+
+def test_a_product_page_reads_only_its_own_hour(deliver, tmp_path):
+    card = '<div data-qa-locator=product-item><a title href="/a"></div>'
+    pages = [{"html": card, "fetched_at": at(1, 1800 + 20_000 * it)} for it in range(12)]
+    deliver(RatingJoin, search_pages=pages, product_pages=[])
+    with unreadable(tmp_path / "job", partitions_of(at(1))):
+        fetch = {"fetch_id": 99, "product_url": "https://shop.example/a", "fetched_at": at(1, 1900)}
+        job = deliver(RatingJoin, search_pages=[], product_pages=[fetch])
+    assert tuples(job.read().where("rating_fetch_id = 99"), "fetch_id") == [(1,)]
