@@ -1,6 +1,6 @@
 """Estimate sold counts and fair prices by ridge regression on their logarithms."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,9 @@ _RIDGE_PENALTY = 3.0
 _OUTLIER_DISTANCE = 0.8
 # Partial sums merge in any order; dropping the last digits makes every run give the same values.
 _DECIMALS = 6
-_VOCABULARY_SIZE = 256
+_BUCKETS_PER_PRODUCT, _MAX_BUCKETS = 16, 2**22
+_ROWS_PER_TASK = 500_000
+_ITERATIONS = 40
 _LARGEST_LOG = 44.0
 
 
@@ -32,13 +34,17 @@ def _clamp(value: Column, limit: float) -> Column:
     return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))
 
 
-def _with_estimate(rows: DataFrame) -> DataFrame:
+def _with_estimate(rows: DataFrame, solver: str) -> DataFrame:
     """Add ``estimate`` of ``label``, learned from the ``features`` of the train rows, if any."""
     train = rows.where(F.col("split") == "train")
     size = train.count()
     if not size:
         return rows.withColumn("estimate", F.lit(None).cast("double"))
-    ridge = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY / size, standardization=False)
+    # A fixed order of rows keeps the solver's path from depending on how the input was stored.
+    train = train.repartition(1 + size // _ROWS_PER_TASK, "id").sortWithinPartitions("id")
+    ridge = LinearRegression(
+        solver=solver, maxIter=_ITERATIONS, regParam=_RIDGE_PENALTY / size, standardization=False
+    )
     fitted = F.col("prediction")
     tamed = fitted + _clamp(F.col("label") - fitted, _OUTLIER_DISTANCE)
     model = ridge.fit(ridge.fit(train).transform(train).select("features", tamed.alias("label")))
@@ -67,33 +73,25 @@ def sold_count_estimate(catalog: DataFrame, out_dir: str) -> DataFrame:
     rows = _with_split(catalog, "sold_count", F.log1p("sold_count")).select(
         "id", "split", "label", array_to_vector(F.array(*features)).alias("features")
     )
-    estimated = _with_estimate(materialize(rows))
+    estimated = _with_estimate(materialize(rows), solver="normal")
     report_quality("sold counts", _test_error(estimated), out_dir)
     sold = F.expm1(F.when(F.col("estimate") < 0, 0).otherwise(F.col("estimate")))
     return estimated.select("id", "split", sold.alias("estimated_sold"))
 
 
 def fair_price_estimate(catalog: DataFrame, out_dir: str) -> DataFrame:
-    """Each product's ``fair_price`` from its tags and common title words, and its ratio to that.
+    """Each product's ``fair_price`` from its tags and all its title words, and its ratio to that.
 
-    The test error is stored in ``<out_dir>/quality``.
+    Words are hashed into sparse vectors, so no vocabulary is built. The test error is stored in
+    ``<out_dir>/quality``.
     """
     tags = [F.concat_ws("", F.lit(f"{it}:"), it) for it in ("source", "brand", "category")]
     terms = F.array_union(title_words("name"), F.array(*tags)).alias("terms")
     labelled = _with_split(catalog, "price", F.log("price"))
     rows = materialize(labelled.select("id", "price", "split", "label", terms))
-
-    commonest = (
-        rows.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .orderBy(F.desc("count"), "term")
-        .take(_VOCABULARY_SIZE)
-    )
-    if commonest:
-        vocabulary = [row.term for row in commonest]
-        rows = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(rows)
-    estimated = _with_estimate(rows)
+    buckets = min(_MAX_BUCKETS, _BUCKETS_PER_PRODUCT << rows.count().bit_length())
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
+    estimated = _with_estimate(hashing.transform(rows), solver="l-bfgs")
     report_quality("fair prices", _test_error(estimated), out_dir)
 
     fair_price = F.exp("estimate")

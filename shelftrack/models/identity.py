@@ -1,28 +1,16 @@
-"""Decide which catalog keys are one offer, and which offers are one physical product."""
+"""Decide which catalog keys are one offer under changing titles and links."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.functions.text import has_text
 from shelftrack.operators.graph import connected_components
 from shelftrack.operators.joins import join_lookup
-from shelftrack.operators.ordered import serial_number
-from shelftrack.operators.similarity import pair_hashes, rarest_first, word_set
 from shelftrack.schemas import PRODUCT_KEY
-from shelftrack.sources.frames import stack
 from shelftrack.sources.scratch import materialize
 
 _KEY = list(PRODUCT_KEY)
 
-# Words that tell the variants of a product apart: capacities, ratings and model codes.
-_VARIANT_WORD = r"^(?:[0-9]+(?:gb|tb|mah|w)|[a-z]+[0-9]+)$"
-_SIGNATURE_WORDS = 3
-
-# How much of the plainer title, weighted by rarity, the other must repeat. A common link is
-# evidence of its own, but links do get reused for other goods.
-_TITLE_AGREEMENT = 0.7
-_LINK_AGREEMENT = 0.6
-
 
 def product_identity_groups(listings: DataFrame) -> DataFrame:
     """Group the titles of one source that are chained together by common links.
@@ -56,92 +44,3 @@ def product_identity_groups(listings: DataFrame) -> DataFrame:
     )
     members = grouped.where(once_per_product)
     return join_lookup(members, groups, ["group_id"]).select(*_KEY, *groups.columns)
-
-
-def same_product_matching(catalog: DataFrame, listings: DataFrame) -> DataFrame:
-    """A master catalog: every stored or listed title, with the physical product that it offers.
-
-    Titles form a block when they share a link or their rarest words. Each is compared with its
-    block's plainest title only, so the work is linear, and accepted matches are chained. A
-    master is named after its shortest title and has its range of prices.
-    """
-    offers = materialize(_offers(catalog, listings))
-    titles = materialize(rarest_first(offers, ["node"]))
-    by_title = _title_blocks(titles).select("node", F.size("ranked"), "block", F.lit(False))
-
-    links = listings.where(has_text("product_url")).select(*_KEY, "product_url").distinct()
-    by_link = join_lookup(links, offers.where(F.size("words") > 0), _KEY).select(
-        "node", F.size("words"), F.xxhash64("source", "product_url"), F.lit(True)
-    )
-    members = materialize(by_title.union(by_link).toDF("node", "length", "block", "linked"))
-    roots = connected_components(_agreeing(_against_plainest(members), titles))
-
-    matched = offers.join(roots, "node", "left").withColumn("master_id", F.coalesce("root", "node"))
-    masters = matched.groupBy("master_id").agg(
-        F.min(F.struct(F.length("name"), "name"))["name"].alias("master_name"),
-        F.count("*").alias("offers"),
-        F.count_distinct("source").alias("sources"),
-        F.min("price").alias("lowest_price"),
-        F.max("price").alias("highest_price"),
-    )
-    return join_lookup(matched, masters, ["master_id"]).select(*_KEY, "price", *masters.columns)
-
-
-def _offers(catalog: DataFrame, listings: DataFrame) -> DataFrame:
-    """One row per title and source, with its latest real price, its words and a ``node`` id."""
-    sightings = stack(listings, catalog.select(*_KEY, "price"))
-    dated_price = F.when(F.col("price") > 0, F.struct("crawl_date", "listing_id", "price"))
-    return (
-        sightings.where(F.col("name").isNotNull())
-        .groupBy(*_KEY)
-        .agg(F.max(dated_price)["price"].alias("price"))
-        .withColumns({"node": serial_number(_KEY), "words": word_set("name")})
-    )
-
-
-def _title_blocks(titles: DataFrame) -> DataFrame:
-    """Blocks by all words, by two of the three rarest recurring ones, and by the model code."""
-    recurring = F.filter("ranked", lambda it: it["titles"] > 1)["word"]
-    codes = F.filter("recurring", lambda word: word.rlike(_VARIANT_WORD))
-    blocks = F.concat(
-        F.array(F.xxhash64("ranked.word")),
-        pair_hashes(F.slice("recurring", 1, _SIGNATURE_WORDS)),
-        F.transform(F.slice(codes, 1, 1), lambda code: F.xxhash64(code)),
-    )
-    return titles.withColumn("recurring", recurring).withColumn("block", F.explode(blocks))
-
-
-def _against_plainest(members: DataFrame) -> DataFrame:
-    """Each title with the shortest title of each of its blocks, and whether a link joins them."""
-    plainest = F.min_by("node", F.struct("length", "node")).alias("plain_node")
-    return (
-        join_lookup(members, members.groupBy("block").agg(plainest), ["block"])
-        .where(F.col("node") != F.col("plain_node"))
-        .groupBy("node", "plain_node")
-        .agg(F.bool_or("linked").alias("linked"))
-    )
-
-
-def _agreeing(candidates: DataFrame, titles: DataFrame) -> DataFrame:
-    """The candidates whose titles say nearly the same, and name no different variants."""
-    title_count = titles.count()
-
-    def weight(ranked: Column) -> Column:
-        return F.aggregate(
-            ranked, F.lit(0.0), lambda so_far, it: so_far + F.log1p(title_count / it["titles"])
-        )
-
-    def has_own_variant(ranked: Column, other: Column) -> Column:
-        extra = F.array_except(ranked["word"], other["word"])
-        return F.exists(extra, lambda word: word.rlike(_VARIANT_WORD))
-
-    own, plain = F.col("ranked"), F.col("plain")
-    repeated = F.filter(plain, lambda it: F.array_contains(own, it))
-    needed = F.when(F.col("linked"), _LINK_AGREEMENT).otherwise(_TITLE_AGREEMENT)
-    conflicts = has_own_variant(plain, own) & has_own_variant(own, plain)
-    both = join_lookup(candidates, titles.toDF("plain_node", "plain"), ["plain_node"])
-    return (
-        both.join(titles, "node")
-        .where(~conflicts & (weight(repeated) >= needed * weight(plain)))
-        .select("node", "plain_node")
-    )

@@ -1,28 +1,29 @@
-"""Discover market segments inside a catch-all category.
+"""Discover market segments inside a catch-all category, from whole titles and prices.
 
-A Vietnamese title opens with the kind of thing on offer. A phrase defines a segment if many
-titles open with it and their prices lie close together, which keeps "tempered glass" and drops
-slogans that occur at every price. A product belongs to the first such phrase anywhere in its
-title.
+A word or word pair is *telling* if its products' prices differ clearly from the category's, which
+keeps "tempered glass" and "20000mAh" and drops colours and slogans. Products are first grouped by
+their most telling term. Groups that use the same telling terms more than chance would have it,
+such as two names for one thing, are merged. Finally all of a title's terms vote for its segment.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftrack.functions.text import title_words
+from shelftrack.functions.text import title_words, word_pairs
+from shelftrack.operators.offers import priced
 from shelftrack.reports.catalog import volume
 from shelftrack.rules import OTHER_CATEGORY
+from shelftrack.sources.frames import literal_table
 from shelftrack.sources.scratch import materialize
 
 UNSEGMENTED = "other"
 
-_BRACKETED_SLOGAN = r"\[[^\[\]]*\]|\([^()]*\)"
-_LONGEST_PHRASE = 4
-_MIN_PRODUCTS = 5
-# A phrase's interquartile range of log prices may be at most this share of the category's.
-_MAX_SPREAD = 0.9
-# A longer phrase must account for this share of the titles that open with its first word.
-_MIN_BRANCH_SHARE = 0.3
+_PRICE_BANDS = 8
+# The log-likelihood ratio of a telling term's price bands: in all, and for each of its products.
+_MIN_EVIDENCE, _MIN_DIVERGENCE = 8.0, 0.25
+# Two groups merge while they share terms this many times more than unrelated groups would.
+_MIN_LIFT = 1.2
 
 
 def _quartile(quarter: int) -> Column:
@@ -30,62 +31,98 @@ def _quartile(quarter: int) -> Column:
     return F.percentile_approx(real_price, [0.25, 0.5, 0.75])[quarter - 1]
 
 
-def _price_spread() -> Column:
-    return F.log(_quartile(3) / _quartile(1))
-
-
-def _with_phrases(words_from: DataFrame) -> DataFrame:
-    """One row per ``length`` of phrase that fits in ``words`` from ``start``, as ``segment``."""
-    start, length = F.col("start"), F.col("length")
-    return (
-        words_from.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_PHRASE))))
-        .where(start + length <= F.size("words"))
-        .withColumn("segment", F.array_join(F.slice("words", start + 1, length), " "))
-    )
-
-
-def _defining_phrases(products: DataFrame, min_share: float) -> DataFrame:
-    """The phrases that name segments; there are at most ``1 / min_share`` of each length."""
-    size, spread = products.agg(F.count("*"), _price_spread()).first()
-    common = (
-        _with_phrases(products.withColumn("start", F.lit(0)))
-        .groupBy("segment", F.get("words", 0).alias("first_word"))
-        .agg(F.count("*").alias("titles"), _price_spread().alias("spread"))
-        .where(F.col("titles") >= max(_MIN_PRODUCTS, min_share * size))
-    )
-    branch = F.col("titles") / F.max("titles").over(Window.partitionBy("first_word"))
-    is_tight = F.col("spread") <= _MAX_SPREAD * (spread or 0.0)
-    kept = common.withColumn("branch", branch).where(F.col("branch") >= _MIN_BRANCH_SHARE)
-    return kept.where(is_tight).select("segment")
+def _telling_terms(products: DataFrame) -> DataFrame:
+    """Each telling ``term`` with its ``strength``."""
+    shares = [band / _PRICE_BANDS for band in range(1, _PRICE_BANDS)]
+    cuts = priced(products).agg(F.percentile_approx("price", shares)).scalar()
+    band = F.size(F.filter("cuts", lambda cut: cut < F.col("price"))).alias("band")
+    banded = priced(products).withColumn("cuts", cuts).select(band, "terms")
+    usual = F.array(*[F.avg((F.col("band") == it).cast("int")) for it in range(_PRICE_BANDS)])
+    expected = banded.agg(usual).scalar()[F.col("band")]
+
+    count = F.col("count")
+    size = F.sum(count)
+    evidence = F.sum(count * F.log(count / F.col("expected"))) - size * F.log(size)
+    telling = (evidence >= _MIN_EVIDENCE) & (evidence / size >= _MIN_DIVERGENCE)
+    strength = F.when(telling, F.round(evidence / size * F.log(size), 9)).alias("strength")
+    counts = banded.select("band", F.explode("terms").alias("term")).groupBy("term", "band").count()
+    return counts.withColumn("expected", expected).groupBy("term").agg(strength).dropna()
+
+
+def _with_share(counts: DataFrame) -> DataFrame:
+    """Add each group's ``share`` of a term's uses; a term has one row per group at most."""
+    uses = F.sum("count").over(Window.partitionBy("term"))
+    return counts.withColumn("share", F.col("count") / uses)
+
+
+def _merge_groups(profiles: DataFrame) -> list[tuple[str, str]]:
+    """Each group with its segment, from a square table of the terms that two groups share."""
+    others = profiles.select("term", F.col("group").alias("other"), "share")
+    shared = profiles.drop("share").join(others, "term").groupBy("group", "other")
+    cells = shared.agg(F.round(F.sum(F.col("count") * F.col("share")), 6)).collect()
+    names = sorted({cell.group for cell in cells})
+    index = {name: number for number, name in enumerate(names)}
+    flow, members = np.zeros((len(names), len(names))), [[name] for name in names]
+    for group, other, amount in cells:
+        flow[index[group], index[other]] = amount
+    while len(members) > 1:
+        lift = np.triu(flow * flow.sum() / np.outer(flow.sum(axis=1), flow.sum(axis=0)), 1)
+        kept, merged = np.unravel_index(lift.argmax(), lift.shape)
+        if lift[kept, merged] < _MIN_LIFT:
+            break
+        flow[kept] += flow[merged]
+        flow[:, kept] += flow[:, merged]
+        flow = np.delete(np.delete(flow, merged, axis=0), merged, axis=1)
+        members[kept] += members.pop(merged)
+    return [(group, segment[0]) for segment in members for group in segment]
 
 
 def assign_segments(
-    catalog: DataFrame, category: str = OTHER_CATEGORY, min_share: float = 0.01
+    catalog: DataFrame, category: str = OTHER_CATEGORY, max_segments: int = 256
 ) -> DataFrame:
-    """The products of a category, each with its ``segment``.
+    """The products of a category, each with its ``segment``, named by its most typical term.
 
-    A phrase needs ``min_share`` of the category's products; a title without one is ``other``.
+    Merging starts from the ``max_segments`` largest groups; every product then votes, whatever its
+    group was. A title that shares no telling term with any segment is ``other``.
     """
     products = materialize(
         catalog.where(F.col("category") == category)
         .select("id", "name", "price", "sold_count", "est_monthly_revenue")
-        .withColumn("words", title_words(F.regexp_replace("name", _BRACKETED_SLOGAN, " ")))
+        .withColumn("terms", title_words("name"))
+        .withColumn("terms", F.array_union("terms", word_pairs(F.col("terms"))))
     )
-    starts = products.select("id", "words", F.posexplode("words").alias("start", "word"))
-    first_and_longest = F.min_by("segment", F.struct("start", -F.col("length"))).alias("segment")
+    terms = products.select("id", F.explode("terms").alias("term"))
+    uses = materialize(terms.join(materialize(_telling_terms(products)), "term"))
+
+    groups = uses.groupBy("id").agg(F.max_by("term", F.struct("strength", "term")).alias("group"))
+    largest = groups.groupBy("group").count().orderBy(F.desc("count"), "group").limit(max_segments)
+    members = groups.join(F.broadcast(largest), "group", "left_semi")
+    profiles = materialize(_with_share(uses.join(members, "id").groupBy("term", "group").count()))
+    layout = {"group": "string", "segment": "string"}
+    merged = F.broadcast(literal_table(catalog.sparkSession, _merge_groups(profiles), layout))
+    totals = [F.sum(name).alias(name) for name in ("count", "share")]
+    leanings = profiles.join(merged, "group").groupBy("term", "segment").agg(*totals)
+
+    # A word pair makes a better name than a word that is as typical.
+    fitness = F.col("count") * F.col("share") ** 2 * F.size(F.split("term", " "))
+    name = F.max_by("term", F.struct(F.round(fitness, 6), "term")).alias("label")
+    names = F.broadcast(leanings.groupBy("segment").agg(name))
     chosen = (
-        _with_phrases(starts)
-        .join(F.broadcast(_defining_phrases(products, min_share)), "segment")
+        uses.join(materialize(leanings.join(names, "segment")), "term")
+        .groupBy("id", "label")
+        .agg(F.round(F.sum("share"), 6).alias("votes"))
         .groupBy("id")
-        .agg(first_and_longest)
+        .agg(F.max_by("label", F.struct("votes", "label")).alias("segment"))
     )
-    return products.drop("words").join(chosen, "id", "left").fillna({"segment": UNSEGMENTED})
+    return products.drop("terms").join(chosen, "id", "left").fillna({"segment": UNSEGMENTED})
 
 
-def title_segments(catalog: DataFrame, category: str = OTHER_CATEGORY) -> DataFrame:
+def title_segments(
+    catalog: DataFrame, category: str = OTHER_CATEGORY, max_segments: int = 256
+) -> DataFrame:
     """One row per segment of a category: its size, sales, prices and best seller."""
     return (
-        assign_segments(catalog, category)
+        assign_segments(catalog, category, max_segments)
         .groupBy("segment")
         .agg(
             *volume(),

@@ -7,6 +7,7 @@ from shelftrack.models import (
     estimates,
     forecast,
     identity,
+    matching,
     product_types,
     prominence,
     segments,
@@ -29,7 +30,7 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_product_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """A master catalog that groups all offers of the same physical product."""
-    return identity.same_product_matching(
+    return matching.same_product_matching(
         read_table(spark, data_dir, "all_products"), read_table(spark, data_dir, "listings")
     )
 

@@ -35,6 +35,18 @@ CATEGORY_RULES = {
 }
 OTHER_CATEGORY = "Accessory"
 
+# Kinds of goods, with the unaccented phrases by which Vietnamese titles name them.
+PRODUCT_KINDS = {
+    "device": ("dien thoai", "smartphone", "laptop", "may tinh", "tablet"),
+    "case": ("op", "bao da", "vo bao ve", "tui chong soc"),
+    "screen guard": ("kinh", "cuong luc", "mieng dan", "dan man hinh", "phim bao ve"),
+    "power": ("sac", "adapter", "cap", "day noi", "du phong"),
+    "audio": ("tai nghe", "loa"),
+}
+
+# Words that make another model of the same series.
+TIER_WORDS = ("air", "fe", "lite", "max", "mini", "plus", "pro", "se", "ultra")
+
 # Where a search page keeps its product cards, and where a card keeps each field.
 CARD_SELECTORS = {
     "card": "div[data-qa-locator='product-item']",

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from shelftrack.models import estimates, forecast, identity, product_types, segments
+from shelftrack.models import estimates, forecast, matching, product_types, segments
 from shelftrack.queries import market, modelling
 from shelftrack.sources.tables import read_table
 from tests.brute_force import grouped
@@ -151,6 +151,17 @@ def test_fair_price_estimate(spark, tmp_path):
     assert tuples(again, "id", "fair_price") == tuples(estimated, "id", "fair_price")
 
 
+def test_fair_prices_follow_words_far_outside_the_commonest(spark, tmp_path):
+    def offer(number):
+        model = number % 401
+        fillers = " ".join(f"common{(7 * number + 13 * it) % 300}" for it in range(5))
+        return {"name": f"{fillers} model{model}", "price": 10 ** (4 + model % 2)}
+
+    catalog = table(spark, "all_products", map(offer, range(401 * 20)))
+    estimated = estimates.fair_price_estimate(catalog, str(tmp_path)).where("split = 'test'")
+    assert estimated.agg(F.avg(F.abs(F.log10("price_ratio")))).first()[0] < 0.15
+
+
 def test_estimates_from_one_train_row_or_none(spark, tmp_path):
     blank = {"id": 5, "name": "", "brand": None, "category": None}
     for rows, expected in [([blank], (None, None)), ([{}, blank], pytest.approx((10, 100), 1e-5))]:
@@ -206,7 +217,7 @@ def test_matching_joins_rewordings_but_not_variants(spark):
         ("no words", "…", "/1"),
     ]
     rows = [{"name": name, "product_url": url, "crawl_date": day(2)} for _, name, url in offers]
-    matched = identity.same_product_matching(
+    matched = matching.same_product_matching(
         table(spark, "all_products"), table(spark, "listings", rows)
     )
     masters = dict(tuples(matched, "name", "master_id"))
@@ -214,6 +225,31 @@ def test_matching_joins_rewordings_but_not_variants(spark):
     assert len({(kind, masters[name]) for kind, name, _ in offers}) == 4
 
 
+def test_a_generic_title_bridges_no_variants_and_hides_no_match(spark):
+    groups = [
+        [("Apple iPhone 15", 19_000_000)],
+        [("Apple iPhone 15 128GB", 19_000_000), ("Điện thoại Apple iPhone 15 128GB", 19_500_000)],
+        [("Apple iPhone 15 256GB", 22_000_000)],
+        [("Apple iPhone 14 128GB", 17_000_000)],
+        [("Điện thoại Apple iPhone 15 Pro Max 128GB", 29_000_000)],
+        [("Ốp lưng điện thoại Apple iPhone 15 128GB", 90_000)],
+        [("Zumo Veka Tilo", 50_000)],
+        [
+            ("Loa Zumo Veka Tilo âm trầm gỗ sồi", 900_000),
+            ("Loa gỗ sồi Zumo Veka Tilo âm trầm Đen", 950_000),
+        ],
+        [("Đồng hồ Kiraxo Velum thép mạ", 9_000_000)],
+        [("Dây đồng hồ Kiraxo Velum thép mạ", 200_000)],
+    ]
+    rows = [{"name": name, "price": price} for group in groups for name, price in group]
+    catalog = read_table(spark, data_dir(), "all_products")
+    matched = matching.same_product_matching(catalog, table(spark, "listings", rows))
+    masters = dict(tuples(matched, "name", "master_id"))
+    found = [{masters[name] for name, _ in group} for group in groups]
+    assert all(len(it) == 1 for it in found)
+    assert len(set.union(*found[1:])) == len(groups) - 1
+
+
 def test_matching_agrees_with_the_model_codes_in_the_sample_titles(spark):
     def pairs(labels):
         return sum(math.comb(size, 2) for size in Counter(labels).values())
@@ -225,7 +261,7 @@ def test_matching_agrees_with_the_model_codes_in_the_sample_titles(spark):
     assert pairs(coded) >= 0.95 * max(pairs(codes), pairs(masters))
 
 
-def test_segments_hold_one_kind_of_product_each(spark):
+def test_segments_and_kinds_of_product_go_together(spark):
     folder = data_dir("sf0.1")
     assigned = segments.assign_segments(read_table(spark, folder, "all_products"))
     labels = read_table(spark, folder, "title_labels").dropna()
@@ -236,7 +272,10 @@ def test_segments_hold_one_kind_of_product_each(spark):
         if segment != segments.UNSEGMENTED
     )
     assert agreeing >= 0.9 * len(labelled)
+    for (kind,), rows in grouped(labelled, "product_type").items():
+        if len(rows) > 50:
+            assert max(Counter(row["segment"] for row in rows).values()) >= 0.7 * len(rows), kind
 
     summary = records(modelling.title_segments(spark, folder))
-    assert 6 <= len(summary) <= 60
+    assert 6 <= len(summary) <= 12
     assert sum(row["products"] for row in summary) == assigned.count()
