@@ -1,20 +1,30 @@
 """Find each product's closest rivals from the result pages that they share.
 
 An ordinary page shows a few dozen products, so each of its listings meets a bounded number of
-neighbours. A crowded page is never paired up; what it adds is worked out exactly another way.
+neighbours. A crowded page is not paired up. Products on nearly the same crowded pages find each
+other by a lookup, and a bound on the overlap shows whether any other could rank higher. Only a
+product for which the bound leaves that open searches its crowded pages further.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftrack.functions.numbers import or_zero, total
 from shelftrack.operators.joins import join_lookup
 from shelftrack.operators.offers import named
 from shelftrack.operators.ordered import top_per_group
 from shelftrack.schemas import PRODUCT_KEY
+from shelftrack.sources.frames import stack
 from shelftrack.sources.scratch import materialize
 
 _MIN_SHARED_PAGES = 2
 _PAGE = ["source", "page_id"]
+_PAIR = ["product", "rival"]
+
+# Two products are near if each has at most so many crowded pages that the other lacks.
+_NEAR = 3
+# Beyond so many crowded pages, a product has too many subsets to look up its near ones.
+_MAX_LOOKUP_PAGES = 20
 
 
 def co_listed_rivals(listings: DataFrame, limit: int = 5, crowded_above: int = 500) -> DataFrame:
@@ -27,8 +37,13 @@ def co_listed_rivals(listings: DataFrame, limit: int = 5, crowded_above: int = 5
     shared = _neighbours(visits.join(crowded, _PAGE, "left_anti"))
     if not crowded.isEmpty():
         crowded_visits = visits.join(crowded, _PAGE)
-        shared = _add_crowded_pages(materialize(shared), crowded_visits, products, limit)
+        shared = _add_crowded_pages(shared, crowded_visits, products, limit)
+    return _ranked(shared, products, limit).select(
+        *PRODUCT_KEY, "rival_rank", "rival_name", "shared_pages", "overlap"
+    )
 
+
+def _ranked(shared: DataFrame, products: DataFrame, limit: int) -> DataFrame:
     rivals = products.select(
         F.col("product").alias("rival"),
         F.col("name").alias("rival_name"),
@@ -42,9 +57,7 @@ def co_listed_rivals(listings: DataFrame, limit: int = 5, crowded_above: int = 5
         .withColumn("overlap", common / (F.col("pages") + F.col("rival_pages") - common))
     )
     order = [F.desc("overlap"), F.desc("shared_pages"), "rival_name"]
-    return top_per_group(scored, PRODUCT_KEY, order, limit, "rival_rank").select(
-        *PRODUCT_KEY, "rival_rank", "rival_name", "shared_pages", "overlap"
-    )
+    return top_per_group(scored, PRODUCT_KEY, order, limit, "rival_rank")
 
 
 def _products_and_visits(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,33 +93,67 @@ def _neighbours(visits: DataFrame) -> DataFrame:
 def _add_crowded_pages(
     shared: DataFrame, visits: DataFrame, products: DataFrame, limit: int
 ) -> DataFrame:
-    """Complete the counts of ``shared`` with the crowded pages, and add their best rivals.
+    """Complete the counts of ``shared`` with the crowded pages, and add their best rivals."""
+    smallest_first = F.sort_array(F.collect_list(F.struct("count", "page_id")))["page_id"]
+    crowded = visits.groupBy("product").agg(smallest_first.alias("crowded"))
+    sets = materialize(crowded.join(products, "product"))
+
+    lists = sets.select("product", "crowded")
+    in_crowds = or_zero(F.array_size(F.array_intersect("crowded", "rival_crowded")))
+    known = materialize(
+        stack(shared, _near_rivals(sets, limit))
+        .groupBy(_PAIR)
+        .agg(total("shared_pages").alias("ordinary"))
+        .join(lists, "product", "left")
+        .join(lists.toDF("rival", "rival_crowded"), "rival", "left")
+        .select(*_PAIR, (F.col("ordinary") + in_crowds).alias("shared_pages"))
+    )
+
+    last_place = _ranked(known, products, limit).where(F.col("rival_rank") == limit)
+    scored = sets.join(last_place.select("product", "overlap"), "product", "left").fillna(0.0)
+    size = F.size("crowded")
+    beats_all_far = F.col("overlap") > size / (F.col("pages") + _NEAR + 1)
+    settled = beats_all_far & (size <= _MAX_LOOKUP_PAGES - _NEAR)
+    far = _far_candidates(scored.where(~settled), sets, limit).withColumn("shared_pages", in_crowds)
+    either = F.col("pages") + F.col("rival_pages") - F.col("shared_pages")
+    placing = far.where(F.col("shared_pages") / either >= F.col("overlap")).select(known.columns)
+    return known.union(placing).groupBy(_PAIR).agg(F.max("shared_pages").alias("shared_pages"))
+
 
-    Products on exactly the same crowded pages form a crowd. As rivals that share nothing else,
-    its members rank by fewest pages and then by name, so only a crowd's first few can place.
-    Such a rival shares two crowded pages, and so is found without looking at its largest.
+def _first_few(sets: DataFrame, limit: int) -> DataFrame:
+    """For each value of ``crowded``, the only products that can place by just those pages."""
+    return top_per_group(sets, ["source", "crowded"], ["pages", "name"], limit + 1, "place")
+
+
+def _near_rivals(sets: DataFrame, limit: int) -> DataFrame:
+    """For each way to leave out a few of a product's crowded pages, the best rivals on the rest."""
+    subsets = sets.where(F.size("crowded") <= _MAX_LOOKUP_PAGES).withColumn("gap", F.lit(0))
+    for _ in range(_NEAR):
+        # A gap after the last page leaves out nothing.
+        subsets = subsets.withColumn("gap", F.explode(F.sequence("gap", F.size("crowded"))))
+        rest = F.filter("crowded", lambda _, index: index != F.col("gap"))
+        subsets = subsets.withColumn("crowded", rest)
+    subsets = subsets.where(F.size("crowded") >= _MIN_SHARED_PAGES)
+    best = _first_few(subsets, limit).select("source", "crowded", F.col("product").alias("rival"))
+    return subsets.join(best, ["source", "crowded"]).select(_PAIR).where("product != rival")
+
+
+def _far_candidates(unsettled: DataFrame, sets: DataFrame, limit: int) -> DataFrame:
+    """The products that may still reach a product's ``overlap``, with both lists of pages.
+
+    Such a rival misses few of the product's pages, so it is on one of the smallest. It shares two
+    pages, so it is found without looking at its own largest.
     """
-    page_hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *_PAGE)) for seed in (1, 2)]
-    crowds = visits.groupBy("product").agg(
-        F.array(*page_hashes).alias("crowd"),
-        F.max_by("page_id", F.struct("count", "page_id")).alias("largest_page"),
-    )
-    members = crowds.join(products.drop("source"), "product")
-    leaders = top_per_group(members, ["crowd"], ["pages", "name"], limit + 1, "place")
-    leader_visits = visits.join(leaders, "product").where(F.col("page_id") != F.col("largest_page"))
-
-    pair = ["product", "rival"]
-    candidates = (
-        visits.join(leader_visits.withColumnRenamed("product", "rival"), _PAGE)
-        .where(F.col("product") != F.col("rival"))
-        .select(*pair)
-        .union(shared.select(*pair))
-        .distinct()
-    )
-    meetings = (
-        candidates.join(visits, "product")
-        .join(visits.withColumnRenamed("product", "rival"), [*_PAGE, "rival"], "left_semi")
-        .select(*pair, F.lit(1).alias("shared_pages"))
+    size, overlap = F.size("crowded"), F.col("overlap")
+    needed = F.greatest(F.floor(overlap * F.col("pages")), F.lit(_MIN_SHARED_PAGES))
+    searched = F.slice("crowded", F.lit(1), F.greatest(size - needed + 1, F.lit(0)).cast("int"))
+    rivals = _first_few(sets, limit).select(
+        "source",
+        F.explode(F.slice("crowded", F.lit(1), size - 1)).alias("page_id"),
+        F.col("product").alias("rival"),
+        F.col("pages").alias("rival_pages"),
+        F.col("crowded").alias("rival_crowded"),
     )
-    together = F.sum("shared_pages").alias("shared_pages")
-    return shared.unionByName(meetings).groupBy(*pair).agg(together)
+    alike = F.least("pages", "rival_pages") / F.greatest("pages", "rival_pages") >= overlap
+    meetings = unsettled.withColumn("page_id", F.explode(searched)).join(rivals, _PAGE)
+    return meetings.where(alike & (F.col("product") != F.col("rival")))

@@ -4,6 +4,7 @@ import random
 import re
 from fractions import Fraction
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 
 from shelftrack.operators.graph import connected_components
 from shelftrack.operators.joins import join_lookup
+from shelftrack.operators.merge import upsert_products
 from shelftrack.operators.ordered import running, serial_number, with_range_blocks
 from shelftrack.operators.similarity import similar_titles
-from shelftrack.queries import extraction, market, plain_sql, preparation
+from shelftrack.plans.load import prepare_listings
+from shelftrack.queries import extraction, loading, market, plain_sql, preparation
+from shelftrack.reports import rivals
 from shelftrack.reports.rivals import co_listed_rivals
 from shelftrack.session import default_settings
 from shelftrack.sources.frames import literal_table
@@ -103,8 +107,8 @@ def test_similar_titles_of_any_length_are_all_found(spark, threshold):
 @pytest.mark.parametrize("crowded_above", [0, 15])
 def test_rivals_do_not_depend_on_which_pages_count_as_crowded(spark, crowded_above):
     folder = data_dir("sf0.001")
-    rivals = co_listed_rivals(read_table(spark, folder, "listings"), crowded_above=crowded_above)
-    assert_matches_sql(rivals, plain_sql("co_listed_rivals"), folder)
+    found = co_listed_rivals(read_table(spark, folder, "listings"), crowded_above=crowded_above)
+    assert_matches_sql(found, plain_sql("co_listed_rivals"), folder)
 
 
 def test_rivals_on_two_huge_pages_are_not_found_by_pairing(spark):
@@ -114,8 +118,55 @@ def test_rivals_on_two_huge_pages_are_not_found_by_pairing(spark):
         F.format_string("p%06d", F.expr("id div 2")).alias("name"),
         F.lit("web").alias("source"),
     )
-    rivals = co_listed_rivals(listings).groupBy("rival_name").count()
-    assert tuples(rivals) == [*((f"p00000{n}", 99_999) for n in range(5)), ("p000005", 5)]
+    found = co_listed_rivals(listings).groupBy("rival_name").count()
+    assert tuples(found) == [*((f"p00000{n}", 99_999) for n in range(5)), ("p000005", 5)]
+
+
+def test_rivals_on_random_crowded_pages_are_exact_and_candidates_grow_slowly(spark):
+    def run(count):
+        chance = random.Random(5)
+        pages = {f"p{it:05d}": chance.getrandbits(16) for it in range(count)}
+        visits = [(name, it) for name, on in pages.items() for it in range(16) if on >> it & 1]
+        listings = table(spark, "listings", [{"name": name, "page_id": it} for name, it in visits])
+        with (
+            patch.object(rivals, "_near_rivals", wraps=rivals._near_rivals) as near,
+            patch.object(rivals, "_far_candidates", wraps=rivals._far_candidates) as far,
+        ):
+            found = co_listed_rivals(listings)
+        return pages, found, sum(it(*it.call_args.args).count() for it in (near, far))
+
+    pages, found, candidates = run(1200)
+    expected = []
+    for name, own in pages.items():
+        counts = [(it, (own & on).bit_count(), (own | on).bit_count()) for it, on in pages.items()]
+        ranked = sorted((-both / either, -both, it) for it, both, either in counts if both > 1)
+        best = [rival for *_, rival in ranked if rival != name]
+        expected += [(name, rank, it) for rank, it in enumerate(best[:5], 1)]
+    assert tuples(found, "name", "rival_rank", "rival_name") == expected
+    # Pairing the products would give four times as many.
+    assert run(2400)[2] < 2.5 * candidates
+
+
+def test_the_merge_shuffles_the_catalog_once_and_numbers_only_inserts(spark):
+    catalog = table(spark, "all_products", [{"id": 7}])
+    changes, _ = prepare_listings(table(spark, "listings", [{}, {"name": "B"}]))
+    merged = upsert_products(catalog, changes)
+    assert plan_of(merged).count("Exchange hashpartitioning") == 1
+    assert [number > 7 for _, number in tuples(merged, "name", "id")] == [False, True]
+
+
+def test_the_run_summary_builds_no_snapshots(spark):
+    assert not re.search("Join|Window|sequence", plan_of(loading.run_summary(spark, data_dir())))
+
+
+@pytest.mark.parametrize(
+    ("query", "parser"),
+    [(extraction.cap_per_query, "ArrowEvalPython"), (extraction.stopped_terms, "parseJson")],
+)
+def test_pages_outside_the_plan_are_not_parsed(spark, query, parser):
+    with default_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        _, before_parsing = plan_of(query(spark, data_dir())).split(parser)
+    assert re.search("BroadcastHashJoin .* LeftSemi", before_parsing)
 
 
 def test_top_revenue_filters_in_the_scan_and_limits_before_the_shuffle(spark):
