@@ -15,6 +15,13 @@ def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crawl_plan_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each search term and page depth adds to the products that the crawl reaches."""
+    return crawl.crawl_plan_yield(
+        read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "all_products")
+    )
+
+
 def card_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each card selector found a value on each day."""
     return crawl.card_field_coverage(read_pages(spark, data_dir, "search_pages"))

@@ -1,12 +1,15 @@
-"""Watch the crawlers: failed fetches, and selectors that stop finding anything."""
+"""Watch the crawlers: failed fetches, selectors that find nothing, and pages that add little."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrack.functions.text import has_text
 from shelftrack.operators.fetches import fetch_failed
 from shelftrack.operators.html_feed import Selectors, is_complete, parse_search_pages
+from shelftrack.operators.offers import named
+from shelftrack.schemas import PRODUCT_KEY
 from shelftrack.sources.frames import stack
+from shelftrack.sources.scratch import materialize
 
 _COVERED_FIELDS = {
     "with_name": "name_raw",
@@ -76,3 +79,29 @@ def card_field_coverage(search_pages: DataFrame, selectors: Selectors = None) ->
         F.count_if((cards > 0) & (F.col("with_price") == 0)).alias("priceless_pages"),
         *[F.sum(name).alias(name) for name in counts],
     )
+
+
+def crawl_plan_yield(listings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What each page of each term adds, to show where the crawl plan can be cut or deepened.
+
+    A product is first reached on the lowest page on which a term ever shows it. It is new if the
+    catalog lacks it, and exclusive if no other term shows it.
+    """
+    key, place = list(PRODUCT_KEY), ["source", "search_query", "page"]
+    pages = F.collect_set("page").alias("pages")
+    shown = materialize(named(listings).groupBy(*key, "search_query").agg(pages))
+    firsts = shown.select(*key, "search_query", F.array_min("pages").alias("page"))
+    only = [F.min(name).alias(name) for name in ("search_query", "page")]
+    terms = firsts.groupBy(key).agg(*only, F.count("*").alias("terms"))
+    kinds = {
+        "fetches": named(listings).select(*place, "page_id").distinct(),
+        "products": shown.withColumn("page", F.explode("pages")),
+        "first_reached": firsts,
+        "new_products": firsts.join(catalog, key, "left_anti"),
+        "exclusive_products": terms.where("terms = 1"),
+    }
+    events = stack(*[rows.select(*place, F.lit(1).alias(kind)) for kind, rows in kinds.items()])
+    term, reached = Window.partitionBy("source", "search_query"), F.sum("first_reached")
+    coverage = reached.over(term.orderBy("page")) / reached.over(term)
+    counts = events.groupBy(place).agg(*[F.count(kind).alias(kind) for kind in kinds])
+    return counts.withColumn("term_coverage", coverage)
