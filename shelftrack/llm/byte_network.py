@@ -128,9 +128,8 @@ class ByteNetwork:
 
     def _responses(self, windows: np.ndarray) -> np.ndarray:
         """Every filter's response, by position, window and filter."""
-        features, span = self.embedding.take(windows, axis=0), _WIDEST * _EMBEDDING
-        by_window, by_position, by_feature = features.strides
-        shape = WINDOW - _WIDEST + 1, len(windows), span
-        patches = np.ndarray(shape, features.dtype, features, 0, (by_position, by_window, by_feature))
+        features = self.embedding.take(windows, axis=0).reshape(len(windows), -1)
+        span = _WIDEST * _EMBEDDING
+        patches = sliding_window_view(features, span, axis=1)[:, ::_EMBEDDING].swapaxes(0, 1)
         responses = patches.reshape(-1, span) @ self.filters.reshape(span, -1)
-        return responses.reshape(*shape[:2], -1)
+        return responses.reshape(*patches.shape[:2], -1)

@@ -15,7 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftrack.llm.columns import private_name, stored, text_function, with_fields, without_positions
+from shelftrack.llm.columns import (
+    private_name,
+    stored,
+    text_function,
+    with_fields,
+    without_positions,
+)
 from shelftrack.llm.suffix_automaton import SuffixAutomaton
 from shelftrack.llm.texts import Texts, byte_class
 from shelftrack.sources.frames import stack
@@ -78,10 +84,8 @@ def find_contamination(
 def _with_further_hits(found: DataFrame, docs: DataFrame, passes: Iterable[Column]) -> DataFrame:
     """Merge in the hits of further automata, which run one after another and store only hits."""
     key, more, content = private_name(), private_name(), F.sha2(F.coalesce("text", F.lit("")), 256)
-    hits = [
-        stored(with_fields(docs.select(content.alias(key), "text"), it).drop("text").where("longest_hit > 0"))
-        for it in passes
-    ]
+    texts = docs.select(content.alias(key), "text")
+    hits = [stored(with_fields(texts, it).drop("text").where("longest_hit > 0")) for it in passes]
     lists = ("hit_words", "items")
     gathered = [F.flatten(F.collect_set(name)).alias(name) for name in lists]
     further = F.struct(*gathered, F.max("longest_hit").alias("longest_hit")).alias(more)
@@ -91,7 +95,8 @@ def _with_further_hits(found: DataFrame, docs: DataFrame, passes: Iterable[Colum
     }
     merged["longest_hit"] = F.greatest("longest_hit", F.col(more)["longest_hit"])
     by_content = stored(stack(*hits).groupBy(key).agg(further))
-    return found.withColumn(key, content).join(by_content, key, "left").withColumns(merged).drop(key, more)
+    both = found.withColumn(key, content).join(by_content, key, "left")
+    return both.withColumns(merged).drop(key, more)
 
 
 class _Matcher:
@@ -142,7 +147,9 @@ class _Matcher:
             "longest_hit": longest,
         }
 
-    def _stretches(self, numbers: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def _stretches(
+        self, numbers: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
         """The text, first word and end of each run of known words that has room for a window.
 
         A word that no item has sends the automaton back to its start, so nothing else can match.
@@ -155,7 +162,7 @@ class _Matcher:
         return zip(rows.tolist(), firsts[roomy].tolist(), ends[roomy].tolist())
 
     def _hits(self, numbers: list[int], first: int) -> Iterator[tuple[int, int, int, set[str]]]:
-        """For each window that occurs: its end, the longest match there, its width and its items."""
+        """Each occurring window's end, the longest match there, its width and its items."""
         for after, (state, length) in enumerate(self.automaton.matches(numbers), first + 1):
             while state := self.nearest[state]:
                 for width, ids in self.windows[state].items():

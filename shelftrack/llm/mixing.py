@@ -75,7 +75,7 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Data
 
 
 def mixed_texts(planned: DataFrame) -> DataFrame:
-    """The mix itself: a row of ``plan_mix`` for each of its takes, with that ``shard`` and ``text``."""
+    """The mix itself: a row of ``plan_mix`` for each take, with that ``shard`` and ``text``."""
     take = F.col(name := private_name())
     words = F.regexp_extract_all("text", F.lit(rf"{WORD}\s*"), 0)
     part = F.slice(words, (take["first"] + 1).cast("int"), take["words"].cast("int"))
@@ -97,11 +97,12 @@ def source_targets(sizes: DataFrame, weight: Column, recipe: Recipe) -> DataFram
 
     everyone, weight = Window.partitionBy(), F.col("weight")
     ceiling = F.col("source_size") * recipe.max_epochs
-    filling = Window.orderBy(F.asc_nulls_last(F.try_divide(ceiling, weight)), "source_rank")
+    full_at = F.try_divide(ceiling, weight)
+    filling = Window.orderBy(F.asc_nulls_last(full_at), "source_rank")
+    backwards = Window.orderBy(F.desc_nulls_first(full_at), F.desc("source_rank"))
     total = F.sum("source_size").over(everyone) * (recipe.percent / 100)
     left = total - or_zero(F.sum(ceiling).over(filling.rowsBetween(*_EARLIER)))
-    emptying = Window.orderBy(F.desc_nulls_first(F.try_divide(ceiling, weight)), F.desc("source_rank"))
-    sharing = F.sum(weight).over(emptying.rowsBetween(Window.unboundedPreceding, 0))
+    sharing = F.sum(weight).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
     target = F.least(ceiling, or_zero(F.max("level").over(everyone)) * weight)
     levelled = weighted.withColumn("level", F.try_divide(left, sharing))
     return levelled.withColumn("target", target).drop("level", "weight")
@@ -146,7 +147,7 @@ def shard_quotas(targets: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _source_plans(quotas: DataFrame, recipe: Recipe) -> DataFrame:
-    """For each source, the word at which it starts, how many it gives, and where each shard ends."""
+    """For each source, its first word, how many it gives, and where each shard ends."""
     size, words = F.col("source_size"), F.col("seats") * recipe.block_words
     blocks = F.greatest(F.ceil(size / recipe.block_words), F.lit(1))
     first_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), blocks)

@@ -139,7 +139,7 @@ def _sequences(
     matrix = np.full((len(used), length), padding, ids.dtype)
     counting = np.arange(length, dtype="<u2" if length <= 2**16 else "<u4")
     positions = np.zeros_like(matrix, counting.dtype)
-    for row, end, size, first in np.column_stack([rows, ends, sizes, offsets[owners] + skipped]).tolist():
+    for row, end, size, first in zip(rows, ends, sizes, offsets[owners] + skipped):
         matrix[row, end - size : end] = ids[first : first + size]
         positions[row, end - size : end] = counting[:size]
 

@@ -35,7 +35,9 @@ class Limits:
     min_kept_chars: int = 200
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, host: str = "source", limits: Limits = Limits()
+) -> DataFrame:
     """Add the fields of ``text_measures``, the text without boilerplate, and a verdict.
 
     Lines are compared in lower case, with every number as 0 and white space evened out; blank ones

@@ -48,7 +48,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets by a new ledger: counts and a digest of the base kinds, and all spans."""
+    """Each document's secrets, from a new ledger: a digest of the base kinds, and all spans."""
     ledger = BlobLedger(spark, fresh_folder(spark, "ledger"))
     kinds = [rule.kind for rule in BASE_RULES]
 
@@ -134,7 +134,7 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The words that a mix of the corpus's own size takes of each document, in three epochs at most."""
+    """What a mix of the corpus's own size, in three epochs at most, takes of each document."""
     planned = plan_mix(read_corpus_table(spark, sf_dir), rotating_weight())
     shards = F.array_join(F.col("takes.shard").cast("array<string>"), ",").alias("shards")
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", shards)

@@ -68,7 +68,7 @@ _FEW_BLOBS = 20_000
 
 
 class BlobLedger:
-    """The ledger in a folder. A scan that fails leaves it as it was; it takes one writer at a time."""
+    """The ledger in a folder, for one writer at a time. A scan that fails leaves it as it was."""
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule] = RULES):
         self.table = StoredTable(spark, path, _LEDGER)

@@ -20,7 +20,7 @@ class SuffixAutomaton:
                 state = self._extend(state, symbol)
 
     def matches(self, symbols: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each symbol, the state and length of the longest accepted string that ends there."""
+        """After each symbol, the state and length of the longest accepted suffix so far."""
         moves, links, lengths = self.moves, self.links, self.lengths
         state = length = 0
         for symbol in symbols:
@@ -59,7 +59,7 @@ class SuffixAutomaton:
         return added
 
     def _exact_successor(self, state: int, symbol: int) -> int:
-        """The state whose longest string is that of ``state`` plus ``symbol``, split off if need be."""
+        """Find or split off the state whose longest string is that of ``state`` plus ``symbol``."""
         wider = self.moves[state][symbol]
         if self.lengths[wider] == self.lengths[state] + 1:
             return wider

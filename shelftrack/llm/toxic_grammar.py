@@ -39,7 +39,9 @@ CUE_WORDS = {
         "ain't aren't can't cannot didn't doesn't don't isn't never no not wasn't weren't won't "
         "wouldn't"
     ).split(),
-    Cue.REPORT: "alleged called claimed claims quoted reported said says shouted told wrote".split(),
+    Cue.REPORT: (
+        "alleged called claimed claims quoted reported said says shouted told wrote"
+    ).split(),
     Cue.LINK: (
         "a absolute all an are be being complete ever going gonna is just little look really so "
         "such to total very want was were"

@@ -24,7 +24,8 @@ def benchmark(spark, items):
 @given(st.lists(SYMBOLS, max_size=4), SYMBOLS)
 def test_the_automaton_tracks_the_longest_match(items, text):
     def longest(end):
-        return max(it for it in range(end + 1) if any(text[end - it : end] in item for item in [b"", *items]))
+        found = [first for first in range(end) if any(text[first:end] in it for it in items)]
+        return end - min(found, default=end)
 
     lengths = [length for _, length in SuffixAutomaton(items).matches(text)]
     assert lengths == [longest(end + 1) for end in range(len(text))]
@@ -58,7 +59,7 @@ def test_spans_are_cut_and_coverage_decides(spark):
 
 def test_empty_tables(spark):
     clean = find_contamination(documents(spark, [(1, "a b"), (2, None)]), benchmark(spark, []))
-    assert tuples(clean, "doc_id", "contaminated", "clean_text") == [(1, False, "a b"), (2, False, None)]
+    assert tuples(clean, "contaminated", "clean_text") == [(False, None), (False, "a b")]
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
 
 

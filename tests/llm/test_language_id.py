@@ -5,7 +5,6 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from shelftrack.llm import queries
 from shelftrack.llm.byte_network import WIDTHS, WINDOW, ByteNetwork, softmax, windows_of
@@ -27,7 +26,7 @@ def speak(lang: str, seed: int, words: int) -> str:
 @pytest.fixture(scope="module")
 def training(spark):
     rows = [(at, speak(lang, at, 30), lang) for at, lang in enumerate(["ka"] * 400 + ["ak"] * 20)]
-    odd = [(None, speak("ka", 0, 9), "ka"), (900, None, "xx"), (901, "12", "yy"), (902, "abc", None)]
+    odd = [(None, speak("ka", 0, 9), "ka"), (900, None, "xx"), (901, "12", "yy"), (902, "abc")]
     return with_clashes(documents(spark, rows + odd), "turn")
 
 
@@ -38,7 +37,8 @@ def model(training):
 
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
-    network = ByteNetwork(*[it.astype(float) for it in vars(ByteNetwork.untrained(3, draw)).values()])
+    untrained = vars(ByteNetwork.untrained(3, draw)).values()
+    network = ByteNetwork(*[it.astype(float) for it in untrained])
     windows, labels = draw.integers(256, size=(5, WINDOW), dtype=np.uint8), np.arange(5) % 3
 
     def loss():
@@ -59,7 +59,8 @@ def test_windows_show_every_filter_the_whole_text(size):
 
 
 def test_the_whole_text_decides_and_the_label_does_not(spark, model):
-    texts = [speak("ak", -1, 8), speak("ka", -2, 8).upper(), f"{speak('ka', 1, 300)} {speak('ak', 2, 3000)}"]
+    misleading_start = f"{speak('ka', 1, 300)} {speak('ak', 2, 3000)}"
+    texts = [speak("ak", -1, 8), speak("ka", -2, 8).upper(), misleading_start]
     docs = documents(spark, [(at, text, "ka") for at, text in enumerate(texts)])
     assert model.languages == ("ak", "ka")
     found = tuples(identify_languages(docs, model), "doc_id", "lang_pred")
@@ -77,8 +78,10 @@ def test_odd_rows(spark, model):
     found = tuples(identify_languages(docs, model), "text", "lang_pred", "lang_score")
     assert len(found) == len(rows)
     for text, lang, score in found:
-        lettered = any(map(str.isalpha, text or ""))
-        assert (lang in model.languages and 0.5 <= score <= 1) if lettered else (lang, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert lang in model.languages and 0.5 <= score <= 1
+        else:
+            assert (lang, score) == ("und", 0)
     kept = tuples(drop_unidentified(docs, model), "lang_pred")
     assert kept == [("mine",)] * sum(lang != "und" for _, lang, _ in found)
 
@@ -91,5 +94,5 @@ def test_nothing_to_learn(spark):
 
 def test_held_out_accuracy_on_the_sample_corpus(spark):
     truth = {row["doc_id"]: row["lang"] for row in file_rows(data_dir(), "documents")}
-    found = tuples(queries.languages(spark, data_dir()).where(F.col("held_out")), "doc_id", "lang_pred")
+    found = tuples(queries.languages(spark, data_dir()).where("held_out"), "doc_id", "lang_pred")
     assert sum(truth[doc_id] == lang for doc_id, lang in found) > 0.95 * len(found) > 100

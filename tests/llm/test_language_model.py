@@ -35,7 +35,8 @@ def test_word_order_counts(spark):
     fluent = "the cat sat on the mat"
     rows = [(at, fluent) for at in range(200)] + [(-1, fluent), (-2, "mat the on sat cat the")]
     scores = score_texts(documents(spark, rows), F.col("doc_id") >= 0).where("not trained")
-    (_, shuffled_base, shuffled), (_, base, score) = tuples(scores, "doc_id", "unigram_score", "score")
+    found = tuples(scores, "doc_id", "unigram_score", "score")
+    (_, shuffled_base, shuffled), (_, base, score) = found
     assert math.isclose(base, shuffled_base)
     assert score > base > shuffled
 

@@ -23,7 +23,8 @@ def check_mix(rows: list[dict], slack: int) -> None:
     targets = capped_targets(sizes, {source: at % 3 + 1 for at, source in enumerate(ordered)})
     for row in rows:
         source, size = row["source"], row["size"]
-        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert abs(taken[source] - targets[source]) <= slack
         whole_epochs = taken[source] // max(sizes[source], 1)
         assert whole_epochs * size <= row["taken"] <= min(whole_epochs + 1, 3) * size

@@ -32,9 +32,9 @@ def segments(table: pa.Table, length: int, end_id: int) -> list[tuple]:
         bounds, used = row["cu_seqlens"], row["n_tokens"]
         assert (bounds[0], bounds[-1], len(bounds)) == (0, used, len(row["doc_ids"]) + 1)
         assert (ids[at, used:] == end_id).all() and not positions[at, used:].any()
-        for doc_id, offset, first, end in zip(row["doc_ids"], row["doc_offsets"], bounds, bounds[1:]):
+        for *origin, first, end in zip(row["doc_ids"], row["doc_offsets"], bounds, bounds[1:]):
             assert positions[at, first:end].tolist() == list(range(end - first))
-            found.append((doc_id, offset, tuple(ids[at, first:end].tolist())))
+            found.append((*origin, tuple(ids[at, first:end].tolist())))
     return found
 
 
@@ -66,15 +66,16 @@ def test_odd_rows_survive_the_round_trip_through_files(spark, tokenizer, tmp_pat
     for doc_id, text in rows:
         ids, _ = tokenizer.encode(Texts.of(pa.array([text], pa.string())))
         assert tokenizer.decode(ids) == (text or "")
-        expected += [(doc_id, at, tuple(ids[at : at + 64].tolist())) for at in range(0, len(ids), 64)]
+        for at in range(0, len(ids), 64):
+            expected.append((doc_id, at, tuple(ids[at : at + 64].tolist())))
     found = segments(pq.read_table(tmp_path / "out"), 64, tokenizer.end_id)
     assert Counter(found) == Counter(expected)
 
 
 def test_packing_does_not_depend_on_partitioning(spark, tokenizer):
     docs = documents(spark, [(seed, prose(seed, 9)) for seed in range(80)])
-    packed = [pack_documents(it, tokenizer, 64, 2000).collect() for it in (docs, docs.repartition(5))]
-    assert sorted(packed[0]) == sorted(packed[1])
+    packed = [pack_documents(it, tokenizer, 64, 2000) for it in (docs, docs.repartition(5))]
+    assert sorted(packed[0].collect()) == sorted(packed[1].collect())
     assert pack_documents(documents(spark, []), tokenizer).collect() == []
 
 

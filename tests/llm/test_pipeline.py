@@ -40,8 +40,8 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark):
     assert mixed.keys() <= clean.keys() and 1 < max(mixed.values()) <= 4
 
     packed = corpus_pipeline.pack_token_ids(spark, docs, data_dir())
-    starts = packed.select(F.inline(F.arrays_zip("doc_ids", "doc_offsets"))).where("doc_offsets = 0")
-    assert Counter(row.doc_ids for row in starts.collect()) == mixed
+    segments = packed.select(F.inline(F.arrays_zip("doc_ids", "doc_offsets"))).collect()
+    assert Counter(doc_id for doc_id, offset in segments if offset == 0) == mixed
 
 
 def test_the_whole_run_on_the_sample_corpus(spark):

@@ -49,8 +49,8 @@ def test_lines_are_counted_by_host_and_by_document(spark):
 def test_a_line_must_be_common_in_its_host_or_very_frequent(spark):
     rows = [(at, body(at) + "\nrare" * (at < 5) + "\nusual" * (at < 9)) for at in range(40)]
 
-    def removed(**limits):
-        found = apply_quality_rules(documents(spark, rows), limits=Limits(line_documents=2, **limits))
+    def removed(**own):
+        found = apply_quality_rules(documents(spark, rows), limits=Limits(line_documents=2, **own))
         return found.agg(F.sum("n_removed_lines")).first()[0]
 
     assert removed(line_share=0.2) == removed(line_share=0.9, line_documents_anyway=5) == 9

@@ -44,7 +44,7 @@ def test_odd_rows_match_brute_force(spark, length):
 
 def test_the_threshold_is_exact_and_matches_stay_inside_documents(spark):
     text = "".join(chr(48 + at) for at in range(70))
-    rows = [(1, text[:50]), (2, text[50:]), (3, f"<{text[:49]}>"), (4, f"é{text[:50]}>"), (5, text[1:])]
+    rows = enumerate([text[:50], text[50:], f"<{text[:49]}>", f"é{text[:50]}>", text[1:]], 1)
     found = {row.doc_id: row for row in remove_repeats(documents(spark, rows)).collect()}
     assert [doc_id for doc_id, row in found.items() if row.spans] == [4]
     assert (found[4].spans, found[4].kept) == ([(2, 52)], "é>".encode())

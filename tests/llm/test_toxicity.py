@@ -2,8 +2,6 @@
 
 import zlib
 
-from pyspark.sql import functions as F
-
 from shelftrack.llm import queries
 from shelftrack.llm.toxicity import learn_insults, score_toxicity
 from shelftrack.llm.transducers import Arc, Transducer
@@ -57,18 +55,20 @@ def test_clauses_decide_and_not_words(spark):
 
 
 def test_matched_clauses_are_reported_and_stay_inside_their_text(spark):
-    docs = documents(spark, enumerate(["Well, you are a fool; bye", "you are", "idiot"])).coalesce(1)
-    found = [row.toxic_clauses for row in score_toxicity(docs).collect()]
+    docs = documents(spark, enumerate(["Well, you are a fool; bye", "you are", "idiot"]))
+    found = [row.toxic_clauses for row in score_toxicity(docs.coalesce(1)).collect()]
     assert found == [[("you are a fool", 1.75)], [], [("idiot", 0.7)]]
 
 
 def test_labels_teach_new_insults_but_near_copies_do_not(spark):
     toxic = [f"{prose(at, 9)} gnarf {prose(-at, 9)}" for at in range(1, 16)]
-    toxic += [edited(f"gnarf {prose(7, 90)} the bystander {prose(8, 90)}", at, 1) for at in range(25)]
+    copied = f"gnarf {prose(7, 90)} the bystander {prose(8, 90)}"
+    toxic += [edited(copied, at, 1) for at in range(25)]
     clean = [f"{prose(at, 30)} trash {edited(prose(-at, 30), at, 1)}" for at in range(100, 400)]
     rows = list(enumerate([*toxic, *clean, None]))
     labels = [(at, int(at < len(toxic))) for at, _ in rows] + [(None, 1), (0, 0), (50, None)]
-    insults = learn_insults(with_clashes(documents(spark, rows), "toxic"), label_table(spark, labels))
+    docs = with_clashes(documents(spark, rows), "toxic")
+    insults = learn_insults(docs, label_table(spark, labels))
     assert [word for word, weight in insults.items() if weight > 0.5] == ["gnarf"]
     learned, unlearned = scores(spark, ["you are a gnarf", "you are trash"], insults)
     assert learned > 0.7 and unlearned < 0.01
@@ -86,7 +86,7 @@ def test_odd_rows_and_empty_tables(spark):
 def test_held_out_accuracy_on_the_sample_corpus(spark):
     folder = data_dir("sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in file_rows(folder, "labels")}
-    found = tuples(queries.toxicity_scores(spark, folder).where(F.col("held_out")), "doc_id", "predicted")
+    found = tuples(queries.toxicity_scores(spark, folder).where("held_out"), "doc_id", "predicted")
     assert all(zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id, _ in found)
     pairs = [(labels[doc_id], predicted) for doc_id, predicted in found if doc_id in labels]
     caught = pairs.count((1, 1))
