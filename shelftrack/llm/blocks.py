@@ -67,11 +67,16 @@ class Blocks:
         """In a task: the parcels that take each record towards its block in ``to``."""
         stride = self._strides()[hop]
         to = to.astype(np.int32, copy=False)
-        addresses = to - to % stride + TaskContext.get().partitionId() % stride
-        order = np.argsort(addresses, kind="stable")
-        records, addresses = records.append_column("to", pa.array(to)), addresses[order]
+        addresses = to // stride * stride + TaskContext.get().partitionId() % stride
+        if stride > 1:
+            records = records.append_column("to", pa.array(to))
+        if (addresses[1:] < addresses[:-1]).any():
+            order = np.argsort(addresses, kind="stable")
+            records, addresses = records.take(order), addresses[order]
         firsts = np.flatnonzero(changes(addresses))
-        parcels = [_pack(records.take(rows)) for rows in np.split(order, firsts)[1:]]
+        encodings = {name: _encoding(records[name], len(firsts)) for name in records.column_names}
+        ends = [*firsts[1:], len(records)]
+        parcels = [_pack(records[first:end], encodings) for first, end in zip(firsts, ends)]
         return pa.table([addresses[firsts], parcels], _PARCEL_SCHEMA)
 
     def deliver(self, parcels: DataFrame) -> GroupedData:
@@ -84,7 +89,7 @@ class Blocks:
 
     def _relay(self, arrivals: GroupedData, hop: int) -> DataFrame:
         def forward(parcels: pa.Table) -> pa.Table:
-            records = _unpack(parcels)
+            records = records_in(parcels)
             return self.post(records.drop_columns("to"), records["to"].to_numpy(), hop)
 
         return arrivals.applyInArrow(forward, PARCELS)
@@ -97,15 +102,16 @@ class Blocks:
 
 
 def records_in(parcels: pa.Table) -> pa.Table:
-    """All records of one or more delivered parcels, in no fixed order."""
-    return _unpack(parcels).drop_columns("to")
+    """All records of one or more parcels, in no fixed order."""
+    files = (pq.ParquetFile(pa.BufferReader(parcel.as_buffer())) for parcel in parcels["parcel"])
+    return pa.concat_tables(file.read(use_threads=False) for file in files)
 
 
 def columns_in(parcels: pa.Table, *names: str) -> list[np.ndarray]:
     """Integer columns of the records of any number of delivered parcels."""
     if not len(parcels):
         return [np.zeros(0, np.int64) for _ in names]
-    records = _unpack(parcels, list(names))
+    records = records_in(parcels)
     return [records[name].to_numpy() for name in names]
 
 
@@ -119,29 +125,24 @@ def _by_address(parcels: DataFrame, count: int) -> GroupedData:
     return parcels.repartitionById(count, "address").groupBy("address")
 
 
-def _encoding(column: pa.ChunkedArray) -> str:
+def _encoding(column: pa.ChunkedArray, parcels: int) -> str:
     """The Parquet encoding that suits a column: differences for integers that mostly ascend."""
     if not pa.types.is_integer(column.type):
         return "DELTA_LENGTH_BYTE_ARRAY"
     values = column.to_numpy()
-    descents = np.count_nonzero(values[1:] < values[:-1])
+    descents = np.count_nonzero(values[1:] < values[:-1]) - parcels
     return "DELTA_BINARY_PACKED" if 64 * descents <= len(values) else "BYTE_STREAM_SPLIT"
 
 
-def _pack(records: pa.Table) -> bytes:
+def _pack(records: pa.Table, encodings: dict[str, str]) -> bytes:
     sink = pa.BufferOutputStream()
     pq.write_table(
         records,
         sink,
         compression="zstd",
-        column_encoding={name: _encoding(records[name]) for name in records.column_names},
+        column_encoding=encodings,
         use_dictionary=False,
         write_statistics=False,
         store_schema=False,
     )
     return sink.getvalue().to_pybytes()
-
-
-def _unpack(parcels: pa.Table, names: list[str] | None = None) -> pa.Table:
-    files = (pq.ParquetFile(parcel.as_buffer()) for parcel in parcels["parcel"])
-    return pa.concat_tables(file.read(names, use_threads=False) for file in files)

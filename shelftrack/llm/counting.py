@@ -16,12 +16,31 @@ from shelftrack.llm.blocks import PARCELS, Blocks, columns_in, documents_in
 
 
 class Tally(NamedTuple):
-    """A block's distinct unsigned 64-bit keys, best in ascending order, and its count of each."""
+    """A block's distinct unsigned 64-bit hashes, best in ascending order, and its count of each."""
 
     keys: np.ndarray
     counts: np.ndarray
 
 
+def shortened(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Hashes with all but their leading ``bits`` cleared; cleared bits cost nothing to send."""
+    return hashes & np.uint64(2**64 - 2 ** max(0, 64 - bits))
+
+
+def post_tally(blocks: Blocks, tally: Tally, **columns: np.ndarray) -> pa.Table:
+    """Post each key, with its count and any further columns, to the block that owns its range."""
+    high = tally.keys >> 32
+    halves = {"high": high.astype(np.int32), "low": tally.keys.astype(np.int32)}
+    records = pa.table({**halves, "count": tally.counts.astype(np.int32), **columns})
+    return blocks.post(records, high * blocks.count >> 32)
+
+
+def tallies_in(parcels: pa.Table, *names: str) -> list[np.ndarray]:
+    """The keys, counts and further columns that ``post_tally`` sent."""
+    high, low, *others = columns_in(parcels, "high", "low", "count", *names)
+    return [high.astype(np.uint64) << 32 | low.view(np.uint32), *others]
+
+
 def counts_elsewhere(
     blocks: Blocks, corpus: GroupedData, tally: Callable[[pa.Table], Tally]
 ) -> GroupedData:
@@ -31,18 +50,12 @@ def counts_elsewhere(
     """
 
     def ask(block: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
-        keys, counts = tally(documents_in(parcels))
-        rest, to = np.divmod(keys, np.uint64(blocks.count))
-        questions = {
-            "key": rest.view(np.int64),
-            "count": counts.astype(np.int32),
-            "block": np.full(len(keys), block[0].as_py(), np.int32),
-            "slot": np.arange(len(keys), dtype=np.int32),
-        }
-        return blocks.post(pa.table(questions), to)
+        own = tally(documents_in(parcels))
+        slots = np.arange(len(own.keys), dtype=np.int32)
+        return post_tally(blocks, own, block=np.full_like(slots, block[0].as_py()), slot=slots)
 
     def answer(parcels: pa.Table) -> pa.Table:
-        keys, counts, senders, slots = columns_in(parcels, "key", "count", "block", "slot")
+        keys, counts, senders, slots = tallies_in(parcels, "block", "slot")
         _, ranks = distinct(keys)
         others = np.bincount(ranks, counts).astype(np.int64)[ranks] - counts
         shared = others > 0

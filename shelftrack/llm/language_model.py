@@ -23,9 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.llm import arrays
-from shelftrack.llm.blocks import PARCELS, Blocks, columns_in, documents_in
+from shelftrack.llm.blocks import PARCELS, Blocks, documents_in
 from shelftrack.llm.columns import arrow_schema, text_slices
-from shelftrack.llm.counting import Tally, corpus_counts, counts_elsewhere
+from shelftrack.llm.counting import (
+    Tally,
+    corpus_counts,
+    counts_elsewhere,
+    post_tally,
+    shortened,
+    tallies_in,
+)
 from shelftrack.llm.texts import Texts
 
 PRIORS = (2000.0, 2000.0)
@@ -37,7 +44,7 @@ _RESULT = (
 
 _END = np.uint64(0)
 _LANE_TOKENS = 128
-_SPARE_KEY_BITS = 18
+_LEAST_KEY_BITS, _SPARE_KEY_BITS = 48, 18
 
 
 class _Ngrams(NamedTuple):
@@ -119,7 +126,7 @@ def score_texts(
     trains = F.coalesce(F.lit(train), F.lit(False))
     blocks = blocks or Blocks.covering(docs)
     n_tokens, n_types = _tokens_and_types(docs.where(trains), blocks)
-    key_bits = min(64, max(48, blocks.corpus_bytes.bit_length() + _SPARE_KEY_BITS))
+    key_bits = max(_LEAST_KEY_BITS, blocks.corpus_bytes.bit_length() + _SPARE_KEY_BITS)
     schema = arrow_schema(_RESULT)
 
     def ngrams_of(documents: pa.Table) -> tuple[_Stream, list[_Ngrams], Tally]:
@@ -167,13 +174,11 @@ def _tokens_and_types(docs: DataFrame, blocks: Blocks) -> tuple[int, int]:
             found = [np.unique_counts(_stream(part).tokens[1:]) for part in parts]
             keys, counts = map(np.concatenate, zip(*found))
             firsts, ranks = arrays.distinct(keys)
-            rest, to = np.divmod(keys[firsts], np.uint64(blocks.count))
-            counts = np.bincount(ranks, counts).astype(np.int32)
-            records = pa.table({"key": rest.view(np.int64), "count": counts})
-            yield from blocks.post(records, to).to_batches()
+            tally = Tally(keys[firsts], np.bincount(ranks, counts))
+            yield from post_tally(blocks, tally).to_batches()
 
     def total(parcels: pa.Table) -> pa.Table:
-        keys, counts = columns_in(parcels, "key", "count")
+        keys, counts = tallies_in(parcels)
         types = np.count_nonzero(arrays.changes(np.sort(keys)))
         return pa.table({"tokens": [int(counts.sum())], "types": [int(types)]})
 
@@ -193,7 +198,7 @@ def _ngrams(stream: _Stream, trains: np.ndarray, order: int, key_bits: int) -> l
         ends = np.flatnonzero(longest >= length)
         if length > 1:
             hashes = arrays.scramble(np.roll(hashes, 1) * arrays.GOLDEN + stream.tokens + length)
-        keys = hashes[ends] >> (64 - key_bits if length > 1 else 0)
+        keys = shortened(hashes[ends], key_bits) if length > 1 else hashes
         firsts, found = arrays.distinct(keys)
         ranks = np.zeros(len(hashes), np.int32)
         ranks[ends] = found

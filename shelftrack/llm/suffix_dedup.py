@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from shelftrack.llm import arrays
 from shelftrack.llm.blocks import PARCELS, Blocks, columns_in, documents_in, records_in
 from shelftrack.llm.columns import arrow_schema
-from shelftrack.llm.counting import Tally, corpus_counts, counts_elsewhere
+from shelftrack.llm.counting import Tally, corpus_counts, counts_elsewhere, shortened
 from shelftrack.llm.texts import Texts
 
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
@@ -61,13 +61,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, blocks: Blocks | None = No
     blocks = blocks or Blocks.covering(docs)
     crowded = max(2, blocks.corpus_bytes // blocks.count // _BYTES_PER_CROWDED_RUN)
     # Shortened hashes can only overstate a count, and alike in all blocks.
-    dropped_bits = max(0, 64 - blocks.corpus_bytes.bit_length() - _SPARE_KEY_BITS)
+    key_bits = blocks.corpus_bytes.bit_length() + _SPARE_KEY_BITS
     schema = arrow_schema(_RESULT)
 
     def runs_of(documents: pa.Table) -> tuple[Texts, _Runs, Tally, np.ndarray]:
         texts = Texts.of(documents["text"].filter(documents["doc_id"].is_valid()))
         runs = _runs(texts, length)
-        keys = arrays.scramble(runs.anchors) >> dropped_bits
+        keys = shortened(arrays.scramble(runs.anchors), key_bits)
         firsts, slots = arrays.distinct(keys)
         return texts, runs, Tally(keys[firsts], np.bincount(slots)), slots
 
