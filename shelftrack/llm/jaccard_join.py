@@ -3,13 +3,15 @@
 With ``A`` the 0/1 matrix of documents by shingles, ``A @ A.T`` holds every overlap count. Bounds
 that follow from the set sizes discard almost all of that product without losing a link:
 
-1. A row is left out if too few of its shingles occur anywhere else. Equal rows become one.
+1. Equal rows become one, which is left out if too few of its shingles occur in any other.
 2. With columns ordered from rare to common, two linked rows share a column in their *prefixes*
-   (Bayardo et al., 2007). Rows that do so are gathered into blocks of bounded size.
-3. Only blocks that share a prefix column are multiplied. Such a *tile* accumulates exact overlaps,
-   and hands on a count of links and a spanning forest, never its pairs.
+   (Bayardo et al., 2007). Only blocks of rows that do so are multiplied; see ``tiling``.
+3. Such a *tile* accumulates exact overlaps, and hands on a count of links and a spanning forest,
+   never its pairs.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,9 +21,10 @@ from shelftrack.functions.numbers import or_zero
 from shelftrack.llm import arrays
 from shelftrack.llm.blocks import Blocks, documents_in
 from shelftrack.llm.columns import arrow_schema, private_name, stored
-from shelftrack.llm.counting import Tally, corpus_counts, counts_elsewhere
+from shelftrack.llm.counting import Tally, corpus_counts, counts_elsewhere, shortened
 from shelftrack.llm.sparse_product import overlap_counts, unite
 from shelftrack.llm.texts import Texts
+from shelftrack.llm.tiling import Tiling
 from shelftrack.operators.graph import connected_components
 from shelftrack.operators.joins import join_lookup
 
@@ -31,23 +34,32 @@ _ROWS = (
 )
 _FOREST = "row bigint, root bigint, links bigint"
 
-_CELLS_PER_ROW = 512
 _SPARE_KEY_BITS = 6
 
 
+class _Cells(NamedTuple):
+    """A block's part of the matrix, in compressed sparse rows."""
+
+    shingles: np.ndarray  # distinct hashes, ascending
+    columns: np.ndarray  # the shingle of each cell
+    offsets: np.ndarray  # where each document's cells start
+
+
 def jaccard_join(
     docs: DataFrame,
     shingle_words: int = 5,
     percent: int = 80,
-    tile_rows: int = 1024,
+    tile_rows: int = 512,
     blocks: Blocks | None = None,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     A set holds a text's distinct runs of ``shingle_words`` words, with A to Z in lower case, as
     64-bit hashes. A shorter text is one shingle. Each input row gives ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id that links reach, its own included), ``n_links`` (the other
-    rows that it links to) and ``text_hash``, which tells rows with one id apart.
+    rows that it links to) and ``text_hash``, which tells rows with one id apart. Without
+    ``count_links`` there is no ``n_links``, and large loose families of near copies cost far less.
 
     A null or wordless text has an empty set and no link. A row without an id has no link and no
     component. Repeated rows link to each other. Other columns are ignored, and an empty table
@@ -56,16 +68,14 @@ def jaccard_join(
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     rows = stored(_incidence(docs, shingle_words, percent, blocks or Blocks.covering(docs)))
-    sets = stored(
-        rows.where(F.col("fingerprint").isNotNull())
-        .groupBy("fingerprint")
-        .agg(F.min("row").alias("row"), F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    )
-    matrix = rows.where(F.size("columns") > 0).join(sets.select("row", "copies"), "row")
-    prefixes = stored(_prefixes(matrix, percent))
-    members = stored(_row_blocks(prefixes, tile_rows))
-    visits = join_lookup(members, _tiles(prefixes, members, tile_rows), ["block"])
-    forest = stored(_multiply(matrix.join(visits, "row"), percent, tile_rows))
+    alone = F.col("fingerprint").isNull()
+    equal = rows.where(~alone).groupBy("fingerprint")
+    copies = F.count("*").alias("copies")
+    sets = stored(equal.agg(F.min("row").alias("row"), F.min("doc_id").alias("first"), copies))
+    matrix = rows.where(F.size("columns") > 0).select("row", "size", "columns")
+    tiling = Tiling(percent, tile_rows, count_links)
+    tiles, cores = tiling.plan(matrix, sets.select("row", "copies"))
+    forest = stored(_multiply(tiles, percent, tile_rows).union(cores))
 
     links = forest.groupBy("row").agg(F.sum("links").alias("links"))
     roots = connected_components(forest.select("row", "root")).withColumnRenamed("node", "row")
@@ -76,13 +86,12 @@ def jaccard_join(
 
     def result(component_id: str, n_links: Column) -> list:
         size, component = F.col("size").alias("n_shingles"), F.col(component_id)
-        return ["doc_id", size, component.alias("component_id"), n_links, "text_hash"]
+        counted = [n_links.alias("n_links")] if count_links else []
+        return ["doc_id", size, component.alias("component_id"), *counted, "text_hash"]
 
-    alone = F.col("fingerprint").isNull()
-    n_links = (or_zero("links") + F.col("copies") - 1).alias("n_links")
     classed = join_lookup(rows.where(~alone), classes, ["fingerprint"])
-    unlinked = rows.where(alone).select(result("doc_id", F.lit(0)))
-    return classed.select(result("component_id", n_links)).union(unlinked)
+    linked = classed.select(result("component_id", or_zero("links") + F.col("copies") - 1))
+    return linked.union(rows.where(alone).select(result("doc_id", F.lit(0))))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -92,7 +101,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     so stay.
     """
     key = private_name()
-    joined = jaccard_join(docs, shingle_words, percent)
+    joined = jaccard_join(docs, shingle_words, percent, count_links=False)
     firsts = joined.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     own = F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")
     different = docs.withColumn(key, F.struct(*own)).dropDuplicates([key])
@@ -100,8 +109,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return different.join(wanted, key, "left_semi").drop(key)
 
 
-def _shingle_cells(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct shingles, ascending, and the (text, shingle) cells that are 1."""
+def _cells(column: pa.ChunkedArray, width: int) -> _Cells:
     texts = Texts.of(column).lower()
     words = texts.words()
     # Zeros after each text fill up the one shingle of a short text.
@@ -113,144 +121,76 @@ def _shingle_cells(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.
     lengths = np.diff(words.offsets)
     counts = np.maximum(lengths - width + 1, lengths > 0)
     hashes = hashes[arrays.ranges(words.offsets[:-1] + width * np.arange(len(texts)), counts)]
+    hashes = arrays.scramble(hashes)
     firsts, ranks = arrays.distinct(hashes)
     cells = np.sort(np.repeat(np.arange(len(texts)) << 32, counts) | ranks)
     cells = cells[arrays.changes(cells)]
-    return hashes[firsts], cells >> 32, cells & 0xFFFFFFFF
+    offsets = np.searchsorted(cells, np.arange(len(texts) + 1) << 32)
+    return _Cells(hashes[firsts], cells.astype(np.int32), offsets)
+
+
+def _tally(cells: _Cells, key_bits: int) -> tuple[Tally, np.ndarray]:
+    """A block's shingles and then its whole sets, and the slot of each cell and then of each set.
+
+    Shingles go under shortened hashes. That can only overstate a frequency, and alike in all
+    rows, so no link is lost.
+    """
+    keys = shortened(cells.shingles, key_bits)
+    new = arrays.changes(keys)
+    sets = arrays.piece_sums(cells.shingles[cells.columns], cells.offsets)
+    firsts, ranks = arrays.distinct(sets)
+    slots = np.concatenate([(np.cumsum(new) - 1)[cells.columns], ranks + np.count_nonzero(new)])
+    return Tally(np.concatenate([keys[new], sets[firsts]]), np.bincount(slots)), slots
 
 
 def _incidence(docs: DataFrame, width: int, percent: int, blocks: Blocks) -> DataFrame:
     """One row of the matrix per document: its size, and its shared columns from rare to common.
 
-    A row that cannot link has no ``fingerprint`` and no columns. Frequencies are counted under
-    shortened hashes. That can only overstate them, and alike in all rows, so no link is lost.
+    A row that can link to nothing but its equals has no columns, and without equals no
+    ``fingerprint`` either.
     """
-    dropped_bits = max(0, 64 - blocks.corpus_bytes.bit_length() - _SPARE_KEY_BITS)
+    key_bits = blocks.corpus_bytes.bit_length() + _SPARE_KEY_BITS
     schema = arrow_schema(_ROWS)
 
-    def tally_of(shingles: np.ndarray, cells: np.ndarray) -> tuple[Tally, np.ndarray]:
-        keys = shingles >> dropped_bits
-        new = arrays.changes(keys)
-        slots = (np.cumsum(new, dtype=np.int32) - 1)[cells]
-        return Tally(keys[new], np.bincount(slots)), slots
-
-    def tally(documents: pa.Table) -> Tally:
-        shingles, _, cells = _shingle_cells(documents["text"], width)
-        return tally_of(shingles, cells)[0]
+    def tally_of(documents: pa.Table) -> Tally:
+        return _tally(_cells(documents["text"], width), key_bits)[0]
 
     def as_rows(block: tuple[pa.Scalar, ...], parcels: pa.Table, answers: pa.Table) -> pa.Table:
         documents = documents_in(parcels)
-        shingles, owners, cells = _shingle_cells(documents["text"], width)
-        counted, slots = tally_of(shingles, cells)
-        frequencies = corpus_counts(counted, answers)[slots]
-        sizes = np.bincount(owners, minlength=len(documents))
-        shared = np.bincount(owners[frequencies > 1], minlength=len(documents))
-        can_link = (shared > 0) & (100 * shared >= percent * sizes)
-        can_link &= documents["doc_id"].is_valid().to_numpy()
-
-        kept = np.flatnonzero((frequencies > 1) & can_link[owners])
-        columns = shingles[cells[kept[np.lexsort([frequencies[kept], owners[kept]])]]]
+        cells = _cells(documents["text"], width)
+        tally, slots = _tally(cells, key_bits)
+        frequencies, copies = np.split(corpus_counts(tally, answers)[slots], [len(cells.columns)])
+        sizes, owners = np.diff(cells.offsets), arrays.owners_of(cells.offsets)
+        is_shared = frequencies > copies[owners]
+        shared = arrays.piece_sums(is_shared, cells.offsets)
+        usable = (sizes > 0) & documents["doc_id"].is_valid().to_numpy()
+        can_link = usable & (100 * shared >= percent * sizes)
+
+        shingles, kept = cells.shingles[cells.columns], np.flatnonzero(is_shared & can_link[owners])
+        columns = shingles[kept[np.lexsort([frequencies[kept], owners[kept]])]]
         offsets = arrays.offsets_of(shared * can_link)
         numbers = (block[0].as_py() << 32) + np.arange(len(documents), dtype=np.uint64)
-        numbers = arrays.scramble(numbers + 1)
-        # A row with a shingle of its own equals no other row.
-        own = np.where(shared < sizes, numbers, 0)
-        sums = [arrays.piece_sums(arrays.scramble(columns + salt), offsets) for salt in (0, 1)]
-        halves = [(half + own).view(np.int64) for half in sums]
+        halves = [
+            arrays.piece_sums(it.view(np.int64), cells.offsets)
+            for it in (shingles, arrays.scramble(shingles))
+        ]
+        alone = pa.array(~(can_link | (usable & (copies > 1))))
         found = {
             "doc_id": documents["doc_id"],
             "text_hash": documents["text_hash"],
-            "row": numbers.view(np.int64),
+            "row": arrays.scramble(numbers).view(np.int64),
             "size": sizes,
-            "fingerprint": pa.StructArray.from_arrays(
-                halves, ["high", "low"], mask=pa.array(~can_link)
-            ),
+            "fingerprint": pa.StructArray.from_arrays(halves, ["high", "low"], mask=alone),
             "columns": pa.ListArray.from_arrays(offsets, columns.view(np.int64)),
         }
         return pa.table(found, schema)
 
     corpus = blocks.split(docs, F.xxhash64("text").alias("text_hash"))
-    return corpus.cogroup(counts_elsewhere(blocks, corpus, tally)).applyInArrow(as_rows, _ROWS)
+    return corpus.cogroup(counts_elsewhere(blocks, corpus, tally_of)).applyInArrow(as_rows, _ROWS)
 
 
-def _prefixes(matrix: DataFrame, percent: int) -> DataFrame:
-    """Each row's ``prefix``, and how much of it is its ``head``.
-
-    A row shares a column of its prefix with every row that it links to, and one of its head with
-    every such row of at least its own size.
-    """
-    size, shared = F.col("size"), F.size("columns")
-    least_overlap = F.ceil(size * percent / 100)
-    least_with_larger = F.ceil(size * 2 * percent / (100 + percent))
-    return matrix.select(
-        "row",
-        F.greatest(shared, F.lit(_CELLS_PER_ROW)).alias("weight"),
-        F.slice("columns", F.lit(1), (shared - least_overlap + 1).cast("int")).alias("prefix"),
-        (shared - least_with_larger + 1).alias("head"),
-    )
-
-
-def _prefix_cells(prefixes: DataFrame, *kept: str) -> DataFrame:
-    cells = prefixes.select(*kept, "head", F.posexplode("prefix").alias("position", "column"))
-    return cells.select(*kept, "column", (F.col("position") < F.col("head")).alias("in_head"))
-
-
-def _share(rows: DataFrame, group: list[str], item: str, tile_rows: int) -> DataFrame:
-    """Add ``share``, which deals the items of each group into as many parts as its weight needs."""
-    parts = F.ceil(F.sum("weight") / (tile_rows * _CELLS_PER_ROW)).alias("parts")
-    sized = join_lookup(rows, rows.groupBy(group).agg(parts), group)
-    return sized.withColumn("share", F.pmod(F.xxhash64(item), F.col("parts")))
-
-
-def _row_blocks(prefixes: DataFrame, tile_rows: int) -> DataFrame:
-    """The ``block`` of each row that shares a prefix column with another.
-
-    A row follows the lowest row that it meets, which keeps a family of near copies together. Rows
-    that meet others only outside their own heads cannot link among themselves, and are kept apart.
-    """
-    cells = _prefix_cells(prefixes, "row", "weight")
-    meets = ((F.count("*") > 1) & F.max("in_head")).alias("meets")
-    columns = cells.groupBy("column").agg(F.min("row").alias("leader"), meets).where("meets")
-    followers = (
-        join_lookup(cells, columns, ["column"])
-        .groupBy("row", "weight")
-        .agg(F.min("leader").alias("leader"), F.max("in_head").alias("in_head"))
-    )
-    shared = _share(stored(followers), ["leader", "in_head"], "row", tile_rows)
-    return shared.select("row", "weight", F.xxhash64("leader", "in_head", "share").alias("block"))
-
-
-def _tiles(prefixes: DataFrame, members: DataFrame, tile_rows: int) -> DataFrame:
-    """The tiles, named by ``host`` and ``share``, to which each ``block`` must go.
-
-    Of two blocks that share a prefix column the lighter visits the heavier, and the guests of one
-    host are dealt over tiles of bounded weight. ``is_guest`` also marks a host that meets itself.
-    """
-    weights = members.groupBy("block").agg(F.sum("weight").alias("weight"))
-    placed = prefixes.drop("weight").join(members.drop("weight").join(weights, "block"), "row")
-    cells = (
-        _prefix_cells(placed, "weight", "block")
-        .groupBy("column", F.struct("weight", "block").alias("side"))
-        .agg(F.max("in_head").alias("in_head"))
-    )
-    pairs = stored(
-        cells.toDF("column", "guest", "guest_head")
-        .join(cells.toDF("column", "host", "host_head"), "column")
-        .where((F.col("guest") <= F.col("host")) & (F.col("guest_head") | F.col("host_head")))
-        .select("guest.*", F.col("host.block").alias("host"))
-        .distinct()
-    )
-    both = F.posexplode(F.array("host", "block")).alias("role", "block")
-    return (
-        _share(pairs, ["host"], "block", tile_rows)
-        .select("host", "share", both)
-        .groupBy("host", "share", "block")
-        .agg(F.max(F.col("role") > 0).alias("is_guest"))
-    )
-
-
-def _multiply(visits: DataFrame, percent: int, tile_rows: int) -> DataFrame:
-    """For each tile and linked row: its number of ``links`` there, and a ``root`` that it reaches."""
+def _multiply(tiles: DataFrame, percent: int, tile_rows: int) -> DataFrame:
+    """For each tile and linked row: its number of ``links`` there, and a ``root`` it reaches."""
 
     def multiply(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("row")
@@ -270,6 +210,4 @@ def _multiply(visits: DataFrame, percent: int, tile_rows: int) -> DataFrame:
             unite(roots, some[left], hosts[right])
         return pa.table({"row": rows, "root": rows[roots], "links": links}).filter(links > 0)
 
-    is_host = (F.col("block") == F.col("host")).alias("is_host")
-    tiles = visits.select("host", "share", "row", "size", "copies", "columns", "is_guest", is_host)
     return tiles.groupBy("host", "share").applyInArrow(multiply, _FOREST)

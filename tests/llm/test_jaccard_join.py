@@ -1,10 +1,13 @@
 """The blocked matrix product, against comparing all pairs."""
 
 import random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from shelftrack.llm import jaccard_join as joining
 from shelftrack.llm import queries
 from shelftrack.llm.blocks import Blocks
 from shelftrack.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -31,16 +34,29 @@ def test_dense_and_sparse_columns_add_up():
     assert overlaps.tolist() == [[len(one & other) for other in right] for one in left]
 
 
-@pytest.mark.parametrize(("width", "percent", "tile_rows"), [(5, 80, 8), (2, 55, 1024)])
-def test_families_chains_and_odd_rows_match_all_pairs(spark, width, percent, tile_rows):
+@pytest.mark.parametrize(
+    ("width", "percent", "tile_rows", "counted"),
+    [(5, 80, 8, True), (5, 80, 8, False), (2, 55, 512, True)],
+)
+def test_families_chains_and_odd_rows_match_all_pairs(spark, width, percent, tile_rows, counted):
     texts = [edited(prose(at % 6, 60 + 20 * (at % 6)), at, at % 5) for at in range(240)]
     sliding = prose(99, 400).split()
     texts += [" ".join(sliding[at : at + 100]) for at in range(0, 300, 8)]
     texts += [f"{prose(77, 100)} {prose(at, at % 30)}" for at in range(100, 160)]
     rows = with_odd_rows([*texts, texts[7].upper(), "two words", "two words more"])
     docs = with_clashes(documents(spark, rows), "text_hash", "component_id")
-    found = jaccard_join(docs, width, percent, tile_rows, Blocks(3, 2**8))
-    assert_rows(found.drop("text_hash"), similarity_groups(rows, width, percent))
+    found = jaccard_join(docs, width, percent, tile_rows, Blocks(3, 2**8), counted)
+    expected = [row if counted else row[:3] for row in similarity_groups(rows, width, percent)]
+    assert_rows(found.drop("text_hash"), expected)
+
+
+def test_a_flood_of_near_copies_is_counted_without_multiplying_it(spark):
+    text = F.concat_ws(" ", F.lit(prose(1, 80)), F.col("id") % 50, "id")
+    flood = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    with patch.object(joining, "_multiply", wraps=joining._multiply) as multiply:
+        found = jaccard_join(flood).groupBy("component_id", "n_links").count()
+    assert tuples(found) == [(0, 29_999, 30_000)]
+    assert multiply.call_args.args[0].isEmpty()
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
