@@ -24,11 +24,13 @@ PARCELS = "address int, parcel binary"
 _PARCEL_SCHEMA = pa.schema({"address": pa.int32(), "parcel": pa.binary()})
 _SMALLEST_BLOCK = 2**17
 _ROW_BYTES = 16
+# Beyond so many tasks in a stage, a task works through up to so many blocks in turn.
+_MANY_TASKS, _BLOCKS_PER_TASK = 50_000, 32
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """A division of a corpus of ``corpus_bytes`` into ``count`` blocks, one task each.
+    """A division of a corpus of ``corpus_bytes`` into ``count`` blocks that each fit in memory.
 
     A task fills at most ``fan_out`` parcels, so parcels stay large at any corpus size. With more
     blocks than that, records reach their block through further shuffles, one digit of its number
@@ -122,7 +124,8 @@ def documents_in(parcels: pa.Table) -> pa.Table:
 
 
 def _by_address(parcels: DataFrame, count: int) -> GroupedData:
-    return parcels.repartitionById(count, "address").groupBy("address")
+    tasks = min(count, max(_MANY_TASKS, count // _BLOCKS_PER_TASK))
+    return parcels.repartitionById(tasks, "address").groupBy("address")
 
 
 def _encoding(column: pa.ChunkedArray, parcels: int) -> str:

@@ -1,4 +1,4 @@
-"""Word splitting, block shuffles and corpus-wide counts."""
+"""Word splitting, span merging and block shuffles."""
 
 from collections import Counter
 
@@ -36,7 +36,8 @@ def test_merged_spans_are_maximal(spans):
     assert (firsts[1:] > ends[:-1]).all()
 
 
-def test_relays_deliver_the_same_even_blocks_as_one_shuffle(spark):
+def test_relays_deliver_the_same_even_blocks_as_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr("shelftrack.llm.blocks._MANY_TASKS", 4)
     docs = documents(spark, [(number, "one text") for number in range(1100)]).repartition(4)
 
     def listed(block: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
