@@ -5,6 +5,7 @@ All but the last return the columns that they were given. Nulls, empty texts, re
 empty tables fare as each stage's operator states, and further columns pass through untouched.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from shelftrack.llm.mixing import mixed_texts, plan_mix
 from shelftrack.llm.packing import pack_documents
 from shelftrack.llm.queries import read_corpus_table, rotating_weight
 from shelftrack.llm.tokenizer import Tokenizer
+from shelftrack.session import build_session
 
 _OWN_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -76,3 +78,11 @@ def _with_new_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame])
     if "n_chars" in docs.columns:
         return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the packed sequences")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
