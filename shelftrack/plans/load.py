@@ -134,7 +134,7 @@ def _backfill_date(
     warehouse: Warehouse, listings: DataFrame, day: date, order: Sequence[str]
 ) -> DataFrame:
     log.info("Backfilling %s", day)
-    rows = listings.where(F.col("crawl_date") == day)
+    rows = listings.where(F.col("crawl_date") == day).drop("run_at")
     return load_batch(warehouse, rows, order=order, label=f"{_BACKFILL}{uuid4().hex}")
 
 
