@@ -1,0 +1,35 @@
+"""Drop copies from a stream without keeping any state that grows with its age."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelftrack.functions.dates import time_slot
+from shelftrack.sources.scratch import materialize
+from shelftrack.sources.store import StoredTable
+
+
+class Arrivals:
+    """The ids that a job has processed, stored by slot of their ``fetched_at``.
+
+    Copies share their fetch time, so a batch looks only at its own slots, however late it comes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, id_column: str, slot_seconds: int):
+        self._id = id_column
+        self._slot_seconds = slot_seconds
+        self._seen = StoredTable(spark, path, {id_column: "bigint", "slot": "bigint"}, "slot")
+
+    @contextmanager
+    def new_rows(self, batch: DataFrame, label: str) -> Iterator[DataFrame]:
+        """One row for each id of a batch that is new.
+
+        The ids are recorded when the block ends, so a batch that failed finds them new again.
+        """
+        slotted = batch.withColumn("slot", time_slot("fetched_at", self._slot_seconds))
+        seen = self._seen.read_partitions(slotted.agg(F.collect_set("slot")).first()[0])
+        new = materialize(slotted.dropDuplicates([self._id]).join(seen, self._id, "left_anti"))
+        yield new.drop("slot")
+        self._seen.append(new, label)

@@ -11,8 +11,8 @@ from shelftrack.plans.load import STALE, load_batch, recover
 from shelftrack.schemas import CATALOG, FROZEN_COLUMNS, LISTINGS, PRODUCT_KEY, REFRESHED_COLUMNS
 from shelftrack.sources.frames import stack
 from shelftrack.sources.keyed import KeyedTable
-from shelftrack.sources.store import StoredTable
 from shelftrack.sources.warehouse import Warehouse
+from shelftrack.streaming.arrivals import Arrivals
 from shelftrack.streaming.job import StreamJob
 
 _LIVE_CATALOG = {
@@ -36,7 +36,6 @@ _HOURLY_VOLUME = {
     "price_sum": "decimal(38,0)",
     "day": "date",
 }
-_COUNTED = {"listing_id": "bigint", "hour": "bigint"}
 
 
 class IncrementalLoad(StreamJob):
@@ -100,7 +99,7 @@ class HourlyVolume(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counted = StoredTable(spark, f"{folder}/counted", _COUNTED, "hour")
+        self._arrivals = Arrivals(spark, f"{folder}/arrivals", "listing_id", HOUR)
         self._hours = KeyedTable(spark, f"{folder}/hours", _HOURLY_VOLUME, _HOURLY_KEY, "day")
 
     def plan(self, listings: DataFrame) -> DataFrame:
@@ -108,7 +107,7 @@ class HourlyVolume(StreamJob):
         price = F.when(is_priced, F.col("price"))
         return listings.select(
             "listing_id",
-            time_slot("fetched_at", HOUR).alias("hour"),
+            "fetched_at",
             utc_hour("fetched_at").alias("hour_start"),
             "source",
             "category",
@@ -122,23 +121,14 @@ class HourlyVolume(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        hours, days = batch.agg(F.collect_set("hour"), F.collect_set("day")).first()
-        counted = self._counted.read_partitions(hours)
-        new = batch.dropDuplicates(["listing_id"]).join(counted, "listing_id", "left_anti")
-        stored = self._hours.read(days).where(time_slot("hour_start", HOUR).isin(hours))
+        hour = time_slot("hour_start", HOUR)
+        hours, days = batch.agg(F.collect_set(hour), F.collect_set("day")).first()
+        stored = self._hours.read(days).where(hour.isin(hours))
         sums = ("listing_count", "late_count", "price_count", "price_sum")
-        revised = (
-            stack(new, stored)
-            .groupBy(*_HOURLY_KEY, "day")
-            .agg(
-                F.min("min_price").alias("min_price"),
-                F.max("max_price").alias("max_price"),
-                *[F.sum(name).alias(name) for name in sums],
-            )
-        )
-        # The ids go last, so that a replayed batch still finds its listings new.
-        self._hours.apply(revised, label)
-        self._counted.append(new, label)
+        totals = [F.sum(name).alias(name) for name in sums]
+        totals += [F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")]
+        with self._arrivals.new_rows(batch, label) as new:
+            self._hours.apply(stack(new, stored).groupBy(*_HOURLY_KEY, "day").agg(*totals), label)
 
     def read(self) -> DataFrame:
         """One row per hour, source and category."""

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelftrack.functions.dates import MINUTE, later_by_over, time_slot, utc_date
+from shelftrack.functions.dates import DAY, MINUTE, later_by_over, time_slot, utc_date
 from shelftrack.operators.cleaning import clean_api_records
 from shelftrack.operators.fetches import fetch_failed
 from shelftrack.operators.json_feed import json_field_project, json_listing_scan, parse_responses
@@ -14,6 +14,7 @@ from shelftrack.schemas import API_PAGES
 from shelftrack.sources.frames import stack
 from shelftrack.sources.keyed import DELETED, KeyedTable
 from shelftrack.sources.store import StoredTable
+from shelftrack.streaming.arrivals import Arrivals
 from shelftrack.streaming.job import StreamJob
 
 _LISTINGS = {
@@ -54,6 +55,7 @@ class JsonListings(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tag_rules: DataFrame | None = None):
         super().__init__(spark, folder)
         self._tag_rules = tag_rules
+        self._arrivals = Arrivals(spark, f"{folder}/arrivals", "fetch_id", DAY)
         self._listings = StoredTable(spark, f"{folder}/listings", _LISTINGS)
         self.quarantine = StoredTable(spark, f"{folder}/rejected", _BAD_RESPONSES)
 
@@ -61,13 +63,14 @@ class JsonListings(StreamJob):
         # Parsing comes first, so that only the bodies of bad responses are shuffled.
         parsed = parse_responses(api_pages.withColumn("raw_body", F.col("body")))
         bad_body = F.when(F.col("problem").isNotNull(), F.col("raw_body"))
-        return parsed.withColumn("body", bad_body).drop("raw_body").dropDuplicates(["fetch_id"])
+        return parsed.withColumn("body", bad_body).drop("raw_body")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        items = json_listing_scan(batch, ["fetch_id", "search_query", "fetched_at"])
-        listings = tag_brand_category(clean_api_records(json_field_project(items)), self._tag_rules)
-        self._listings.append(listings, label)
-        self.quarantine.append(batch.where(F.col("problem").isNotNull()), label)
+        with self._arrivals.new_rows(batch, label) as new:
+            items = json_listing_scan(new, ["fetch_id", "search_query", "fetched_at"])
+            cleaned = clean_api_records(json_field_project(items))
+            self._listings.append(tag_brand_category(cleaned, self._tag_rules), label)
+            self.quarantine.append(new.where(F.col("problem").isNotNull()), label)
 
     def read(self) -> DataFrame:
         """One row per item of every usable fetch."""
@@ -84,34 +87,38 @@ class CrawlPasses(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self._arrivals = Arrivals(spark, f"{folder}/arrivals", "fetch_id", DAY)
         self._passes = KeyedTable(spark, f"{folder}/passes", _PASSES, _PASS_KEY, "ended_on")
 
     def plan(self, api_pages: DataFrame) -> DataFrame:
-        fetches = api_pages.select(
+        return api_pages.select(
             "fetch_id", "search_query", "page", "fetched_at", fetch_failed().alias("failed")
         )
-        return fetches.dropDuplicates(["fetch_id"])
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        minute = time_slot("fetched_at", _PASS_GAP).alias("minute")
-        minutes = batch.groupBy("search_query", minute).agg(
-            F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("ended_at"),
-            F.count("*").alias("fetches"),
-            F.count_if("failed").alias("failed"),
-            F.max("page").alias("last_page"),
-        )
         eve = batch.agg(utc_date(F.min("fetched_at"))).first()[0] - timedelta(days=1)
         days = [day for day in self._passes.partitions() if day >= str(eve)]
-        stored = self._passes.read(days, lambda it: it.join(minutes, "search_query", "left_semi"))
-        pieces = stack(stored.withColumn("stored", F.lit(True)), minutes)
-        self._passes.apply(_merge_passes(pieces), label)
+        terms = batch.select("search_query").distinct()
+        stored = self._passes.read(days, lambda passes: passes.join(terms, "search_query"))
+        with self._arrivals.new_rows(batch, label) as new:
+            pieces = stack(stored.withColumn("stored", F.lit(True)), _by_minute(new))
+            self._passes.apply(_merge_passes(pieces), label)
 
     def read(self) -> DataFrame:
         """One row per pass, the latest ones included."""
         return self._passes.read().drop("ended_on")
 
 
+def _by_minute(fetches: DataFrame) -> DataFrame:
+    return fetches.groupBy("search_query", time_slot("fetched_at", _PASS_GAP).alias("minute")).agg(
+        F.min("fetched_at").alias("started_at"),
+        F.max("fetched_at").alias("ended_at"),
+        F.count("*").alias("fetches"),
+        F.count_if("failed").alias("failed"),
+        F.max("page").alias("last_page"),
+    )
+
+
 def _merge_passes(pieces: DataFrame) -> DataFrame:
     """The passes that time spans merge into, and deletions of the stored ones that they replace."""
     by_start = Window.partitionBy("search_query").orderBy("started_at", "ended_at")

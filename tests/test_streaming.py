@@ -206,7 +206,8 @@ def unreadable(folder, spared):
 
 
 def partitions_of(instant):
-    return [f"day={instant.date()}/", f"hour={int(instant.timestamp()) // 3600}/"]
+    """The endings of the folder names for an instant's day and hour."""
+    return [f"={instant.date()}/", f"={int(instant.timestamp()) // 3600}/"]
 
 
 def test_a_late_listing_reads_only_its_own_hour(deliver, tmp_path):
