@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The JVM does not compile longer methods, so longer generated code is split up instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load has over 100 generated classes, so the default cache would compile each one every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark drop the checkpoint of a stream batch once the batch is done.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each expression slows down building the larger plans.
