@@ -24,7 +24,7 @@ class Limits:
 
     # A line goes if more documents of its host have it than both of the first two limits allow,
     # or than the third does.
-    line_documents: int = 10
+    line_documents: int = 5
     line_share: float = 0.005
     line_documents_anyway: int = 1000
     # The text as given must have so many words, and at most this percentage in repeated phrases.
