@@ -4,6 +4,7 @@ A word or word pair is *telling* if its products' prices differ clearly from the
 keeps "tempered glass" and "20000mAh" and drops colours and slogans. Products are first grouped by
 their most telling term. Groups that use the same telling terms more than chance would have it,
 such as two names for one thing, are merged. Finally all of a title's terms vote for its segment.
+A Vietnamese title opens with the kind of thing on offer, so the commonest opening names a segment.
 """
 
 import numpy as np
@@ -19,6 +20,7 @@ from shelftrack.sources.scratch import materialize
 
 UNSEGMENTED = "other"
 
+_BRACKETED_SLOGAN = r"\[[^\[\]]*\]|\([^()]*\)"
 _PRICE_BANDS = 8
 # The log-likelihood ratio of a telling term's price bands: in all, and for each of its products.
 _MIN_EVIDENCE, _MIN_DIVERGENCE = 8.0, 0.25
@@ -80,7 +82,7 @@ def _merge_groups(profiles: DataFrame) -> list[tuple[str, str]]:
 def assign_segments(
     catalog: DataFrame, category: str = OTHER_CATEGORY, max_segments: int = 256
 ) -> DataFrame:
-    """The products of a category, each with its ``segment``, named by its most typical term.
+    """The products of a category, each with its ``segment``.
 
     Merging starts from the ``max_segments`` largest groups; every product then votes, whatever its
     group was. A title that shares no telling term with any segment is ``other``.
@@ -100,21 +102,26 @@ def assign_segments(
     profiles = materialize(_with_share(uses.join(members, "id").groupBy("term", "group").count()))
     layout = {"group": "string", "segment": "string"}
     merged = F.broadcast(literal_table(catalog.sparkSession, _merge_groups(profiles), layout))
-    totals = [F.sum(name).alias(name) for name in ("count", "share")]
-    leanings = profiles.join(merged, "group").groupBy("term", "segment").agg(*totals)
-
-    # A word pair makes a better name than a word that is as typical.
-    fitness = F.col("count") * F.col("share") ** 2 * F.size(F.split("term", " "))
-    name = F.max_by("term", F.struct(F.round(fitness, 6), "term")).alias("label")
-    names = F.broadcast(leanings.groupBy("segment").agg(name))
-    chosen = (
-        uses.join(materialize(leanings.join(names, "segment")), "term")
-        .groupBy("id", "label")
-        .agg(F.round(F.sum("share"), 6).alias("votes"))
+    share = F.sum("share").alias("share")
+    leanings = profiles.join(merged, "group").groupBy("term", "segment").agg(share)
+    chosen = materialize(
+        uses.join(leanings, "term")
+        .groupBy("id", "segment")
+        .agg(share)
         .groupBy("id")
-        .agg(F.max_by("label", F.struct("votes", "label")).alias("segment"))
+        .agg(F.max_by("segment", F.struct(F.round("share", 6), "segment")).alias("segment"))
     )
-    return products.drop("terms").join(chosen, "id", "left").fillna({"segment": UNSEGMENTED})
+    named = chosen.join(F.broadcast(_names(products.join(chosen, "id"))), "segment")
+    labels = named.select("id", F.col("opening").alias("segment"))
+    return products.drop("terms").join(labels, "id", "left").fillna({"segment": UNSEGMENTED})
+
+
+def _names(products: DataFrame) -> DataFrame:
+    """Each segment's commonest ``opening`` of two words. Segments of one name become one."""
+    words = title_words(F.regexp_replace("name", _BRACKETED_SLOGAN, " "))
+    opening = F.array_join(F.slice(words, 1, 2), " ").alias("opening")
+    commonest = F.max_by("opening", F.struct("count", "opening")).alias("opening")
+    return products.groupBy("segment", opening).count().groupBy("segment").agg(commonest)
 
 
 def title_segments(
