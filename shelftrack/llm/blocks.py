@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelftrack.llm.arrays import changes
+from shelftrack.llm.columns import limit_arrow_batches
 
 BLOCK_BYTES = 5 * 2**20
 PARCELS = "address int, parcel binary"
@@ -61,6 +62,7 @@ class Blocks:
                 records = pa.table(batch).drop_columns("to")
                 yield from self.post(records, batch["to"].to_numpy()).to_batches()
 
+        limit_arrow_batches()
         rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *numbers)
         to = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(self.count))
         return self.deliver(rows.withColumn("to", to).mapInArrow(post_documents, PARCELS))
@@ -105,6 +107,8 @@ class Blocks:
 
 def records_in(parcels: pa.Table) -> pa.Table:
     """All records of one or more parcels, in no fixed order."""
+    # Workers are reused, and numpy cannot use the memory that Arrow has kept from earlier tasks.
+    pa.default_memory_pool().release_unused()
     files = (pq.ParquetFile(pa.BufferReader(parcel.as_buffer())) for parcel in parcels["parcel"])
     return pa.concat_tables(file.read(use_threads=False) for file in files)
 

@@ -26,7 +26,7 @@ def pack_documents(
     docs: DataFrame,
     tokenizer: Tokenizer,
     length: int = 2048,
-    shard_bytes: int = 12 * 2**20,
+    shard_bytes: int = 6 * 2**20,
     seed: int = 0,
 ) -> DataFrame:
     """Tokenise every whole text, and pack the ids into rows of ``length`` without losing any.
