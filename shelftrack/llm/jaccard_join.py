@@ -103,9 +103,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     key = private_name()
     joined = jaccard_join(docs, shingle_words, percent, count_links=False)
     firsts = joined.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    own = F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    different = docs.withColumn(key, F.struct(*own)).dropDuplicates([key])
-    wanted = firsts.select(F.struct("doc_id", "text_hash").alias(key))
+    own = F.concat_ws(":", F.xxhash64("text"), "doc_id")
+    different = docs.withColumn(key, own).dropDuplicates([key])
+    wanted = firsts.select(F.concat_ws(":", "text_hash", "doc_id").alias(key))
     return different.join(wanted, key, "left_semi").drop(key)
 
 
