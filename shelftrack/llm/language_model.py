@@ -52,7 +52,6 @@ class _Ngrams(NamedTuple):
 
     ends: np.ndarray  # for each n-gram, one position at which it ends
     ranks: np.ndarray  # for each position, the n-gram that ends there
-    tally: Tally  # their keys, and how often training texts have them
 
 
 class _Stream(NamedTuple):
@@ -79,7 +78,7 @@ class BackoffAutomaton:
         waiting = np.flatnonzero(states)
         states = states[waiting]
         while len(waiting):
-            found = arrays.find(self.arcs, states * self.words + words[waiting])
+            found = arrays.find(self.arcs, states.astype(np.int64) * self.words + words[waiting])
             fits = found >= 0
             arcs[waiting[fits]] = found[fits]
             waiting, states = waiting[~fits], states[~fits]
@@ -131,14 +130,15 @@ def score_texts(
 
     def ngrams_of(documents: pa.Table) -> tuple[_Stream, list[_Ngrams], Tally]:
         stream = _stream(documents["text"])
-        levels = _ngrams(stream, documents["trains"].to_numpy() > 0, len(priors) + 1, key_bits)
-        return stream, levels, Tally(*map(np.concatenate, zip(*[it.tally for it in levels])))
+        trained = documents["trains"].to_numpy() > 0
+        return stream, *_ngrams(stream, trained, len(priors) + 1, key_bits)
 
     def score(parcels: pa.Table, answers: pa.Table) -> pa.Table:
         documents = documents_in(parcels)
         stream, levels, tally = ngrams_of(documents)
         sizes = [len(level.ends) for level in levels]
         counts = np.split(corpus_counts(tally, answers), np.cumsum(sizes)[:-1])
+        del tally
         unigrams = (counts[0] + 0.5) / (n_tokens + 0.5 * (n_types + 1))
         automaton = _automaton(stream, levels, counts, unigrams, priors)
         words = levels[0].ranks
@@ -188,12 +188,17 @@ def _tokens_and_types(docs: DataFrame, blocks: Blocks) -> tuple[int, int]:
     return tokens or 0, types or 0
 
 
-def _ngrams(stream: _Stream, trains: np.ndarray, order: int, key_bits: int) -> list[_Ngrams]:
-    """The n-grams of each length up to ``order``; none reaches past the beginning of its text."""
+def _ngrams(
+    stream: _Stream, trains: np.ndarray, order: int, key_bits: int
+) -> tuple[list[_Ngrams], Tally]:
+    """The n-grams of each length up to ``order``, and how often training texts have them.
+
+    No n-gram reaches past the beginning of its text.
+    """
     sizes = np.diff(stream.offsets)
     longest = np.append(1, arrays.ranges(2, sizes))
     counted = np.append(False, np.repeat(trains, sizes))
-    levels, hashes = [], stream.tokens
+    levels, tallies, hashes = [], [], stream.tokens
     for length in range(1, order + 1):
         ends = np.flatnonzero(longest >= length)
         if length > 1:
@@ -203,8 +208,9 @@ def _ngrams(stream: _Stream, trains: np.ndarray, order: int, key_bits: int) -> l
         ranks = np.zeros(len(hashes), np.int32)
         ranks[ends] = found
         counts = np.bincount(found[counted[ends]], minlength=len(firsts)).astype(np.int32)
-        levels.append(_Ngrams(ends[firsts].astype(np.int32), ranks, Tally(keys[firsts], counts)))
-    return levels
+        levels.append(_Ngrams(ends[firsts].astype(np.int32), ranks))
+        tallies.append((keys[firsts], counts))
+    return levels, Tally(*map(np.concatenate, zip(*tallies)))
 
 
 def _automaton(
@@ -216,24 +222,31 @@ def _automaton(
 ) -> BackoffAutomaton:
     """The automaton over a block's n-grams. Its states are numbered from 1, length by length."""
     n_words, words = len(unigrams), levels[0].ranks
-    first_states = 1 + arrays.offsets_of([len(count) for count in counts])
-    chances = unigrams
-    targets = np.where((counts[0] > 0) & bool(priors), 1 + np.arange(n_words), 0)
-    arcs = [(np.arange(n_words), np.log10(chances), targets)]
-    failures, shorter_states = [(np.zeros(1), np.zeros(1, np.int64))], np.zeros(n_words, np.int64)
+    first_states = (1 + arrays.offsets_of([len(count) for count in counts])).tolist()
+    first_arcs = arrays.offsets_of([n_words, *map(np.count_nonzero, counts[1:])])
+    n_arcs, n_states = first_arcs[-1], first_states[-2]
+    arcs, weights, arc_targets = (np.empty(n_arcs, it) for it in (np.int64, float, np.int32))
+    failure_weights, failure_targets = (np.zeros(n_states, it) for it in (float, np.int32))
+
+    chances, numbers = unigrams, np.arange(n_words, dtype=np.int32)
+    targets = np.where((counts[0] > 0) & bool(priors), 1 + numbers, 0)
+    arcs[:n_words], weights[:n_words], arc_targets[:n_words] = numbers, np.log10(chances), targets
     for shorter, prior in enumerate(priors):
         ends, count = levels[shorter + 1].ends, counts[shorter + 1]
         history, suffix = levels[shorter].ranks[ends - 1], levels[shorter].ranks[ends]
-        failures.append((np.log10(prior / (counts[shorter] + prior)), shorter_states))
-        shorter_states = first_states[shorter] + suffix
-
+        first_history, first_own, after = first_states[shorter : shorter + 3]
+        failure_weights[first_history:first_own] = np.log10(prior / (counts[shorter] + prior))
         chances = (count + prior * chances[suffix]) / (counts[shorter][history] + prior)
         targets = targets[suffix]
         if shorter + 1 < len(priors):
+            failure_targets[first_own:after] = first_history + suffix
             continued = np.flatnonzero((count > 0) & (stream.tokens[ends] != _END))
-            targets[continued] = first_states[shorter + 1] + continued
+            targets[continued] = first_own + continued
+
+        keys = (history + first_history).astype(np.int64) * n_words + words[ends]
         seen = np.flatnonzero(count)
-        keys = (first_states[shorter] + history[seen]) * n_words + words[ends[seen]]
-        order = np.argsort(keys)
-        arcs.append((keys[order], np.log10(chances[seen[order]]), targets[seen[order]]))
-    return BackoffAutomaton(n_words, *map(np.concatenate, [*zip(*arcs), *zip(*failures)]))
+        seen = seen[np.argsort(keys[seen])]
+        own = slice(*first_arcs[shorter + 1 : shorter + 3])
+        arcs[own], arc_targets[own] = keys[seen], targets[seen]
+        weights[own] = np.log10(chances[seen])
+    return BackoffAutomaton(n_words, arcs, weights, arc_targets, failure_weights, failure_targets)

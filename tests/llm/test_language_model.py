@@ -24,6 +24,12 @@ def test_odd_rows_match_the_definition(spark, priors):
     assert_rows(found, [(row[0], it, *model.scores(row[1])) for row, it in zip(rows, trained)])
 
 
+def test_a_block_whose_arc_numbers_exceed_32_bits(spark):
+    text = prose(1, 100_000, 10**9)
+    found = score_texts(documents(spark, [(1, text)]))
+    assert_rows(found, [(1, True, *NgramModel([text], PRIORS).scores(text))])
+
+
 def test_the_model_is_a_distribution_after_every_history():
     model = NgramModel([prose(seed, 30, 12) for seed in range(9)], (5.0, 2.0))
     for history in [(), (END,), ("w1x",), (END, "w1x"), ("w1x", "w2x"), ("new", "w1x")]:
