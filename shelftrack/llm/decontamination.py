@@ -24,6 +24,7 @@ from shelftrack.llm.columns import (
 )
 from shelftrack.llm.suffix_automaton import SuffixAutomaton
 from shelftrack.llm.texts import Texts, byte_class
+from shelftrack.llm.window_screen import WindowScreen
 from shelftrack.sources.frames import stack
 
 # Every ASCII character other than letters and digits separates words.
@@ -41,6 +42,7 @@ def find_contamination(
     window: int = 13,
     max_percent: int = 5,
     automaton_bytes: int = 2**20,
+    screen_bytes: int = 2**26,
 ) -> DataFrame:
     """Add what each whole text shares with the ``item_id`` and ``text`` rows of ``benchmark``.
 
@@ -51,7 +53,9 @@ def find_contamination(
     and ``clean_text``, the text without the hit words.
 
     One automaton takes about ``automaton_bytes`` of the benchmark to the executors, and needs a
-    hundred times that in memory. Each further one costs a pass over the documents.
+    hundred times that in memory. A larger benchmark gets further automata, which read only the
+    distinct texts that pass a screen of at most ``screen_bytes``. The screen loses no hit, and the
+    documents are read twice however many automata there are.
 
     Null texts have no words. Items that share an id count as one, and a null id is listed as the
     empty string. Every document stays, repeated or not, with its columns; those named like the
@@ -61,14 +65,18 @@ def find_contamination(
     items = items.toDF("item_id", "text").where(F.col("text").isNotNull()).distinct()
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0]
     parts = math.ceil((size or 1) / automaton_bytes)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
 
-    def matches(part: int) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+    def matches(chosen: DataFrame) -> Column:
         return text_function(_Matcher(chosen.collect(), window).read, _MATCHES)("text")
 
-    found = with_fields(docs, matches(0))
+    found = with_fields(docs, matches(items.where(part == 0)))
     if parts > 1:
-        found = _with_further_hits(found, docs, map(matches, range(1, parts)))
+        further = stored(items.where(part > 0))
+        screen = WindowScreen.of(further, window, _WORD_BYTES, min(size, screen_bytes // 8))
+        suspects = stored(docs.select("text").where(screen.may_hold("text")).distinct())
+        passes = (matches(further.where(part == number)) for number in range(1, parts))
+        found = _with_further_hits(found, suspects, passes)
 
     n_hit = F.size("hit_words").cast("bigint")
     pieces = F.regexp_extract_all("text", F.lit(_PADDED_WORD), 0)
@@ -81,10 +89,12 @@ def find_contamination(
     return found.withColumns(verdict)
 
 
-def _with_further_hits(found: DataFrame, docs: DataFrame, passes: Iterable[Column]) -> DataFrame:
-    """Merge in the hits of further automata, which run one after another and store only hits."""
+def _with_further_hits(
+    found: DataFrame, suspects: DataFrame, passes: Iterable[Column]
+) -> DataFrame:
+    """Merge in the hits of further automata, which read the suspects one after another."""
     key, more, content = private_name(), private_name(), F.sha2(F.coalesce("text", F.lit("")), 256)
-    texts = docs.select(content.alias(key), "text")
+    texts = suspects.select(content.alias(key), "text")
     hits = [stored(with_fields(texts, it).drop("text").where("longest_hit > 0")) for it in passes]
     lists = ("hit_words", "items")
     gathered = [F.flatten(F.collect_set(name)).alias(name) for name in lists]

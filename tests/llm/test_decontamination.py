@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 from shelftrack.llm import queries
 from shelftrack.llm.decontamination import find_contamination
 from shelftrack.llm.suffix_automaton import SuffixAutomaton
+from shelftrack.llm.texts import WORD, byte_class
+from shelftrack.llm.window_screen import WindowScreen
 from shelftrack.sources.frames import literal_table
 from tests.llm.brute_force import benchmark_hits
 from tests.llm.support import documents, prose, sample_documents, with_clashes, with_odd_rows
@@ -42,6 +44,37 @@ def test_odd_rows_match_brute_force_in_one_pass_or_several(spark, automaton_byte
     assert_rows(digest, benchmark_hits(rows, items, 5))
 
 
+@pytest.mark.parametrize("n_cells, most_in_vain", [(4096, 3), (1, 300)])
+def test_the_screen_keeps_every_text_with_a_window_even_when_full(spark, n_cells, most_in_vain):
+    items = [(at, prose(-at, 6 + at)) for at in range(1, 31)]
+    passages = [" ".join(text.split()[-13:]).upper() for _, text in items]
+    texts = [f"{prose(at, at)} {it} {prose(at, at % 3)}" for at, it in enumerate(passages)]
+    texts += [prose(at, 200) for at in range(100, 400)] + [None, ""]
+    wordless = [(40, None), (41, " ")]
+    screen = WindowScreen.of(benchmark(spark, items + wordless), 13, byte_class(WORD), n_cells)
+    passed = documents(spark, enumerate(texts)).where(screen.may_hold("text"))
+    ids = [doc_id for (doc_id,) in tuples(passed, "doc_id")]
+    assert ids[:30] == list(range(30)) and len(ids) - 30 <= most_in_vain
+
+
+def test_many_automata_read_the_documents_twice(spark):
+    items = [(at, prose(-at, 20)) for at in range(1, 13)]
+    rows = [(at, prose(at, 50)) for at in range(20)] + [(20, f"{items[0][1]} {items[7][1]}")]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows)
+    watched = docs.mapInArrow(counted, docs.schema)
+    found = find_contamination(watched, benchmark(spark, items), automaton_bytes=200)
+    digest = found.select("doc_id", "n_words", "hit_words", "items")
+    assert_rows(digest, benchmark_hits(rows, items, 13))
+    assert rows_read.value == 2 * len(rows)
+
+
 def test_spans_are_cut_and_coverage_decides(spark):
     item = [f"q{at}" for at in range(20)]
     passage = ", ".join(item[2:15]).upper()
