@@ -86,7 +86,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """Keep, unchanged, the rows whose language is identified with at least ``min_score``."""
+    """Keep, unchanged, the rows whose language is identified with at least ``min_score``.
+
+    A text that is null or has no letter always goes. A model that knows no language has no ground
+    to reject any other, so a corpus without labels keeps them all.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     found = F.col(name := private_name())
     identified = (found["lang_pred"] != UNDETERMINED) & (found["lang_score"] >= min_score)
     return docs.withColumn(name, _prediction(model)).where(identified).drop(name)

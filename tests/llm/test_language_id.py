@@ -96,3 +96,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     truth = {row["doc_id"]: row["lang"] for row in file_rows(data_dir(), "documents")}
     found = tuples(queries.languages(spark, data_dir()).where("held_out"), "doc_id", "lang_pred")
     assert sum(truth[doc_id] == lang for doc_id, lang in found) > 0.95 * len(found) > 100
+
+
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    docs = documents(spark, enumerate(["plain words", "漢字", "123 !", "", None]))
+    assert tuples(drop_unidentified(docs, learn_languages(docs)), "doc_id") == [(0,), (1,)]
