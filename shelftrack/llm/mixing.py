@@ -51,22 +51,26 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Data
     # The leading bits of the draw cut a stream into buckets, so that no task sorts a whole source.
     number = F.shiftright(draw, 64 - bucket_bits).alias("number")
     drawn = docs.withColumns({"size": size, draw: F.xxhash64(F.lit(recipe.seed), "doc_id", "text")})
-    drawn = drawn.withColumns({bucket: F.struct("source", number), source: F.struct("source")})
+    drawn = drawn.withColumn(bucket, F.struct("source", number))
 
     buckets = stored(drawn.groupBy(bucket).agg(F.sum("size").alias("size")))
+    bucket_source = F.col(bucket)["source"].alias("source")
     in_source = Window.partitionBy(F.col(bucket)["source"]).orderBy(bucket).rowsBetween(*_EARLIER)
     in_bucket = Window.partitionBy(bucket).orderBy(draw, "doc_id").rowsBetween(*_EARLIER)
     carried = buckets.select(bucket, or_zero(F.sum("size").over(in_source)).alias(before))
-    sizes = buckets.groupBy(F.col(bucket)["source"].alias("source"))
+    sizes = buckets.groupBy(bucket_source)
     targets = source_targets(sizes.agg(F.sum("size").alias("source_size")), weight, recipe)
     plans = stored(_source_plans(shard_quotas(targets, recipe), recipe).toDF(source, plan))
+    # Documents get their source's plan through their bucket, so none is ever shuffled by source.
+    carried = carried.withColumn(source, F.struct(bucket_source)).join(plans, source)
+    # With the very type of the stored key, the window and the join below share one shuffle.
+    drawn = drawn.withColumn(bucket, F.col(bucket).cast(buckets.schema[bucket].dataType))
 
     takes = _takes(F.col(before) + F.col(offset), F.col("size"), F.col(plan), recipe)
     taken = F.aggregate("takes.words", F.lit(0).cast("bigint"), lambda total, it: total + it)
     return (
         drawn.withColumn(offset, or_zero(F.sum("size").over(in_bucket)))
         .join(carried, bucket)
-        .join(plans, source)
         .withColumns({name: F.col(plan)[name] for name in ("source_size", "target")})
         .withColumn("takes", takes)
         .withColumn("taken", taken)

@@ -9,7 +9,7 @@ from shelftrack.llm import queries
 from shelftrack.llm.mixing import Recipe, mixed_texts, plan_mix, shard_quotas
 from shelftrack.sources.frames import literal_table
 from tests.llm.brute_force import WORD, capped_targets, seat_order
-from tests.llm.support import documents, prose, with_clashes, with_odd_rows
+from tests.llm.support import documents, plan_of, prose, with_clashes, with_odd_rows
 from tests.support import data_dir, records, tuples
 
 
@@ -76,6 +76,25 @@ def test_the_mixed_texts_hold_the_taken_words_in_balanced_shards(spark):
     assert by_shard == {at: pytest.approx({"a": 1000, "b": 1000}, abs=20) for at in range(4)}
 
 
+@pytest.fixture
+def plain_joins(spark):
+    """Neither broadcasts nor adaptive execution come to the rescue."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_a_hot_source_is_spread_by_one_shuffle(spark, plain_joins):
+    rows = [(at, prose(at, 5), None, "hot" if at % 5 else f"small{at}") for at in range(800)]
+    docs = documents(spark, rows).repartition(4)
+    planned = plan_mix(docs, queries.rotating_weight(), Recipe(shards=2))
+    assert "Exchange" not in plan_of(planned).partition("Window")[0]
+    tasks = Counter(task for (task,) in planned.select(F.spark_partition_id()).collect())
+    assert tasks.total() == len(rows) and max(tasks.values()) < len(rows) / 4
+
+
 def test_tables_without_words(spark):
     assert plan_mix(documents(spark, []), F.lit(1)).collect() == []
     wordless = plan_mix(documents(spark, [(1, None), (2, " ")]), F.lit(1))
