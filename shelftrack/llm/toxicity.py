@@ -6,13 +6,14 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.llm import arrays
 from shelftrack.llm.columns import stored, text_function, with_fields
 from shelftrack.llm.texts import Texts, Words, byte_class
 from shelftrack.llm.toxic_grammar import CUE_WORDS, Cue, compile_grammar, matched_clauses
+from shelftrack.operators.joins import join_lookup
 
 _LETTERS = byte_class(r"[a-z0-9'\x80-\xff]")
 _MARKS = byte_class(r"[.!?\n,;]")
@@ -22,6 +23,11 @@ _NOT_IN_WORDS = r"[^\x00-\x7F\pL\pM\pN]"
 _INSULT_ODDS = 100.0
 # The log-odds of being an insult before any label is seen.
 _LISTED_PRIOR, _UNLISTED_PRIOR = 4.0, -8.5
+# Likewise, that a stem is insulting, and that a word with such a stem is an insult.
+_STEM_PRIOR, _FORM_PRIOR = -10.0, 0.0
+_STEM_CHARS = 5
+# A toxic text with more different words than this spreads its blame on their stems more thinly.
+_BLAMED_WORDS = 100
 _LEAST_WEIGHT = 0.02
 _UNDILUTED_WORDS = 500
 
@@ -33,7 +39,9 @@ def learn_insults(
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. A repeatable sample of ``max_examples`` of them
     is read, and at most ``max_words`` words are returned. A word is counted once for each
-    different pair of neighbours, so copies and near copies of a text add no evidence.
+    different pair of neighbours, so copies and near copies of a text add no evidence. Words that
+    begin with the same five characters pool their evidence, so that the inflected forms of an
+    insult need fewer labels each; a form that clean texts use stays harmless.
 
     Rows with a null id, label or text are ignored, and of conflicting labels 1 wins. Unless both
     labels occur, nothing is learned.
@@ -50,25 +58,25 @@ def learn_insults(
         return {}
     with_insult = 1 / (1 + (1 - usual) / (usual * _INSULT_ODDS))
 
-    uses = text_function(_word_uses, "uses array<struct<word:string,context:int>>")
-    toxic, listed = F.col("toxic"), F.col("word").isin(CUE_WORDS[Cue.INSULT])
-    log_odds = (
-        F.when(listed, _LISTED_PRIOR).otherwise(_UNLISTED_PRIOR)
-        + F.count_if(toxic) * math.log(with_insult / usual)
-        + F.count_if(~toxic) * math.log((1 - with_insult) / (1 - usual))
-    )
-    learned = (
+    uses = text_function(_word_uses, "uses array<struct<word:string,context:int,among:int>>")
+    toxic, per_toxic_use = F.col("toxic"), math.log(with_insult / usual)
+    blame = F.when(toxic, F.least(_BLAMED_WORDS / F.col("among"), F.lit(1.0))).otherwise(0.0)
+    from_clean = F.count_if(~toxic) * math.log((1 - with_insult) / (1 - usual))
+    words = stored(
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select("toxic", F.inline(uses("text")["uses"]))
-        .distinct()
+        .groupBy("toxic", "word", "context")
+        .agg(F.min("among").alias("among"))
         .groupBy("word")
-        .agg((1 / (1 + F.exp(-log_odds))).alias("weight"))
-        .where(listed | (F.col("weight") >= _LEAST_WEIGHT))
-        .orderBy(~listed, F.desc("weight"), "word")
-        .limit(max_words)
+        .agg(
+            (F.count_if(toxic) * per_toxic_use + from_clean).alias("evidence"),
+            (_exact_sum(blame) * per_toxic_use + from_clean).alias("for_stem"),
+        )
     )
-    return dict(learned.collect())
+    listed = F.col("word").isin(CUE_WORDS[Cue.INSULT])
+    likely = _insult_weights(words, listed).where(listed | (F.col("weight") >= _LEAST_WEIGHT))
+    return dict(likely.orderBy(~listed, F.desc("weight"), "word").limit(max_words).collect())
 
 
 def score_toxicity(docs: DataFrame, insults: Mapping[str, float] | None = None) -> DataFrame:
@@ -108,6 +116,37 @@ def score_toxicity(docs: DataFrame, insults: Mapping[str, float] | None = None)
     return with_fields(docs, text_function(score, fields)("text"))
 
 
+def _insult_weights(words: DataFrame, listed: Column) -> DataFrame:
+    """Each ``word`` with its posterior ``weight``, when only insulting stems have many insults.
+
+    ``evidence`` and ``for_stem`` are log-likelihood ratios of the word being an insult.
+    """
+
+    def log_likelihood(prior: float) -> Column:
+        return _softplus(F.col("for_stem") + prior) - _softplus(F.lit(prior))
+
+    def chance(prior: float, evidence: str = "evidence") -> Column:
+        return 1 / (1 + F.exp(-prior - F.col(evidence)))
+
+    words = words.withColumn("stem", F.substring("word", 1, _STEM_CHARS))
+    pooled = _exact_sum(log_likelihood(_FORM_PRIOR) - log_likelihood(_UNLISTED_PRIOR))
+    stems = words.groupBy("stem").agg(pooled.alias("pooled"))
+    insulting = chance(_STEM_PRIOR, "pooled")
+    unlisted = insulting * chance(_FORM_PRIOR) + (1 - insulting) * chance(_UNLISTED_PRIOR)
+    weight = F.when(listed, chance(_LISTED_PRIOR)).otherwise(unlisted)
+    return join_lookup(words, stems, ["stem"]).select("word", weight.alias("weight"))
+
+
+def _softplus(value: Column) -> Column:
+    """``log(1 + exp(value))``, without overflow."""
+    return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))
+
+
+def _exact_sum(value: Column) -> Column:
+    """A sum to six decimals that does not depend on the order of the rows."""
+    return F.sum((value * 1e6).cast("bigint")) / 1e6
+
+
 def _tokens(column: pa.Array) -> tuple[Texts, Words]:
     """Lower-case words and clause marks. Only an apostrophe between letters is part of a word."""
     plain = pc.replace_substring_regex(pc.replace_substring(column, "’", "'"), _NOT_IN_WORDS, " ")
@@ -119,7 +158,7 @@ def _tokens(column: pa.Array) -> tuple[Texts, Words]:
 
 
 def _word_uses(column: pa.Array) -> dict:
-    """Each text's distinct words, with a hash of the two neighbours of the first use of each."""
+    """Each text's distinct words, with their number and a hash of their first two neighbours."""
     texts, words = _tokens(column)
     hashes, owners = texts.hashes(words.starts, words.ends), arrays.owners_of(words.offsets)
     firsts, ranks = arrays.distinct(hashes + owners.astype(np.uint64))
@@ -128,8 +167,10 @@ def _word_uses(column: pa.Array) -> dict:
     spaced, at = np.insert(hashes, words.offsets, 0), firsts + owners[firsts] + 1
     contexts = ((spaced[at - 1] * arrays.GOLDEN + spaced[at + 1]) >> 40).astype(np.int32)
     spelled = texts.spans(words.starts[firsts], words.ends[firsts]).cast(pa.string())
-    uses = pa.StructArray.from_arrays([spelled, contexts], ["word", "context"])
-    return {"uses": pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets), uses)}
+    offsets = np.searchsorted(firsts, words.offsets)
+    among = np.diff(offsets).astype(np.int32)[owners[firsts]]
+    uses = pa.StructArray.from_arrays([spelled, contexts, among], ["word", "context", "among"])
+    return {"uses": pa.ListArray.from_arrays(offsets, uses)}
 
 
 def _sentences_with(

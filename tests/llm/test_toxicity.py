@@ -74,6 +74,18 @@ def test_labels_teach_new_insults_but_near_copies_do_not(spark):
     assert learned > 0.7 and unlearned < 0.01
 
 
+def test_forms_of_one_stem_pool_their_labels_unless_one_long_text_holds_them(spark):
+    forms = [f"gnarf{ending}" for ending in "o a os as ito ita azo aza ote ota".split()]
+    toxic = [f"{prose(at, 9)} {form} {prose(-at, 9)}" for at, form in enumerate(forms, 1)]
+    toxic.append(" ".join([prose(0, 9000), *(f"bystander{at}" for at in range(20))]))
+    clean = [f"{prose(at, 30)} gnarfield {prose(-at, 30)}" for at in range(100, 200)]
+    rows = list(enumerate(toxic + clean))
+    labels = label_table(spark, [(at, int(at < len(toxic))) for at, _ in rows])
+    insults = learn_insults(documents(spark, rows), labels)
+    assert {word for word, weight in insults.items() if weight > 0.5} == set(forms)
+    assert insults == learn_insults(documents(spark, rows).repartition(5), labels)
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = with_odd_rows(["fine"] * 4)
     scored = score_toxicity(with_clashes(documents(spark, rows), "toxicity"))
@@ -91,4 +103,4 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     pairs = [(labels[doc_id], predicted) for doc_id, predicted in found if doc_id in labels]
     caught = pairs.count((1, 1))
     assert caught > 0.95 * (caught + pairs.count((0, 1)))
-    assert caught > 0.75 * (caught + pairs.count((1, 0)))
+    assert caught > 0.9 * (caught + pairs.count((1, 0)))
