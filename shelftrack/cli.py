@@ -49,6 +49,10 @@ def _database(spark: SparkSession, url: str) -> Database:
     return Database(spark, url, login)
 
 
+def _tag_rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.tag_rules) if args.tag_rules else None
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Import an existing catalog, history and calendar from a folder or a database."""
     tables = ("all_products", "price_history", "sale_periods")
@@ -69,7 +73,7 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
         web_pages=args.web_pages,
         cap=args.cap,
         selectors=dict(args.selector),
-        tag_rules=spark.read.parquet(args.tag_rules) if args.tag_rules else None,
+        tag_rules=_tag_rules(spark, args),
         gap_filling=gap_filling,
     )
     options = {"rerun": args.rerun, "settings": settings, "today": _latest_today()}
@@ -115,7 +119,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that land in <landing>/<table>."""
     job, tables = _STREAMS[args.job]
     streams = [read_landing(spark, f"{args.landing}/{table}", table) for table in tables]
-    job(spark, args.out).start(*streams, interval=args.interval).awaitTermination()
+    settings = {
+        IncrementalLoad: {"refuse_future": True},
+        JsonListings: {"tag_rules": _tag_rules(spark, args)},
+        RatingJoin: {"selectors": dict(args.selector)},
+    }.get(job, {})
+    job(spark, args.out, **settings).start(*streams, interval=args.interval).awaitTermination()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,6 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     dates.add_argument("--first", type=date.fromisoformat, help="first crawl date of a range")
     dates.add_argument("--last", type=date.fromisoformat, help="last crawl date of a range")
     dates.add_argument("--rerun", action="store_true", help="also run dates that are loaded")
+    repeated = {"type": _assignment, "action": "append", "default": []}
+    feed = argparse.ArgumentParser(add_help=False)
+    feed.add_argument("--selector", metavar="FIELD=CSS", help="replace a card selector", **repeated)
+    feed.add_argument("--tag-rules", help="Parquet table of keyword rules to replace the defaults")
 
     parser = argparse.ArgumentParser(prog="shelftrack", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default, that of spark-submit")
@@ -167,8 +180,6 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(action=action)
         return own
 
-    repeated = {"type": _assignment, "action": "append", "default": []}
-
     imports = command("import", _import, warehouse)
     imports.add_argument("--source", metavar="OLD=NEW", help="map a source label", **repeated)
     origin = imports.add_mutually_exclusive_group(required=True)
@@ -187,12 +198,10 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("table", choices=["catalog", "history", "calendar", "summaries"])
     folders.add_argument("--superseded", action="store_true", help="list the removable folders")
 
-    run, usual = command("daily-run", _daily_run, data, warehouse, dates), FeedSettings()
+    run, usual = command("daily-run", _daily_run, data, warehouse, dates, feed), FeedSettings()
     run.add_argument("--api-pages", type=int, default=usual.api_pages, help="per term; 0 for all")
     run.add_argument("--web-pages", type=int, default=usual.web_pages, help="per term; 0 for all")
     run.add_argument("--cap", type=int, default=usual.cap, help="cards per term and day; 0 for all")
-    run.add_argument("--selector", metavar="FIELD=CSS", help="replace a card selector", **repeated)
-    run.add_argument("--tag-rules", help="Parquet table of keyword rules, in place of the defaults")
     run.add_argument("--fill-gaps", action="store_true", help="fill gaps with flagged stand-ins")
     run.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the stand-ins")
 
@@ -200,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--out", help="folder to store the result in")
 
-    stream = command("stream", _stream)
+    stream = command("stream", _stream, feed)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="folder with one sub-folder per table")
     stream.add_argument("--out", required=True, help="folder of the job's tables and progress")

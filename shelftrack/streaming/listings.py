@@ -7,7 +7,7 @@ from shelftrack.functions.dates import HOUR, later_by_over, time_slot, utc_date,
 from shelftrack.functions.numbers import exact, ratio
 from shelftrack.operators.merge import collapse_batch
 from shelftrack.operators.validation import loadable
-from shelftrack.plans.load import STALE, load_batch, recover
+from shelftrack.plans.load import FUTURE_DATE, STALE, load_batch, recover
 from shelftrack.schemas import CATALOG, FROZEN_COLUMNS, LISTINGS, PRODUCT_KEY, REFRESHED_COLUMNS
 from shelftrack.sources.frames import stack
 from shelftrack.sources.keyed import KeyedTable
@@ -43,12 +43,17 @@ class IncrementalLoad(StreamJob):
 
     Each date must land whole, because its first snapshot wins. Listings dated before the latest
     snapshot would overwrite newer prices, and go to the quarantine as ``stale``.
+
+    One listing with a wrong date far ahead would thus make all later ones stale. With
+    ``refuse_future``, a listing dated more than a day after it landed is quarantined instead; the
+    day allows for crawlers east of UTC.
     """
 
     compute_once = False
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, refuse_future: bool = False):
         super().__init__(spark, folder)
+        self._refuse_future = refuse_future
         self.warehouse = Warehouse(spark, folder)
 
     def plan(self, listings: DataFrame) -> DataFrame:
@@ -56,8 +61,10 @@ class IncrementalLoad(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         recover(self.warehouse)
-        stale = F.when(F.col("crawl_date") < self.warehouse.latest_snapshot_date(), STALE)
-        load_batch(self.warehouse, batch, refusal=stale, label=label)
+        day, latest = F.col("crawl_date"), self.warehouse.latest_snapshot_date()
+        early = F.lit(self._refuse_future) & (day > F.date_add(utc_date("landed_at"), 1))
+        refusal = F.when(early, FUTURE_DATE).when(day < latest, STALE)
+        load_batch(self.warehouse, batch, refusal=refusal, label=label)
 
     def read(self) -> DataFrame:
         """The history rows that loads have added."""

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from shelftrack.cli import main
 from shelftrack.sources.tables import read_table
 from shelftrack.sources.warehouse import Warehouse
-from tests.support import data_dir, table, tuples, write_tables
+from shelftrack.streaming.rating_join import RatingJoin
+from shelftrack.streaming.responses import JsonListings
+from tests.support import at, data_dir, day, table, tuples, write_tables
 
 
 def test_a_days_run_with_gap_filling_and_its_rerun(spark, tmp_path, capsys):
@@ -58,6 +60,35 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/job/hours"), "listing_count") == [(2,)]
 
 
+def test_a_listing_dated_far_ahead_does_not_block_the_streamed_load(spark, tmp_path):
+    root = f"{tmp_path}/warehouse"
+    first = [{"crawl_date": day(2)}, {"name": "misdated", "crawl_date": day(400)}]
+    second = [{"listing_id": 3, "name": "B", "crawl_date": day(3), "landed_at": at(3)}]
+    for rows in (first, second):
+        table(spark, "listings", rows).write.parquet(f"{tmp_path}/listings", "append")
+        main(["stream", "incremental-load", "--landing", str(tmp_path), "--out", root])
+    warehouse = Warehouse(spark, root)
+    assert tuples(warehouse.catalog.read(), "name") == [("A",), ("B",)]
+    assert tuples(warehouse.rejects(), "name", "reject_reason") == [("misdated", "future_date")]
+
+
+def test_tag_rules_and_selectors_reach_the_streams(spark, tmp_path):
+    pages = {
+        "api_pages": [{"body": '{"data": [{"name": "first", "price": 7}]}'}],
+        "search_pages": [{"html": '<li class=offer><a title href="/first">first</a></li>'}],
+        "product_pages": [],
+        "keyword_rules": [{"applies_to": "category", "tag": "Own", "keyword": "fir"}],
+    }
+    for name, rows in pages.items():
+        table(spark, name, rows).write.parquet(f"{tmp_path}/{name}")
+    settings = ["--tag-rules", f"{tmp_path}/keyword_rules", "--selector", "card=li.offer"]
+    for job in ("json-listings", "rating-join"):
+        main(["stream", job, "--landing", str(tmp_path), "--out", f"{tmp_path}/{job}", *settings])
+    assert tuples(JsonListings(spark, f"{tmp_path}/json-listings").read(), "category") == [("Own",)]
+    cards = RatingJoin(spark, f"{tmp_path}/rating-join").read()
+    assert tuples(cards, "product_url") == [("https://shop.example/first",)]
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nothing", "--data", "anywhere"])
