@@ -7,16 +7,19 @@ such as two names for one thing, are merged. Finally all of a title's terms vote
 A Vietnamese title opens with the kind of thing on offer, so the commonest opening names a segment.
 """
 
-import numpy as np
+import heapq
+from collections import Counter, defaultdict
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrack.functions.text import title_words, word_pairs
+from shelftrack.operators.joins import join_lookup
 from shelftrack.operators.offers import priced
 from shelftrack.reports.catalog import volume
 from shelftrack.rules import OTHER_CATEGORY
-from shelftrack.sources.frames import literal_table
-from shelftrack.sources.scratch import materialize
+from shelftrack.sources.scratch import materialize, materialize_measured
 
 UNSEGMENTED = "other"
 
@@ -26,6 +29,10 @@ _PRICE_BANDS = 8
 _MIN_EVIDENCE, _MIN_DIVERGENCE = 8.0, 0.25
 # Two groups merge while they share terms this many times more than unrelated groups would.
 _MIN_LIFT = 1.2
+# Lifts are compared to so many decimals, so that the order of a sum does not settle a tie.
+_LIFT_DECIMALS = 9
+# One task finishes the merging once so few pairs of groups are left. The result is the same.
+_PAIRS_PER_TASK = 1_000_000
 
 
 def _quartile(quarter: int) -> Column:
@@ -57,35 +64,90 @@ def _with_share(counts: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("count") / uses)
 
 
-def _merge_groups(profiles: DataFrame) -> list[tuple[str, str]]:
-    """Each group with its segment, from a square table of the terms that two groups share."""
+def _merge_groups(profiles: DataFrame) -> DataFrame:
+    """Every ``group`` with its ``segment``, as if the pair of highest lift always merged next.
+
+    The lift of a merged group is a weighted mean of its parts' lifts. So two groups that are each
+    other's best partner stay so whatever else merges, and all such pairs can merge at once.
+    """
     others = profiles.select("term", F.col("group").alias("other"), "share")
     shared = profiles.drop("share").join(others, "term").groupBy("group", "other")
-    cells = shared.agg(F.round(F.sum(F.col("count") * F.col("share")), 6)).collect()
-    names = sorted({cell.group for cell in cells})
-    index = {name: number for number, name in enumerate(names)}
-    flow, members = np.zeros((len(names), len(names))), [[name] for name in names]
-    for group, other, amount in cells:
-        flow[index[group], index[other]] = amount
-    while len(members) > 1:
-        lift = np.triu(flow * flow.sum() / np.outer(flow.sum(axis=1), flow.sum(axis=0)), 1)
-        kept, merged = np.unravel_index(lift.argmax(), lift.shape)
-        if lift[kept, merged] < _MIN_LIFT:
-            break
-        flow[kept] += flow[merged]
-        flow[:, kept] += flow[:, merged]
-        flow = np.delete(np.delete(flow, merged, axis=0), merged, axis=1)
-        members[kept] += members.pop(merged)
-    return [(group, segment[0]) for segment in members for group in segment]
-
-
-def assign_segments(
-    catalog: DataFrame, category: str = OTHER_CATEGORY, max_segments: int = 256
-) -> DataFrame:
+    flow = F.round(F.sum(F.col("count") * F.col("share")), 6).alias("flow")
+    flows = materialize_measured(shared.agg(flow))
+    merged = profiles.select("group", F.col("group").alias("segment")).distinct()
+    while flows.count() > _PAIRS_PER_TASK:
+        moves = materialize_measured(_mutual_partners(flows))
+        if moves.isEmpty():
+            return merged
+        merged = materialize_measured(_moved(merged, "segment", moves))
+        flows = _moved(_moved(flows, "group", moves), "other", moves).groupBy("group", "other")
+        flows = materialize_measured(flows.agg(F.sum("flow").alias("flow")))
+    moves = flows.groupBy().applyInArrow(_last_moves, "merged string, kept string")
+    return _moved(merged, "segment", materialize_measured(moves))
+
+
+def _moved(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
+    """``rows`` with each ``merged`` group in the column ``name`` replaced by the ``kept`` one."""
+    rows = join_lookup(rows, moves.withColumnRenamed("merged", name), [name], "left")
+    return rows.withColumn(name, F.coalesce("kept", name)).drop("kept")
+
+
+def _mutual_partners(flows: DataFrame) -> DataFrame:
+    """``merged`` and ``kept``: two groups that have enough lift, and neither more with a third."""
+    sizes = materialize_measured(flows.groupBy("group").agg(F.sum("flow").alias("size")))
+    pairs = flows.where(F.col("group") != F.col("other"))
+    for side in ("group", "other"):
+        pairs = join_lookup(pairs, sizes.toDF(side, f"{side}_size"), [side])
+    by_chance = F.col("group_size") * F.col("other_size") / sizes.agg(F.sum("size")).scalar()
+    best = (
+        pairs.withColumn("lift", F.round(F.col("flow") / by_chance, _LIFT_DECIMALS))
+        .where(F.col("lift") >= _MIN_LIFT)
+        .groupBy("group")
+        .agg(F.min_by("other", F.struct(-F.col("lift"), "other")).alias("other"))
+    )
+    ends = F.greatest("group", "other").alias("merged"), F.least("group", "other").alias("kept")
+    return best.groupBy(*ends).count().where("count = 2").drop("count")
+
+
+def _last_moves(pairs: pa.Table) -> pa.Table:
+    """Merge the pair of highest lift while any has enough: each ``merged`` and its ``kept``."""
+    flows, moves, queue, lifts = defaultdict(Counter), {}, [], {}
+    for group, other, flow in zip(*[pairs[it].to_pylist() for it in ("group", "other", "flow")]):
+        flows[group][other] = flow
+    sizes = {group: own.total() for group, own in flows.items()}
+    total = sum(sizes.values())
+
+    def rate(first: str, second: str) -> None:
+        lift = round(flows[first][second] * total / (sizes[first] * sizes[second]), _LIFT_DECIMALS)
+        if lift >= _MIN_LIFT and lift != lifts.get((first, second)):
+            heapq.heappush(queue, (-lift, first, second))
+        lifts[first, second] = lift
+
+    for group, own in flows.items():
+        for other in own:
+            if group < other:
+                rate(group, other)
+    while queue:
+        negated, kept, merged = heapq.heappop(queue)
+        if kept in moves or merged in moves or lifts[kept, merged] != -negated:
+            continue
+        moves[merged] = kept
+        sizes[kept] += sizes.pop(merged)
+        flows[kept].update(flows.pop(merged))
+        for other, flow in flows[kept].items():
+            if other != kept and other not in moves:
+                flows[other][kept] = flow
+                rate(*sorted([kept, other]))
+    for merged, kept in reversed(moves.items()):
+        moves[merged] = moves.get(kept, kept)
+    columns = [pa.array(list(it), pa.string()) for it in (moves, moves.values())]
+    return pa.table(columns, ["merged", "kept"])
+
+
+def assign_segments(catalog: DataFrame, category: str = OTHER_CATEGORY) -> DataFrame:
     """The products of a category, each with its ``segment``.
 
-    Merging starts from the ``max_segments`` largest groups; every product then votes, whatever its
-    group was. A title that shares no telling term with any segment is ``other``.
+    Every group takes part in the merging, however small. A title with no telling term is ``other``.
     """
     products = materialize(
         catalog.where(F.col("category") == category)
@@ -97,11 +159,8 @@ def assign_segments(
     uses = materialize(terms.join(materialize(_telling_terms(products)), "term"))
 
     groups = uses.groupBy("id").agg(F.max_by("term", F.struct("strength", "term")).alias("group"))
-    largest = groups.groupBy("group").count().orderBy(F.desc("count"), "group").limit(max_segments)
-    members = groups.join(F.broadcast(largest), "group", "left_semi")
-    profiles = materialize(_with_share(uses.join(members, "id").groupBy("term", "group").count()))
-    layout = {"group": "string", "segment": "string"}
-    merged = F.broadcast(literal_table(catalog.sparkSession, _merge_groups(profiles), layout))
+    profiles = materialize(_with_share(uses.join(groups, "id").groupBy("term", "group").count()))
+    merged = _merge_groups(profiles)
     share = F.sum("share").alias("share")
     leanings = profiles.join(merged, "group").groupBy("term", "segment").agg(share)
     chosen = materialize(
@@ -111,7 +170,7 @@ def assign_segments(
         .groupBy("id")
         .agg(F.max_by("segment", F.struct(F.round("share", 6), "segment")).alias("segment"))
     )
-    named = chosen.join(F.broadcast(_names(products.join(chosen, "id"))), "segment")
+    named = join_lookup(chosen, _names(products.join(chosen, "id")), ["segment"])
     labels = named.select("id", F.col("opening").alias("segment"))
     return products.drop("terms").join(labels, "id", "left").fillna({"segment": UNSEGMENTED})
 
@@ -124,12 +183,10 @@ def _names(products: DataFrame) -> DataFrame:
     return products.groupBy("segment", opening).count().groupBy("segment").agg(commonest)
 
 
-def title_segments(
-    catalog: DataFrame, category: str = OTHER_CATEGORY, max_segments: int = 256
-) -> DataFrame:
+def title_segments(catalog: DataFrame, category: str = OTHER_CATEGORY) -> DataFrame:
     """One row per segment of a category: its size, sales, prices and best seller."""
     return (
-        assign_segments(catalog, category, max_segments)
+        assign_segments(catalog, category)
         .groupBy("segment")
         .agg(
             *volume(),
