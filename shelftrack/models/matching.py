@@ -3,9 +3,11 @@
 A title names a kind of goods and a *variant*: its tier, capacities and model numbers. Agreeing
 titles are chained only if they name the same variant. A group that leaves details out may then
 join a more specific one, but only one, so it never bridges two variants.
+
+The masters are those that comparing every title with every other would give.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.functions.text import has_text, title_words
@@ -16,7 +18,7 @@ from shelftrack.operators.similarity import rarest_first, word_set
 from shelftrack.rules import PRODUCT_KINDS, TIER_WORDS
 from shelftrack.schemas import PRODUCT_KEY
 from shelftrack.sources.frames import stack
-from shelftrack.sources.scratch import materialize
+from shelftrack.sources.scratch import materialize, materialize_measured
 
 _KEY = list(PRODUCT_KEY)
 
@@ -26,8 +28,10 @@ _MODEL_CODE = r"^[a-z]+[0-9]{3,}$"
 _PERIOD = r"ng[aà]\p{M}?y|th[aá]\p{M}?ng|n[aă]\p{M}?m"
 _SALES_TALK = rf"(?iu)\[[^\[\]]*\]|\([^()]*\)|[0-9]+ ?(?:%|{_PERIOD})"
 
-_NEIGHBOURS = 4
-_TITLES_PER_WINDOW = 500
+# A crowded join key is spread over tiles of about this many titles a side; every tile is joined.
+_TILE_SIDE = 500
+# Bounds on weights leave this much room, so that rounding never rules out a pair.
+_ROUNDING = 1e-6
 
 # How much of the lighter and of the heavier title, weighted by rarity, both must hold.
 _AGREEMENT, _AGREEMENT_BACK = 0.7, 0.5
@@ -47,8 +51,9 @@ def same_product_matching(catalog: DataFrame, listings: DataFrame) -> DataFrame:
     titles = materialize(rarest_first(offers, ["node"]).join(described, "node"))
     links = listings.where(has_text("product_url")).select(*_KEY, "product_url").distinct()
     link = F.xxhash64("source", "product_url").alias("block")
-    candidates = _candidates(titles, join_lookup(links, offers, _KEY).select("node", link))
-    roots = _masters(materialize(_agreeing(candidates, titles)))
+    links, title_count = join_lookup(links, offers, _KEY).select("node", link), titles.count()
+    candidates = _candidates(titles, links, title_count)
+    roots = _masters(materialize(_agreeing(candidates, titles, title_count)))
 
     matched = offers.join(roots, "node", "left").withColumn("master_id", F.coalesce("root", "node"))
     masters = matched.groupBy("master_id").agg(
@@ -87,48 +92,149 @@ def _offers(catalog: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(titles: DataFrame, links: DataFrame) -> DataFrame:
-    """A few titles to compare each title with, so that no block of titles is paired up.
+def _weight(ranked: Column, title_count: int) -> Column:
+    return F.aggregate(
+        ranked, F.lit(0.0), lambda so_far, it: so_far + F.log1p(title_count / it["titles"])
+    )
+
+
+def _candidates(titles: DataFrame, links: DataFrame, title_count: int) -> DataFrame:
+    """Pairs to compare: every agreeing pair is among them, or is implied by those that are.
 
-    Titles that differ only in words of their own meet the plainest among them. That one meets its
-    alphabetical neighbours under each of the rarer half of its words; a partner that holds half
-    its weight has one of those. The titles of a link meet their neighbours likewise.
+    *Twins* are titles of one block and price band that differ only in equally many words of their
+    own, and agree all the same. A band is narrower than ``_PRICE_FACTOR``, so whatever agrees with
+    one twin agrees with the cheapest or the dearest, and only those two look for other partners.
     """
-    recurring = F.filter("ranked", lambda it: it["titles"] > 1)["word"]
-    form = F.struct("kind", "variant", recurring.alias("words")).alias("form")
-    forms = titles.select("node", F.size("ranked").alias("length"), form)
-    shortest = F.min_by("node", F.struct("length", "node")).alias("other")
-    plainest = forms.groupBy("form").agg(shortest)
-    alike = join_lookup(forms, plainest, ["form"]).select("node", "other")
-
-    rarer_half = F.slice("form.words", F.lit(1), (F.size("form.words") / 2 + 1).cast("int"))
-    by_word = plainest.toDF("form", "node").withColumn("block", F.explode(rarer_half))
-    members = stack(
-        by_word.withColumn("block", F.xxhash64("block")),
-        links.join(forms, "node").withColumn("linked", F.lit(True)),
+    has_twins = F.col("sharable") >= F.col("forth") + _ROUNDING
+    twins = F.struct(
+        *["block", "linked", "kind", "variant", "recurring", "weight"],
+        F.floor(F.log2("price")).alias("band"),
+        F.when(~has_twins, F.col("node")).alias("single"),
     )
-    parts = members.groupBy("block").agg(F.ceil(F.count("*") / _TITLES_PER_WINDOW).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    in_order = Window.partitionBy("block", part).orderBy("form", "node")
-    before = F.array(*[F.lag("node", 1 + it).over(in_order) for it in range(_NEIGHBOURS)])
-    neighbours = join_lookup(members, parts, ["block"]).withColumn("before", before)
+    members = materialize_measured(_blocks(titles, links, title_count)).withColumn("twins", twins)
+    by_price = F.struct("price", "node")
+    ends = members.groupBy("twins").agg(
+        F.min_by("node", by_price).alias("other"), F.max_by("node", by_price).alias("dearest")
+    )
+    members = materialize_measured(join_lookup(members, ends, ["twins"]).drop("twins"))
+    seekers = members.where(F.col("node").isin(F.col("other"), F.col("dearest")))
     return (
-        stack(alike, neighbours.select("node", F.explode("before").alias("other"), "linked"))
+        stack(members.select("node", "other", "linked"), _prefix_pairs(seekers, title_count))
         .where(F.col("node") != F.col("other"))
         .groupBy("node", "other")
-        .agg((F.count("linked") > 0).alias("linked"))
+        .agg(F.max("linked").alias("linked"))
     )
 
 
-def _agreeing(candidates: DataFrame, titles: DataFrame) -> DataFrame:
-    """The candidates that agree, as the ``general`` and the ``specific`` title of each pair."""
-    title_count = titles.count()
+def _blocks(titles: DataFrame, links: DataFrame, title_count: int) -> DataFrame:
+    """Each title in the ``block`` of all titles, and in that of each link or model code it shares.
+
+    There a partner must hold ``forth`` of its ``weight`` if it is the lighter of the two, else
+    ``back``. Only its ``recurring`` words, which weigh ``sharable``, can be held by another title.
+    """
+    codes = F.explode(F.filter("variant", lambda word: word.rlike(_MODEL_CODE))).alias("block")
+    coded = titles.select("node", codes).withColumn("block", F.xxhash64("block"))
+    backed = materialize_measured(
+        stack(links.withColumn("linked", F.lit(True)), coded.withColumn("linked", F.lit(False)))
+    )
+    shared = backed.groupBy("block").count().where("count > 1")
+    backed = join_lookup(backed, shared, ["block"], "left_semi").join(titles, "node")
+
+    is_backed, weight = F.col("block").isNotNull(), F.col("weight")
+    needs = {
+        "sharable": _weight(F.col("recurring"), title_count),
+        "forth": weight * F.when(is_backed, _BACKED_AGREEMENT).otherwise(_AGREEMENT),
+        "back": weight * F.when(is_backed, 0.0).otherwise(_AGREEMENT_BACK),
+    }
+    return (
+        stack(titles.withColumn("linked", F.lit(False)), backed)
+        .withColumn("recurring", F.filter("ranked", lambda it: it["titles"] > 1))
+        .withColumn("weight", _weight(F.col("ranked"), title_count))
+        .withColumns(needs)
+        .drop("ranked")
+    )
+
+
+def _prefix_keys(members: DataFrame, title_count: int, lighter: bool) -> DataFrame:
+    """Each ``key`` under which a title may meet a partner, as the lighter or the heavier one.
+
+    Two titles share at most the ``rest`` of either's weight from their rarest common word on, so
+    only words with enough of a rest make keys. A key also holds the kind, the tiers and one detail
+    of the more general variant, which the more specific one must have too.
+    """
+    words, tiers = F.col("recurring"), F.lit(list(TIER_WORDS))
 
-    def weight(ranked: Column) -> Column:
-        return F.aggregate(
-            ranked, F.lit(0.0), lambda so_far, it: so_far + F.log1p(title_count / it["titles"])
+    def with_rest(it: Column, at: Column) -> Column:
+        rest = _weight(F.slice(words, at + 1, F.size(words)), title_count)
+        return F.struct(it["word"].alias("word"), rest.alias("rest"))
+
+    def scope(detail: Column, lighter_is_general: bool) -> Column:
+        tier = F.array_intersect("variant", tiers)
+        return F.xxhash64("block", "linked", "kind", tier, detail, F.lit(lighter_is_general))
+
+    details = F.array_except("variant", tiers)
+    own, shared = F.array_except(details, words["word"]), F.array_intersect(words["word"], details)
+    rarest = F.coalesce(F.get(own, 0), F.get(shared, 0), F.lit(""))
+    as_specific = F.transform(F.array_append(details, ""), lambda it: scope(it, not lighter))
+    need = F.col("forth" if lighter else "back") - _ROUNDING
+    prefix = F.filter(F.transform(words, with_rest), lambda it: it["rest"] >= need)
+    key = F.explode(F.transform("scopes", lambda it: F.xxhash64(it, "word"))).alias("key")
+    bounds = {
+        "need": need,
+        "bits": F.aggregate(words["word"], F.lit(0).cast("bigint"), _with_bit),
+        "lightest": F.log1p(title_count / F.try_element_at(words, F.lit(-1))["titles"]),
+    }
+    title = ["weight", "node", "linked", "sharable", *bounds]
+    return (
+        members.withColumn("scopes", F.array_append(as_specific, scope(rarest, lighter)))
+        .withColumns(bounds)
+        .select(*title, "scopes", F.inline(prefix))
+        .select(key, F.struct(*title, "rest").alias("title"))
+    )
+
+
+def _with_bit(bits: Column, word: Column) -> Column:
+    return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(word)))
+
+
+def _most_shared(title: Column, partner: Column) -> Column:
+    """A bound on the common weight: each bit that the partner lacks is a word that it lacks."""
+    lacking = F.bit_count(title["bits"].bitwiseAND(F.bitwise_not(partner["bits"])))
+    return F.least(title["rest"], title["sharable"] - lacking * title["lightest"])
+
+
+def _prefix_pairs(members: DataFrame, title_count: int) -> DataFrame:
+    """``node``, ``other`` and ``linked`` for all titles of a block that may share enough weight."""
+    sides = {
+        side: _prefix_keys(members, title_count, side == "light") for side in ("light", "heavy")
+    }
+    keys = stack(*[rows.withColumn("side", F.lit(side)) for side, rows in sides.items()])
+    keys = materialize_measured(keys)
+    parts = [F.ceil(F.count_if(F.col("side") == it) / _TILE_SIDE).alias(it) for it in sides]
+    grids = keys.groupBy("key").agg(*parts).where("light > 0 AND heavy > 0")
+    keys = materialize_measured(join_lookup(keys, grids, ["key"]))
+
+    def tiled(side: str, facing: str) -> DataFrame:
+        return keys.where(F.col("side") == side).select(
+            "key",
+            F.pmod(F.xxhash64("title.node"), F.col(side)).alias(f"{side}_part"),
+            F.explode(F.sequence(F.lit(0), F.col(facing) - 1)).alias(f"{facing}_part"),
+            F.col("title").alias(f"{side}_title"),
         )
 
+    light, heavy = F.col("light_title"), F.col("heavy_title")
+    most = F.least(_most_shared(light, heavy), _most_shared(heavy, light))
+    return (
+        tiled("light", "heavy")
+        .join(tiled("heavy", "light"), ["key", "light_part", "heavy_part"])
+        .where((light < heavy) & (most >= F.greatest(light["need"], heavy["need"])))
+        .select(light["node"], heavy["node"], light["linked"])
+        .toDF("node", "other", "linked")
+    )
+
+
+def _agreeing(candidates: DataFrame, titles: DataFrame, title_count: int) -> DataFrame:
+    """The candidates that agree, as the ``general`` and the ``specific`` title of each pair."""
     sides = titles.select("node", F.struct(F.size("variant").alias("details"), *titles.columns))
     both = candidates.join(sides.toDF("other", "one"), "other")
     both = both.join(sides.toDF("node", "two"), "node")
@@ -138,8 +244,8 @@ def _agreeing(candidates: DataFrame, titles: DataFrame) -> DataFrame:
     further = F.array_except(specific["variant"], general["variant"])
     is_subset = F.size(further) == specific["details"] - general["details"]
     fits = is_subset & ~F.arrays_overlap(further, F.lit(list(TIER_WORDS)))
-    common = weight(F.array_intersect(general["ranked"], specific["ranked"]))
-    weights = weight(general["ranked"]), weight(specific["ranked"])
+    common = _weight(F.array_intersect(general["ranked"], specific["ranked"]), title_count)
+    weights = [_weight(it["ranked"], title_count) for it in (general, specific)]
     forth, back = common / F.least(*weights), common / F.greatest(*weights)
     prices = general["price"], specific["price"]
     priced_alike = F.coalesce(F.greatest(*prices) / F.least(*prices), F.lit(1)) <= _PRICE_FACTOR
