@@ -83,8 +83,9 @@ def score_toxicity(docs: DataFrame, insults: Mapping[str, float] | None = None)
     """Add ``toxicity``, from 0 to 1, and the ``toxic_clauses`` of each whole text, with weights.
 
     ``insults`` adds words to the grammar's own or reweighs them. The evidence against a text is
-    its heaviest clause or, if that is more, all its clauses together; in a long text that sum is
-    diluted by the root of its length. The score is ``1 - exp(-evidence)``.
+    its heaviest passage, the clauses that start in any stretch of 500 tokens, which no clean text
+    around it can lower. All clauses together count instead if that is more; in a long text their
+    sum is diluted by the root of its length. The score is ``1 - exp(-evidence)``.
 
     Only the text is read. A null or empty one scores 0. Every row stays, repeated or not, with its
     columns; those named like the results are replaced. An empty table gives an empty result.
@@ -103,13 +104,14 @@ def score_toxicity(docs: DataFrame, insults: Mapping[str, float] | None = None)
         entries = pc.index_in(texts.hashes(words.starts, words.ends), pa.array(hashes))
         entries = entries.fill_null(-1).to_numpy()
         cues, weights = cue_of[entries], weight_of[entries]
-        clauses = [[] for _ in range(len(texts))]
+        clauses, places = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
         for row, part in _sentences_with(weights > 0, cues, words.offsets):
             found = matched_clauses(grammar, cues[part].tolist(), weights[part].tolist())
             for first, end, weight in found:
                 span = slice(words.starts[part][first], words.ends[part][end - 1])
                 clauses[row].append((texts.data[span].decode(), weight))
-        scores = list(map(_text_score, clauses, np.diff(words.offsets).tolist()))
+                places[row].append(part.start + first)
+        scores = list(map(_text_score, clauses, places, np.diff(words.offsets).tolist()))
         return {"toxicity": scores, "toxic_clauses": clauses}
 
     fields = "toxicity double, toxic_clauses array<struct<clause:string,weight:double>>"
@@ -183,7 +185,12 @@ def _sentences_with(
     return list(zip(rows.tolist(), map(slice, bounds[ends - 1], bounds[ends])))
 
 
-def _text_score(clauses: list[tuple[str, float]], n_words: int) -> float:
-    weights = [weight for _, weight in clauses]
-    together = sum(weights) / math.sqrt(max(1, n_words / _UNDILUTED_WORDS))
-    return 1 - math.exp(-max([together, *weights]))
+def _text_score(clauses: list[tuple[str, float]], places: list[int], n_words: int) -> float:
+    """``places`` has the token at which each clause starts, in rising order."""
+    if not clauses:
+        return 0.0
+    before = np.cumsum([0.0, *(weight for _, weight in clauses)])
+    ends = np.searchsorted(places, np.add(places, _UNDILUTED_WORDS))
+    passage = (before[ends] - before[:-1]).max()
+    together = before[-1] / math.sqrt(max(1, n_words / _UNDILUTED_WORDS))
+    return 1 - math.exp(-max(together, passage))

@@ -54,6 +54,15 @@ def test_clauses_decide_and_not_words(spark):
     assert verdicts == [True] * len(TOXIC) + [False] * len(HARMLESS)
 
 
+def test_clean_text_around_a_passage_does_not_lower_its_score(spark):
+    insults = ["What an idiot", "Such a moron", "A fool", "Total scum"]
+    passage = ". ".join(insults)
+    buried = [f"{prose(1, lead)}. {passage}. {prose(2, 20_000)}" for lead in (1, 493, 9_995)]
+    scattered = f". {prose(3, 5_000)}. ".join(insults)
+    alone, apart, *inside = scores(spark, [passage, scattered, *buried])
+    assert inside == [alone] * 3 and apart < 0.7 < alone
+
+
 def test_matched_clauses_are_reported_and_stay_inside_their_text(spark):
     docs = documents(spark, enumerate(["Well, you are a fool; bye", "you are", "idiot"]))
     found = [row.toxic_clauses for row in score_toxicity(docs.coalesce(1)).collect()]
