@@ -22,10 +22,10 @@ _POSITION_BITS = 31
 class Limits:
     """When a line is boilerplate, and when a document is rejected."""
 
-    # A line goes if more documents of its host have it than both of the first two limits allow,
-    # or than the third does.
+    # A line goes if more documents of its host have it than this, whatever the size of the host.
     line_documents: int = 5
-    line_share: float = 0.005
+    # A caller may spare lines that at most this share of a host has, up to so many documents.
+    line_share: float = 0.0
     line_documents_anyway: int = 1000
     # The text as given must have so many words, and at most this percentage in repeated phrases.
     min_words: int = 50

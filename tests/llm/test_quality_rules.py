@@ -56,6 +56,16 @@ def test_a_line_must_be_common_in_its_host_or_very_frequent(spark):
     assert removed(line_share=0.2) == removed(line_share=0.9, line_documents_anyway=5) == 9
 
 
+def test_one_line_limit_holds_for_small_and_large_hosts(spark):
+    rows = [
+        (at, body(at, 3) + "\nin five" * (at < 5) + "\nin six" * (at < 6), None, host)
+        for host, size in [("small", 10), ("large", 2000)]
+        for at in range(size)
+    ]
+    removed = apply_quality_rules(documents(spark, rows)).groupBy("source").sum("n_removed_lines")
+    assert dict(tuples(removed)) == {"small": 6, "large": 6}
+
+
 def test_depleted_documents_are_rejected(spark):
     rows = [(at, f"{body(99, 50)}\n{body(at, own)}") for at, own in enumerate([0, 20, 90])]
     found = apply_quality_rules(documents(spark, rows), limits=Limits(line_documents=2))
