@@ -1,7 +1,8 @@
 """Prepare a text corpus for language-model training: filter, deduplicate, mix and pack it.
 
-Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Their task code
-travels to executors by value, so executors need numpy and pyarrow but no copy of this package.
+Most operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``; the others
+take embeddings or the turns of conversations. Their task code travels to executors by value, so
+executors need numpy and pyarrow but no copy of this package.
 """
 
 import sys

@@ -17,6 +17,9 @@ _JOBS = (
     queries.packed_sequences,
     queries.near_duplicate_groups,
     queries.source_mix,
+    queries.vector_codes,
+    queries.near_duplicate_vectors,
+    queries.repaired_conversations,
 )
 
 

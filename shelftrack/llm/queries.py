@@ -1,14 +1,17 @@
 """Ready-made corpus jobs: each applies one operator to the whole tables of a data folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic)
-and ``benchmark`` (item_id, text). Jobs that learn hold a fold of the documents out, and say which.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding, label) and ``conversations``
+(conv_id, turn, role, text). Jobs that learn from documents hold a fold out, and say which.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrack.llm.columns import in_fold
+from shelftrack.llm.columns import in_fold, stored
+from shelftrack.llm.conversation_repair import repair_conversations
 from shelftrack.llm.decontamination import find_contamination
+from shelftrack.llm.embedding_dedup import find_near_vectors
 from shelftrack.llm.jaccard_join import jaccard_join
 from shelftrack.llm.language_id import identify_languages, learn_languages
 from shelftrack.llm.language_model import score_texts
@@ -19,6 +22,8 @@ from shelftrack.llm.secret_scan import BASE_RULES, BlobLedger
 from shelftrack.llm.suffix_dedup import remove_repeats
 from shelftrack.llm.tokenizer import Tokenizer
 from shelftrack.llm.toxicity import learn_insults, score_toxicity
+from shelftrack.llm.vector_codes import compress_vectors, learn_codebooks
+from shelftrack.operators.joins import join_lookup
 from shelftrack.sources.scratch import fresh_folder
 
 TOXIC_FROM = 0.7
@@ -138,3 +143,28 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     planned = plan_mix(read_corpus_table(spark, sf_dir), rotating_weight())
     shards = F.array_join(F.col("takes.shard").cast("array<string>"), ",").alias("shards")
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", shards)
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's four-byte code and error, its label's error and the codebooks' digest."""
+    vectors = read_corpus_table(spark, sf_dir, "embeddings")
+    books = learn_codebooks(vectors, parts=4, entries=256, rounds=4, scale=1024)
+    codes = stored(compress_vectors(vectors, books).select("vec_id", "label", "code", "error"))
+    by_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return join_lookup(codes, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's group and number of links, at a cosine of 0.9."""
+    return find_near_vectors(read_corpus_table(spark, sf_dir, "embeddings"), cosine=0.9)
+
+
+def repaired_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each conversation's turns after the cheapest repair, with its faults and edits."""
+    return repair_conversations(read_corpus_table(spark, sf_dir, "conversations"))
