@@ -16,16 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.llm.columns import (
+    arrow_schema,
     private_name,
     stored,
     text_function,
+    text_slices,
     with_fields,
     without_positions,
 )
 from shelftrack.llm.suffix_automaton import SuffixAutomaton
 from shelftrack.llm.texts import Texts, byte_class
-from shelftrack.llm.window_screen import WindowScreen
-from shelftrack.sources.frames import stack
+from shelftrack.llm.window_screen import screen_of, windows_in
+from shelftrack.operators.joins import join_lookup
 
 # Every ASCII character other than letters and digits separates words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -34,6 +36,7 @@ _WORD_BYTES = byte_class(_WORD)
 _PADDED_WORD = f"[{_SEPARATORS}]*{_WORD}[{_SEPARATORS}]*"
 
 _MATCHES = "n_words bigint, hit_words array<int>, items array<string>, longest_hit bigint"
+_TASK_BYTES = 2**25
 
 
 def find_contamination(
@@ -52,10 +55,12 @@ def find_contamination(
     ``longest_hit`` (in words), ``contaminated`` (at least ``max_percent`` of the words are hit)
     and ``clean_text``, the text without the hit words.
 
-    One automaton takes about ``automaton_bytes`` of the benchmark to the executors, and needs a
-    hundred times that in memory. A larger benchmark gets further automata, which read only the
-    distinct texts that pass a screen of at most ``screen_bytes``. The screen loses no hit, and the
-    documents are read twice however many automata there are.
+    One automaton holds about ``automaton_bytes`` of the benchmark, and needs a hundred times that
+    in memory. A benchmark of that size travels with the tasks. A larger one is dealt into parts,
+    whose automata the executors build. A screen of at most ``screen_bytes``, which loses no hit,
+    then sends each distinct text to the parts that it shares a window with. The documents are read
+    twice, in the same number of jobs, however many parts there are. A task holds a very long text
+    whole, in about twenty times its size.
 
     Null texts have no words. Items that share an id count as one, and a null id is listed as the
     empty string. Every document stays, repeated or not, with its columns; those named like the
@@ -65,18 +70,12 @@ def find_contamination(
     items = items.toDF("item_id", "text").where(F.col("text").isNotNull()).distinct()
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0]
     parts = math.ceil((size or 1) / automaton_bytes)
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-
-    def matches(chosen: DataFrame) -> Column:
-        return text_function(_Matcher(chosen.collect(), window).read, _MATCHES)("text")
-
-    found = with_fields(docs, matches(items.where(part == 0)))
+    matcher = _Matcher(items.collect() if parts == 1 else [], window)
+    found = with_fields(docs, text_function(matcher.read, _MATCHES)("text"))
     if parts > 1:
-        further = stored(items.where(part > 0))
-        screen = WindowScreen.of(further, window, _WORD_BYTES, min(size, screen_bytes // 8))
-        suspects = stored(docs.select("text").where(screen.may_hold("text")).distinct())
-        passes = (matches(further.where(part == number)) for number in range(1, parts))
-        found = _with_further_hits(found, suspects, passes)
+        dealt = stored(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), parts)))
+        routed = _routed_texts(docs, dealt, window, min(size, screen_bytes // 8))
+        found = _with_hits(found, _hits_in_parts(routed, dealt, window))
 
     n_hit = F.size("hit_words").cast("bigint")
     pieces = F.regexp_extract_all("text", F.lit(_PADDED_WORD), 0)
@@ -89,24 +88,53 @@ def find_contamination(
     return found.withColumns(verdict)
 
 
-def _with_further_hits(
-    found: DataFrame, suspects: DataFrame, passes: Iterable[Column]
-) -> DataFrame:
-    """Merge in the hits of further automata, which read the suspects one after another."""
-    key, more, content = private_name(), private_name(), F.sha2(F.coalesce("text", F.lit("")), 256)
-    texts = suspects.select(content.alias(key), "text")
-    hits = [stored(with_fields(texts, it).drop("text").where("longest_hit > 0")) for it in passes]
-    lists = ("hit_words", "items")
-    gathered = [F.flatten(F.collect_set(name)).alias(name) for name in lists]
-    further = F.struct(*gathered, F.max("longest_hit").alias("longest_hit")).alias(more)
+def _content() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
+
+
+def _routed_texts(docs: DataFrame, items: DataFrame, window: int, n_cells: int) -> DataFrame:
+    """Each distinct ``text``, with its ``content`` hash, once for each ``part`` that it may hit."""
+    windows = stored(windows_in(items.select("part", "text"), window, _WORD_BYTES, n_cells))
+    hashes = screen_of(windows, _WORD_BYTES, n_cells).suspects("text").alias("hashes")
+    passed = docs.select("text", hashes).where(F.size("hashes") > 0)
+    suspects = stored(passed.withColumn("content", _content()).dropDuplicates(["content"]))
+    asked = suspects.select("content", F.explode("hashes").alias("hash"))
+    routes = join_lookup(asked, windows.select("hash", "part").distinct(), ["hash"])
+    return stored(join_lookup(routes.drop("hash").distinct(), suspects.drop("hashes"), ["content"]))
+
+
+def _hits_in_parts(routed: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The matches of each text in each of its parts. A part with many texts gets several tasks."""
+    fields = f"content string, {_MATCHES}"
+    schema = arrow_schema(fields)
+
+    def match(texts: pa.Table, own: pa.Table) -> pa.Table:
+        matcher = _Matcher(zip(own["item_id"].to_pylist(), own["text"].to_pylist()), window)
+        batches = (texts[some] for some in text_slices(texts["text"]))
+        found = [{"content": it["content"], **matcher.read(it["text"])} for it in batches]
+        return pa.concat_tables([schema.empty_table(), *[pa.table(it, schema) for it in found]])
+
+    tasks = F.ceil(F.sum(F.octet_length("text")) / _TASK_BYTES).alias("shares")
+    shares = stored(routed.groupBy("part").agg(tasks))
+    share, every_share = F.pmod(F.xxhash64("content"), "shares"), F.expr("sequence(0, shares - 1)")
+    texts = routed.join(shares, "part").select("part", share.alias("share"), "content", "text")
+    copies = items.join(shares, "part").withColumn("share", F.explode(every_share)).drop("shares")
+    groups = [side.groupBy("part", "share") for side in (texts, copies)]
+    return groups[0].cogroup(groups[1]).applyInArrow(match, fields)
+
+
+def _with_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
+    """Give each document the hits of its text in all parts."""
+    key, more = private_name(), private_name()
     merged = {
-        name: F.sort_array(F.array_union(name, F.coalesce(F.col(more)[name], F.array())))
-        for name in lists
+        name: F.sort_array(F.array_distinct(F.flatten(F.collect_set(name))))
+        for name in ("hit_words", "items")
     }
-    merged["longest_hit"] = F.greatest("longest_hit", F.col(more)["longest_hit"])
-    by_content = stored(stack(*hits).groupBy(key).agg(further))
-    both = found.withColumn(key, content).join(by_content, key, "left")
-    return both.withColumns(merged).drop(key, more)
+    merged["longest_hit"] = F.max("longest_hit")
+    fields = F.struct(*[value.alias(name) for name, value in merged.items()])
+    by_content = stored(hits.groupBy(F.col("content").alias(key)).agg(fields.alias(more)))
+    both = found.withColumn(key, _content()).join(by_content, key, "left")
+    return both.withColumns({it: F.coalesce(F.col(more)[it], it) for it in merged}).drop(key, more)
 
 
 class _Matcher:

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.llm import arrays
-from shelftrack.llm.columns import stored, text_function, with_fields
+from shelftrack.llm.columns import text_function, with_fields
 from shelftrack.llm.texts import Texts
 
 _BITS_PER_WINDOW = 8
-_MARKS = "width int, marks array<struct<cell:int,bits:bigint>>"
+_MARKS = "width int, marks array<struct<hash:bigint,cell:int,bits:bigint>>"
 
 
 @dataclass(frozen=True)
@@ -28,44 +28,52 @@ class WindowScreen:
     widths: frozenset[int]
     cells: np.ndarray
 
-    @classmethod
-    def of(cls, items: DataFrame, window: int, letters: bytes, n_cells: int) -> "WindowScreen":
-        """The screen of every ``window`` consecutive words of a ``text``, or all of a shorter one.
-
-        Only the finished cells are collected, however many items there are.
-        """
-
-        def marks_of(column: pa.Array) -> dict:
-            tokens, offsets = _tokens(column, letters)
-            widths = np.minimum(np.diff(offsets), window)
-            counts = np.diff(offsets) - widths + (widths > 0)
-            starts, own_widths = arrays.ranges(offsets[:-1], counts), np.repeat(widths, counts)
-            windows = np.zeros(len(starts), np.uint64)
-            for width, hashes in _window_hashes(tokens, window):
-                windows[own_widths == width] = hashes[starts[own_widths == width]]
-            marks = pa.StructArray.from_arrays(_places(windows, n_cells), ["cell", "bits"])
-            by_text = pa.ListArray.from_arrays(arrays.offsets_of(counts), marks)
-            return {"width": widths, "marks": by_text}
-
-        marked = with_fields(items, text_function(marks_of, _MARKS)("text"))
-        marked = stored(marked.select("width", "marks"))
-        filled = marked.select(F.inline("marks")).groupBy("cell").agg(F.bit_or("bits")).toArrow()
-        cells = np.zeros(n_cells, np.int64)
-        cells[filled[0].to_numpy()] = filled[1].to_numpy()
-        return cls(letters, frozenset(marked.agg(F.collect_set("width")).first()[0]), cells)
-
-    def may_hold(self, text: str) -> Column:
-        """True for every text with one of the windows, and for a few others."""
-        return text_function(self._read, "suspect boolean")(text)["suspect"]
+    def suspects(self, text: str) -> Column:
+        """The distinct hashes of all of a text's windows that are in the screen, and a few more."""
+        return text_function(self._read, "hashes array<bigint>")(text)["hashes"]
 
     def _read(self, column: pa.Array) -> dict:
         tokens, offsets = _tokens(column, self.letters)
-        suspect = np.zeros(len(tokens), bool)
+        owners, found = arrays.owners_of(offsets), [np.zeros((0, 2), np.int64)]
         for width, hashes in _window_hashes(tokens, max(self.widths, default=0)):
             if width in self.widths:
                 cells, bits = _places(hashes, len(self.cells))
-                suspect[: len(hashes)] |= (self.cells[cells] & bits) == bits
-        return {"suspect": arrays.piece_sums(suspect, offsets) > 0}
+                starts = np.flatnonzero((self.cells[cells] & bits) == bits)
+                found.append(np.column_stack([owners[starts], hashes[starts].view(np.int64)]))
+        texts, hashes = np.unique(np.concatenate(found), axis=0).T
+        by_text = np.searchsorted(texts, np.arange(len(offsets)))
+        return {"hashes": pa.ListArray.from_arrays(by_text, hashes)}
+
+
+def windows_in(items: DataFrame, window: int, letters: bytes, n_cells: int) -> DataFrame:
+    """A row for every ``window`` consecutive words of a ``text``, or for all of a shorter one.
+
+    In place of the text, it has the window's ``width``, ``hash``, ``cell`` and ``bits``.
+    """
+
+    def marks_of(column: pa.Array) -> dict:
+        tokens, offsets = _tokens(column, letters)
+        widths = np.minimum(np.diff(offsets), window)
+        counts = np.diff(offsets) - widths + (widths > 0)
+        starts, own_widths = arrays.ranges(offsets[:-1], counts), np.repeat(widths, counts)
+        windows = np.zeros(len(starts), np.uint64)
+        for width, hashes in _window_hashes(tokens, window):
+            windows[own_widths == width] = hashes[starts[own_widths == width]]
+        fields = windows.view(np.int64), *_places(windows, n_cells)
+        marks = pa.StructArray.from_arrays(fields, ["hash", "cell", "bits"])
+        by_text = pa.ListArray.from_arrays(arrays.offsets_of(counts), marks)
+        return {"width": widths, "marks": by_text}
+
+    marked = with_fields(items, text_function(marks_of, _MARKS)("text"))
+    return marked.select("*", F.inline("marks")).drop("text", "marks")
+
+
+def screen_of(windows: DataFrame, letters: bytes, n_cells: int) -> WindowScreen:
+    """The screen of the rows of ``windows_in``; only its finished cells are collected."""
+    filled = windows.groupBy("cell").agg(F.bit_or("bits")).toArrow()
+    cells = np.zeros(n_cells, np.int64)
+    cells[filled[0].to_numpy()] = filled[1].to_numpy()
+    return WindowScreen(letters, frozenset(windows.agg(F.collect_set("width")).first()[0]), cells)
 
 
 def _tokens(column: pa.Array, letters: bytes) -> tuple[np.ndarray, np.ndarray]:

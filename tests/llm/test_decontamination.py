@@ -5,12 +5,13 @@ import hashlib
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelftrack.llm import queries
 from shelftrack.llm.decontamination import find_contamination
 from shelftrack.llm.suffix_automaton import SuffixAutomaton
 from shelftrack.llm.texts import WORD, byte_class
-from shelftrack.llm.window_screen import WindowScreen
+from shelftrack.llm.window_screen import screen_of, windows_in
 from shelftrack.sources.frames import literal_table
 from tests.llm.brute_force import benchmark_hits
 from tests.llm.support import documents, prose, sample_documents, with_clashes, with_odd_rows
@@ -51,8 +52,9 @@ def test_the_screen_keeps_every_text_with_a_window_even_when_full(spark, n_cells
     texts = [f"{prose(at, at)} {it} {prose(at, at % 3)}" for at, it in enumerate(passages)]
     texts += [prose(at, 200) for at in range(100, 400)] + [None, ""]
     wordless = [(40, None), (41, " ")]
-    screen = WindowScreen.of(benchmark(spark, items + wordless), 13, byte_class(WORD), n_cells)
-    passed = documents(spark, enumerate(texts)).where(screen.may_hold("text"))
+    windows = windows_in(benchmark(spark, items + wordless), 13, byte_class(WORD), n_cells)
+    screen = screen_of(windows, byte_class(WORD), n_cells)
+    passed = documents(spark, enumerate(texts)).where(F.size(screen.suspects("text")) > 0)
     ids = [doc_id for (doc_id,) in tuples(passed, "doc_id")]
     assert ids[:30] == list(range(30)) and len(ids) - 30 <= most_in_vain
 
@@ -75,6 +77,19 @@ def test_many_automata_read_the_documents_twice(spark):
     assert rows_read.value == 2 * len(rows)
 
 
+def test_more_parts_take_no_more_jobs(spark):
+    def jobs_for(count):
+        items = [(at, prose(-at, 20)) for at in range(1, count)]
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{count} items")
+        found = find_contamination(documents(spark, items), benchmark(spark, items), 13, 5, 200)
+        assert found.where("contaminated").count() == len(items)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{count} items"))
+
+    # Adaptive execution may plan a join or two differently.
+    assert jobs_for(200) <= jobs_for(6) + 2
+
+
 def test_spans_are_cut_and_coverage_decides(spark):
     item = [f"q{at}" for at in range(20)]
     passage = ", ".join(item[2:15]).upper()
