@@ -51,10 +51,12 @@ class Blocks:
         at_least = min(partitions, total // _SMALLEST_BLOCK)
         return cls(max(math.ceil(total / block_bytes), at_least), total)
 
-    def split(self, docs: DataFrame, *numbers: Column, seed: int = 0) -> GroupedData:
+    def split(
+        self, docs: DataFrame, *numbers: Column, seed: int = 0, shift: Column | int = 0
+    ) -> GroupedData:
         """The documents by block, with any further integer columns, for ``documents_in``.
 
-        Copies of one text spread over all blocks.
+        Copies of one text spread over all blocks. ``shift`` moves a row on by so many blocks.
         """
 
         def post_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,9 +65,10 @@ class Blocks:
                 yield from self.post(records, batch["to"].to_numpy()).to_batches()
 
         limit_arrow_batches()
-        rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *numbers)
-        to = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(self.count))
-        return self.deliver(rows.withColumn("to", to).mapInArrow(post_documents, PARCELS))
+        content = F.col("doc_id").cast("bigint"), F.col("text").cast("string")
+        to = (F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(self.count)) + shift) % self.count
+        rows = docs.select(*content, *numbers, to.alias("to"))
+        return self.deliver(rows.mapInArrow(post_documents, PARCELS))
 
     def post(self, records: pa.Table, to: np.ndarray, hop: int = 0) -> pa.Table:
         """In a task: the parcels that take each record towards its block in ``to``."""

@@ -5,10 +5,12 @@ first, each into the sequence whose free room fits it most tightly (Ding et al.,
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelftrack.llm import arrays
 from shelftrack.llm.blocks import Blocks, documents_in
@@ -28,6 +30,7 @@ def pack_documents(
     length: int = 2048,
     shard_bytes: int = 6 * 2**20,
     seed: int = 0,
+    epochs: int = 1,
 ) -> DataFrame:
     """Tokenise every whole text, and pack the ids into rows of ``length`` without losing any.
 
@@ -42,7 +45,11 @@ def pack_documents(
 
     Every document ends with the end id, so a null or empty text is that id alone. Repeated rows
     are packed as often as they occur, and a null id stays null. Segments of equal length are placed
-    in order of id. Other columns are ignored, and an empty table gives an empty result.
+    in order of id. Other columns are ignored, and an empty table gives an empty result. A very long
+    text stays in one shard, whose task needs about thirty times its size.
+
+    For a mix that repeats rows, give its ``epochs``. At the cost of one more shuffle, the repeats
+    of a row then go to the shards in turn, so that up to so many never share a shard.
     """
     if length < 1:
         raise ValueError("length must be at least one token")
@@ -55,7 +62,12 @@ def pack_documents(
         rows = _sequences(doc_ids, *tokenizer.encode(texts), length, tokenizer.end_id)
         return pa.table({"shard": pa.repeat(shard[0], len(rows["sequence"])), **rows}, schema)
 
-    return Blocks.covering(docs, shard_bytes).split(docs, seed=seed).applyInArrow(pack, SEQUENCES)
+    shards, use = Blocks.covering(docs, shard_bytes), 0
+    if epochs > 1:
+        shards, use = replace(shards, count=max(shards.count, epochs)), F.col("use")
+        distinct = docs.groupBy("doc_id", "text").count()
+        docs = distinct.withColumn("use", F.explode(F.sequence(F.lit(1), "count")))
+    return shards.split(docs, seed=seed, shift=use).applyInArrow(pack, SEQUENCES)
 
 
 def write_sequences(sequences: DataFrame, path: str) -> DataFrame:

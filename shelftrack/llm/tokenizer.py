@@ -1,6 +1,7 @@
 """Turn texts into token ids with a given byte-level BPE vocabulary."""
 
 import base64
+import heapq
 import os
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 
 from shelftrack.llm import arrays
@@ -34,6 +36,8 @@ class Tokenizer:
     @classmethod
     def load(cls, path: str | None = None) -> "Tokenizer":
         """Read a rank file, by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``."""
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {DEFAULT_VOCABULARY}")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         lines = (line.rpartition(b" ") for line in file.read_bytes().splitlines() if line)
         by_rank = {int(rank): base64.b64decode(token) for token, _, rank in lines}
@@ -52,16 +56,21 @@ class Tokenizer:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and where each text's ids start.
 
-        Each different word is encoded once. The ids are those of the whole text, except that a
-        stretch of over 16 KB without white space is encoded in parts, to bound the merging time.
+        Each different word is encoded once, and the ids are those of the whole text. A word of over
+        16 KB is merged in Python, at some seconds a megabyte.
         """
         bounds = _piece_bounds(texts)
         pieces = pc.dictionary_encode(texts.cut(bounds))
-        different = pa.LargeListArray.from_arrays([0, len(pieces.dictionary)], pieces.dictionary)
+        is_long = pc.greater(pc.binary_length(pieces.dictionary), _LONGEST_PIECE)
+        short = pc.if_else(is_long, b"", pieces.dictionary)
+        different = pa.LargeListArray.from_arrays([0, len(short)], short)
         joined = pc.binary_join(different, pa.scalar(_BETWEEN_PIECES, pa.large_binary()))
         known = self._encoding.encode_to_numpy(
             joined[0].as_py().decode() + _BETWEEN_PIECES, allowed_special="all"
         ).astype(self.id_type)
+        if long := [self._long_piece(it) for it in pieces.dictionary.filter(is_long).to_pylist()]:
+            places = np.flatnonzero(known == self.end_id)[is_long.to_numpy(zero_copy_only=False)]
+            known = np.insert(known, np.repeat(places, list(map(len, long))), np.concatenate(long))
         ends = np.flatnonzero(known == self.end_id).astype(np.int32)
         codes = pieces.indices.to_numpy()
         sizes = (np.diff(ends, prepend=np.int32(-1)) - 1)[codes]
@@ -77,12 +86,45 @@ class Tokenizer:
         """The text of one whole document's ids."""
         return b"".join(self.tokens[it] for it in ids.tolist() if it != self.end_id).decode()
 
+    def _long_piece(self, piece: bytes) -> list[int]:
+        """The ids of a piece whose words may be too long for tiktoken's splitting and merging."""
+        ids = []
+        for word in regex.findall(SPLIT_PATTERN, piece.decode()):
+            is_long = len(word.encode()) > _LONGEST_PIECE
+            ids += self._merged(word.encode()) if is_long else self._encoding.encode_ordinary(word)
+        return ids
+
+    def _merged(self, word: bytes) -> list[int]:
+        """Byte-pair encoding with a heap: the leftmost pair of lowest rank merges first."""
+        size, ranks, pairs = len(word), self._ranks, []
+        # For the token that starts at a byte: where it ends, and where the one before it starts.
+        ends, befores = [*range(1, size + 1), None], list(range(-1, size))
+
+        def offer(start: int) -> None:
+            end = start >= 0 and ends[ends[start]]
+            if end and word[start:end] in ranks:
+                heapq.heappush(pairs, (ranks[word[start:end]], start, end))
+
+        for start in range(size):
+            offer(start)
+        while pairs:
+            _, start, end = heapq.heappop(pairs)
+            if (middle := ends[start]) and ends[middle] == end:
+                ends[start], ends[middle], befores[end] = end, None, start
+                offer(befores[start])
+                offer(start)
+        return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
+
+    @cached_property
+    def _ranks(self) -> dict[bytes, int]:
+        return {token: rank for rank, token in enumerate(self.tokens)}
+
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding(
             "corpus",
             pat_str=SPLIT_PATTERN,
-            mergeable_ranks={token: rank for rank, token in enumerate(self.tokens)},
+            mergeable_ranks=self._ranks,
             special_tokens={_BETWEEN_PIECES: self.end_id},
         )
 
@@ -90,20 +132,15 @@ class Tokenizer:
 def _piece_bounds(texts: Texts) -> np.ndarray:
     """Offsets that cut texts into pieces which encode alone as they do in place.
 
-    The split pattern always starts anew at white space that follows anything else. Visible ASCII
-    and the two-byte characters from U+00C0 up are surely something else.
+    The split pattern always starts anew at white space that follows anything else. Visible ASCII,
+    the two-byte characters from U+00C0 and the three-byte ones from U+3040 surely are.
     """
     data = texts.as_bytes()
     opens = np.frombuffer(texts.data.translate(_SPACES), bool, len(data) + 1).copy()
     after_visible = (data > 0x20) & (data < 0x7F)
     after_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    leads = data[:-2].astype(np.uint16) << 8 | data[1:-1]
+    after_visible[2:] |= (leads >= 0xE381) & (leads < 0xF000)
     opens[1:] &= after_visible
     opens[texts.offsets] = True
-    bounds = np.flatnonzero(opens)
-
-    long = np.flatnonzero(np.diff(bounds) > _LONGEST_PIECE)
-    counts = (bounds[long + 1] - bounds[long] - 1) // _LONGEST_PIECE
-    cuts = np.repeat(bounds[long], counts) + _LONGEST_PIECE * arrays.ranges(1, counts)
-    while (inside_character := data[cuts] & 0xC0 == 0x80).any():
-        cuts -= inside_character
-    return np.insert(bounds, np.repeat(long + 1, counts), cuts)
+    return np.flatnonzero(opens)

@@ -1,5 +1,6 @@
 """Tokenising, best-fit placement, and the round trip through packed files."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -46,6 +47,45 @@ def test_encoding_by_word_equals_encoding_whole_texts(tokenizer, texts):
     assert [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:])] == expected
 
 
+@pytest.mark.parametrize("letters", ["한국어를배웁니다", "日本語をカナで", "ab", "🙂.", "\n\u3000\x1c"])
+@pytest.mark.parametrize("between", ["", " ", "。", "\u3000 "])
+def test_very_long_texts_get_the_ids_of_whole_text_encoding(tokenizer, letters, between):
+    draw = random.Random(1)
+    text = between.join("".join(draw.choices(letters, k=5)) for _ in range(3500))
+    ids, _ = tokenizer.encode(Texts.of(pa.array([text, f"It's {text}'s"])))
+    whole = map(tokenizer._encoding.encode_ordinary, [text, f"It's {text}'s"])
+    assert ids.tolist() == [it for own in whole for it in (*own, tokenizer.end_id)]
+
+
+def test_a_missing_vocabulary_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        Tokenizer.load()
+
+
+def test_a_shard_is_packed_as_by_plain_best_fit_decreasing(spark, tokenizer):
+    rows = [(seed, prose(seed, 1 + seed % 17)) for seed in range(90)]
+    sizes, used = [len(tokenizer._encoding.encode_ordinary(text)) + 1 for _, text in rows], []
+    for size in sorted(sizes, reverse=True):
+        fullest = max((it for it in used if it + size <= 100), default=0)
+        if fullest:
+            used.remove(fullest)
+        used.append(fullest + size)
+    packed = pack_documents(documents(spark, rows), tokenizer, 100)
+    assert sorted(row.n_tokens for row in packed.collect()) == sorted(used)
+
+
+def test_a_mix_keeps_its_repeats_apart_and_its_shares_in_every_shard(spark, tokenizer):
+    once, thrice = ([(it, prose(it, 5)) for it in own] for own in (range(3000), range(-1000, 0)))
+    docs = with_clashes(documents(spark, once + 3 * thrice), "use")
+    by_shard = defaultdict(list)
+    for row in pack_documents(docs, tokenizer, 64, shard_bytes=40_000, epochs=3).collect():
+        by_shard[row.shard] += row.doc_ids
+    assert len(by_shard) > 3 and sum(map(len, by_shard.values())) == 6000
+    for ids in by_shard.values():
+        assert len(set(ids)) == len(ids) and 0.45 < np.mean(np.less(ids, 0)) < 0.55
+
+
 @given(st.lists(st.integers(1, 16), max_size=60))
 def test_each_size_takes_the_tightest_room(sizes):
     rooms = []

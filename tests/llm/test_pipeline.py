@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -44,6 +45,22 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark):
     assert Counter(doc_id for doc_id, offset in segments if offset == 0) == mixed
 
 
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        (corpus_pipeline.keep_known_languages, [3]),
+        (corpus_pipeline.keep_one_of_each_group, [0, 1, 2, 3]),
+        (corpus_pipeline.remove_benchmark_text, [0, 1, 2, 3]),
+        (corpus_pipeline.mix_sources, [3]),
+        (corpus_pipeline.pack_token_ids, [0, 1, 2, 3]),
+    ],
+)
+def test_each_stage_takes_null_and_empty_texts(spark, stage, ids):
+    docs = documents(spark, enumerate([None, "", " ", prose(1, 64)]))
+    rows = records(stage(spark, docs, data_dir()))
+    assert sorted(it for row in rows for it in row.get("doc_ids") or [row["doc_id"]]) == ids
+
+
 def test_the_whole_run_on_the_sample_corpus(spark):
     assert corpus_pipeline.run(spark, data_dir("sf0.001")).agg(F.avg("n_tokens")).first()[0] > 1900
 
