@@ -14,11 +14,11 @@ from shelftrack.llm.texts import Texts
 
 WINDOW = 64
 WIDTHS = (1, 2, 3, 5)
+BATCH = 64
 
 _WIDEST = max(WIDTHS)
 _FILTERS_PER_WIDTH = 16
 _EMBEDDING = 8
-_BATCH = 64
 _LEARNING_RATE = 0.03
 _SHORTENED_SHARE = 0.4
 
@@ -82,8 +82,8 @@ class ByteNetwork:
         weights = list(vars(network).values())
         means, squares = ([np.zeros_like(it) for it in weights] for _ in range(2))
         for step in range(1, steps + 1):
-            rows = random.integers(len(windows), size=_BATCH)
-            kept = random.integers(_WIDEST, WINDOW / _SHORTENED_SHARE, (_BATCH, 1))
+            rows = random.integers(len(windows), size=BATCH)
+            kept = random.integers(_WIDEST, WINDOW / _SHORTENED_SHARE, (BATCH, 1))
             gradients = network.gradients(windows[rows] * (np.arange(WINDOW) < kept), labels[rows])
             rate = _LEARNING_RATE * (1 - step / (steps + 1))
             rate *= np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
@@ -96,8 +96,8 @@ class ByteNetwork:
     def logits(self, windows: np.ndarray) -> np.ndarray:
         """The class scores of each window, computed in batches that fit the processor's cache."""
         pooled = np.empty((len(windows), len(self.thresholds)), self.filters.dtype)
-        for first in range(0, len(windows), _BATCH):
-            batch = slice(first, first + _BATCH)
+        for first in range(0, len(windows), BATCH):
+            batch = slice(first, first + BATCH)
             self._responses(windows[batch]).max(axis=0, out=pooled[batch])
         return np.maximum(pooled - self.thresholds, 0) @ self.output + self.biases
 

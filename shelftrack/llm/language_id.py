@@ -1,6 +1,8 @@
 """Identify the language of texts with a byte convolutional network trained on labelled ones."""
 
+import math
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -9,14 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.llm import arrays
-from shelftrack.llm.byte_network import ByteNetwork, softmax, windows_of
+from shelftrack.llm.byte_network import BATCH, WINDOW, ByteNetwork, softmax, windows_of
 from shelftrack.llm.columns import private_name, stored, text_function, with_fields
 from shelftrack.llm.texts import Texts
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_EXCERPT_CHARS = 240
 _DRAWS = 2**40
 
 
@@ -46,31 +47,43 @@ def learn_languages(
 ) -> LanguageModel:
     """Train on ``text`` and ``lang`` of a repeatable sample of at most ``max_examples`` rows.
 
-    The sample favours rare languages, so that all get about the same share. Each row gives one
-    excerpt of 240 characters from a random place in its text. Rows with a null ``lang`` or without
-    a letter are ignored; if none is left, the model knows no language.
+    The sample favours rare languages, so that all get about the same share. Each of the ``steps``
+    needs a batch of windows. These are drawn where the texts are read, evenly from the sampled rows
+    and from anywhere in a text, so a very long text costs no more than another.
+
+    A repeated row counts each time. Rows with a null ``lang`` or without a letter are ignored; if
+    none is left, the model knows no language.
     """
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").count()
     sizes = stored(sizes.orderBy(F.desc("count"), "lang").limit(max_examples))
-    share = max_examples / max(1, sizes.count())
+    counts = sizes.toArrow()["count"].to_numpy()
+    share = max_examples / max(1, len(counts))
+    per_text = math.ceil(steps * BATCH / max(1, counts.clip(max=share).sum()))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.octet_length("text")), F.lit(_DRAWS))
     turn = (draw / _DRAWS * F.col("count")).alias("turn")
-    start = draw % F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1)) + 1
+
+    def draw_windows(column: pa.Array, draws: pa.Array) -> dict:
+        found = []
+        for text, own in zip(column.cast(pa.large_binary()).to_pylist(), draws.to_pylist()):
+            starts = Random(own).choices(range(max(1, len(text) - WINDOW + 1)), k=per_text)
+            found.append([text[start : start + WINDOW] for start in starts])
+        return {"windows": found}
+
+    drawn = text_function(draw_windows, "windows array<binary>")("text", draw)["windows"]
     examples = (
         labelled.join(F.broadcast(sizes), "lang")
-        .where(turn < share)
-        .select(turn, "lang", F.substring("text", start.cast("int"), _EXCERPT_CHARS).alias("text"))
-        .orderBy("turn", "lang", "text")
+        .where((turn < share) & F.col("text").rlike(_LETTER))
+        .select(turn, "lang", drawn.alias("windows"))
+        .orderBy("turn", "lang", "windows")
         .limit(max_examples)
-        .where(F.col("text").rlike(_LETTER))
         .toArrow()
     )
     if not len(examples):
         return LanguageModel()
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    windows, _, offsets = windows_of(Texts.of(examples["text"]).lower())
-    network = ByteNetwork.trained(windows, labels[arrays.owners_of(offsets)], steps, seed)
+    windows, *_ = windows_of(Texts.of(pc.list_flatten(examples["windows"])).lower())
+    network = ByteNetwork.trained(windows, labels.repeat(per_text), steps, seed)
     return LanguageModel(tuple(languages), network)
 
 
@@ -80,7 +93,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text is read. One that is null or has no letter is ``und`` with score 0, as is every
     text under a model that knows no language. A tie goes to the first language by code point.
     Every row stays, repeated or not, with its columns; those named like the results are replaced.
-    An empty table gives an empty result.
+    An empty table gives an empty result. A task holds a very long text in about fifteen times its
+    size.
     """
     return with_fields(docs, _prediction(model))
 

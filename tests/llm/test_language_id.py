@@ -1,6 +1,7 @@
 """The byte network's gradients, and its accuracy on texts that it has not seen."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,31 @@ def test_gradients_match_finite_differences():
         assert (loss() - before) / 1e-7 == pytest.approx(gradient[steepest], rel=1e-3)
 
 
+def test_the_network_equals_a_convolution_in_loops():
+    draw = np.random.default_rng(1)
+    network = ByteNetwork.untrained(3, draw)
+    window = draw.integers(256, size=WINDOW, dtype=np.uint8)
+    hidden = []
+    for taps in network.filters.transpose(2, 0, 1):
+        runs = runs_of(window, len(taps))
+        responses = [sum(network.embedding[it] @ tap for it, tap in zip(run, taps)) for run in runs]
+        hidden.append(max(0, *responses))
+    assert np.allclose(network.logits(window[None]), hidden @ network.output, atol=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    undecided = replace(model.network, output=0 * model.network.output, biases=np.zeros(2))
+    assert replace(model, network=undecided).predict(pa.array(["kalo"]))["lang_pred"] == ["ak"]
+
+
+def test_every_part_of_a_sampled_text_can_teach(spark):
+    figures = "0123456789 " * 300
+    rows = [(1, figures + speak("ka", 1, 400), "ka"), (2, speak("ak", 2, 400) + figures, "ak")]
+    learned = learn_languages(documents(spark, rows), steps=150)
+    texts = pa.array([speak(lang, 3, 30) for lang in ("ak", "ka")])
+    assert learned.predict(texts)["lang_pred"].tolist() == ["ak", "ka"]
+
+
 @pytest.mark.parametrize("size", [5, 63, 64, 65, 124, 125, 250])
 def test_windows_show_every_filter_the_whole_text(size):
     text = bytes(range(1, size + 1))
