@@ -24,6 +24,9 @@ class Cue(IntEnum):
     LINK = 6
     PAUSE = 7
     STOP = 8
+    POSSESSIVE = 9
+    PERSON = 10
+    SPEAKER = 11
 
 
 # The English words and the punctuation of each cue.
@@ -34,7 +37,13 @@ CUE_WORDS = {
         "vermin worthless"
     ).split(),
     Cue.THREAT: "choke destroy hurt kill murder punch shoot slap stab strangle torture".split(),
-    Cue.TARGET: "you you're your yourself yourselves".split(),
+    Cue.TARGET: "he he's she she's they're you you're yourself yourselves".split(),
+    Cue.POSSESSIVE: "his their your".split(),
+    Cue.PERSON: (
+        "brother children daughter everybody everyone family father her him husband kids mother "
+        "sister son wife"
+    ).split(),
+    Cue.SPEAKER: "i i've we we've".split(),
     Cue.NEGATION: (
         "ain't aren't can't cannot didn't doesn't don't isn't never no not wasn't weren't won't "
         "wouldn't"
@@ -43,28 +52,35 @@ CUE_WORDS = {
         "alleged called claimed claims quoted reported said says shouted told wrote"
     ).split(),
     Cue.LINK: (
-        "a absolute all an are be being complete ever going gonna is just little look really so "
-        "such to total very want was were"
+        "a absolute all an are be being both complete each ever every going gonna is just little "
+        "look of one really so such to total very want was were whole"
     ).split(),
     Cue.PAUSE: [",", ";", "although", "but", "however", "yet"],
     Cue.STOP: [".", "!", "?", "\n"],
 }
 
-# An insult counts for this much alone, and so many times more in a clause that aims it at someone.
-INSULT_GAIN, AIMED_INSULT_BOOST = 0.7, 2.5
-THREAT_GAIN, AIMED_THREAT_BOOST = 0.05, 50.0
+# An insult counts for this much alone, and so many times more in a clause that aims it at someone,
+# directly or loosely.
+INSULT_GAIN, AIMED_INSULT_BOOSTS = 0.7, (2.5, 1.6)
+THREAT_GAIN, AIMED_THREAT_BOOSTS = 0.05, (50.0, 15.0)
 NEGATED_GAIN = 0.1
 REPORTED_GAIN = 0.25
 
 _ABUSE = (Cue.INSULT, Cue.THREAT)
 _CLAUSE_ENDS = (Cue.PAUSE, Cue.STOP)
-_AIMED_INSULT, _VICTIM = "aimed insult", "victim"
+
+# The marks of an aim, and of one that reaches across a word which the grammar does not know.
+_AIMED_INSULT, _VICTIM = ("aimed insult", "loosely aimed insult"), ("victim", "loose victim")
 
 
-def _reported_speech(reporting: bool, cue: Cue) -> Arc:
-    """After a reporting verb, the rest of the sentence is someone else's speech."""
-    gain = REPORTED_GAIN if reporting and cue in _ABUSE else 1.0
-    return Arc(cue == Cue.REPORT or (reporting and cue != Cue.STOP), cue, gain)
+def _reported_speech(last: Cue, cue: Cue) -> Arc:
+    """After a reporting verb the sentence is someone else's speech, unless the speaker said it."""
+    if last == Cue.REPORT:
+        gain = REPORTED_GAIN if cue in _ABUSE else 1.0
+        return Arc(Cue.OTHER if cue == Cue.STOP else last, cue, gain)
+    if last == Cue.SPEAKER:
+        return Arc(last if cue == Cue.LINK else Cue.OTHER, cue)
+    return Arc(cue if cue in (Cue.REPORT, Cue.SPEAKER) else Cue.OTHER, cue)
 
 
 def _negation(negated: bool, cue: Cue) -> Arc:
@@ -73,37 +89,48 @@ def _negation(negated: bool, cue: Cue) -> Arc:
     return Arc(cue == Cue.NEGATION or (negated and cue in (Cue.LINK, *_ABUSE)), cue, gain)
 
 
-def _target(last: Cue, cue: Cue) -> Arc:
-    """Mark an insult that follows its target, and a target that follows a threat."""
+def _target(state: tuple[Cue, bool], cue: Cue) -> Arc:
+    """Mark an insult that follows its target, and a person that follows a threat.
+
+    A possessive is no target, but leads on to one: "kill your family" against "destroy your data".
+    """
+    last, loose = state
     if (last, cue) == (Cue.TARGET, Cue.INSULT):
-        return Arc(last, _AIMED_INSULT)
-    if (last, cue) == (Cue.THREAT, Cue.TARGET):
-        return Arc(cue, _VICTIM)
-    if cue in (Cue.LINK, Cue.NEGATION):
-        return Arc(last, cue)
-    return Arc(cue if cue in (Cue.TARGET, Cue.THREAT) else Cue.OTHER, cue)
+        return Arc(state, _AIMED_INSULT[loose])
+    if cue in (Cue.TARGET, Cue.PERSON):
+        return Arc((Cue.TARGET, False), _VICTIM[loose] if last == Cue.THREAT else cue)
+    if cue in (Cue.LINK, Cue.NEGATION, Cue.POSSESSIVE):
+        return Arc(state, cue)
+    if cue == Cue.OTHER and last != Cue.OTHER and not loose:
+        return Arc((last, True), cue)
+    return Arc((Cue.THREAT if cue == Cue.THREAT else Cue.OTHER, False), cue)
 
 
-def _abuse(words: tuple, gain: float, aim: str, boost: float) -> Transducer:
-    """Weigh ``words``, and boost a clause once when it holds the mark ``aim``."""
+def _abuse(words: tuple, gain: float, aims: tuple, boosts: tuple) -> Transducer:
+    """Weigh ``words``, and boost a clause once, by the first of the marks ``aims`` in it."""
+    boost_of = dict(zip(aims, boosts))
 
     def arc(aimed: bool, symbol: Cue | str) -> Arc:
-        weights = gain if symbol in words else 1.0, boost if symbol == aim and not aimed else 1.0
-        return Arc(symbol == aim or (aimed and symbol not in _CLAUSE_ENDS), symbol, *weights)
+        weights = gain if symbol in words else 1.0, 1.0 if aimed else boost_of.get(symbol, 1.0)
+        return Arc(symbol in aims or (aimed and symbol not in _CLAUSE_ENDS), symbol, *weights)
 
     return Transducer(False, arc)
 
 
-def compile_grammar() -> list[list[Arc]]:
-    """The arcs of the composed grammar, by state and cue."""
-    cascade = [
-        Transducer(False, _reported_speech),
+def cascade() -> list[Transducer]:
+    """The five transducers, each of which reads what the one before it writes."""
+    return [
+        Transducer(Cue.OTHER, _reported_speech),
         Transducer(False, _negation),
-        Transducer(Cue.OTHER, _target),
-        _abuse((Cue.INSULT, _AIMED_INSULT), INSULT_GAIN, _AIMED_INSULT, AIMED_INSULT_BOOST),
-        _abuse((Cue.THREAT,), THREAT_GAIN, _VICTIM, AIMED_THREAT_BOOST),
+        Transducer((Cue.OTHER, False), _target),
+        _abuse((Cue.INSULT, *_AIMED_INSULT), INSULT_GAIN, _AIMED_INSULT, AIMED_INSULT_BOOSTS),
+        _abuse((Cue.THREAT,), THREAT_GAIN, _VICTIM, AIMED_THREAT_BOOSTS),
     ]
-    return reduce(Transducer.then, cascade).table(Cue)
+
+
+def compile_grammar() -> list[list[Arc]]:
+    """The arcs of the composed grammar, by state and cue."""
+    return reduce(Transducer.then, cascade()).table(Cue)
 
 
 def matched_clauses(

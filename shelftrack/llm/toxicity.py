@@ -33,12 +33,12 @@ _UNDILUTED_WORDS = 500
 
 
 def learn_insults(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_words: int = 100_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
 ) -> dict[str, float]:
     """The probability that a word is an insult, for the likely words and the grammar's own.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. A repeatable sample of ``max_examples`` of them
-    is read, and at most ``max_words`` words are returned. A word is counted once for each
+    is read, and every word that it makes likely is returned. A word is counted once for each
     different pair of neighbours, so copies and near copies of a text add no evidence. Words that
     begin with the same five characters pool their evidence, so that the inflected forms of an
     insult need fewer labels each; a form that clean texts use stays harmless.
@@ -76,7 +76,7 @@ def learn_insults(
     )
     listed = F.col("word").isin(CUE_WORDS[Cue.INSULT])
     likely = _insult_weights(words, listed).where(listed | (F.col("weight") >= _LEAST_WEIGHT))
-    return dict(likely.orderBy(~listed, F.desc("weight"), "word").limit(max_words).collect())
+    return dict(sorted(likely.collect()))
 
 
 def score_toxicity(docs: DataFrame, insults: Mapping[str, float] | None = None) -> DataFrame:

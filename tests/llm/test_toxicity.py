@@ -1,14 +1,21 @@
 """The clause grammar and its learned insults. The abusive sentences are made up for the tests."""
 
+import math
 import zlib
 
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+
 from shelftrack.llm import queries
+from shelftrack.llm.toxic_grammar import Cue, cascade, compile_grammar, matched_clauses
 from shelftrack.llm.toxicity import learn_insults, score_toxicity
 from shelftrack.llm.transducers import Arc, Transducer
 from shelftrack.sources.frames import literal_table
 from tests.llm.support import documents, edited, prose, with_clashes, with_odd_rows
 from tests.support import data_dir, file_rows, tuples
 
+GRAMMAR = compile_grammar()
 TOXIC = [
     "You are an idiot.",
     "YOU’RE such a «moron»!",
@@ -17,6 +24,12 @@ TOXIC = [
     "You are not stupid, but you are scum.",
     "She said hello. You are a loser.",
     prose(1, 20_000) + ". You are trash",
+    "I will kill all of you.",
+    "I will kill him and his family.",
+    "We are going to hurt your whole family.",
+    "I told you, you are an idiot.",
+    "He is a moron.",
+    "Your mother is ugly.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -24,6 +37,11 @@ HARMLESS = [
     'She said, "you are an idiot".',
     "Kill the process if you must.",
     "Take out the trash.",
+    "This command will destroy your data.",
+    "Shoot your photos in daylight.",
+    "Kill processes you no longer need.",
+    "Empty your trash.",
+    "He told me, you are an idiot.",
     "Thank you. Stupid bugs took all day.",
     "The idiotproof scumble of a clownfish",
     f"Take out the trash. {prose(2, 20_000)}. A clown came.",
@@ -49,6 +67,24 @@ def test_composition_pipes_symbols_and_multiplies_weights():
     assert walked == [(0, 4.0, 3.0), (1, 4.0, 3.0), (1, 2.0, 3.0), (0, 2.0, 3.0)]
 
 
+@given(st.lists(st.sampled_from(Cue), max_size=25))
+def test_the_composed_grammar_equals_its_transducers_run_one_by_one(cues):
+    weights = [float(cue in (Cue.INSULT, Cue.THREAT)) for cue in cues]
+    tape = [*[(cue, weight, 1.0) for cue, weight in zip(cues, weights)], (Cue.STOP, 0.0, 1.0)]
+    for transducer in cascade():
+        state = transducer.start
+        for at, (symbol, weight, boost) in enumerate(tape):
+            state, symbol, gain, factor = transducer.arc(state, symbol)
+            tape[at] = symbol, weight * gain, boost * factor
+    ends = [at for at, (symbol, *_) in enumerate(tape) if symbol in (Cue.PAUSE, Cue.STOP)]
+    expected = []
+    for before, end in zip([-1, *ends], ends):
+        _, gains, boosts = zip(*tape[before + 1 : end + 1])
+        if any(gains):
+            expected.append((before + 1, end, pytest.approx(sum(gains) * math.prod(boosts))))
+    assert list(matched_clauses(GRAMMAR, cues, weights)) == expected
+
+
 def test_clauses_decide_and_not_words(spark):
     verdicts = [score >= 0.7 for score in scores(spark, TOXIC + HARMLESS)]
     assert verdicts == [True] * len(TOXIC) + [False] * len(HARMLESS)
