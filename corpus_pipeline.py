@@ -15,7 +15,7 @@ from shelftrack.llm.columns import private_name, stored
 from shelftrack.llm.decontamination import find_contamination
 from shelftrack.llm.jaccard_join import drop_near_duplicates
 from shelftrack.llm.language_id import drop_unidentified, learn_languages
-from shelftrack.llm.mixing import mixed_texts, plan_mix
+from shelftrack.llm.mixing import Recipe, mixed_texts, plan_mix
 from shelftrack.llm.packing import pack_documents
 from shelftrack.llm.queries import read_corpus_table, rotating_weight
 from shelftrack.llm.tokenizer import Tokenizer
@@ -50,8 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2,048 ids."""
-    return pack_documents(docs, Tokenizer.load(), length=2048)
+    """Tokenise the documents and pack them into sequences of 2,048 ids, repeats in other shards."""
+    return pack_documents(docs, Tokenizer.load(), length=2048, epochs=Recipe().max_epochs)
 
 
 STAGES = [
@@ -65,6 +65,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result to the shared folder."""
+    # A missing vocabulary should stop the run now, not after four stages.
+    Tokenizer.load()
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
