@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftrack.reports import crawl, keywords, quality
+from shelftrack.reports import crawl, field_drift, keywords, quality
 from shelftrack.sources.tables import read_pages, read_table
 
 
@@ -27,6 +27,11 @@ def card_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.card_field_coverage(read_pages(spark, data_dir, "search_pages"))
 
 
+def api_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields and types the JSON feed's items carried on each day, and on the one before."""
+    return field_drift.api_field_drift(read_pages(spark, data_dir, "api_pages"))
+
+
 def brand_keyword_misfires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand keywords that match from inside other words, or that shadow a later brand."""
     return keywords.brand_keyword_misfires(read_table(spark, data_dir, "all_products"))
