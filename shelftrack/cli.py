@@ -12,6 +12,7 @@ from shelftrack.operators.imputation import DEFAULT_SEED, GapFilling
 from shelftrack.plans.daily import FeedSettings, daily_run, describe_run
 from shelftrack.plans.export import bi_database_export, bi_schema_upgrade
 from shelftrack.plans.imports import import_warehouse
+from shelftrack.plans.late_pages import load_late_pages
 from shelftrack.plans.load import backfill, daily_load, load_delivery
 from shelftrack.queries import all_queries
 from shelftrack.session import build_session
@@ -19,7 +20,8 @@ from shelftrack.sources.database import Database
 from shelftrack.sources.store import publish
 from shelftrack.sources.tables import read_landing, read_table
 from shelftrack.sources.warehouse import Warehouse
-from shelftrack.streaming.listings import HourlyVolume, IncrementalLoad, LiveCatalog
+from shelftrack.streaming.incremental import IncrementalLoad
+from shelftrack.streaming.listings import HourlyVolume, LiveCatalog
 from shelftrack.streaming.price_changes import PriceChanges
 from shelftrack.streaming.rating_join import RatingJoin
 from shelftrack.streaming.responses import CrawlPasses, JsonListings
@@ -60,26 +62,40 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
         frames = map(_database(spark, args.url).read_by_id, tables)
     else:
         frames = (read_table(spark, args.data, table) for table in tables)
-    import_warehouse(Warehouse(spark, args.warehouse), *frames, source_labels=dict(args.source))
+    warehouse = Warehouse(spark, args.warehouse, buckets=args.buckets)
+    import_warehouse(warehouse, *frames, source_labels=dict(args.source))
 
 
-def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take landed pages through both feeds into the warehouse."""
+def _feed_settings(spark: SparkSession, args: argparse.Namespace) -> FeedSettings:
     gap_filling = None
     if args.fill_gaps:
         gap_filling = GapFilling(args.seed, read_table(spark, args.data, "shop_pool"))
-    settings = FeedSettings(
+    return FeedSettings(
         api_pages=args.api_pages,
         web_pages=args.web_pages,
         cap=args.cap,
         selectors=dict(args.selector),
         tag_rules=_tag_rules(spark, args),
         gap_filling=gap_filling,
+        api_terms=args.api_term,
+        web_terms=args.web_term,
     )
+
+
+def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take landed pages through both feeds into the warehouse."""
+    settings = _feed_settings(spark, args)
     options = {"rerun": args.rerun, "settings": settings, "today": _latest_today()}
     _print_runs(daily_run(spark, args.data, args.warehouse, *_dates(args), **options))
 
 
+def _late_pages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load pages that landed after their date's run, and report those that came too late."""
+    options = {"settings": _feed_settings(spark, args), "today": _latest_today()}
+    notices = load_late_pages(spark, args.data, args.warehouse, **options)
+    notices.orderBy("crawl_date").show(notices.count())
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load cleaned listings into the warehouse."""
     warehouse, listings = Warehouse(spark, args.warehouse), read_table(spark, args.data, "listings")
@@ -106,6 +122,23 @@ def _folders(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _expose(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the warehouse's tables their names in a database of the metastore."""
+    Warehouse(spark, args.warehouse).expose(args.database)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a statement over all_products, price_history and sale_periods."""
+    _expose(spark, args)
+    spark.catalog.setCurrentDatabase(args.database)
+    spark.sql(args.statement).show(args.rows, truncate=60)
+
+
+def _rebucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite catalog and history in another number of buckets."""
+    Warehouse(spark, args.warehouse).rebucket(args.buckets)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a folder of input tables or on a warehouse, and show or store its result."""
     result = all_queries()[args.name](spark, args.data)
@@ -117,14 +150,22 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that land in <landing>/<table>."""
-    job, tables = _STREAMS[args.job]
-    streams = [read_landing(spark, f"{args.landing}/{table}", table) for table in tables]
+    job_type, tables = _STREAMS[args.job]
+    copies = {"forget_after": args.forget_after}
     settings = {
         IncrementalLoad: {"refuse_future": True},
-        JsonListings: {"tag_rules": _tag_rules(spark, args)},
+        HourlyVolume: copies,
+        CrawlPasses: copies,
+        JsonListings: {"tag_rules": _tag_rules(spark, args), **copies},
         RatingJoin: {"selectors": dict(args.selector)},
-    }.get(job, {})
-    job(spark, args.out, **settings).start(*streams, interval=args.interval).awaitTermination()
+    }.get(job_type, {})
+    job, limit = job_type(spark, args.out, **settings), args.max_files
+    if limit and job_type is IncrementalLoad:
+        # Once the backlog is loaded, each batch must again take all that has landed.
+        job.work_off(f"{args.landing}/listings", limit)
+        limit = None
+    streams = [read_landing(spark, f"{args.landing}/{table}", table, limit) for table in tables]
+    job.start(*streams, interval=args.interval).awaitTermination()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,6 +212,17 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--selector", metavar="FIELD=CSS", help="replace a card selector", **repeated)
     feed.add_argument("--tag-rules", help="Parquet table of keyword rules to replace the defaults")
 
+    run, usual = argparse.ArgumentParser(add_help=False), FeedSettings()
+    run.add_argument("--api-pages", type=int, default=usual.api_pages, help="per term; 0 for all")
+    run.add_argument("--web-pages", type=int, default=usual.web_pages, help="per term; 0 for all")
+    run.add_argument("--cap", type=int, default=usual.cap, help="cards per term and day; 0 for all")
+    run.add_argument("--api-term", action="append", help="the JSON feed's own terms, in order")
+    run.add_argument("--web-term", action="append", help="the HTML feed's own terms, in order")
+    run.add_argument("--fill-gaps", action="store_true", help="fill gaps with flagged stand-ins")
+    run.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the stand-ins")
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("--database", default="shelftrack", help="where the three names go")
+
     parser = argparse.ArgumentParser(prog="shelftrack", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default, that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -182,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
 
     imports = command("import", _import, warehouse)
     imports.add_argument("--source", metavar="OLD=NEW", help="map a source label", **repeated)
+    imports.add_argument("--buckets", type=int, help="of a new warehouse; by default, the cores")
     origin = imports.add_mutually_exclusive_group(required=True)
     origin.add_argument("--data", help="folder of the three tables")
     origin.add_argument("--url", help="JDBC URL of a database with the three tables")
@@ -198,12 +251,14 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("table", choices=["catalog", "history", "calendar", "summaries"])
     folders.add_argument("--superseded", action="store_true", help="list the removable folders")
 
-    run, usual = command("daily-run", _daily_run, data, warehouse, dates, feed), FeedSettings()
-    run.add_argument("--api-pages", type=int, default=usual.api_pages, help="per term; 0 for all")
-    run.add_argument("--web-pages", type=int, default=usual.web_pages, help="per term; 0 for all")
-    run.add_argument("--cap", type=int, default=usual.cap, help="cards per term and day; 0 for all")
-    run.add_argument("--fill-gaps", action="store_true", help="fill gaps with flagged stand-ins")
-    run.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the stand-ins")
+    command("daily-run", _daily_run, data, warehouse, dates, feed, run)
+    command("late-pages", _late_pages, data, warehouse, feed, run)
+    command("expose", _expose, warehouse, named)
+    command("rebucket", _rebucket, warehouse).add_argument("buckets", type=int)
+
+    sql = command("sql", _sql, warehouse, named)
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=100, help="the most rows to show")
 
     query = command("query", _query, data)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
@@ -214,6 +269,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder with one sub-folder per table")
     stream.add_argument("--out", required=True, help="folder of the job's tables and progress")
     stream.add_argument("--interval", help='such as "5 minutes"; without it, stop when caught up')
+    stream.add_argument("--max-files", type=int, help="the most files of a table in one batch")
+    stream.add_argument("--forget-after", help='how long copies are recognised, such as "30 days"')
 
     export = command("export", _export, warehouse)
     export.add_argument("--url", required=True, help="JDBC URL of the database")

@@ -11,9 +11,9 @@ def truncate(value: Column) -> Column:
     return F.when((value >= -_INT64_LIMIT) & (value < _INT64_LIMIT), value.cast("bigint"))
 
 
-def exact(name: str) -> Column:
-    """A bigint column widened so that its sums and small multiples cannot overflow."""
-    return F.col(name).cast("decimal(20,0)")
+def exact(value: Column | str) -> Column:
+    """A bigint widened so that its sums and small multiples cannot overflow."""
+    return (F.col(value) if isinstance(value, str) else value).cast("decimal(20,0)")
 
 
 def floor_to(value: Column, step: int) -> Column:

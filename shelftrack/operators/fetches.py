@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrack.operators.joins import sieve
+from shelftrack.operators.ordered import running, with_range_blocks
+from shelftrack.operators.sieve import sieve
 from shelftrack.schemas import SEARCH_TERMS
 from shelftrack.sources.frames import literal_table
 
@@ -23,6 +24,22 @@ def fetch_failed() -> Column:
     return F.col("status").isNull() | (F.col("status") >= _FIRST_ERROR_STATUS)
 
 
+def term_table(spark: SparkSession, terms: Terms) -> DataFrame:
+    """Terms as a table in which a repeated one stands only at its first place."""
+    if isinstance(terms, DataFrame):
+        return terms.groupBy("search_query").agg(F.min("term_id").alias("term_id"))
+    return literal_table(spark, enumerate(dict.fromkeys(terms), 1), SEARCH_TERMS)
+
+
+def numbered_terms(rows: DataFrame, order: str = "search_query") -> DataFrame:
+    """The distinct terms of any table, with ids from 1 by their first place in ``order``."""
+    places = ["place", "search_query"]
+    terms = rows.groupBy("search_query").agg(F.min(order).alias("place"))
+    blocks = with_range_blocks(terms.withColumn("terms", F.lit(1)), places)
+    counted = running(blocks, [], F.col("block"), places, sums=["terms"])
+    return counted.select((F.col("terms_before") + 1).alias("term_id"), "search_query")
+
+
 def _within_depth(pages: int | None) -> Column:
     return F.col("page").between(1, pages) if pages else F.col("page") >= 1
 
@@ -46,7 +63,7 @@ def search_scope_filter(
     fetches = fetches.where(_within_depth(pages))
     if not isinstance(terms, DataFrame):
         fetches = worth_parsing(fetches, terms, pages)
-        terms = literal_table(fetches.sparkSession, enumerate(terms, 1), SEARCH_TERMS)
+        terms = term_table(fetches.sparkSession, terms)
     latest = fetches.groupBy("crawl_date", "search_query", "page").agg(
         F.max("fetch_id").alias("fetch_id"),
         F.count_distinct("fetch_id").alias("fetches"),

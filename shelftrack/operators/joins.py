@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DAYS_PER_BLOCK = 8
-_MAX_SIEVE_KEYS = 2_000_000
 
 
 def join_lookup(
@@ -23,18 +22,6 @@ def join_lookup(
     return facts.withColumn("_key", packed).join(lookup, "_key", how).drop("_key")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop bulky rows whose ``keys`` are not in ``wanted``, if that takes no shuffle of them.
-
-    The hashes of up to two million keys are broadcast; with more, all rows pass. This only saves
-    work, and an exact join must follow.
-    """
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
-    if hashes.count() > _MAX_SIEVE_KEYS:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-
-
 def join_date_ranges(
     facts: DataFrame, day: str, ranges: DataFrame, first: Column, last: Column, how: str = "inner"
 ) -> DataFrame:

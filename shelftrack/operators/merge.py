@@ -14,7 +14,7 @@ from shelftrack.functions.numbers import or_zero
 from shelftrack.functions.text import names_where
 from shelftrack.operators.ordered import numbering_bucket, serial_number
 from shelftrack.schemas import CATALOG, IMPUTED_FIELDS, PRODUCT_KEY, REFRESHED_COLUMNS, RUN_KEY
-from shelftrack.sources.frames import stack
+from shelftrack.sources.frames import conform, stack
 
 LISTING_ORDER = ("listing_id",)
 
@@ -103,21 +103,46 @@ def merge_by_product(rows: DataFrame, catalog: DataFrame, **parts: Column) -> Da
 
 
 def upsert_products(
-    catalog: DataFrame,
-    changes: DataFrame,
-    refreshed: Sequence[str] = REFRESHED_COLUMNS,
-    keep_newer: bool = False,
+    catalog: DataFrame, changes: DataFrame, refreshed: Sequence[str] = REFRESHED_COLUMNS
 ) -> DataFrame:
     """The catalog after all runs of ``changes``. New products are inserted and none is deleted.
 
-    With ``keep_newer``, a product that was crawled after a run is not refreshed by it.
+    Both are shuffled once. For a catalog that is stored in buckets, use ``upsert_in_buckets``.
     """
     rows = stack(catalog, changes)
     # Stored rows have no run and so sort first.
+    return as_catalog(merge_by_product(rows, catalog, **_net_parts(rows, refreshed)))
+
+
+def upsert_in_buckets(
+    catalog: DataFrame, changes: DataFrame, keep_newer: bool = False
+) -> DataFrame:
+    """Like ``upsert_products``, as a join that leaves a bucketed catalog's rows in their buckets.
+
+    Only ``changes`` are shuffled. ``inserted_by`` is the run that inserted a product, and null for
+    a stored one. With ``keep_newer``, a product crawled after the changes is not refreshed by them.
+    """
+    rule, key = MergeRule(catalog.columns), list(PRODUCT_KEY)
+    rows = conform(changes, dict(catalog.dtypes + changes.select(*RUN_KEY).dtypes))
+    first_run = F.min(F.struct(*RUN_KEY))
+    offers = merge_by_product(rows, catalog, **_net_parts(rows), inserted_by=first_run)
+    parts = rule.frozen_part().alias("kept"), rule.refreshed_part().alias("old")
+    is_newer = F.lit(keep_newer) & (F.col("old.crawled_at") > F.col("refreshed.crawled_at"))
+    both = catalog.select(*key, *parts).join(offers, key, "full")
+    products = both.select(
+        *key,
+        F.coalesce("kept", "frozen").alias("frozen"),
+        F.coalesce(F.when(is_newer, F.col("old")), "refreshed", "old").alias("refreshed"),
+        F.when(F.isnull("kept"), F.col("inserted_by")).alias("inserted_by"),
+    )
+    return unpack_parts(products)
+
+
+def _net_parts(rows: DataFrame, refreshed: Sequence[str] = REFRESHED_COLUMNS) -> dict[str, Column]:
+    """What is left of a product's rows after loading them run by run."""
     rule, run = MergeRule(rows.columns, refreshed), F.struct(*RUN_KEY)
-    latest = F.max_by(rule.refreshed_part(), F.struct("crawled_at", run) if keep_newer else run)
-    first = F.min_by(rule.frozen_part(), run)
-    return as_catalog(merge_by_product(rows, catalog, frozen=first, refreshed=latest))
+    first, latest = F.min_by(rule.frozen_part(), run), F.max_by(rule.refreshed_part(), run)
+    return {"frozen": first, "refreshed": latest}
 
 
 def upsert_listings(catalog: DataFrame, listings: DataFrame) -> DataFrame:

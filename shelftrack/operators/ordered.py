@@ -5,7 +5,7 @@ order. Each block is windowed alone, and a second window over one summary row pe
 what came before it.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,3 +119,16 @@ def serial_number(
     bucket = F.col(bucket) if bucket else numbering_bucket(keys)
     so_far = Window.partitionBy(bucket).orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
     return (F.count_if(F.lit(among)).over(so_far) - 1) * _NUMBERING_BUCKETS + bucket + 1
+
+
+def fitting_groups(sizes: Mapping, limit: int) -> Iterator[tuple[list, int]]:
+    """The keys of ``sizes`` in ascending groups, with totals within ``limit`` unless of one key."""
+    group, total = [], 0
+    for value, size in sorted(sizes.items()):
+        if group and total + size > limit:
+            yield group, total
+            group, total = [], 0
+        group.append(value)
+        total += size
+    if group:
+        yield group, total

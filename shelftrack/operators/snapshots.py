@@ -41,11 +41,10 @@ def numbered_runs(spark: SparkSession, runs: list[Run]) -> DataFrame:
     return F.broadcast(literal_table(spark, numbered, _NUMBERED_RUNS))
 
 
-def _unrecorded(copies: DataFrame, history: DataFrame, number: Column) -> DataFrame:
-    """History rows for the dated copies that the history lacks; ``number`` makes their ids."""
+def _as_history(copies: DataFrame, number: Column) -> DataFrame:
+    """Dated copies of products as history rows; ``number`` makes their ids."""
     day_bits = F.shiftleft(F.unix_date("crawl_date").cast("bigint"), _PRODUCT_ID_BITS)
-    rows = copies.join(history, list(HISTORY_KEY), "left_anti")
-    rows = rows.withColumn("id", day_bits.bitwiseXOR(number))
+    rows = copies.withColumn("id", day_bits.bitwiseXOR(number))
     return rows.select(*[name for name in (*HISTORY, IMPUTED_FIELDS) if name in rows.columns])
 
 
@@ -53,7 +52,7 @@ def foreign_snapshots(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Those of some history rows from elsewhere that ``history`` lacks, under unused ids."""
     highest = history.agg(F.max(F.col("id").bitwiseAND(2**_PRODUCT_ID_BITS - 1))).scalar()
     spare = F.greatest(highest, F.lit(_FIRST_SPARE_ID)) + serial_number(HISTORY_KEY)
-    return _unrecorded(rows, history, spare)
+    return _as_history(rows.join(history, list(HISTORY_KEY), "left_anti"), spare)
 
 
 def snapshot_history(
@@ -62,11 +61,12 @@ def snapshot_history(
     """The rows that a snapshot of the whole catalog adds to the history under ``run_date``.
 
     A product's first snapshot on a date wins. The run time defaults to 00:00 UTC on that date.
+    The join is by product alone, so tables in the same buckets are not shuffled.
     """
     day = F.lit(run_date)
     run = {"crawl_date": day, "created_at": F.lit(run_at) if run_at else utc_midnight(day)}
-    recorded = history.where(F.col("crawl_date") == day)
-    return _unrecorded(catalog.withColumns(run), recorded, F.col("id"))
+    lacking = catalog.join(history.where(F.col("crawl_date") == day), list(PRODUCT_KEY), "anti")
+    return _as_history(lacking.withColumns(run), F.col("id"))
 
 
 def snapshot_missed_run(
@@ -88,16 +88,38 @@ def snapshot_missed_run(
 def product_timelines(catalog: DataFrame, changes: DataFrame, runs: list[Run]) -> DataFrame:
     """What ``runs`` do to each product, from one shuffle of the catalog.
 
-    A row has the ``frozen`` and final ``refreshed`` parts, the step at which the product was
-    ``inserted`` (-1 if it was stored), and its ``states``: the refreshed part from each step on.
+    A row has the ``frozen`` part, the step at which the product was ``inserted`` (-1 if it was
+    stored), and its ``states``: the refreshed part from each step on.
     """
     offered = changes.join(numbered_runs(catalog.sparkSession, runs), list(RUN_KEY))
     rows = stack(catalog.withColumn("step", F.lit(-1)), offered)
     rule = MergeRule(rows.columns)
-    states = F.sort_array(F.collect_list(F.struct("step", rule.refreshed_part().alias("values"))))
-    first = F.min_by(rule.frozen_part(), "step")
-    timelines = merge_by_product(rows, catalog, frozen=first, inserted=F.min("step"), states=states)
-    return timelines.withColumn("refreshed", F.element_at("states", -1)["values"])
+    first, states = F.min_by(rule.frozen_part(), "step"), F.sort_array(F.collect_list(_state(rule)))
+    return merge_by_product(rows, catalog, frozen=first, inserted=F.min("step"), states=states)
+
+
+def bucketed_timelines(
+    before: DataFrame, after: DataFrame, changes: DataFrame, runs: list[Run]
+) -> DataFrame:
+    """Like ``product_timelines``, from the stored catalogs ``before`` and ``after`` the runs.
+
+    With ``changes`` partitioned like the catalogs' buckets, nothing is shuffled.
+    """
+    key, rule = list(PRODUCT_KEY), MergeRule(after.columns)
+    opening = before.withColumn("step", F.lit(-1)).select(*key, F.array(_state(rule)).alias("old"))
+    steps = changes.join(numbered_runs(after.sparkSession, runs), list(RUN_KEY))
+    offered = steps.groupBy(key).agg(F.sort_array(F.collect_list(_state(rule))).alias("new"))
+    states = F.coalesce(F.concat("old", "new"), "old", "new")
+    return (
+        after.select(*key, rule.frozen_part().alias("frozen"))
+        .join(opening, key, "left")
+        .join(offered, key, "left")
+        .select(*key, "frozen", states[0]["step"].alias("inserted"), states.alias("states"))
+    )
+
+
+def _state(rule: MergeRule) -> Column:
+    return F.struct("step", rule.refreshed_part().alias("values"))
 
 
 def state_spans(timelines: DataFrame, runs: list[Run]) -> DataFrame:
@@ -121,12 +143,16 @@ def snapshot_runs(history: DataFrame, timelines: DataFrame, runs: list[Run]) ->
     Every state of a product is repeated for the runs until its next state. A date's later runs
     only add the products that they insert.
     """
+    key, day = list(PRODUCT_KEY), F.col("crawl_date")
+    on_these_dates = history.where(day.isin([run.crawl_date for run in runs]))
+    recorded = on_these_dates.groupBy(key).agg(F.collect_list(day).alias("recorded"))
     copies = (
         state_spans(timelines, runs)
+        .join(recorded, key, "left")
         .withColumn("step", F.explode(F.sequence("since", F.col("until") - 1)))
         .join(numbered_runs(history.sparkSession, runs), "step")
         .where(F.col("opens") | (F.col("step") == F.col("inserted")))
+        .where(F.isnull("recorded") | ~F.array_contains("recorded", day))
         .withColumnRenamed("run_at", "created_at")
     )
-    recorded = history.where(F.col("crawl_date").isin([run.crawl_date for run in runs]))
-    return _unrecorded(unpack_parts(copies), recorded, F.col("id"))
+    return _as_history(unpack_parts(copies), F.col("id"))

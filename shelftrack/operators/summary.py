@@ -1,11 +1,45 @@
 """Account for what each run of a load did."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrack.functions.numbers import total
+from shelftrack.operators.snapshots import Run
 from shelftrack.schemas import API, RUN_KEY, RUN_SUMMARY, WEB
-from shelftrack.sources.frames import stack
+from shelftrack.sources.frames import literal_table, stack
+
+
+def tally_runs(staged: DataFrame) -> dict[Run, dict[str, int]]:
+    """The listings that each run was given, by source and by fate; there are a few runs a day.
+
+    ``staged`` has the ``occurrences`` of each product, and those of the rejects under no name.
+    """
+    conditions = {
+        "api_count": F.col("source") == API,
+        "web_count": F.col("source") == WEB,
+        "processed_total": F.isnotnull("name"),
+        "rejected_total": F.isnull("name"),
+    }
+    sums = [total(F.when(it, F.col("occurrences"))).alias(name) for name, it in conditions.items()]
+    rows = staged.groupBy(*RUN_KEY).agg(*sums).toArrow().to_pylist()
+    return dict(sorted((Run(*map(row.pop, RUN_KEY)), row) for row in rows))
+
+
+def load_summaries(
+    spark: SparkSession,
+    tallies: Mapping[Run, Mapping[str, int]],
+    stored: int,
+    inserted: Mapping[Run, int],
+    added: Mapping[Run, int],
+) -> DataFrame:
+    """The summaries of a load's runs, from the products ``stored`` before and each run's counts."""
+    rows = []
+    for run, tally in tallies.items():
+        stored += inserted.get(run, 0)
+        rows.append((*run, *tally.values(), stored, added.get(run, 0)))
+    return literal_table(spark, rows, RUN_SUMMARY)
 
 
 def run_summary(

@@ -8,8 +8,8 @@ from shelftrack.operators import html_feed, json_feed
 from shelftrack.operators.cleaning import canonical_project, clean_api_records, clean_web_records
 from shelftrack.operators.fetches import PAGE_KEY, Terms, search_scope_filter, worth_parsing
 from shelftrack.operators.imputation import GapFilling, enrich_products
-from shelftrack.operators.joins import sieve
 from shelftrack.operators.ratings import attach_ratings
+from shelftrack.operators.sieve import sieve
 from shelftrack.operators.tagging import tag_brand_category
 from shelftrack.rules import API_PAGES_PER_TERM, CARDS_PER_TERM, DEFAULT_TERMS, WEB_PAGES_PER_TERM
 from shelftrack.schemas import API, WEB
@@ -94,6 +94,6 @@ def run_html_feed(
     if terms is None:
         terms = DEFAULT_TERMS if term is None else [term]
     cards = materialize(scoped_cards(search_pages, terms, pages, cap, selectors))
-    linked_pages = sieve(product_pages, cards, ["crawl_date", "product_url"])
+    linked_pages = sieve(product_pages, cards, ["crawl_date", "product_url"], apart="crawl_date")
     cleaned = clean_web_records(attach_ratings(cards, linked_pages))
     return publish(_listings(cleaned, WEB, tag_rules, gap_filling), f"{out_dir}/listings")

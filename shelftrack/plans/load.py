@@ -2,25 +2,27 @@
 
 A load first stages what it will change, and then stores the catalog, the snapshots and the
 summary, all under one label. Whichever of these a stop leaves undone, the next load finishes
-from the staged rows alone.
+from the staged rows alone. Catalog and history stay in their buckets throughout, and the summary's
+counts are observed while they are written.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelftrack.functions.dates import utc_midnight
 from shelftrack.operators import snapshots
 from shelftrack.operators.calendar import seed_sale_periods
-from shelftrack.operators.merge import LISTING_ORDER, as_catalog, collapse_batch, upsert_products
+from shelftrack.operators.merge import LISTING_ORDER, collapse_batch, upsert_in_buckets
 from shelftrack.operators.metrics import derive_metrics
-from shelftrack.operators.summary import run_summary
-from shelftrack.operators.validation import REASON, constraint_check, split_listings
+from shelftrack.operators.snapshots import Run
+from shelftrack.operators.summary import load_summaries, run_summary, tally_runs
+from shelftrack.operators.validation import REASON, constraint_check, load_defaults, split_listings
 from shelftrack.schemas import IMPUTED_FIELDS, PRODUCT_KEY, RUN_KEY
 from shelftrack.session import run_together
 from shelftrack.sources.frames import literal_table, stack
@@ -34,6 +36,7 @@ FUTURE_DATE, LATE, STALE = "future_date", "late", "stale"
 
 # A label that starts like this tells whoever finishes the load that newer dates are stored.
 _BACKFILL = "backfill"
+_OUTGROWN_BY = 8
 
 
 def _in_runs(rows: DataFrame) -> DataFrame:
@@ -74,6 +77,7 @@ def daily_load(
     today: date | None = None,
     order: Sequence[str] = LISTING_ORDER,
     crawled_dates: Collection[date] = (),
+    label: str | None = None,
 ) -> DataFrame:
     """Load the crawl dates from ``first`` to ``last`` in order, and return their run summaries.
 
@@ -82,7 +86,7 @@ def daily_load(
     date older than the newest loaded one is backfilled, so old prices never replace newer ones.
 
     Listings dated after ``today`` are rejected. ``order`` sorts the listings of a date, and
-    ``crawled_dates`` get a summary even without listings.
+    ``crawled_dates`` get a summary even without listings. ``label`` names the call's last load.
     """
     recover(warehouse)
     day = F.col("crawl_date")
@@ -92,8 +96,8 @@ def daily_load(
     done = [*skipped, *overtaken]
     crawled = set(crawled_dates).difference(done)
     others = listings.where(~day.isin(done))
-    latest = load_batch(warehouse, others, order=order, refusal=refusal, crawled_dates=crawled)
-    return stack(*summaries, latest)
+    settings = {"order": order, "refusal": refusal, "crawled_dates": crawled, "label": label}
+    return stack(*summaries, load_batch(warehouse, others, **settings))
 
 
 def _sort_dates(
@@ -192,72 +196,95 @@ def load_batch(
     if IMPUTED_FIELDS in listings.columns and not warehouse.flag_imputed:
         raise ValueError("Listings with stand-in values need a warehouse with flag_imputed=True")
     label = label or uuid4().hex
-    accepted, rejects = prepare_listings(listings, refusal)
-    changes = collapse_batch(accepted, RUN_KEY, order)
+    checked = constraint_check(derive_metrics(_in_runs(listings)), refusal)
+    changes = collapse_batch(_with_blank_rejects(checked, order), RUN_KEY, order)
     if crawled_dates:
         dates = literal_table(warehouse.spark, zip(crawled_dates), {"crawl_date": "date"})
         changes = stack(changes, _in_runs(dates))
     run_together(
         warehouse.spark,
         partial(warehouse.changes.append, changes, label),
-        partial(warehouse.quarantine.append, rejects, label),
+        partial(warehouse.quarantine.append, checked.where(F.isnotnull(REASON)), label),
     )
     _finish(warehouse, label)
     return warehouse.summaries.read_labelled([label])
 
 
+def _with_blank_rejects(checked: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Checked listings ready to merge; a rejected one keeps only its run, source and place.
+
+    Collapsing them thus counts the rejects too, under no name.
+    """
+    values = set(checked.columns).difference(RUN_KEY, order, ["source"])
+    blanked = checked.withColumns({it: F.when(F.isnull(REASON), F.col(it)) for it in values})
+    return load_defaults(blanked).withColumn("crawled_at", utc_midnight("crawl_date"))
+
+
 def _finish(warehouse: Warehouse, label: str) -> None:
     """Apply a staged load. A table that already holds its label is left alone."""
     staged = warehouse.changes.read_labelled([label])
-    # A staged row without a product only says that its run took place.
-    changes = staged.where(F.isnotnull("name"))
-    before = warehouse.catalog.read(before=label)
-    runs = snapshots.runs_of(changes)
-    if len(runs) > 1:
-        arrivals = _apply_runs(warehouse, label, before, changes, runs)
+    tallies = tally_runs(staged)
+    runs = [run for run, tally in tallies.items() if tally["processed_total"]]
+    if runs:
+        changes = staged.where(F.isnotnull("name"))
+        stored, inserted = _merge(warehouse, label, changes, runs)
+        added = _snapshot(warehouse, label, changes, runs)
     else:
-        arrivals = before.select(F.lit(-1).alias("step"), F.count("*").alias("arrived"))
-        if runs:
-            _apply_run(warehouse, label, before, changes, *runs)
-            growth = F.count("*") - before.agg(F.count("*")).scalar()
-            arrivals = arrivals.union(warehouse.catalog.read().select(F.lit(0), growth))
-    summary = run_summary(
-        changes=staged,
-        rejects=warehouse.quarantine.read_labelled([label]),
-        arrivals=arrivals.join(snapshots.numbered_runs(warehouse.spark, runs), "step", "left"),
-        snapshots=warehouse.history.read_labelled([label]),
-    )
-    warehouse.summaries.append(summary, label)
-
-
-def _apply_run(
-    warehouse: Warehouse, label: str, before: DataFrame, changes: DataFrame, run: snapshots.Run
-) -> None:
-    """Merge one run, and snapshot the catalog as it was stored."""
-    missed, history = label.startswith(_BACKFILL), warehouse.history
-    warehouse.catalog.replace(upsert_products(before, changes, keep_newer=missed), label)
-    catalog, recorded = warehouse.catalog.read(), history.read_partitions([run.crawl_date])
-    if missed:
-        earlier = history.read_partitions([warehouse.latest_snapshot_date(run.crawl_date)])
-        added = snapshots.snapshot_missed_run(recorded, earlier, catalog, changes, run)
+        stored, inserted, added = warehouse.catalog.read().count(), {}, {}
+    summaries = load_summaries(warehouse.spark, tallies, stored, inserted, added)
+    warehouse.summaries.append(summaries.coalesce(1), label)
+
+
+def _merge(
+    warehouse: Warehouse, label: str, changes: DataFrame, runs: list[Run]
+) -> tuple[int, dict[Run, int]]:
+    """Store the merged catalog; return its former size, and how many products each run inserted."""
+    catalog = warehouse.catalog
+    merged = upsert_in_buckets(catalog.read(before=label), changes, label.startswith(_BACKFILL))
+    counts = [F.count_if(F.isnull("inserted_by")), *_per_run(F.col("inserted_by"), runs)]
+    write = partial(catalog.replace, label=label, in_buckets=catalog.bucket_count())
+    stored, *inserted = _count_while(write, merged, counts, label in catalog.labels())
+    suitable = warehouse.buckets_for(stored + sum(inserted))
+    if suitable >= _OUTGROWN_BY * catalog.bucket_count():
+        log.warning("The catalog has outgrown its buckets; rebucket it into %d", suitable)
+    return stored, dict(zip(runs, inserted))
+
+
+def _snapshot(
+    warehouse: Warehouse, label: str, changes: DataFrame, runs: list[Run]
+) -> dict[Run, int]:
+    """Store the snapshots of the merged catalog, and return how many rows each run added."""
+    catalog, history = warehouse.catalog, warehouse.history
+    after, buckets = catalog.read(), catalog.bucket_count()
+    recorded = history.read_partitions({run.crawl_date for run in runs}, before=label)
+    if label.startswith(_BACKFILL):
+        earlier = history.read_partitions([warehouse.latest_snapshot_date(runs[0].crawl_date)])
+        added, buckets = snapshots.snapshot_missed_run(recorded, earlier, after, changes, *runs), 0
+    elif len(runs) == 1:
+        added = snapshots.snapshot_history(recorded, after, *runs[0])
     else:
-        added = snapshots.snapshot_history(recorded, catalog, *run)
-    history.append(added, label)
+        before, changes = catalog.read(before=label), changes.repartition(buckets, *PRODUCT_KEY)
+        timelines = snapshots.bucketed_timelines(before, after, changes, runs)
+        added = snapshots.snapshot_runs(recorded, timelines, runs)
+    counts = _per_run(F.struct("crawl_date", F.col("created_at").alias("run_at")), runs)
+    write = partial(history.append, label=label, in_buckets=buckets)
+    return dict(zip(runs, _count_while(write, added, counts, label in history.labels())))
 
 
-def _apply_runs(
-    warehouse: Warehouse,
-    label: str,
-    before: DataFrame,
-    changes: DataFrame,
-    runs: list[snapshots.Run],
-) -> DataFrame:
-    """Merge and snapshot many runs from one pass; return the ``step`` of each product's arrival."""
-    timelines = materialize(snapshots.product_timelines(before, changes, runs))
-    warehouse.catalog.replace(as_catalog(timelines), label)
-    recorded = warehouse.history.read_partitions({run.crawl_date for run in runs})
-    warehouse.history.append(snapshots.snapshot_runs(recorded, timelines, runs), label)
-    return timelines.select(F.col("inserted").alias("step"), F.lit(1).alias("arrived"))
+def _per_run(run: Column, runs: list[Run]) -> list[Column]:
+    return [F.count_if((run["run_at"] == at) & (run["crawl_date"] == day)) for day, at in runs]
+
+
+def _count_while(
+    write: Callable[[DataFrame], None], rows: DataFrame, counts: list[Column], written: bool = False
+) -> list[int]:
+    """Take counts of rows on their way to storage, or on their own if they are ``written``."""
+    named = [count.alias(f"count{number}") for number, count in enumerate(counts)]
+    if written:
+        return list(rows.agg(*named).first())
+    observation = Observation()
+    write(rows.observe(observation, *named))
+    return [observation.get[f"count{number}"] for number in range(len(counts))]
 
 
 def preview_load(catalog: DataFrame, history: DataFrame, listings: DataFrame) -> DataFrame:
@@ -292,10 +319,10 @@ def preview_load(catalog: DataFrame, history: DataFrame, listings: DataFrame) ->
 
 def take_snapshot(warehouse: Warehouse, run_date: date) -> int:
     """Snapshot the stored catalog under a date, and return the number of rows added."""
-    label, history = uuid4().hex, warehouse.history
-    recorded = history.read_partitions([run_date])
-    history.append(snapshots.snapshot_history(recorded, warehouse.catalog.read(), run_date), label)
-    added = history.read_labelled([label]).count()
+    catalog, history = warehouse.catalog, warehouse.history
+    rows = snapshots.snapshot_history(history.read(), catalog.read(), run_date)
+    write = partial(history.append, in_buckets=catalog.bucket_count())
+    (added,) = _count_while(write, rows, [F.count("*")])
     log.info("The snapshot of %s added %d history rows", run_date, added)
     return added
 

@@ -101,4 +101,4 @@ def html_feed_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of both feeds in one shape, as the daily run hands them to the load."""
-    return daily.union_feeds(spark, data_dir, fresh_folder(spark, "feeds"))
+    return daily.union_feeds(daily.LandedPages.of(spark, data_dir), fresh_folder(spark, "feeds"))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from shelftrack.functions.dates import utc_date, utc_midnight
 from shelftrack.functions.numbers import total
-from shelftrack.operators import imputation, merge, validation
+from shelftrack.operators import fetches, imputation, merge, validation
 from shelftrack.plans import daily, load
-from shelftrack.reports import replays, stand_ins
-from shelftrack.schemas import HISTORY_KEY, IMPUTED_FIELDS, SNAPSHOT_COLUMNS
+from shelftrack.reports import replays, stand_ins, terms
+from shelftrack.schemas import API, HISTORY_KEY, IMPUTED_FIELDS, SNAPSHOT_COLUMNS, WEB
 from shelftrack.session import run_together
 from shelftrack.sources.frames import stack
-from shelftrack.sources.scratch import fresh_folder
+from shelftrack.sources.scratch import fresh_folder, materialize_measured
 from shelftrack.sources.store import StoredTable, publish
 from shelftrack.sources.tables import read_table
 from shelftrack.sources.warehouse import Warehouse
@@ -193,6 +193,25 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.drop("id", "first_date")
 
 
+def run_with_feed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each term's yield when the JSON feed reads the plan, and the HTML feed all it fetched."""
+    warehouse = imported_warehouse(spark, data_dir, *_INPUT_OF)
+    landed, before = daily.LandedPages.of(spark, data_dir), warehouse.catalog.read()
+    lists = fetches.numbered_terms(landed.terms, "term_id"), fetches.numbered_terms(landed.search)
+    api_terms, web_terms = map(materialize_measured, lists)
+    settings = daily.FeedSettings(api_terms=api_terms, web_terms=web_terms)
+    daily.daily_run(spark, landed, warehouse.root, settings=settings)
+    listings, after = daily.latest_listings(spark, warehouse.root), warehouse.catalog.read()
+
+    def report(source: str, own: DataFrame, pages: DataFrame) -> DataFrame:
+        delivered = listings.where(F.col("source") == source)
+        found = terms.term_yield(own, pages, delivered, before, after)
+        return found.select(F.lit(source).alias("source"), "*")
+
+    both = report(API, api_terms, landed.api).union(report(WEB, web_terms, landed.search))
+    return both.withColumnRenamed("term_id", "term_no")
+
+
 def replay_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the catalog changes with all pages and cards, both price classes and own tag rules."""
 

@@ -192,6 +192,21 @@ DELIVERIES = {
     "products_after": "bigint",
 }
 
+# The kinds of landed pages; each kind numbers its own fetches.
+PAGE_KINDS = ("api", "search", "product")
+
+SEEN_FETCHES = {"crawl_date": "date", "kind": "string", "fetch_id": "bigint"}
+
+LATE_PAGES = {
+    "crawl_date": "date",
+    "outcome": "string",
+    "was_loaded": "boolean",
+    **{f"{kind}_fetches": "bigint" for kind in PAGE_KINDS},
+    "history_added": "bigint",
+    "repriced": "bigint",
+    "missed_products": "bigint",
+}
+
 # Names the columns of a row that hold stand-in values rather than observed ones.
 IMPUTED_FIELDS = "imputed_fields"
 IMPUTATION_FLAGS = {IMPUTED_FIELDS: "array<string>"}

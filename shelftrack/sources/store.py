@@ -4,23 +4,21 @@ Each write goes to a new sub-folder and counts once Spark has put its ``_SUCCESS
 Nothing is overwritten, renamed or removed. A table has one writer at a time.
 """
 
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection
+from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shelftrack.schemas import Layout, ddl
-from shelftrack.sources.frames import conform, literal_table, stack
+from shelftrack.sources import files
+from shelftrack.sources.frames import conform, literal_table
 
 APPEND = "append"
 REPLACE = "replace"
-REFRESH = "refresh"
-
 VERSION = "version"
-"""A column that sorts rows by the write that stored them; Spark reads it from the folder name."""
 
 
 class Version(NamedTuple):
@@ -38,12 +36,9 @@ class Version(NamedTuple):
         return cls(int(number), *rest)
 
     @property
-    def folder(self) -> str:
-        """The name of the version's folder."""
-        return f"{VERSION}={self.number:09d}-{self.mode}-{self.layout_id}-{self.label}"
-
-
-_Folder = tuple[Version, str]
+    def name(self) -> str:
+        """The version as text, which sorts in the order of the writes."""
+        return f"{self.number:09d}-{self.mode}-{self.layout_id}-{self.label}"
 
 
 @dataclass
@@ -58,7 +53,6 @@ class StoredTable:
     path: str
     layout: Layout
     partition_by: str | None = None
-    defaults: Mapping = field(default_factory=dict)
 
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
@@ -77,45 +71,25 @@ class StoredTable:
 
     def live_folders(self) -> list[str]:
         """The folders that any Parquet reader must read, and no others, to see the table."""
-        if self.partition_by:
-            return sorted(folder for _, folder in self._partition_folders(self.partitions()))
-        return [folder for _, folder in self._folders(self.live_versions())]
+        return [self._folder(version) for version in self.live_versions()]
 
     def superseded_folders(self, keep: int = 1) -> list[str]:
         """The folders that are safe to remove, sparing ``keep`` earlier states for slow readers."""
         replacements = [it.number for it in self._finished() if it.mode == REPLACE]
         oldest_kept = min(replacements[-keep - 1 :]) if len(replacements) > keep else 0
-        older = [it for it in self._started() if it.number < oldest_kept]
-        return [folder for _, folder in self._folders(older)]
+        return [self._folder(it) for it in self._started() if it.number < oldest_kept]
 
-    def read(self, before: str | None = None, with_version: bool = False) -> DataFrame:
+    def read(self, before: str | None = None) -> DataFrame:
         """The table's rows, now or just before the write labelled ``before``."""
-        live = self.live_versions(before)
-        if any(version.mode == REFRESH for version in live):
-            return self._read(self._partition_folders(None, before), with_version)
-        return self._read(self._folders(live), with_version)
+        return self._read(self.live_versions(before))
 
     def read_labelled(self, labels: Collection[str]) -> DataFrame:
         """Only the rows that were written under these labels."""
-        return self._read(self._folders([it for it in self._finished() if it.label in labels]))
-
-    def partitions(self, before: str | None = None) -> dict[str, list[Version]]:
-        """The values of the partition column as ascending text, with the writes that hold each."""
-        live, holders = {version.folder: version for version in self.live_versions(before)}, {}
-        for *_, folder, partition in sorted(self._glob(f"{VERSION}=*/{self.partition_by}=*")):
-            if version := live.get(folder):
-                value = partition.partition("=")[2]
-                earlier = [] if version.mode == REFRESH else holders.get(value, [])
-                holders[value] = [*earlier, version]
-        return dict(sorted(holders.items()))
-
-    def read_partitions(self, values: Collection, with_version: bool = False) -> DataFrame:
-        """The rows of some partitions; the files of all others are neither listed nor read."""
-        return self._read(self._partition_folders(set(map(str, values))), with_version)
+        return self._read([it for it in self._finished() if it.label in labels])
 
     def uses_layout(self) -> bool:
         """Whether any part of the table was written with exactly the declared columns."""
-        return any(version.layout_id == self._layout_id for version in self.live_versions())
+        return any(it.layout_id.startswith(self._columns_id) for it in self.live_versions())
 
     def create(self) -> None:
         """Store the table without rows, unless it exists."""
@@ -124,94 +98,50 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, leaving the stored ones untouched."""
-        self._write(rows, APPEND, label)
+        self._write(self._by_partition(rows), APPEND, self._columns_id, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table; they may be derived from the table itself."""
-        self._write(rows, REPLACE, label)
-
-    def refresh(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in."""
-        self._write(rows, REFRESH, None)
-
-    def missing_columns(self) -> set[str]:
-        """The declared columns that some rows were stored without."""
-        older = [it for it in self.live_versions() if it.layout_id != self._layout_id]
-        stored = [self._scan(group).columns for group in _by_layout(self._folders(older))]
-        return {name for columns in stored for name in self.layout if name not in columns}
-
-    def migrate(self) -> set[str]:
-        """Rewrite the table with defaults for any columns that rows lack; return those columns."""
-        missing = self.missing_columns()
-        if missing:
-            self.replace(self.read())
-        return missing
+        self._write(self._by_partition(rows), REPLACE, self._columns_id, label)
 
     def save(self, rows: DataFrame, folder: str) -> None:
         """Write the files of one version, and its marker last."""
-        rows = conform(rows, self.layout, self.defaults)
-        if self.partition_by:
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._writer(conform(rows, self.layout)).save(folder)
 
     @property
-    def _layout_id(self) -> str:
+    def _columns_id(self) -> str:
         return f"{crc32(','.join(sorted(self.layout)).encode()):08x}"
 
-    def _write(self, rows: DataFrame, mode: str, label: str | None) -> None:
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
+        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        return marked.format("parquet")
+
+    def _write(self, rows: DataFrame, mode: str, layout_id: str, label: str | None) -> None:
         if label and label in self.labels():
             return
         number = max((version.number for version in self._started()), default=0) + 1
-        version = Version(number, mode, self._layout_id, label or uuid4().hex)
-        self.save(rows, f"{self.path}/{version.folder}")
-
-    def _folders(self, versions: list[Version]) -> list[_Folder]:
-        return [(version, f"{self.path}/{version.folder}") for version in versions]
-
-    def _partition_folders(
-        self, values: Collection[str] | None, before: str | None = None
-    ) -> list[_Folder]:
-        return [
-            (version, f"{folder}/{self.partition_by}={value}")
-            for value, holders in self.partitions(before).items()
-            if values is None or value in values
-            for version, folder in self._folders(holders)
-        ]
-
-    def _read(self, folders: list[_Folder], with_version: bool = False) -> DataFrame:
-        layout = {**self.layout, VERSION: "string"} if with_version else self.layout
-        parts = [conform(self._scan(it), layout, self.defaults) for it in _by_layout(folders)]
-        return stack(*parts) if parts else literal_table(self.spark, [], layout)
-
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
-        """Folders of one layout, with just the columns that they were stored with."""
-        versions, paths = zip(*folders)
-        schema = ddl({**self.layout, VERSION: "string"})
-        declared = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        if versions[0].layout_id == self._layout_id or not declared.inputFiles():
-            return declared
-        return self.spark.read.option("basePath", self.path).parquet(*paths)
-
-    def _started(self) -> list[Version]:
-        return sorted(Version.parse(parts[-1]) for parts in self._glob(f"{VERSION}=*"))
+        self.save(rows, self._folder(Version(number, mode, layout_id, label or uuid4().hex)))
 
-    def _finished(self) -> list[Version]:
-        return sorted(Version.parse(parts[-2]) for parts in self._glob(f"{VERSION}=*/_SUCCESS"))
+    def _folder(self, version: Version) -> str:
+        return f"{self.path}/{VERSION}={version.name}"
 
-    def _glob(self, pattern: str) -> list[list[str]]:
-        """The paths under the table that match a pattern, each split at its slashes."""
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-        files = glob.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return [found.getPath().toString().split("/") for found in files.globStatus(glob) or []]
+    def _read(self, versions: list[Version]) -> DataFrame:
+        if not versions:
+            return literal_table(self.spark, [], self.layout)
+        reader = self.spark.read.schema(ddl(self.layout)).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, versions)).select(*self.layout)
 
+    def _started(self) -> list[Version]:
+        found = files.matching(self.spark, f"{self.path}/{VERSION}=*")
+        return sorted(Version.parse(parts[-1]) for parts in found)
 
-def _by_layout(folders: list[_Folder]) -> list[list[_Folder]]:
-    groups = {}
-    for version, path in folders:
-        groups.setdefault(version.layout_id, []).append((version, path))
-    return list(groups.values())
+    def _finished(self) -> list[Version]:
+        found = files.matching(self.spark, f"{self.path}/{VERSION}=*/_SUCCESS")
+        return sorted(Version.parse(parts[-2]) for parts in found)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

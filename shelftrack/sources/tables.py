@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftrack.schemas import COLUMN_DEFAULTS, INPUT_TABLES, ddl
-from shelftrack.sources.store import StoredTable
+from shelftrack.schemas import INPUT_TABLES, ddl
+from shelftrack.sources.warehouse import NAMED_TABLES, named_table
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the warehouse in ``data_dir``, else the file or folder ``<table>.parquet``."""
-    layout = INPUT_TABLES[table]
-    stored = StoredTable(spark, f"{data_dir}/{table}", layout, defaults=COLUMN_DEFAULTS)
-    if stored.labels():
+    if table in NAMED_TABLES and (stored := named_table(spark, data_dir, table)).labels():
         return stored.read()
-    return spark.read.schema(ddl(layout)).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{data_dir}/{table}.parquet")
 
 
 def read_pages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The warehouse: catalog, price history, sale calendar and the records of their loads."""
 
+import logging
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
@@ -11,8 +13,21 @@ from pyspark.sql import functions as F
 
 from shelftrack import schemas
 from shelftrack.session import run_together
+from shelftrack.sources.named import NamedTable
 from shelftrack.sources.store import StoredTable
 
+log = logging.getLogger(__name__)
+
+NAMED_TABLES = {
+    "all_products": {"bucket_by": schemas.PRODUCT_KEY},
+    "price_history": {"bucket_by": schemas.PRODUCT_KEY, "partition_by": "crawl_date"},
+    "sale_periods": {},
+}
+"""The tables that dashboards read, and how their files are arranged."""
+
+# The most and the fewest products that a bucket is planned for.
+_PRODUCTS_PER_BUCKET = (500_000, 2_500)
+
 _RUN = {"crawl_date": "date", "run_at": "timestamp"}
 _CHANGES = {**_RUN, **schemas.CATALOG, "occurrences": "bigint"}
 _REJECTS = {**schemas.LISTINGS, **schemas.FEED_LISTINGS, **_RUN, "reject_reason": "string"}
@@ -43,36 +58,87 @@ def check_constraints(rows: DataFrame, key: Sequence[str], required: Sequence[st
         raise ConstraintError("Refusing rows with {}: {}".format(*fault))
 
 
+def named_table(
+    spark: SparkSession, root: str, name: str, more_columns: schemas.Layout | None = None
+) -> NamedTable:
+    """One of the ``NAMED_TABLES`` of the warehouse in ``root``."""
+    layout = {**schemas.INPUT_TABLES[name], **(more_columns or {})}
+    settings = {"defaults": schemas.COLUMN_DEFAULTS, **NAMED_TABLES[name]}
+    return NamedTable(spark, f"{root}/{name}", layout, **settings)
+
+
 class Warehouse:
     """The stored tables under one root folder.
 
     With ``flag_imputed``, catalog and history gain a column that names each row's stand-in
     values. A warehouse that has that column keeps it.
+
+    Catalog and history lie in the same ``buckets`` of products, so a load shuffles neither. Unless
+    told otherwise, a new warehouse gets as many as suit the catalog that it imports, or else one
+    for each core. It keeps them until ``rebucket``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, flag_imputed: bool = False):
+    def __init__(
+        self, spark: SparkSession, root: str, flag_imputed: bool = False, buckets: int | None = None
+    ):
         self.spark = spark
         self.root = root
-        flagged = self._table("all_products", schemas.CATALOG | schemas.IMPUTATION_FLAGS)
-        self.flag_imputed = flag_imputed or flagged.uses_layout()
-        flags = schemas.IMPUTATION_FLAGS if self.flag_imputed else {}
+        flags = schemas.IMPUTATION_FLAGS
+        flagged = {"all_products": schemas.CATALOG | flags, "load_changes": _CHANGES | flags}
+        stored_flags = (self._records(*it).uses_layout() for it in flagged.items())
+        self.flag_imputed = flag_imputed or any(stored_flags)
+        flags = flags if self.flag_imputed else {}
+
+        self.catalog = named_table(spark, root, "all_products", flags)
+        self.history = named_table(spark, root, "price_history", flags)
+        self.calendar = named_table(spark, root, "sale_periods")
+        self.catalog.buckets = self.history.buckets = self.catalog.bucket_count() or buckets
+        self.changes = self._records("load_changes", _CHANGES | flags)
+        self.quarantine = self._records("load_rejects", _REJECTS | flags)
+        self.summaries = self._records("run_summary", schemas.RUN_SUMMARY)
+        self.deliveries = self._records("load_deliveries", schemas.DELIVERIES)
+        self.fetches = self._records("load_fetches", schemas.SEEN_FETCHES)
+        self.notices = self._records("late_pages", schemas.LATE_PAGES)
+
+    def _records(self, name: str, layout: schemas.Layout) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/{name}", layout)
 
-        self.catalog = self._table("all_products", schemas.CATALOG | flags)
-        self.history = self._table("price_history", schemas.HISTORY | flags, "crawl_date")
-        self.calendar = self._table("sale_periods", schemas.SALE_PERIODS)
-        self.changes = self._table("load_changes", _CHANGES | flags)
-        self.quarantine = self._table("load_rejects", _REJECTS | flags)
-        self.summaries = self._table("run_summary", schemas.RUN_SUMMARY)
-        self.deliveries = self._table("load_deliveries", schemas.DELIVERIES)
+    def bootstrap(self) -> None:
+        """Create missing tables and add missing columns. No stored row is rewritten."""
 
-    def _table(self, name: str, layout: schemas.Layout, by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", layout, by, schemas.COLUMN_DEFAULTS)
+        def set_up(table: NamedTable) -> None:
+            table.create()
+            if added := table.declare():
+                log.info("Added the columns %s to %s", ", ".join(added), table.path)
 
-    def bootstrap(self) -> None:
-        """Create missing tables and add missing columns; a second call changes nothing."""
-        for table in (self.catalog, self.history, self.calendar):
+        tables = (self.catalog, self.history, self.calendar)
+        run_together(self.spark, *[partial(set_up, table) for table in tables])
+
+    def expose(self, database: str = "default") -> None:
+        """Let SQL read ``all_products``, ``price_history`` and ``sale_periods`` in a database.
+
+        The names follow every load and every added column that Spark's catalog sees: those of any
+        process if it is kept in a metastore, and otherwise those of this one. A later session
+        without a metastore calls this again, as does one that wants to catch up with another.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name, table in zip(NAMED_TABLES, (self.catalog, self.history, self.calendar)):
             table.create()
-            table.migrate()
+            table.declare(add_columns=False)
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW `{database}`.{name} WITH SCHEMA EVOLUTION"
+                f" AS SELECT * FROM {table.view}"
+            )
+
+    def buckets_for(self, products: int) -> int:
+        """The buckets that suit a catalog: enough to busy all cores, unless they would be tiny."""
+        least, most = (math.ceil(products / size) for size in _PRODUCTS_PER_BUCKET)
+        return max(least, min(most, self.spark.sparkContext.defaultParallelism))
+
+    def rebucket(self, buckets: int) -> None:
+        """Rewrite catalog and history in another number of buckets; readers are not disturbed."""
+        self.catalog.buckets = self.history.buckets = buckets
+        run_together(self.spark, self.catalog.migrate, self.history.migrate)
 
     def import_tables(
         self,
@@ -87,6 +153,8 @@ class Warehouse:
         """
         if verify:
             self.check_tables(catalog, history, calendar)
+        if catalog is not None and not (self.catalog.buckets or self.history.bucket_count()):
+            self.catalog.buckets = self.history.buckets = self.buckets_for(catalog.count())
         offered = [(self.catalog, catalog), (self.history, history), (self.calendar, calendar)]
         writes = [partial(table.replace, rows) for table, rows in offered if rows is not None]
         run_together(self.spark, *writes)
@@ -112,6 +180,10 @@ class Warehouse:
         """The listings that loads have set aside, with their ``reject_reason``."""
         return self.quarantine.read_labelled(self.loads())
 
+    def seen_fetches(self) -> DataFrame:
+        """The fetches that a load has read, or that a notice of late pages has reported."""
+        return self.fetches.read_labelled({*self.loads(), *self.notices.labels()})
+
     def open_loads(self) -> list[str]:
         """The labels of the loads that were staged but not finished, oldest first."""
         finished = set(self.summaries.labels())

@@ -1,12 +1,13 @@
 """What the streaming jobs share: saved progress, and each batch stored exactly once.
 
-Crawl results can land days late and must not be dropped, so no job sets a watermark. State is
-therefore kept in RocksDB or in stored tables rather than on the heap.
+Crawl results can land days late and must not be dropped, so no job sets a watermark on their time.
+State is therefore kept in RocksDB rather than on the heap.
 """
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelftrack.session import default_settings
@@ -29,8 +30,8 @@ class StreamJob(ABC):
     output_mode = "append"
 
     compute_once = True
-    """Whether to compute each batch whole before it is used. A plan with state needs this, so
-    that its state is committed even when a replay finds the output already stored."""
+    """Whether to compute each batch whole before it is used. A plan with state needs this unless
+    ``write_batch`` reads all of the batch exactly once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -42,7 +43,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        """Store a batch. After a stop it comes again under the same label."""
+        """Store a batch. Labels ascend, and after a stop a batch comes again under its label."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -66,7 +67,22 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.compute_once:
-            batch = materialize(batch)
-        if not batch.isEmpty():
-            self.write_batch(batch, f"batch{batch_id}")
+        self.write_batch(materialize(batch) if self.compute_once else batch, f"batch{batch_id:09d}")
+
+
+def without_copies(stream: DataFrame, id_column: str, forget_after: str | None) -> DataFrame:
+    """The first row of each id, by the ids in Spark's state store.
+
+    By default they stay for ever. With ``forget_after``, such as ``"30 days"``, an id goes that
+    long after it was processed. That bounds the state and drops no late row, but misses a copy
+    that comes later still.
+    """
+    if not forget_after:
+        return stream.dropDuplicates([id_column])
+    stamped = stream.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", forget_after)
+    return stamped.dropDuplicatesWithinWatermark([id_column]).drop("_seen")
+
+
+def days_of(rows: DataFrame, day: Column | str = "day") -> set:
+    """The calendar days that some rows fall on."""
+    return {found for (found,) in rows.select(day).distinct().collect()}

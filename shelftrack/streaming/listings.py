@@ -1,19 +1,18 @@
-"""Streaming jobs over landed listings: the warehouse load, a live catalog and hourly volume."""
+"""Streaming aggregations of landed listings: a live catalog and hourly volume."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrack.functions.dates import HOUR, later_by_over, time_slot, utc_date, utc_hour
+from shelftrack.functions.dates import HOUR, later_by_over, utc_date, utc_hour
 from shelftrack.functions.numbers import exact, ratio
+from shelftrack.operators.joins import join_lookup
 from shelftrack.operators.merge import collapse_batch
 from shelftrack.operators.validation import loadable
-from shelftrack.plans.load import FUTURE_DATE, STALE, load_batch, recover
 from shelftrack.schemas import CATALOG, FROZEN_COLUMNS, LISTINGS, PRODUCT_KEY, REFRESHED_COLUMNS
 from shelftrack.sources.frames import stack
-from shelftrack.sources.keyed import KeyedTable
-from shelftrack.sources.warehouse import Warehouse
-from shelftrack.streaming.arrivals import Arrivals
-from shelftrack.streaming.job import StreamJob
+from shelftrack.sources.partitions import PartitionFolders
+from shelftrack.sources.store import StoredTable
+from shelftrack.streaming.job import StreamJob, days_of, without_copies
 
 _LIVE_CATALOG = {
     **{name: CATALOG[name] for name in PRODUCT_KEY},
@@ -32,57 +31,25 @@ _HOURLY_VOLUME = {
     "late_count": "bigint",
     "min_price": "bigint",
     "max_price": "bigint",
-    "price_count": "bigint",
-    "price_sum": "decimal(38,0)",
+    "mean_price": "double",
     "day": "date",
 }
 
 
-class IncrementalLoad(StreamJob):
-    """Merge and snapshot listings into the warehouse in ``folder``, as their dates land.
-
-    Each date must land whole, because its first snapshot wins. Listings dated before the latest
-    snapshot would overwrite newer prices, and go to the quarantine as ``stale``.
-
-    One listing with a wrong date far ahead would thus make all later ones stale. With
-    ``refuse_future``, a listing dated more than a day after it landed is quarantined instead; the
-    day allows for crawlers east of UTC.
-    """
-
-    compute_once = False
-
-    def __init__(self, spark: SparkSession, folder: str, refuse_future: bool = False):
-        super().__init__(spark, folder)
-        self._refuse_future = refuse_future
-        self.warehouse = Warehouse(spark, folder)
-
-    def plan(self, listings: DataFrame) -> DataFrame:
-        return listings
-
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        recover(self.warehouse)
-        day, latest = F.col("crawl_date"), self.warehouse.latest_snapshot_date()
-        early = F.lit(self._refuse_future) & (day > F.date_add(utc_date("landed_at"), 1))
-        refusal = F.when(early, FUTURE_DATE).when(day < latest, STALE)
-        load_batch(self.warehouse, batch, refusal=refusal, label=label)
-
-    def read(self) -> DataFrame:
-        """The history rows that loads have added."""
-        return self.warehouse.history.read_labelled(self.warehouse.loads())
-
-
 class LiveCatalog(StreamJob):
     """Keep a catalog current from listings that arrive late, twice and out of order.
 
     The state is each product's first and last listing, which no copy can change. A late listing
-    never overwrites a newer price, but may become the first.
+    never overwrites a newer price, but may become the first. Every batch writes the whole catalog
+    out of the state, and shuffles only its own products.
     """
 
-    output_mode = "update"
+    output_mode = "complete"
+    compute_once = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._catalog = KeyedTable(spark, f"{folder}/catalog", _LIVE_CATALOG, PRODUCT_KEY)
+        self._catalog = StoredTable(spark, f"{folder}/catalog", _LIVE_CATALOG)
 
     def plan(self, listings: DataFrame) -> DataFrame:
         products = collapse_batch(loadable(listings), per=(), order=("crawl_date", "listing_id"))
@@ -90,7 +57,8 @@ class LiveCatalog(StreamJob):
         return products.withColumnsRenamed(dates).select(*_LIVE_CATALOG)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self._catalog.apply(batch, label)
+        # A replayed batch is written again, because only reading it commits its state.
+        self._catalog.replace(batch)
 
     def read(self) -> DataFrame:
         """One row per product."""
@@ -100,45 +68,43 @@ class LiveCatalog(StreamJob):
 class HourlyVolume(StreamJob):
     """Count listings and their prices per hour of fetch time, source and category.
 
-    A late listing revises the hour in which it was fetched. The job keeps no state of its own:
-    the ids that it has counted are stored by hour, and a batch reads back only its own hours.
+    A late listing revises the hour in which it was fetched. Ids and running totals are in Spark's
+    state store, and a batch rewrites the hourly rows of the days that it touches.
+    ``without_copies`` explains ``forget_after``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None):
         super().__init__(spark, folder)
-        self._arrivals = Arrivals(spark, f"{folder}/arrivals", "listing_id", HOUR)
-        self._hours = KeyedTable(spark, f"{folder}/hours", _HOURLY_VOLUME, _HOURLY_KEY, "day")
+        self._forget_after = forget_after
+        self._hours = PartitionFolders(spark, f"{folder}/hours", _HOURLY_VOLUME)
 
     def plan(self, listings: DataFrame) -> DataFrame:
-        is_priced = F.col("price") > 0
-        price = F.when(is_priced, F.col("price"))
-        return listings.select(
+        sightings = listings.select(
             "listing_id",
-            "fetched_at",
             utc_hour("fetched_at").alias("hour_start"),
             "source",
             "category",
-            F.lit(1).alias("listing_count"),
-            later_by_over("landed_at", "fetched_at", HOUR).cast("int").alias("late_count"),
-            price.alias("min_price"),
-            price.alias("max_price"),
-            is_priced.cast("int").alias("price_count"),
-            F.when(is_priced, exact("price")).alias("price_sum"),
-            utc_date("fetched_at").alias("day"),
+            later_by_over("landed_at", "fetched_at", HOUR).alias("late"),
+            F.when(F.col("price") > 0, F.col("price")).alias("price"),
+        )
+        hours = without_copies(sightings, "listing_id", self._forget_after).groupBy(*_HOURLY_KEY)
+        return hours.agg(
+            F.count("*").alias("listing_count"),
+            F.count_if("late").alias("late_count"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+            ratio(F.sum(exact("price")), F.count("price")).alias("mean_price"),
+            utc_date("hour_start").alias("day"),
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        hour = time_slot("hour_start", HOUR)
-        hours, days = batch.agg(F.collect_set(hour), F.collect_set("day")).first()
-        stored = self._hours.read(days).where(hour.isin(hours))
-        sums = ("listing_count", "late_count", "price_count", "price_sum")
-        totals = [F.sum(name).alias(name) for name in sums]
-        totals += [F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")]
-        with self._arrivals.new_rows(batch, label) as new:
-            self._hours.apply(stack(new, stored).groupBy(*_HOURLY_KEY, "day").agg(*totals), label)
+        if days := days_of(batch):
+            stored = self._hours.read(days, before=label)
+            unchanged = join_lookup(stored, batch.select(*_HOURLY_KEY), _HOURLY_KEY, "anti")
+            self._hours.rewrite(days, stack(unchanged, batch), label)
 
     def read(self) -> DataFrame:
         """One row per hour, source and category."""
-        mean = ratio(F.col("price_sum"), F.col("price_count"))
-        hours = self._hours.read().withColumn("mean_price", mean)
-        return hours.drop("price_sum", "price_count", "day")
+        return self._hours.read().drop("day")

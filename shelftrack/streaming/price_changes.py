@@ -1,123 +1,110 @@
 """Alert on price moves between consecutive sightings of an offer, whenever they arrive."""
 
-from functools import partial
+from collections.abc import Iterator
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelftrack.functions.dates import HOUR, time_slot, utc_date
+from shelftrack.functions.dates import DAY, HOUR, time_slot, utc_date
 from shelftrack.functions.numbers import exact, percent
 from shelftrack.functions.text import has_text
-from shelftrack.operators.joins import join_lookup
 from shelftrack.operators.ordered import running
-from shelftrack.session import run_together
 from shelftrack.sources.frames import stack
-from shelftrack.sources.keyed import DELETED, KeyedTable
-from shelftrack.sources.scratch import materialize
-from shelftrack.streaming.job import StreamJob
+from shelftrack.sources.partitions import PartitionFolders
+from shelftrack.streaming.job import StreamJob, days_of
 
 _ORDER = ("fetched_at", "listing_id")
-_SIGHTING = {
+_SIGHTINGS = {
     "listing_id": "bigint",
     "product_url": "string",
     "fetched_at": "timestamp",
     "price": "bigint",
+    "day": "date",
 }
-_CHAINED = {**_SIGHTING, "previous_price": "bigint", "revised": "boolean", "day": "date"}
-_ALERTS = {**_SIGHTING, "previous_price": "bigint", "change_pct": "double", "day": "date"}
-_LATEST = {**_SIGHTING, "bucket": "bigint"}
-_BUCKETS = 32
+_ALERTS = {**_SIGHTINGS, "previous_price": "bigint", "change_pct": "double"}
 
 
 class PriceChanges(StreamJob):
     """Keep a table of the sightings whose price differs by ``min_percent`` from the one before.
 
-    Every sighting is stored by day with its predecessor's price, and every offer by hash bucket
-    with its latest sighting. A batch reads its own buckets, and days from its earliest on; of
-    those it shuffles only its own offers, each from its own earliest day. A late sighting takes
-    its place in the order, and can add, alter or withdraw its successor's alert.
+    Spark's state store holds each offer's last sighting of every day, and so knows the price with
+    which the offer enters a day. Given that, a day stands alone: a batch reads and rewrites only
+    the days of its sightings, and the next day of an offer whose closing price it changes. A late
+    sighting takes its place in the order, and can add, alter or withdraw its successor's alert.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_percent: int = 5):
         super().__init__(spark, folder)
         self._min_percent = min_percent
-        self._sightings = KeyedTable(spark, f"{folder}/sightings", _CHAINED, ["listing_id"], "day")
-        self._latest = KeyedTable(spark, f"{folder}/latest", _LATEST, ["product_url"], "bucket")
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, ["listing_id"], "day")
+        self._sightings = PartitionFolders(spark, f"{folder}/sightings", _SIGHTINGS)
+        self._alerts = PartitionFolders(spark, f"{folder}/alerts", _ALERTS)
 
     def plan(self, listings: DataFrame) -> DataFrame:
-        return listings.where((F.col("price") > 0) & has_text("product_url")).select(*_SIGHTING)
+        usable = listings.where((F.col("price") > 0) & has_text("product_url"))
+        sightings = usable.withColumn("day", utc_date("fetched_at")).select(*_SIGHTINGS)
+        return stack(sightings, _opening_prices(sightings))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        earliest = utc_date(F.min("fetched_at")).alias("since")
-        offers = materialize(batch.groupBy("product_url").agg(earliest))
-        since, buckets = offers.agg(F.min("since"), F.collect_set(_bucket())).first()
-
-        def of_offers(stored: DataFrame) -> DataFrame:
-            return stored.join(offers, "product_url")
-
-        days = [day for day in self._sightings.partitions() if day >= str(since)]
-        recent = self._sightings.read(days, lambda it: of_offers(it).where("day >= since"))
-        latest = materialize(self._latest.read(buckets, of_offers).drop("bucket"))
-        self._sightings.apply(_rechained(batch, materialize(recent), latest), label)
-        changed = self._sightings.changes(label)
-        run_together(
-            self.spark,
-            partial(self._alerts.apply, self._alert_changes(changed), label),
-            partial(self._latest.apply, _newly_latest(changed, latest), label),
-        )
+        if days := days_of(batch):
+            stored = self._sightings.read(days, before=label).withColumn("new", F.lit(False))
+            rows = stack(stored, batch.withColumn("new", F.lit(True)))
+            latest = F.max_by("price", "new").alias("price")
+            sightings = rows.groupBy("day", "product_url", *_ORDER).agg(latest)
+            self._sightings.rewrite(days, sightings, label)
+            self._alerts.rewrite(days, self._alerts_in(self._sightings.read(days)), label)
 
     def read(self) -> DataFrame:
         """The alerts that stand, given all sightings so far."""
         return self._alerts.read().drop("day")
 
-    def _alert_changes(self, changed: DataFrame) -> DataFrame:
-        """Alerts for the sightings that moved enough, and withdrawals for other revised ones."""
+    def _alerts_in(self, sightings: DataFrame) -> DataFrame:
+        """An opening price has no time, and so comes first in its day."""
+        rows = sightings.withColumn("sighting", F.struct(*_ORDER, "price"))
+        hour = time_slot("fetched_at", HOUR)
+        chained = running(rows, ["day", "product_url"], hour, _ORDER, maxima=["sighting"])
         move = exact("price") - F.col("previous_price")
-        is_large = F.abs(move) * 100 >= exact("previous_price") * self._min_percent
-        alerts = F.coalesce(is_large, F.lit(False))
-        return changed.where(alerts | F.col("revised")).withColumns(
-            {"change_pct": percent(move, F.col("previous_price")), DELETED: ~alerts}
+        return (
+            chained.withColumn("previous_price", F.col("sighting_before.price"))
+            .where(F.abs(move) * 100 >= exact("previous_price") * self._min_percent)
+            .withColumn("change_pct", percent(move, F.col("previous_price")))
         )
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("product_url"), F.lit(_BUCKETS))
-
-
-def _rechained(batch: DataFrame, stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """The batch's new sightings, and the stored ones that they give another predecessor."""
-    # The price before an offer's days is on its earliest stored sighting within them.
-    # Without such a sighting, it is the offer's latest price.
-    openings = (
-        stored.select("product_url", F.lit(0).alias("rank"), *_ORDER, "previous_price")
-        .union(latest.select("product_url", F.lit(1), *_ORDER, "price"))
-        .groupBy("product_url")
-        .agg(F.min_by("previous_price", F.struct("rank", *_ORDER)).alias("opening_price"))
-    )
-
-    sightings = (
-        stack(stored, batch)
-        .groupBy(*_SIGHTING)
-        .agg(F.max("previous_price").alias("stored_price"), F.count("day").alias("stored"))
-        .withColumn("sighting", F.struct(*_ORDER, "price"))
+def _opening_prices(sightings: DataFrame) -> DataFrame:
+    """A stream of the ``price`` with which an offer enters a ``day``, whenever that changes."""
+
+    # Both functions are nested so that they reach the executors by value.
+    def last_of_each_day(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in chunks:
+            in_order = chunk.sort_values(["micros", "listing_id"])
+            yield in_order.drop_duplicates(["product_url", "day"], keep="last")
+
+    def track(offer: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        closings = {row[0]: list(row) for row in state.get[0]} if state.exists else {}
+
+        def openings() -> set[tuple]:
+            return {(*offer, day, closings[eve][-1]) for eve, day in pairwise(sorted(closings))}
+
+        known = openings()
+        for chunk in chunks:
+            for _, *row in chunk.to_numpy(object).tolist():
+                closings[row[0]] = max(closings.get(row[0], row), row)
+        state.update((list(closings.values()),))
+        if changed := openings() - known:
+            yield pd.DataFrame(list(changed), columns=["product_url", "day", "price"])
+
+    day, micros = time_slot("fetched_at", DAY).alias("day"), F.unix_micros("fetched_at")
+    rows = sightings.select("product_url", day, micros.alias("micros"), "listing_id", "price")
+    # An offer that floods the listings shrinks to a row a chunk before it is shuffled.
+    offers = rows.mapInPandas(last_of_each_day, rows.schema).groupBy("product_url")
+    changes = offers.applyInPandasWithState(
+        track,
+        outputStructType="product_url string, day int, price bigint",
+        stateStructType="closings array<array<bigint>>",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    hour = time_slot("fetched_at", HOUR)
-    chained = running(sightings, ["product_url"], hour, _ORDER, maxima=["sighting"])
-    previous = F.coalesce("sighting_before.price", "opening_price")
-    revised = F.col("stored") > 0
-    return (
-        join_lookup(chained, openings, ["product_url"], "left")
-        .where(~revised | ~previous.eqNullSafe(F.col("stored_price")))
-        .withColumns(
-            {"previous_price": previous, "revised": revised, "day": utc_date("fetched_at")}
-        )
-    )
-
-
-def _newly_latest(changed: DataFrame, latest: DataFrame) -> DataFrame:
-    """The changed sightings that come after all that were known of their offer."""
-    known = latest.withColumn("known", F.lit(True))
-    seen = changed.select(*_SIGHTING, F.lit(False).alias("known")).union(known)
-    last = seen.groupBy("product_url").agg(F.max(F.struct(*_ORDER, "price", "known")).alias("last"))
-    return last.select("*", "last.*", _bucket().alias("bucket")).where("NOT known")
+    return changes.withColumn("day", F.date_from_unix_date("day"))

@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrack.functions.dates import HOUR, MINUTE, later_by_over, time_slot, utc_date
+from shelftrack.functions.dates import MINUTE, later_by_over, time_slot, utc_date
 from shelftrack.operators.html_feed import Selectors, explode_cards, parse_search_pages
-from shelftrack.operators.joins import join_lookup
 from shelftrack.operators.ordered import running
 from shelftrack.operators.ratings import successful_ratings, unpack_rating
 from shelftrack.sources.frames import stack
-from shelftrack.sources.keyed import KeyedTable
-from shelftrack.sources.scratch import materialize
-from shelftrack.sources.store import StoredTable
-from shelftrack.streaming.job import StreamJob
+from shelftrack.sources.partitions import PartitionFolders
+from shelftrack.streaming.job import StreamJob, days_of
 
 _MAX_DELAY = 5 * MINUTE
 
@@ -24,7 +21,8 @@ _EVENTS = {
     "fetch_id": "bigint",
     "pos": "int",
     "rating": "struct<fetch_id:bigint,review_count:bigint,review_score:double>",
-    "hour": "bigint",
+    "slot": "bigint",
+    "day": "date",
 }
 _RATED_CARDS = {
     "fetch_id": "bigint",
@@ -40,32 +38,28 @@ _RATED_CARDS = {
 class RatingJoin(StreamJob):
     """Rate each card from the first successful fetch of its link within five minutes after it.
 
-    Either side may arrive first, however late. Both are stored as events by hour. A batch reads
-    back just the hours around its events, and rates again only the cards in the five-minute slots
-    that they touch. A card shows zeros until its rating arrives.
+    Either side may arrive first, however late. Both are stored as small events by day, and a batch
+    rates again the cards of the days that it touches. A card shows zeros until its rating arrives.
     """
 
     def __init__(self, spark: SparkSession, folder: str, selectors: Selectors = None):
         super().__init__(spark, folder)
         self._selectors = selectors
-        self._events = StoredTable(spark, f"{folder}/events", _EVENTS, "hour")
-        self._cards = KeyedTable(spark, f"{folder}/rated_cards", _RATED_CARDS, _CARD_KEY, "day")
+        self._events = PartitionFolders(spark, f"{folder}/events", _EVENTS)
+        self._cards = PartitionFolders(spark, f"{folder}/rated_cards", _RATED_CARDS)
 
     def plan(self, search_pages: DataFrame, product_pages: DataFrame) -> DataFrame:
         pages = parse_search_pages(search_pages, self._selectors)
         cards = explode_cards(pages, ["fetch_id", "fetched_at"]).where(F.col("product_url") != "")
         ratings = successful_ratings(product_pages).select("product_url", "fetched_at", "rating")
-        events = stack(cards, ratings).withColumn("hour", time_slot("fetched_at", HOUR))
-        return events.select(*_EVENTS)
+        day = utc_date(F.timestamp_seconds(F.col("slot") * _MAX_DELAY))
+        return _in_slots(stack(cards, ratings)).withColumn("day", day).select(*_EVENTS)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self._events.append(batch, label)
-        touched = _in_slots(batch).select(*_SLOT)
-        slots = touched.agg(F.collect_set("slot")).first()[0]
-        hours = {(slot + later) * _MAX_DELAY // HOUR for slot in slots for later in (0, 1)}
-        stored = _in_slots(self._events.read_partitions(hours))
-        events = materialize(join_lookup(stored, touched.distinct(), _SLOT).distinct())
-        self._cards.apply(_rate_cards(events).withColumn("day", utc_date("fetched_at")), label)
+        if days := days_of(batch):
+            events = stack(self._events.read(days, before=label), batch).distinct()
+            self._events.rewrite(days, events, label)
+            self._cards.rewrite(days, _rate_cards(self._events.read(days)), label)
 
     def read(self) -> DataFrame:
         """One row per card that has a link."""

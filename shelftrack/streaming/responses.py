@@ -1,21 +1,17 @@
 """Streaming jobs over the JSON feed's landed responses: their listings and their crawl passes."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelftrack.functions.dates import DAY, MINUTE, later_by_over, time_slot, utc_date
+from shelftrack.functions.dates import MINUTE, later_by_over, time_slot, utc_date
 from shelftrack.operators.cleaning import clean_api_records
 from shelftrack.operators.fetches import fetch_failed
 from shelftrack.operators.json_feed import json_field_project, json_listing_scan, parse_responses
 from shelftrack.operators.tagging import tag_brand_category
 from shelftrack.schemas import API_PAGES
 from shelftrack.sources.frames import stack
-from shelftrack.sources.keyed import DELETED, KeyedTable
-from shelftrack.sources.store import StoredTable
-from shelftrack.streaming.arrivals import Arrivals
-from shelftrack.streaming.job import StreamJob
+from shelftrack.sources.partitions import PartitionFolders
+from shelftrack.streaming.job import StreamJob, days_of, without_copies
 
 _LISTINGS = {
     "fetch_id": "bigint",
@@ -29,11 +25,11 @@ _LISTINGS = {
     "review_score": "double",
     "brand": "string",
     "category": "string",
+    "batch": "string",
 }
-_BAD_RESPONSES = {**API_PAGES, "problem": "string"}
+_BAD_RESPONSES = {**API_PAGES, "problem": "string", "batch": "string"}
 
 _PASS_GAP = MINUTE
-_PASS_KEY = ("search_query", "started_at", "ended_on")
 _PASSES = {
     "search_query": "string",
     "started_at": "timestamp",
@@ -41,7 +37,7 @@ _PASSES = {
     "fetches": "bigint",
     "failed": "bigint",
     "last_page": "int",
-    "ended_on": "date",
+    "day": "date",
 }
 
 
@@ -49,64 +45,79 @@ class JsonListings(StreamJob):
     """Parse, clean and tag responses as they land, each fetch once however often it arrives.
 
     Failed and unreadable responses go to ``quarantine`` whole, with their ``problem``. A table of
-    ``tag_rules`` takes the place of the default keywords.
+    ``tag_rules`` takes the place of the default keywords. ``without_copies`` explains
+    ``forget_after``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tag_rules: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tag_rules: DataFrame | None = None,
+        forget_after: str | None = None,
+    ):
         super().__init__(spark, folder)
         self._tag_rules = tag_rules
-        self._arrivals = Arrivals(spark, f"{folder}/arrivals", "fetch_id", DAY)
-        self._listings = StoredTable(spark, f"{folder}/listings", _LISTINGS)
-        self.quarantine = StoredTable(spark, f"{folder}/rejected", _BAD_RESPONSES)
+        self._forget_after = forget_after
+        self._listings = PartitionFolders(spark, f"{folder}/listings", _LISTINGS, "batch")
+        self.quarantine = PartitionFolders(spark, f"{folder}/rejected", _BAD_RESPONSES, "batch")
 
     def plan(self, api_pages: DataFrame) -> DataFrame:
         # Parsing comes first, so that only the bodies of bad responses are shuffled.
         parsed = parse_responses(api_pages.withColumn("raw_body", F.col("body")))
         bad_body = F.when(F.col("problem").isNotNull(), F.col("raw_body"))
-        return parsed.withColumn("body", bad_body).drop("raw_body")
+        responses = parsed.withColumn("body", bad_body).drop("raw_body")
+        return without_copies(responses, "fetch_id", self._forget_after)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with self._arrivals.new_rows(batch, label) as new:
-            items = json_listing_scan(new, ["fetch_id", "search_query", "fetched_at"])
-            cleaned = clean_api_records(json_field_project(items))
-            self._listings.append(tag_brand_category(cleaned, self._tag_rules), label)
-            self.quarantine.append(new.where(F.col("problem").isNotNull()), label)
+        responses = batch.withColumn("batch", F.lit(label))
+        items = json_listing_scan(responses, ["fetch_id", "search_query", "fetched_at", "batch"])
+        cleaned = clean_api_records(json_field_project(items))
+        self._listings.rewrite([label], tag_brand_category(cleaned, self._tag_rules), label)
+        self.quarantine.rewrite([label], responses.where(F.col("problem").isNotNull()), label)
 
     def read(self) -> DataFrame:
         """One row per item of every usable fetch."""
-        return self._listings.read()
+        return self._listings.read().drop("batch")
 
 
 class CrawlPasses(StreamJob):
     """Group each term's fetches into passes: runs without a pause of over a minute.
 
     All fetches of one clock minute belong to the same pass, so a batch shrinks to one row per
-    term and minute. Those merge with the stored passes that reach into the batch's days. A late
-    fetch may extend a pass, or join two into one.
+    term and minute. A pass is stored under every day on which a fetch could join it, and a batch
+    rewrites the days of the passes that it may touch. A late fetch may extend a pass, or join two
+    into one. ``without_copies`` explains ``forget_after``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None):
         super().__init__(spark, folder)
-        self._arrivals = Arrivals(spark, f"{folder}/arrivals", "fetch_id", DAY)
-        self._passes = KeyedTable(spark, f"{folder}/passes", _PASSES, _PASS_KEY, "ended_on")
+        self._forget_after = forget_after
+        self._passes = PartitionFolders(spark, f"{folder}/passes", _PASSES)
 
     def plan(self, api_pages: DataFrame) -> DataFrame:
-        return api_pages.select(
+        fetches = api_pages.select(
             "fetch_id", "search_query", "page", "fetched_at", fetch_failed().alias("failed")
         )
+        return without_copies(fetches, "fetch_id", self._forget_after)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        eve = batch.agg(utc_date(F.min("fetched_at"))).first()[0] - timedelta(days=1)
-        days = [day for day in self._passes.partitions() if day >= str(eve)]
-        terms = batch.select("search_query").distinct()
-        stored = self._passes.read(days, lambda passes: passes.join(terms, "search_query"))
-        with self._arrivals.new_rows(batch, label) as new:
-            pieces = stack(stored.withColumn("stored", F.lit(True)), _by_minute(new))
-            self._passes.apply(_merge_passes(pieces), label)
+        if days := days_of(batch, _days_near("fetched_at", "fetched_at")):
+            near = _days_near("started_at", "ended_at")
+            days |= days_of(self._passes.read(days, before=label), near)
+            stored = self._passes.read(days, before=label).drop("day").distinct()
+            passes = _merge_passes(stack(stored, _by_minute(batch)))
+            self._passes.rewrite(days, passes.withColumn("day", near), label)
 
     def read(self) -> DataFrame:
         """One row per pass, the latest ones included."""
-        return self._passes.read().drop("ended_on")
+        return self._passes.read().where(F.col("day") == utc_date("started_at")).drop("day")
+
+
+def _days_near(start: str, end: str) -> Column:
+    """A row for each day that comes within a pause of a span of time."""
+    pause = F.make_dt_interval(secs=F.lit(_PASS_GAP))
+    return F.explode(F.sequence(utc_date(F.col(start) - pause), utc_date(F.col(end) + pause)))
 
 
 def _by_minute(fetches: DataFrame) -> DataFrame:
@@ -120,20 +131,16 @@ def _by_minute(fetches: DataFrame) -> DataFrame:
 
 
 def _merge_passes(pieces: DataFrame) -> DataFrame:
-    """The passes that time spans merge into, and deletions of the stored ones that they replace."""
+    """The passes that time spans merge into; a term has at most a few of them a minute."""
     by_start = Window.partitionBy("search_query").orderBy("started_at", "ended_at")
     reached = F.max("ended_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(later_by_over("started_at", reached, _PASS_GAP), F.lit(True))
     placed = pieces.withColumn("opening", F.when(opens, F.col("started_at"))).withColumn(
         "pass_start", F.max("opening").over(by_start)
     )
-    merged = placed.groupBy("search_query", F.col("pass_start").alias("started_at")).agg(
+    return placed.groupBy("search_query", F.col("pass_start").alias("started_at")).agg(
         F.max("ended_at").alias("ended_at"),
         F.sum("fetches").alias("fetches"),
         F.sum("failed").alias("failed"),
         F.max("last_page").alias("last_page"),
-        utc_date(F.max("ended_at")).alias("ended_on"),
-        F.lit(False).alias(DELETED),
     )
-    replaced = pieces.where("stored").join(merged, list(_PASS_KEY), "left_anti")
-    return merged.union(replaced.withColumn(DELETED, F.lit(True)).select(*merged.columns))

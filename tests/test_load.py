@@ -40,6 +40,10 @@ def run_by_date(model, listings, *order):
 
 @pytest.fixture(scope="module")
 def listings(spark):
+    return random_listings(spark)
+
+
+def random_listings(spark):
     chance = random.Random(1)
     rows = [
         {

@@ -1,15 +1,17 @@
-"""Stored tables, keyed tables and the warehouse's set-up."""
+"""Stored tables, partitions that are written whole, and the warehouse's set-up."""
 
 from decimal import Decimal
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shelftrack.schemas import CATALOG, HISTORY
+from shelftrack.sources import files
 from shelftrack.sources.frames import literal_table
-from shelftrack.sources.keyed import KeyedTable
+from shelftrack.sources.partitions import PartitionFolders
 from shelftrack.sources.scratch import fresh_folder, shared_folder
 from shelftrack.sources.store import StoredTable
 from shelftrack.sources.tables import read_table
@@ -46,32 +48,26 @@ def test_a_failed_write_raises_and_leaves_the_previous_rows(spark, tmp_path):
     assert tuples(stored.read()) == [(0,)]
 
 
-def test_a_keyed_table_keeps_the_latest_row_through_compaction(spark, tmp_path):
-    layout = {"key": "string", "value": "int"}
-    keyed = KeyedTable(spark, str(tmp_path), layout, ["key"], compact_after=2)
-    batches = [
-        [("a", 1, False), ("b", 1, False), (None, 1, False)],
-        [("a", None, False), ("b", 1, True)],
-        [(None, 3, False)],
-        [("c", 4, False)],
-    ]
-    for number, rows in [*enumerate(batches), (0, batches[0])]:
-        keyed.apply(literal_table(spark, rows, layout | {"deleted": "boolean"}), f"batch{number}")
-    assert tuples(keyed.read()) == [(None, 3), ("a", None), ("c", 4)]
-
-
-def test_compaction_rewrites_only_the_partitions_that_changed(spark, tmp_path):
+def test_only_the_rewritten_partitions_change(spark, tmp_path):
     layout = {"key": "string", "part": "int"}
-    keyed = KeyedTable(spark, str(tmp_path), layout, ["key"], "part", compact_after=1)
-    batches = [
-        [("a", 1, False), ("b", 2, False), ("c", 3, False)],
-        [("b", 2, True), ("d", 3, False)],
-    ]
-    for number, rows in enumerate(batches):
-        keyed.apply(literal_table(spark, rows, layout | {"deleted": "boolean"}), f"batch{number}")
-    assert tuples(keyed.read()) == [("a", 1), ("c", 3), ("d", 3)]
-    assert sorted(path.name for path in tmp_path.glob("*refresh*/part=*")) == ["part=2", "part=3"]
-    assert ["refresh" in path for path in keyed.read([3]).inputFiles()] == [True]
+    parts = PartitionFolders(spark, str(tmp_path / "with space"), layout, "part")
+    first = [(None, 3), ("a", 1), ("b", 2)]
+    parts.rewrite([1, 2, 3], literal_table(spark, first, layout), "batch0")
+    for _ in range(2):
+        revised = parts.read([3], before="batch1").union(literal_table(spark, [("d", 3)], layout))
+        parts.rewrite([2, 3], revised, "batch1")
+    assert tuples(parts.read()) == [(None, 3), ("a", 1), ("d", 3)]
+    assert tuples(parts.read(before="batch1")) == first
+    assert ["batch1" in path for path in parts.read([2, 3, 4]).inputFiles()] == [True]
+
+
+def test_partitions_without_their_marker_do_not_count(spark, tmp_path):
+    parts = PartitionFolders(spark, str(tmp_path), {"id": "bigint", "part": "int"}, "part")
+    rows = spark.range(4).withColumn("part", F.col("id") % 2)
+    parts.rewrite([0, 1], rows.where("id < 2"), "batch0")
+    with patch.object(files, "touch", side_effect=OSError), pytest.raises(OSError):
+        parts.rewrite([0, 1], rows, "batch1")
+    assert tuples(parts.read()) == [(0, 0), (1, 1)]
 
 
 def test_live_and_superseded_folders(spark, tmp_path):
@@ -107,7 +103,8 @@ def test_imported_tables_read_back_exactly(spark, tmp_path, rough_dir):
 
     latest = warehouse.latest_snapshot_date()
     one_date = warehouse.history.read_partitions([latest]).select(F.input_file_name())
-    assert [f"crawl_date={latest}" in path for (path,) in tuples(one_date.distinct())] == [True]
+    in_own_folder = [f"crawl_date={latest}" in path for (path,) in tuples(one_date.distinct())]
+    assert in_own_folder == [True] * warehouse.history.bucket_count()
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,8 @@ import pytest
 
 from shelftrack.sources.tables import read_landing
 from shelftrack.sources.warehouse import Warehouse
-from shelftrack.streaming.listings import HourlyVolume, IncrementalLoad, LiveCatalog
+from shelftrack.streaming.incremental import IncrementalLoad
+from shelftrack.streaming.listings import HourlyVolume, LiveCatalog
 from shelftrack.streaming.price_changes import PriceChanges
 from shelftrack.streaming.rating_join import RatingJoin
 from shelftrack.streaming.responses import CrawlPasses, JsonListings
@@ -205,33 +206,65 @@ def unreadable(folder, spared):
         path.write_bytes(content)
 
 
-def partitions_of(instant):
-    """The endings of the folder names for an instant's day and hour."""
-    return [f"={instant.date()}/", f"={int(instant.timestamp()) // 3600}/"]
+def folders_of(*days):
+    """The endings of the folder names for some days."""
+    return [f"={day(number)}/" for number in days]
 
 
-def test_a_late_listing_reads_only_its_own_hour(deliver, tmp_path):
-    deliver(HourlyVolume, listings=[{"fetched_at": at(1, 20_000 * it)} for it in range(12)])
-    with unreadable(tmp_path / "job", partitions_of(at(1))):
+def test_a_late_listing_reads_only_its_own_day(deliver, tmp_path):
+    deliver(HourlyVolume, listings=[{"fetched_at": at(1, 80_000 * it)} for it in range(12)])
+    with unreadable(tmp_path / "job", folders_of(1)):
         job = deliver(HourlyVolume, listings=[{"listing_id": 99}])
-    assert tuples(job.read(), "hour_start", "listing_count")[0] == (at(1), 2)
+    assert tuples(job.read(), "hour_start", "listing_count")[:2] == [(at(1), 2), (at(1, 79_200), 1)]
 
 
-def test_a_sighting_reads_only_its_own_day_and_bucket(spark, deliver, tmp_path):
-    one_a_day = [{"product_url": f"/{it}", "fetched_at": at(it)} for it in range(9)]
-    deliver(PriceChanges, listings=one_a_day)
-    own = spark.read.parquet(f"{tmp_path}/job/latest").where("product_url = '/0'").first()
-    with unreadable(tmp_path / "job", [*partitions_of(at(8)), f"bucket={own.bucket}/"]):
-        sighting = {"listing_id": 99, "product_url": "/0", "fetched_at": at(8), "price": 50}
-        job = deliver(PriceChanges, listings=[sighting])
-    assert tuples(job.read(), "listing_id", "change_pct") == [(99, -50.0)]
+def test_thousands_of_offers_read_only_their_own_day(deliver, tmp_path):
+    def sightings(first_id, price, day_of):
+        return [
+            {"listing_id": first_id + it, "product_url": f"/{it}", "price": price}
+            | {"fetched_at": at(day_of(it))}
+            for it in range(3000)
+        ]
+
+    deliver(PriceChanges, listings=sightings(0, 100, lambda offer: offer % 9))
+    with unreadable(tmp_path / "job", folders_of(8)):
+        job = deliver(PriceChanges, listings=sightings(3000, 50, lambda offer: 8))
+    assert tuples(job.read(), "listing_id", "change_pct") == [(it, -50) for it in range(3000, 6000)]
+
 
+def test_a_late_sighting_reads_only_its_own_day_and_its_offers_next(deliver, tmp_path):
+    others = [{"product_url": "/other", "fetched_at": at(it)} for it in range(9)]
+    deliver(PriceChanges, listings=[{"product_url": "/own", "fetched_at": at(5)}, *others])
+    with unreadable(tmp_path / "job", folders_of(1, 5)):
+        late = {"listing_id": 2**62 + 1, "product_url": "/own", "price": 2**62 + 1}
+        job = deliver(PriceChanges, listings=[late])
+    assert tuples(job.read(), "listing_id", "previous_price") == [(1, 2**62 + 1)]
 
-def test_a_product_page_reads_only_its_own_hour(deliver, tmp_path):
+
+def test_a_product_page_reads_only_its_own_day(deliver, tmp_path):
     card = '<div data-qa-locator=product-item><a title href="/a"></div>'
-    pages = [{"html": card, "fetched_at": at(1, 1800 + 20_000 * it)} for it in range(12)]
+    pages = [{"html": card, "fetched_at": at(1, 1800 + 80_000 * it)} for it in range(12)]
     deliver(RatingJoin, search_pages=pages, product_pages=[])
-    with unreadable(tmp_path / "job", partitions_of(at(1))):
+    with unreadable(tmp_path / "job", folders_of(1)):
         fetch = {"fetch_id": 99, "product_url": "https://shop.example/a", "fetched_at": at(1, 1900)}
         job = deliver(RatingJoin, search_pages=[], product_pages=[fetch])
     assert tuples(job.read().where("rating_fetch_id = 99"), "fetch_id") == [(1,)]
+
+
+def test_a_late_fetch_joins_passes_that_span_days_and_reads_no_others(deliver, tmp_path):
+    unbroken = [{"fetched_at": at(1, 60 * it)} for it in range(720, 3600) if it != 2160]
+    deliver(CrawlPasses, api_pages=unbroken + [{"fetched_at": at(it, 500)} for it in range(5, 12)])
+    with unreadable(tmp_path / "job", folders_of(1, 2, 3)):
+        job = deliver(CrawlPasses, api_pages=[{"fetch_id": 9999, "fetched_at": at(2, 43_200)}])
+    first, *others = tuples(job.read(), "started_at", "ended_at", "fetches")
+    assert first == (at(1, 43_200), at(3, 43_140), 2880) and len(others) == 7
+
+
+def test_forgetting_ids_drops_no_late_listing(deliver):
+    class Forgetful(HourlyVolume):
+        def __init__(self, session, folder):
+            super().__init__(session, folder, forget_after="1 hour")
+
+    deliver(Forgetful, listings=[{"fetched_at": at(300)}])
+    job = deliver(Forgetful, listings=[{"fetched_at": at(300)}, {"fetched_at": at(1)}])
+    assert tuples(job.read(), "hour_start", "listing_count") == [(at(1), 1), (at(300), 1)]
