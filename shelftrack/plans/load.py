@@ -259,7 +259,8 @@ def _snapshot(
     recorded = history.read_partitions({run.crawl_date for run in runs}, before=label)
     if label.startswith(_BACKFILL):
         earlier = history.read_partitions([warehouse.latest_snapshot_date(runs[0].crawl_date)])
-        added, buckets = snapshots.snapshot_missed_run(recorded, earlier, after, changes, *runs), 0
+        missed = snapshots.snapshot_missed_run(recorded, earlier, after, changes, *runs)
+        added = missed.repartition(buckets, *PRODUCT_KEY)
     elif len(runs) == 1:
         added = snapshots.snapshot_history(recorded, after, *runs[0])
     else:
@@ -278,13 +279,17 @@ def _per_run(run: Column, runs: list[Run]) -> list[Column]:
 def _count_while(
     write: Callable[[DataFrame], None], rows: DataFrame, counts: list[Column], written: bool = False
 ) -> list[int]:
-    """Take counts of rows on their way to storage, or on their own if they are ``written``."""
+    """Take counts of rows on their way to storage, or on their own if they are ``written``.
+
+    No shuffle may come between the two, or a task that is run again would count twice.
+    """
     named = [count.alias(f"count{number}") for number, count in enumerate(counts)]
     if written:
         return list(rows.agg(*named).first())
     observation = Observation()
     write(rows.observe(observation, *named))
-    return [observation.get[f"count{number}"] for number in range(len(counts))]
+    observed = observation.get
+    return [observed[f"count{number}"] for number in range(len(counts))]
 
 
 def preview_load(catalog: DataFrame, history: DataFrame, listings: DataFrame) -> DataFrame:

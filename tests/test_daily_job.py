@@ -33,7 +33,8 @@ def search_page(fetch_id, number, term="laptop", **price_by_name):
 def test_late_pages_are_noticed_and_loaded_unless_newer_dates_are_stored(spark, tmp_path, caplog):
     data, root = str(tmp_path), f"{tmp_path}/warehouse"
     in_time = [response(1, 1, A=10), response(2, 2, A=20, B=21)]
-    write_tables(spark, data, api_pages=in_time, search_pages=[], product_pages=[], search_terms=[{}])
+    pages = {"api_pages": in_time, "search_pages": [], "product_pages": []}
+    write_tables(spark, data, **pages, search_terms=[{}])
     daily_run(spark, data, root)
     late = [response(3, 1, A=11, C=12), response(4, 2, A=25, B=21), response(5, 3, B=31)]
     write_tables(
@@ -124,6 +125,8 @@ def test_run_with_feed_terms(spark, rough_dir, tmp_path):
             own.update(inserted=1, inserted_revenue=model.catalog[key]["est_monthly_revenue"] or 0)
     found = loading.run_with_feed_terms(spark, rough_dir)
     counts = found.columns[3:]
-    expected = [(*key, it.get("term_no"), *(it[name] for name in counts)) for key, it in totals.items()]
+    expected = [
+        (*key, own.get("term_no"), *[own[name] for name in counts]) for key, own in totals.items()
+    ]
     assert any(row[2] is None for row in expected) and any(row[-1] for row in expected)
     assert_rows(found, expected)

@@ -54,7 +54,7 @@ def test_the_names_follow_every_load_and_show_each_row_once(spark, warehouse):
     ]
 
 
-@pytest.mark.parametrize(("step", "name"), [("catalog", "all_products"), ("history", "price_history")])
+@pytest.mark.parametrize("step, name", [("catalog", "all_products"), ("history", "price_history")])
 def test_a_failed_write_leaves_the_previous_rows_under_the_name(spark, warehouse, step, name):
     def die_half_way(rows, folder):
         unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
@@ -106,8 +106,8 @@ def test_a_later_session_finds_the_tables_by_name(spark, warehouse, tmp_path):
     )
     command = ["-m", "shelftrack", "--master", "local[1]", "sql", "--warehouse", warehouse.root]
     with patch.dict("os.environ", PYTHONPATH=str(Path(__file__).parent.parent)):
-        shown = subprocess.check_output([sys.executable, *command, question], cwd=tmp_path, text=True)
-    assert "3 rows, 3 reviewed, now 3" in shown
+        shown = subprocess.check_output([sys.executable, *command, question], cwd=tmp_path)
+    assert b"3 rows, 3 reviewed, now 3" in shown
 
 
 @contextmanager
@@ -120,8 +120,8 @@ def plans_written_to(*tables):
             plans.append(rows._jdf.queryExecution().executedPlan().toString())
         save(target, rows, folder)
 
-    large_tables = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with default_settings(tables[0].spark, large_tables), patch.object(type(tables[0]), "save", record):
+    as_if_large = default_settings(tables[0].spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with as_if_large, patch.object(type(tables[0]), "save", record):
         yield plans
 
 
