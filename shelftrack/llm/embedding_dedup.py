@@ -7,7 +7,7 @@ size. Tiles emit counts and a spanning forest, never pairs.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,16 @@ from shelftrack.llm.sparse_product import unite
 from shelftrack.llm.vectors import magnitude, matrix_of
 from shelftrack.operators.graph import connected_components
 from shelftrack.operators.joins import join_lookup
+from shelftrack.operators.ordered import fitting_groups
+from shelftrack.sources.frames import stack
 
 _WORKING_CELLS = 2**21
 _SINGLE_ROUNDING = 2.0**-23
 _GUESTS_PER_HOST = 4
+_MOST_TASKS = 2**16
 
 _FOUND = "node bigint, links bigint, root bigint"
-_TILE = ("cell", "part", "share")
+_CARRIED = ("node", "weight", "embedding")
 
 
 def find_near_vectors(
@@ -36,6 +39,7 @@ def find_near_vectors(
     cell_rows: int = 8192,
     max_pivots: int = 2048,
     tile_components: int = 2**20,
+    wave_copies: int = 3,
 ) -> DataFrame:
     """Link the rows whose ``embedding`` vectors have at least this cosine, in double precision.
 
@@ -47,7 +51,8 @@ def find_near_vectors(
     counts are collected. A tile holds about ``tile_components`` numbers of its cell's own vectors,
     so very long vectors make more tiles, not larger ones. Copies are joined as one vector, and near
     copies around a pivot are linked without comparing them. On vectors without any clusters the
-    bounds rule out little, and the work grows with the square of the rows.
+    bounds rule out little, and the work grows with the square of the rows. The disk does not, since
+    cells are joined in waves that shuffle about ``wave_copies`` copies of the table, or one cell.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Shorter vectors are padded with zeros. Repeated rows link with each other, and rows that merely
@@ -68,7 +73,9 @@ def find_near_vectors(
         pivots = Pivots.among(unit(matrix_of(sample["embedding"], width)), cosine)
         points = stored(_placed(usable, pivots))
         cells = _cells_of(points, pivots, max(1, tile_components // width))
-        linked = _linked_points(points, stored(_joined(points, cells, cosine)))
+        waves = fitting_groups(dict(enumerate(cells.seats)), wave_copies * count)
+        found = [stored(_joined(points, cells.only(wave), cosine)) for wave, _ in waves]
+        linked = _linked_points(points, stack(*found))
         rows = join_lookup(rows.drop("embedding"), linked, ["key"], "left")
     else:
         rows = rows.withColumns({"n_links": F.lit(0).cast("bigint"), "component_id": F.lit(None)})
@@ -87,7 +94,8 @@ class _Cells:
 
     A cell's own points, its hosts, are dealt into ``parts``, of which the first ``core_parts`` hold
     those near its pivot. Guests are dealt into ``shares``, and a tile is one part with one share.
-    A host outside the core is also a guest of its cell's earlier parts.
+    A host outside the core is also a guest of its cell's earlier parts. All of a cell's tiles hold
+    about so many ``seats``.
     """
 
     pivots: Pivots
@@ -95,29 +103,36 @@ class _Cells:
     core_parts: np.ndarray
     parts: np.ndarray
     shares: np.ndarray
+    seats: np.ndarray
 
-    def seats(self, points: pa.RecordBatch, units: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def only(self, cells: list[int]) -> "_Cells":
+        """The same, without tiles for any other cell."""
+        own = np.isin(np.arange(len(self.radii)), cells)
+        return replace(self, radii=np.where(own, self.radii, -np.inf), shares=self.shares * own)
+
+    def seated(self, points: pa.RecordBatch, units: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Copies of the points for every tile that they take part in, a bounded batch at a time."""
         homes, draws, core = _columns(points, "home", "draw", "core")
         first = np.where(core, 0, self.core_parts[homes])
         choices = np.where(core, self.core_parts[homes], self.parts[homes] - first)
         own_parts, draws = first + draws % choices, draws // choices
-        travelling = points.select(["node", "weight", "core", "embedding"])
+        first_tiles = arrays.offsets_of(self.parts * self.shares)
 
         def copies(rows, cells, counts, hosting):
             for some in arrays.slices(counts, _WORKING_CELLS // units.shape[1]):
                 row, cell = (np.repeat(it[some], counts[some]) for it in (rows, cells))
                 turn, own_shares = arrays.ranges(0, counts[some]), draws[row] % self.shares[cell]
-                tile = (cell, own_parts[row], turn) if hosting else (cell, turn, own_shares)
-                seated = travelling.take(row).append_column("host", pa.repeat(hosting, len(row)))
-                for name, numbers in zip(_TILE, tile):
-                    seated = seated.append_column(name, pa.array(numbers, pa.int32()))
-                yield seated
-
-        everyone = np.arange(len(points))
+                part, share = (own_parts[row], turn) if hosting else (turn, own_shares)
+                tile = first_tiles[cell] + part * self.shares[cell] + share
+                # Hosts meet each other in their first tile only, and those of a core not at all.
+                meeting = (share == 0) & ~core[row]
+                columns = {"tile": tile, "host": np.full(len(row), hosting), "meeting": meeting}
+                yield pa.record_batch({**{it: points[it].take(row) for it in _CARRIED}, **columns})
+
+        everyone, earlier = np.arange(len(points)), own_parts * (~core & (self.shares[homes] > 0))
         visitors, visited = np.nonzero(self.pivots.visits(units, homes, self.radii))
         yield from copies(everyone, homes, self.shares[homes], hosting=True)
-        yield from copies(everyone, homes, np.where(core, 0, own_parts), hosting=False)
+        yield from copies(everyone, homes, earlier, hosting=False)
         yield from copies(visitors, visited, self.parts[visited], hosting=False)
 
 
@@ -178,7 +193,9 @@ def _cells_of(points: DataFrame, pivots: Pivots, tile_rows: int) -> _Cells:
         guests[cell] = visits
     core_parts, rim_parts = (-(-it // tile_rows) for it in (core, rim))
     shares = (guests + rim) // (_GUESTS_PER_HOST * tile_rows) + 1
-    return _Cells(pivots, radii, core_parts, core_parts + rim_parts, shares)
+    parts = core_parts + rim_parts
+    seats = (core + rim) * shares + rim * (core_parts + rim_parts // 2) + guests * parts
+    return _Cells(pivots, radii, core_parts, parts, shares, seats)
 
 
 def _joined(points: DataFrame, cells: _Cells, cosine: float) -> DataFrame:
@@ -187,27 +204,26 @@ def _joined(points: DataFrame, cells: _Cells, cosine: float) -> DataFrame:
 
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some, units in _in_slices(batches, cells.pivots):
-            yield from cells.seats(some, units)
+            yield from cells.seated(some, units)
 
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("host", "descending")])
         nodes, weights, hosts = _columns(tile, "node", "weight", "host")
         matrix, n_hosts = balanced(matrix_of(tile["embedding"], width)), np.count_nonzero(hosts)
         links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        # Hosts meet each other in their first tile only, and those of a core need not meet at all.
-        start = n_hosts if tile["share"][0].as_py() or tile["core"][0].as_py() else 1
+        start = 1 if tile["meeting"][0].as_py() else n_hosts
         for later, earlier in _close_pairs(matrix, n_hosts, start, cosine):
             np.add.at(links, later, weights[earlier])
             np.add.at(links, earlier, weights[later])
             unite(roots, later, earlier)
         return pa.table([it[links > 0] for it in (nodes, links, nodes[roots])], schema)
 
-    seated = points.select("node", "weight", "core", "embedding", F.lit(True).alias("host"))
-    seated = seated.withColumns(dict.fromkeys(_TILE, F.lit(0)))
-    tiles = int(cells.parts @ cells.shares)
-    seats = points.drop("key").mapInArrow(seat, seated.schema)
-    spread = seats.repartition(min(2 * tiles, 2**16), *_TILE)
-    return spread.groupBy(*_TILE).applyInArrow(join_tile, _FOUND)
+    places = {"tile": F.lit(0).cast("bigint"), "host": F.lit(True), "meeting": F.lit(True)}
+    seats = points.drop("key").mapInArrow(seat, points.select(*_CARRIED).withColumns(places).schema)
+    tasks = int(np.clip(cells.parts @ cells.shares, 1, _MOST_TASKS))
+    spread = seats.withColumn("task", (F.col("tile") % tasks).cast("int"))
+    tiles = spread.repartitionById(tasks, "task").groupBy("task", "tile")
+    return tiles.applyInArrow(join_tile, _FOUND)
 
 
 def _close_pairs(
