@@ -35,7 +35,8 @@ from shelftrack.llm.counting import (
 )
 from shelftrack.llm.texts import Texts
 
-PRIORS = (2000.0, 2000.0)
+# Near the least perplexity on a fold of the sample corpus's training rows, with or without copies.
+PRIORS = (8000.0, 20.0)
 
 _RESULT = (
     "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
@@ -120,7 +121,8 @@ def score_texts(
 
     A null text counts as empty, and null in ``train`` as false. Repeated rows and rows without an
     id count like any other. Without training rows every score is 0. Other columns are ignored,
-    and an empty table gives an empty result.
+    and an empty table gives an empty result. A very long text stays in one block, whose task needs
+    about 35 times its size.
     """
     trains = F.coalesce(F.lit(train), F.lit(False))
     blocks = blocks or Blocks.covering(docs)
