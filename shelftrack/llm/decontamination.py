@@ -60,7 +60,7 @@ def find_contamination(
     whose automata the executors build. A screen of at most ``screen_bytes``, which loses no hit,
     then sends each distinct text to the parts that it shares a window with. The documents are read
     twice, in the same number of jobs, however many parts there are. A task holds a very long text
-    whole, in about twenty times its size.
+    whole, and needs memory in proportion to it.
 
     Null texts have no words. Items that share an id count as one, and a null id is listed as the
     empty string. Every document stays, repeated or not, with its columns; those named like the

@@ -63,7 +63,8 @@ def jaccard_join(
 
     A null or wordless text has an empty set and no link. A row without an id has no link and no
     component. Repeated rows link to each other. Other columns are ignored, and an empty table
-    gives an empty result.
+    gives an empty result. A very long text stays in one block, whose task needs memory in
+    proportion to it.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")

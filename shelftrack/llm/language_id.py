@@ -93,8 +93,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text is read. One that is null or has no letter is ``und`` with score 0, as is every
     text under a model that knows no language. A tie goes to the first language by code point.
     Every row stays, repeated or not, with its columns; those named like the results are replaced.
-    An empty table gives an empty result. A task holds a very long text in about fifteen times its
-    size.
+    An empty table gives an empty result. One task reads all windows of a very long text.
     """
     return with_fields(docs, _prediction(model))
 

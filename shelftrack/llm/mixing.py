@@ -42,7 +42,8 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Data
     A null text has size 0 and is never taken. A null source is a source of its own, and a null or
     negative weight counts as 0. Repeated rows and rows without an id count like any other. Every
     row stays, with its columns; those named like the results are replaced. An empty table gives an
-    empty result. Neither partitioning nor a rerun changes the result.
+    empty result. A very long text is counted whole and may be taken in part. Neither partitioning
+    nor a rerun changes the result.
     """
     draw, bucket, before, offset, source, plan = (private_name() for _ in range(6))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

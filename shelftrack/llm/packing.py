@@ -46,7 +46,7 @@ def pack_documents(
     Every document ends with the end id, so a null or empty text is that id alone. Repeated rows
     are packed as often as they occur, and a null id stays null. Segments of equal length are placed
     in order of id. Other columns are ignored, and an empty table gives an empty result. A very long
-    text stays in one shard, whose task needs about thirty times its size.
+    text stays in one shard, whose task needs memory in proportion to it.
 
     For a mix that repeats rows, give its ``epochs``. At the cost of one more shuffle, the repeats
     of a row then go to the shards in turn, so that up to so many never share a shard.

@@ -1,7 +1,7 @@
 """The results of some corpus jobs, stated independently in DuckDB SQL.
 
-The statements read views named ``documents`` and ``benchmark``. They compare whole strings where
-the operators use hashes, bounds or automata, so they suit small tables only.
+The statements read views named ``documents``, ``benchmark`` and ``embeddings``. They compare whole
+strings and all pairs where the operators use hashes, bounds or automata, so they suit small tables.
 """
 
 QUALITY_VERDICTS_SQL = r"""
@@ -128,3 +128,56 @@ FROM (SELECT doc_id, min(found) AS component_id FROM reached GROUP BY doc_id)
 LEFT JOIN sizes USING (doc_id)
 LEFT JOIN (SELECT one AS doc_id, count(*) AS partners FROM links GROUP BY one) USING (doc_id)
 """
+
+NEAR_DUPLICATE_VECTORS_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), links AS MATERIALIZED (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM usable AS a, usable AS b
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.9
+), reached AS (
+    SELECT vec_id, vec_id AS found FROM embeddings
+    UNION
+    SELECT vec_id, other FROM reached JOIN links ON one = found
+)
+SELECT vec_id, coalesce(partners, 0) AS n_links, component_id, vec_id = component_id AS kept
+FROM (SELECT vec_id, min(found) AS component_id FROM reached GROUP BY vec_id)
+LEFT JOIN (SELECT one AS vec_id, count(*) AS partners FROM links GROUP BY one) USING (vec_id)
+"""
+
+_CODEBOOK_STEP_SQL = """
+assigned_{0} AS MATERIALIZED (
+    SELECT DISTINCT ON (vec_id, part) vec_id, part, entry, sum((x - y) * (x - y)) AS error
+    FROM components JOIN book_{0} USING (part, place)
+    GROUP BY vec_id, part, entry ORDER BY error, entry
+), book_{1} AS MATERIALIZED (
+    SELECT part, entry, place, coalesce((total - (total % n + n) % n) // n, y)::BIGINT AS y
+    FROM book_{0} LEFT JOIN (
+        SELECT part, entry, place, sum(x) AS total, count(*) AS n
+        FROM components JOIN assigned_{0} USING (vec_id, part) GROUP BY ALL
+    ) USING (part, entry, place)
+)"""
+
+VECTOR_CODES_SQL = f"""
+WITH components AS MATERIALIZED (
+    SELECT vec_id, place // (size // 4) AS part, place, floor(1024 * value::DOUBLE)::BIGINT AS x
+    FROM (
+        SELECT vec_id, len(embedding) AS size, generate_subscripts(embedding, 1) - 1 AS place,
+               unnest(embedding) AS value
+        FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+    )
+), book_0 AS MATERIALIZED (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x AS y
+    FROM components QUALIFY entry < 256
+), {",".join(_CODEBOOK_STEP_SQL.format(step, step + 1) for step in range(5))}, codes AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+           sum(error)::BIGINT AS error
+    FROM assigned_4 GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(y, ',' ORDER BY part, entry, place)) FROM book_4)
+           AS codebooks_sha256
+FROM codes JOIN embeddings USING (vec_id)
+"""

@@ -48,7 +48,7 @@ def apply_quality_rules(
     A null text has no words, fails, and stays null. A null host is a host of its own. Rows that
     are equal in id, host and text count as one document, whether or not the id is null. Every row
     stays, with its columns; those named like the results are replaced. An empty table gives an
-    empty result.
+    empty result. The words of a very long text are held as one array on an executor's heap.
     """
     key, removal = private_name(), private_name()
     identity = F.struct("doc_id", F.xxhash64(F.col(host).isNull(), host, "text").alias("content"))

@@ -83,6 +83,7 @@ class BlobLedger:
         exclusive ``end`` in code points; they are ordered by start, then by rule.
 
         A null text counts as empty and has no findings. An empty table gives an empty result.
+        A very long text is scanned whole, by one task.
         """
         self.update(versions)
         return self.findings(versions)

@@ -54,7 +54,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, blocks: Blocks | None = No
 
     A null text counts as empty. A repeat inside one document, or between rows with the same id,
     stays. A row without an id neither loses nor causes a removal. Other columns are ignored, and
-    an empty table gives an empty result.
+    an empty table gives an empty result. A very long text stays in one block, whose task needs
+    memory in proportion to it.
     """
     if length < 1:
         raise ValueError("length must be at least one byte")

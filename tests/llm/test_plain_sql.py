@@ -1,6 +1,7 @@
-"""The corpus jobs that SQL can state give the same rows as DuckDB, odd texts included."""
+"""The corpus jobs that SQL can state give the same rows as DuckDB, odd rows included."""
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,8 @@ STATED = {
     queries.quality_verdicts: plain_sql.QUALITY_VERDICTS_SQL,
     queries.benchmark_overlap: plain_sql.BENCHMARK_OVERLAP_SQL,
     queries.near_duplicate_groups: plain_sql.NEAR_DUPLICATE_GROUPS_SQL,
+    queries.vector_codes: plain_sql.VECTOR_CODES_SQL,
+    queries.near_duplicate_vectors: plain_sql.NEAR_DUPLICATE_VECTORS_SQL,
 }
 ADDED_TEXTS = {"documents": ODD_TEXTS * 2, "benchmark": [None, "?!", "two, words", "Ünï"]}
 
@@ -26,13 +29,20 @@ def corpus_dir(tmp_path_factory):
         added = pa.table({key.name: pa.array(range(-len(texts), 0)).cast(key.type), "text": texts})
         both = pa.concat_tables([table, added], promote_options="permissive")
         pq.write_table(both, folder / f"{name}.parquet")
+
+    vectors = pq.read_table(f"{data_dir()}/embeddings.parquet")
+    one, two = np.array(vectors["embedding"][:2].to_pylist())
+    odd = [None, [0.0] * len(one), [None, *one[1:]], [np.nan, *one[1:]], *np.linspace(one, two, 9)]
+    rows = [{"vec_id": -at, "embedding": vector} for at, vector in enumerate(odd, 1)]
+    both = pa.concat_tables([vectors, pa.Table.from_pylist(rows, vectors.schema)])
+    pq.write_table(both, folder / "embeddings.parquet")
     return str(folder)
 
 
 @pytest.mark.parametrize("query", STATED)
 def test_query_matches_its_sql(spark, corpus_dir, query):
     with duckdb.connect() as database:
-        for name in ADDED_TEXTS:
+        for name in (*ADDED_TEXTS, "embeddings"):
             database.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
         found, expected = query(spark, corpus_dir), database.sql(STATED[query])
         assert found.columns == expected.columns
