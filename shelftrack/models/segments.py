@@ -9,12 +9,14 @@ A Vietnamese title opens with the kind of thing on offer, so the commonest openi
 
 import heapq
 from collections import Counter, defaultdict
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.functions.text import title_words, word_pairs
+from shelftrack.operators.graph import connected_components
 from shelftrack.operators.joins import join_lookup
 from shelftrack.operators.offers import priced
 from shelftrack.reports.catalog import volume
@@ -31,8 +33,11 @@ _MIN_EVIDENCE, _MIN_DIVERGENCE = 8.0, 0.25
 _MIN_LIFT = 1.2
 # Lifts are compared to so many decimals, so that the order of a sum does not settle a tie.
 _LIFT_DECIMALS = 9
-# One task finishes the merging once so few pairs of groups are left. The result is the same.
+# One task settles a family of so many pairs of groups at most. The result is the same.
 _PAIRS_PER_TASK = 1_000_000
+# The groups of one term meet in tiles of about so many a side.
+_TILE_SIDE = 1000
+_SIDES = ("group", "other")
 
 
 def _quartile(quarter: int) -> Column:
@@ -59,89 +64,120 @@ def _telling_terms(products: DataFrame) -> DataFrame:
 
 
 def _with_share(counts: DataFrame) -> DataFrame:
-    """Add each group's ``share`` of a term's uses; a term has one row per group at most."""
-    uses = F.sum("count").over(Window.partitionBy("term"))
-    return counts.withColumn("share", F.col("count") / uses)
+    """Add each group's ``share`` of a term's uses, and the ``parts`` that its groups fill."""
+    parts = F.ceil(F.count("*") / _TILE_SIDE).alias("parts")
+    terms = counts.groupBy("term").agg(F.sum("count").alias("uses"), parts)
+    return join_lookup(counts, terms, ["term"]).withColumn("share", F.col("count") / F.col("uses"))
+
+
+def _flows(profiles: DataFrame) -> DataFrame:
+    """How much of each ``group``'s use of terms leads to each ``other``; a hot term is tiled."""
+    own, every = F.pmod(F.xxhash64("group"), "parts"), F.explode(F.expr("sequence(0, parts - 1)"))
+    groups = profiles.select("term", own.alias("row"), every.alias("column"), "group", "count")
+    others = profiles.select("term", every.alias("row"), own.alias("column"), "group", "share")
+    tiles = groups.join(others.withColumnRenamed("group", "other"), ["term", "row", "column"])
+    flow = F.round(F.sum(F.col("count") * F.col("share")), 6).alias("flow")
+    return tiles.groupBy("group", "other").agg(flow)
 
 
 def _merge_groups(profiles: DataFrame) -> DataFrame:
     """Every ``group`` with its ``segment``, as if the pair of highest lift always merged next.
 
-    The lift of a merged group is a weighted mean of its parts' lifts. So two groups that are each
-    other's best partner stay so whatever else merges, and all such pairs can merge at once.
+    The lift of a merged group is a weighted mean of its parts' lifts. So groups can only ever merge
+    within a *family*, those connected by pairs of enough lift, and each family is settled by a task
+    of its own. In one too large for that, two groups that are each other's best partner stay so
+    whatever else merges. All such pairs merge at once, until the family is small enough.
     """
-    others = profiles.select("term", F.col("group").alias("other"), "share")
-    shared = profiles.drop("share").join(others, "term").groupBy("group", "other")
-    flow = F.round(F.sum(F.col("count") * F.col("share")), 6).alias("flow")
-    flows = materialize_measured(shared.agg(flow))
+    flows = materialize_measured(_flows(profiles))
+    total = flows.agg(F.sum("flow")).first()[0]
+    flows = _in_families(flows, total)
     merged = profiles.select("group", F.col("group").alias("segment")).distinct()
-    while flows.count() > _PAIRS_PER_TASK:
-        moves = materialize_measured(_mutual_partners(flows))
-        if moves.isEmpty():
-            return merged
+    while True:
+        flows = flows.groupBy("family", *_SIDES).agg(F.sum("flow").alias("flow"))
+        flows = materialize_measured(flows)
+        large = flows.groupBy("family").count().where(F.col("count") > _PAIRS_PER_TASK)
+        if large.isEmpty():
+            break
+        moves = _mutual_partners(_with_lift(flows.join(large, "family", "semi"), total))
+        if (moves := materialize_measured(moves)).isEmpty():
+            flows = flows.join(large, "family", "anti")
+            break
         merged = materialize_measured(_moved(merged, "segment", moves))
-        flows = _moved(_moved(flows, "group", moves), "other", moves).groupBy("group", "other")
-        flows = materialize_measured(flows.agg(F.sum("flow").alias("flow")))
-    moves = flows.groupBy().applyInArrow(_last_moves, "merged string, kept string")
+        flows = _moved(_moved(flows, "group", moves), "other", moves)
+    moves = flows.groupBy("family").applyInArrow(_settler(total), "merged string, kept string")
     return _moved(merged, "segment", materialize_measured(moves))
 
 
+def _with_lift(flows: DataFrame, total: float) -> DataFrame:
+    """The pairs of a ``group`` and a later ``other`` that have enough ``lift`` to merge."""
+    sizes = flows.groupBy("group").agg(F.sum("flow"))
+    pairs = flows.where(F.col("group") < F.col("other"))
+    for side in _SIDES:
+        pairs = join_lookup(pairs, sizes.toDF(side, f"{side}_size"), [side])
+    lift = F.col("flow") * total / (F.col("group_size") * F.col("other_size"))
+    return pairs.withColumn("lift", F.round(lift, _LIFT_DECIMALS)).where(F.col("lift") >= _MIN_LIFT)
+
+
+def _in_families(flows: DataFrame, total: float) -> DataFrame:
+    """Add ``family``. A flow out of it is turned back to its group, whose size thus stays right."""
+    roots = connected_components(_with_lift(flows, total).select(*_SIDES))
+    for side in _SIDES:
+        flows = join_lookup(flows, roots.toDF(side, f"{side}_root"), [side], "left")
+    family, other_family = (F.coalesce(f"{side}_root", side) for side in _SIDES)
+    other = F.when(family == other_family, F.col("other")).otherwise(F.col("group"))
+    return flows.withColumns({"family": family, "other": other})
+
+
 def _moved(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
     """``rows`` with each ``merged`` group in the column ``name`` replaced by the ``kept`` one."""
     rows = join_lookup(rows, moves.withColumnRenamed("merged", name), [name], "left")
     return rows.withColumn(name, F.coalesce("kept", name)).drop("kept")
 
 
-def _mutual_partners(flows: DataFrame) -> DataFrame:
+def _mutual_partners(close: DataFrame) -> DataFrame:
     """``merged`` and ``kept``: two groups that have enough lift, and neither more with a third."""
-    sizes = materialize_measured(flows.groupBy("group").agg(F.sum("flow").alias("size")))
-    pairs = flows.where(F.col("group") != F.col("other"))
-    for side in ("group", "other"):
-        pairs = join_lookup(pairs, sizes.toDF(side, f"{side}_size"), [side])
-    by_chance = F.col("group_size") * F.col("other_size") / sizes.agg(F.sum("size")).scalar()
-    best = (
-        pairs.withColumn("lift", F.round(F.col("flow") / by_chance, _LIFT_DECIMALS))
-        .where(F.col("lift") >= _MIN_LIFT)
-        .groupBy("group")
-        .agg(F.min_by("other", F.struct(-F.col("lift"), "other")).alias("other"))
-    )
-    ends = F.greatest("group", "other").alias("merged"), F.least("group", "other").alias("kept")
-    return best.groupBy(*ends).count().where("count = 2").drop("count")
-
-
-def _last_moves(pairs: pa.Table) -> pa.Table:
-    """Merge the pair of highest lift while any has enough: each ``merged`` and its ``kept``."""
-    flows, moves, queue, lifts = defaultdict(Counter), {}, [], {}
-    for group, other, flow in zip(*[pairs[it].to_pylist() for it in ("group", "other", "flow")]):
-        flows[group][other] = flow
-    sizes = {group: own.total() for group, own in flows.items()}
-    total = sum(sizes.values())
-
-    def rate(first: str, second: str) -> None:
-        lift = round(flows[first][second] * total / (sizes[first] * sizes[second]), _LIFT_DECIMALS)
-        if lift >= _MIN_LIFT and lift != lifts.get((first, second)):
-            heapq.heappush(queue, (-lift, first, second))
-        lifts[first, second] = lift
-
-    for group, own in flows.items():
-        for other in own:
-            if group < other:
-                rate(group, other)
-    while queue:
-        negated, kept, merged = heapq.heappop(queue)
-        if kept in moves or merged in moves or lifts[kept, merged] != -negated:
-            continue
-        moves[merged] = kept
-        sizes[kept] += sizes.pop(merged)
-        flows[kept].update(flows.pop(merged))
-        for other, flow in flows[kept].items():
-            if other != kept and other not in moves:
-                flows[other][kept] = flow
-                rate(*sorted([kept, other]))
-    for merged, kept in reversed(moves.items()):
-        moves[merged] = moves.get(kept, kept)
-    columns = [pa.array(list(it), pa.string()) for it in (moves, moves.values())]
-    return pa.table(columns, ["merged", "kept"])
+    pair = F.struct(-F.col("lift"), F.col("group").alias("kept"), F.col("other").alias("merged"))
+    ends = close.select(F.explode(F.array("group", "other")).alias("end"), pair.alias("pair"))
+    best = ends.groupBy("end").agg(F.min("pair").alias("pair"))
+    return best.groupBy("pair.merged", "pair.kept").count().where("count = 2").drop("count")
+
+
+def _settler(total: float) -> Callable[[pa.Table], pa.Table]:
+    """The task that settles a family, nested so that it reaches the executors by value."""
+
+    def settle(pairs: pa.Table) -> pa.Table:
+        flows, moves, queue, lifts = defaultdict(Counter), {}, [], {}
+        for group, other, flow in zip(*[pairs[it].to_pylist() for it in (*_SIDES, "flow")]):
+            flows[group][other] = flow
+        sizes = {group: own.total() for group, own in flows.items()}
+
+        def rate(one: str, two: str) -> None:
+            lift = round(flows[one][two] * total / (sizes[one] * sizes[two]), _LIFT_DECIMALS)
+            if lift >= _MIN_LIFT and lift != lifts.get((one, two)):
+                heapq.heappush(queue, (-lift, one, two))
+            lifts[one, two] = lift
+
+        for group, own in flows.items():
+            for other in own:
+                if group < other:
+                    rate(group, other)
+        while queue:
+            negated, kept, merged = heapq.heappop(queue)
+            if kept in moves or merged in moves or lifts[kept, merged] != -negated:
+                continue
+            moves[merged] = kept
+            sizes[kept] += sizes.pop(merged)
+            flows[kept].update(flows.pop(merged))
+            for other, flow in flows[kept].items():
+                if other != kept and other not in moves:
+                    flows[other][kept] = flow
+                    rate(*sorted([kept, other]))
+        for merged, kept in reversed(moves.items()):
+            moves[merged] = moves.get(kept, kept)
+        columns = [pa.array(list(it), pa.string()) for it in (moves, moves.values())]
+        return pa.table(columns, ["merged", "kept"])
+
+    return settle
 
 
 def assign_segments(catalog: DataFrame, category: str = OTHER_CATEGORY) -> DataFrame:

@@ -29,6 +29,7 @@ def test_an_empty_category_has_no_segments(spark):
 @pytest.mark.parametrize("pairs_per_task", [0, 60, 10_000])
 def test_groups_merge_as_one_best_pair_at_a_time_would(spark, monkeypatch, pairs_per_task):
     monkeypatch.setattr(segments, "_PAIRS_PER_TASK", pairs_per_task)
+    monkeypatch.setattr(segments, "_TILE_SIDE", 2)
     draw, counts = random.Random(1), np.zeros((20, 12), int)
     for own in counts:
         own[draw.sample(range(12), 3)] = draw.sample(range(1, 99), 3)
