@@ -157,6 +157,19 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.history.read().select(*HISTORY_KEY, *SNAPSHOT_COLUMNS)
 
 
+def loaded_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucketed catalog after loading all listings, with each product's number of snapshots."""
+    warehouse = imported_warehouse(spark, data_dir, "catalog", "history")
+    load.daily_load(warehouse, read_table(spark, data_dir, "listings"))
+    return replays.with_history_rows(warehouse.catalog.read(), warehouse.history.read()).drop("id")
+
+
+def observed_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summaries that a load counts while it writes, when late listings get a second run."""
+    warehouse = imported_warehouse(spark, data_dir, "catalog", "history")
+    return load.daily_load(warehouse, load.with_late_runs(read_table(spark, data_dir, "listings")))
+
+
 def load_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of the listings when each day's arrivals are loaded as one delivery."""
     root = imported_warehouse(spark, data_dir, "catalog", "history").root
