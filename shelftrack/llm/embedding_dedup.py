@@ -26,6 +26,7 @@ from shelftrack.sources.frames import stack
 
 _WORKING_CELLS = 2**21
 _SINGLE_ROUNDING = 2.0**-23
+_FEWEST_PIVOTS = 5
 _GUESTS_PER_HOST = 4
 _MOST_TASKS = 2**16
 
@@ -47,12 +48,14 @@ def find_near_vectors(
     ``component_id`` (the smallest id reachable by links) and ``kept`` (whether that is its own).
     No link is missed, whatever the other arguments are.
 
-    There is a pivot for every ``cell_rows`` rows, up to ``max_pivots``. Only they and each cell's
-    counts are collected. A tile holds about ``tile_components`` numbers of its cell's own vectors,
-    so very long vectors make more tiles, not larger ones. Copies are joined as one vector, and near
-    copies around a pivot are linked without comparing them. On vectors without any clusters the
-    bounds rule out little, and the work grows with the square of the rows. The disk does not, since
-    cells are joined in waves that shuffle about ``wave_copies`` copies of the table, or one cell.
+    There is a pivot for every ``cell_rows`` rows, from five up to ``max_pivots``. Only they and
+    each cell's counts are collected. A tile holds about ``tile_components`` numbers of its cell's
+    own vectors, so very long vectors make more tiles, not larger ones. Copies are joined as one
+    vector, and near copies around a pivot are linked without comparing them.
+
+    On vectors without any clusters the bounds rule out little, and the work grows with the square
+    of the rows. The disk does not, since cells are joined in waves that each shuffle about
+    ``wave_copies`` copies of the table, or one cell.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Shorter vectors are padded with zeros. Repeated rows link with each other, and rows that merely
@@ -68,8 +71,8 @@ def find_near_vectors(
     usable = rows.where(F.isnotnull("key"))
     count, width = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if count:
-        draw = F.xxhash64("vec_id", "key")
-        sample = usable.orderBy(draw).limit(min(max_pivots, math.ceil(count / cell_rows))).toArrow()
+        wanted = min(max_pivots, max(_FEWEST_PIVOTS, math.ceil(count / cell_rows)))
+        sample = usable.orderBy(F.xxhash64("vec_id", "key")).limit(wanted).toArrow()
         pivots = Pivots.among(unit(matrix_of(sample["embedding"], width)), cosine)
         points = stored(_placed(usable, pivots))
         cells = _cells_of(points, pivots, max(1, tile_components // width))

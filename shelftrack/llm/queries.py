@@ -148,7 +148,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each embedding's four-byte code and error, its label's error and the codebooks' digest."""
     vectors = read_corpus_table(spark, sf_dir, "embeddings")
-    books = learn_codebooks(vectors, parts=4, entries=256, rounds=4, scale=1024)
+    books = learn_codebooks(vectors, parts=4, entries=256, passes=4, scale=1024)
     codes = stored(compress_vectors(vectors, books).select("vec_id", "label", "code", "error"))
     by_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
     return join_lookup(codes, by_label, ["label"]).select(

@@ -57,16 +57,16 @@ class Codebooks:
 
 
 def learn_codebooks(
-    vectors: DataFrame, parts: int = 4, entries: int = 256, rounds: int = 4, scale: int = 1024
+    vectors: DataFrame, parts: int = 4, entries: int = 256, passes: int = 4, scale: int = 1024
 ) -> Codebooks:
     """Fit a codebook to each of ``parts`` equal pieces of ``embedding``, on all usable rows.
 
     Codebooks start as the pieces of the ``entries`` smallest values of ``vec_id``, or of all rows
-    if there are fewer. Null ids come last, and equal ids go by their vectors. Each of ``rounds``
+    if there are fewer. Null ids come last, and equal ids go by their vectors. Each of ``passes``
     moves every entry to the floored mean of the pieces nearest to it; an unused entry stays.
     A repeated row counts each time. Without usable rows, the codebooks have no entries.
 
-    Each round reads the table once and shuffles no vector: a task sends on one codebook of sums.
+    Each pass reads the table once and shuffles no vector: a task sends on one codebook of sums.
     ``compress_vectors`` says which rows are usable.
     """
     if parts < 1 or not 1 <= entries <= 256:
@@ -76,7 +76,7 @@ def learn_codebooks(
     books = Codebooks(np.zeros((parts, 0, -(-longest // parts)), np.int64), scale)
     seeds = usable.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(entries).toArrow()
     books = replace(books, entries=books.cut(seeds["embedding"]))
-    for _ in range(rounds if len(seeds) else 0):
+    for _ in range(passes if len(seeds) else 0):
         books = _refined(books, usable.select("embedding"))
     return books
 
@@ -111,7 +111,7 @@ def _usable(vectors: DataFrame, scale: int) -> DataFrame:
 
 
 def _refined(books: Codebooks, vectors: DataFrame) -> Codebooks:
-    """The codebooks after one round. Each entry's count is summed as one more component."""
+    """The codebooks after one pass. Each entry's count is summed as one more component."""
     schema, (parts, size, width) = arrow_schema(_TOTALS), books.entries.shape
     shape = (parts, size, width + 1)
 

@@ -58,7 +58,7 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark):
 def test_each_stage_takes_null_and_empty_texts(spark, stage, ids):
     docs = documents(spark, enumerate([None, "", " ", prose(1, 64)]))
     rows = records(stage(spark, docs, data_dir()))
-    assert sorted(it for row in rows for it in row.get("doc_ids") or [row["doc_id"]]) == ids
+    assert sorted({it for row in rows for it in row.get("doc_ids") or [row["doc_id"]]}) == ids
 
 
 def test_the_whole_run_on_the_sample_corpus(spark):

@@ -26,7 +26,7 @@ def nearest(part, book):
     return distances.index(min(distances)), min(distances)
 
 
-def plain_codes(rows, parts, entries, rounds):
+def plain_codes(rows, parts, entries, passes):
     """Each row's id, code and error, and the codebooks."""
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1]))
     width = -(-max(len(vector) for _, vector in rows) // parts)
@@ -35,7 +35,7 @@ def plain_codes(rows, parts, entries, rounds):
     for first in range(0, parts * width, width):
         pieces = [vector[first : first + width] for vector in padded]
         book = pieces[:entries]
-        for _ in range(rounds):
+        for _ in range(passes):
             members = [[] for _ in book]
             for piece in pieces:
                 members[nearest(piece, book)[0]].append(piece)
@@ -73,7 +73,7 @@ def test_odd_rows_get_the_plain_codes(spark, parts, entries):
     rows += [rows[0], (rows[1][0], vectors[9]), (None, vectors[5])]
     table = literal_table(spark, [*rows, *enumerate(UNUSABLE, -20)], LAYOUT)
     table = with_clashes(table.repartition(3), "code", "error", "cell", "total")
-    books = learn_codebooks(table, parts, entries, rounds=3)
+    books = learn_codebooks(table, parts, entries, passes=3)
     expected, plain_books = plain_codes(rows, parts, entries, 3)
     assert books.entries.tolist() == plain_books
     coded = compress_vectors(table, books)
@@ -84,7 +84,7 @@ def test_odd_rows_get_the_plain_codes(spark, parts, entries):
 def test_a_code_decodes_to_within_its_error_even_for_very_long_vectors(spark):
     vectors = np.random.default_rng(2).normal(size=(30, 50_000))
     table = literal_table(spark, enumerate(vectors.tolist()), LAYOUT)
-    books = learn_codebooks(table, parts=100, entries=3, rounds=1)
+    books = learn_codebooks(table, parts=100, entries=3, passes=1)
     for vec_id, code, error in tuples(compress_vectors(table, books), "vec_id", "code", "error"):
         assert ((np.floor(1024 * vectors[vec_id]) - 1024 * books.decode(code)) ** 2).sum() == error
 
