@@ -8,7 +8,7 @@ from shelftrack.operators.fetches import PAGE_KEY
 from shelftrack.plans import daily, feeds
 from shelftrack.rules import API_PAGES_PER_TERM, WEB_PAGES_PER_TERM
 from shelftrack.schemas import API, WEB
-from shelftrack.sources.scratch import fresh_folder
+from shelftrack.sources.scratch import fresh_folder, materialize
 from shelftrack.sources.tables import read_pages, read_table
 
 
@@ -74,7 +74,7 @@ def attach_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card with the rating from that day's first successful fetch of its link."""
     search_pages = read_pages(spark, data_dir, "search_pages")
     cards = html_feed.html_card_scan(search_pages, keep=["crawl_date"])
-    links = cards.select("fetch_id", "pos", "crawl_date", "product_url")
+    links = materialize(cards.select("fetch_id", "pos", "crawl_date", "product_url"))
     return ratings.attach_ratings(links, read_pages(spark, data_dir, "product_pages"))
 
 

@@ -39,7 +39,9 @@ class PartitionFolders:
         """Make ``rows`` the whole content of these partitions. Labels must ascend as text."""
         name = f"{label}-{uuid4().hex}"
         own = conform(rows, self.layout).where(F.col(self.by).isin(list(values)))
-        writer = own.hint("rebalance", self.by).withColumn(_WRITE, F.lit(name)).write
+        if len(values) > 1:
+            own = own.hint("rebalance", self.by)
+        writer = own.withColumn(_WRITE, F.lit(name)).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(self.path, "append", [self.by, _WRITE])
         for value in values:
@@ -60,5 +62,17 @@ class PartitionFolders:
                     newest[partition] = f"{self.path}/{partition}/{folder}"
         return sorted(newest.values())
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that are safe to remove: not even a repeat of the last write needs them."""
+        names = [folder.rpartition("=")[2] for folder in self.live_folders()]
+        needed = self.live_folders(before=max(names, default="").rpartition("-")[0])
+        oldest_kept = dict(folder.split("/")[-2:] for folder in needed)
+        found = files.matching(self.spark, f"{self.path}/{self.by}=*/{_WRITE}=*")
+        return [
+            f"{self.path}/{partition}/{folder}"
+            for *_, partition, folder in sorted(found)
+            if folder < oldest_kept.get(partition, "")
+        ]
+
     def _marker(self, name: str) -> str:
         return f"{self.path}/_writes/{name}/_SUCCESS"

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelftrack.session import default_settings
+from shelftrack.sources.partitions import PartitionFolders
 from shelftrack.sources.scratch import materialize
+from shelftrack.sources.store import StoredTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,6 +68,11 @@ class StreamJob(ABC):
         """Process whatever has landed since the last run, and return when that is stored."""
         self.start(*streams).awaitTermination()
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of the job's own tables that are safe to remove."""
+        own = [it for it in vars(self).values() if isinstance(it, PartitionFolders | StoredTable)]
+        return [folder for table in own for folder in table.superseded_folders()]
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self.write_batch(materialize(batch) if self.compute_once else batch, f"batch{batch_id:09d}")
 

@@ -13,7 +13,6 @@ from shelftrack.streaming.job import StreamJob, days_of
 
 _MAX_DELAY = 5 * MINUTE
 
-_CARD_KEY = ("fetch_id", "pos")
 _SLOT = ("product_url", "slot")
 _EVENTS = {
     "product_url": "string",

@@ -1,5 +1,6 @@
 """Stored tables, partitions that are written whole, and the warehouse's set-up."""
 
+import re
 from decimal import Decimal
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -60,6 +61,12 @@ def test_only_the_rewritten_partitions_change(spark, tmp_path):
     assert tuples(parts.read(before="batch1")) == first
     assert ["batch1" in path for path in parts.read([2, 3, 4]).inputFiles()] == [True]
 
+    assert parts.superseded_folders() == []
+    parts.rewrite([1], literal_table(spark, [], layout), "batch2")
+    spare = re.findall(r"part=(\d)/write=batch(\d)", str(parts.superseded_folders()))
+    assert spare == [("2", "0"), ("2", "1"), ("3", "0"), ("3", "1")]
+    assert not set(parts.superseded_folders()).intersection(parts.live_folders(before="batch2"))
+
 
 def test_partitions_without_their_marker_do_not_count(spark, tmp_path):
     parts = PartitionFolders(spark, str(tmp_path), {"id": "bigint", "part": "int"}, "part")
