@@ -10,13 +10,16 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelftrack.llm.arrays import offsets_of
 from shelftrack.llm.columns import arrow_schema, limit_arrow_batches, with_fields
 from shelftrack.llm.vectors import magnitude, matrix_of
 from shelftrack.llm.walsh import nearest_entries
+from shelftrack.sources.frames import literal_table
 
 _LARGEST_INTEGER = 2**48
 # With this many components at a time, their sums stay inside 64 bits.
@@ -24,6 +27,7 @@ _WORKING_CELLS, _MOST_ROWS = 2**19, 2**13
 
 _CODES = "code binary, error bigint"
 _TOTALS = "cell int, total decimal(38,0)"
+_STORED = {"shape": "array<int>", "components": "array<bigint>", "scale": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -106,6 +110,46 @@ def compress_vectors(vectors: DataFrame, books: Codebooks) -> DataFrame:
     return with_fields(fitting.where(F.lit(size > 0)), encode.asNondeterministic()("embedding"))
 
 
+def decompress_vectors(codes: DataFrame, books: Codebooks) -> DataFrame:
+    """Set ``embedding`` to the vector that each row's ``code`` stands for, without a shuffle.
+
+    It is null for a code that is null, has another length or names no entry. Every row stays,
+    repeated or not, with its other columns. An empty table gives an empty result.
+    """
+    parts, size, width = books.entries.shape
+    step = _WORKING_CELLS // (parts * width) + 1
+
+    def vectors_of(some: pa.Array) -> pa.Array:
+        fitting = pc.binary_length(some).fill_null(0).to_numpy() == parts
+        joined = np.frombuffer(b"".join(some.filter(fitting).to_pylist()), np.uint8)
+        indexes = np.full((len(some), parts), size)
+        indexes[fitting] = joined.reshape(-1, parts)
+        sound = (indexes < size).all(axis=1)
+        components = books.entries[np.arange(parts), indexes[sound]].ravel() / books.scale
+        offsets = offsets_of(sound * parts * width)
+        return pa.ListArray.from_arrays(offsets, components, mask=pa.array(~sound))
+
+    @F.arrow_udf("array<double>")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for first in range(0, len(batch), step):
+                yield vectors_of(batch[first : first + step])
+
+    return codes.withColumn("embedding", decode("code"))
+
+
+def write_codebooks(spark: SparkSession, books: Codebooks, path: str) -> None:
+    """Store codebooks in a new folder, so that later jobs can read their codes or add to them."""
+    row = list(books.entries.shape), books.entries.ravel().tolist(), books.scale
+    literal_table(spark, [row], _STORED).write.parquet(path)
+
+
+def read_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """The codebooks that ``write_codebooks`` stored."""
+    shape, components, scale = spark.read.parquet(path).select(*_STORED).first()
+    return Codebooks(np.array(components, np.int64).reshape(shape), scale)
+
+
 def _usable(vectors: DataFrame, scale: int) -> DataFrame:
     return vectors.where(magnitude("embedding") * scale < _LARGEST_INTEGER)
 

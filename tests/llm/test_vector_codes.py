@@ -11,7 +11,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shelftrack.llm import queries
-from shelftrack.llm.vector_codes import compress_vectors, learn_codebooks
+from shelftrack.llm.vector_codes import (
+    compress_vectors,
+    decompress_vectors,
+    learn_codebooks,
+    read_codebooks,
+    write_codebooks,
+)
 from shelftrack.llm.walsh import nearest_entries, transform
 from shelftrack.sources.frames import literal_table
 from tests.llm.support import with_clashes
@@ -111,3 +117,30 @@ def test_the_job_on_the_sample_embeddings(spark):
         by_label[labels[vec_id]] += error
     expected = [(it, code.hex(), error, by_label[labels[it]], digest) for it, code, error in codes]
     assert_rows(queries.vector_codes(spark, data_dir("sf0.001")), expected)
+
+
+def test_stored_codebooks_restore_every_vector_within_its_stated_error(spark, tmp_path):
+    vectors = queries.read_corpus_table(spark, data_dir("sf0.001"), "embeddings")
+    books = learn_codebooks(vectors, entries=16, passes=1)
+    write_codebooks(spark, books, f"{tmp_path}/books")
+    stored = read_codebooks(spark, f"{tmp_path}/books")
+    assert (stored.digest(), stored.scale) == (books.digest(), books.scale)
+
+    codes = compress_vectors(vectors, books).withColumnRenamed("embedding", "given")
+    rows = decompress_vectors(codes, stored).select("given", "embedding", "error").collect()
+    assert len(rows) == codes.count() > 0
+    for given_vector, restored, error in rows:
+        assert sum((1024 * x // 1 - 1024 * y) ** 2 for x, y in zip(given_vector, restored)) == error
+
+
+@pytest.mark.parametrize("vectors", [[[1.0, 2.0], [3.0, -4.5]], []])
+def test_codes_that_the_codebooks_cannot_have_made_are_null(spark, tmp_path, vectors):
+    learned = learn_codebooks(literal_table(spark, enumerate(vectors), LAYOUT), parts=2, passes=0)
+    write_codebooks(spark, learned, f"{tmp_path}/books")
+    books = read_codebooks(spark, f"{tmp_path}/books")
+    codes = [None, b"", b"\0", b"\0\1", b"\0\2", b"\0\1\0", b"\0\1"]
+    table = literal_table(spark, enumerate(codes), {"vec_id": "bigint", "code": "binary"})
+    found = decompress_vectors(with_clashes(table, "embedding"), books).orderBy("vec_id")
+    expected = [[1.0, -4.5] if vectors and code == b"\0\1" else None for code in codes]
+    assert [row["embedding"] for row in found.collect()] == expected
+    assert decompress_vectors(table.limit(0), books).isEmpty()
