@@ -1,6 +1,8 @@
 """Text measures against brute force, and the removal of lines that a host repeats."""
 
+import random
 import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -73,6 +75,41 @@ def test_depleted_documents_are_rejected(spark):
     assert verdicts == [(0, False, True, False), (1, False, True, False), (2, False, False, True)]
 
 
+def plain_verdicts(rows):
+    """Each row's id, number of removed lines, verdict and clean text, under the usual limits."""
+
+    def normalised(line):
+        return re.sub("[0-9]+", "0", " ".join(re.findall(r"[^ \t-\r]+", line))).lower()
+
+    holders = defaultdict(set)
+    for doc_id, text, _, host in rows:
+        for line in filter(None, map(normalised, (text or "").split("\n"))):
+            holders[host, line].add((doc_id, text))
+    for doc_id, text, _, host in rows:
+        left, removed = [], []
+        for line in (text or "").split("\n"):
+            (removed if len(holders[host, normalised(line)]) > 5 else left).append(line)
+        (n_words, *_, repeated), lost = text_measures(text), sum(map(len, removed))
+        depleted = lost and (2 * lost > len(text) or len(text) - lost < 200)
+        kept = n_words >= 50 and 2 * repeated <= n_words and not depleted
+        yield doc_id, len(removed), kept, text and "\n".join(left)
+
+
+def test_verdicts_equal_those_of_a_plain_line_count(spark):
+    draw, rows = random.Random(1), []
+    for at in range(300):
+        shared = [body(1000 + it, 3 * it) for it in draw.choices(range(40), k=draw.randrange(4))]
+        lines = [f" {draw.choice([it, it.upper()])}\t {at} " for it in shared]
+        lines += [body(at, draw.randrange(120)), " \r"]
+        text = "\n".join(draw.sample(lines, len(lines)))
+        rows.append((at, text, None, draw.choice(["hot", "hot", "hot", "small", None])))
+    rows += [*[rows[0]] * 9, (None, *rows[1][1:]), (300, None, None, "hot"), (301, "", None, None)]
+    expected = list(plain_verdicts(rows))
+    assert len({(removed > 0, kept) for _, removed, kept, _ in expected}) == 4
+    found = apply_quality_rules(documents(spark, rows))
+    assert_rows(found.select("doc_id", "n_removed_lines", "kept", "clean_text"), expected)
+
+
 def test_null_texts_and_empty_tables(spark):
     found = apply_quality_rules(documents(spark, [(1, None)]))
     assert tuples(found, "base_failed", "kept", "clean_text") == [(True, False, None)]
