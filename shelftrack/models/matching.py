@@ -30,6 +30,8 @@ _SALES_TALK = rf"(?iu)\[[^\[\]]*\]|\([^()]*\)|[0-9]+ ?(?:%|{_PERIOD})"
 
 # A crowded join key is spread over tiles of about this many titles a side; every tile is joined.
 _TILE_SIDE = 500
+# Under a common word, titles meet by bands of weight, of which so many span a doubling.
+_BANDS_PER_DOUBLING = 2
 # Bounds on weights leave this much room, so that rounding never rules out a pair.
 _ROUNDING = 1e-6
 
@@ -159,14 +161,14 @@ def _prefix_keys(members: DataFrame, title_count: int, lighter: bool) -> DataFra
     """Each ``key`` under which a title may meet a partner, as the lighter or the heavier one.
 
     Two titles share at most the ``rest`` of either's weight from their rarest common word on, so
-    only words with enough of a rest make keys. A key also holds the kind, the tiers and one detail
-    of the more general variant, which the more specific one must have too.
+    only words with enough of a rest make keys. A key also holds the kind, the tiers, a band of
+    weights and one detail of the more general variant, which the more specific one must have too.
     """
     words, tiers = F.col("recurring"), F.lit(list(TIER_WORDS))
 
     def with_rest(it: Column, at: Column) -> Column:
         rest = _weight(F.slice(words, at + 1, F.size(words)), title_count)
-        return F.struct(it["word"].alias("word"), rest.alias("rest"))
+        return it.withField("rest", rest)
 
     def scope(detail: Column, lighter_is_general: bool) -> Column:
         tier = F.array_intersect("variant", tiers)
@@ -178,7 +180,7 @@ def _prefix_keys(members: DataFrame, title_count: int, lighter: bool) -> DataFra
     as_specific = F.transform(F.array_append(details, ""), lambda it: scope(it, not lighter))
     need = F.col("forth" if lighter else "back") - _ROUNDING
     prefix = F.filter(F.transform(words, with_rest), lambda it: it["rest"] >= need)
-    key = F.explode(F.transform("scopes", lambda it: F.xxhash64(it, "word"))).alias("key")
+    key = F.explode(F.transform("scopes", lambda it: F.xxhash64(it, "word", "band"))).alias("key")
     bounds = {
         "need": need,
         "bits": F.aggregate(words["word"], F.lit(0).cast("bigint"), _with_bit),
@@ -188,11 +190,27 @@ def _prefix_keys(members: DataFrame, title_count: int, lighter: bool) -> DataFra
     return (
         members.withColumn("scopes", F.array_append(as_specific, scope(rarest, lighter)))
         .withColumns(bounds)
-        .select(*title, "scopes", F.inline(prefix))
+        .select(*title, "block", "scopes", F.inline(prefix))
+        .withColumn("band", F.explode(_weight_bands(lighter)))
         .select(key, F.struct(*title, "rest").alias("title"))
     )
 
 
+def _weight_bands(lighter: bool) -> Column:
+    """The bands in which the lighter title of a pair can lie, as either of the two sees it.
+
+    It weighs at least what the heavier one needs, and no more than that one's ``rest`` can satisfy.
+    With a common link or model code any weights may agree, so such a block is one band. So is a
+    word that fills no tile, for which bands would add more keys than they spare pairs.
+    """
+    limits = [F.col("weight")] * 2
+    if not lighter:
+        satisfied = (F.col("rest") + _ROUNDING) / _AGREEMENT
+        limits = [F.col("need"), F.least("weight", satisfied) + _ROUNDING]
+    bands = F.sequence(*[F.floor(F.log2(it) * _BANDS_PER_DOUBLING) for it in limits])
+    return F.when(F.isnull("block") & (F.col("titles") > _TILE_SIDE), bands).otherwise(F.lit([0]))
+
+
 def _with_bit(bits: Column, word: Column) -> Column:
     return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(word)))
 

@@ -6,7 +6,11 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
+from pyspark.sql import functions as F
+
 from shelftrack.models import matching
+from shelftrack.operators.similarity import rarest_first
 from shelftrack.rules import TIER_WORDS
 from shelftrack.sources.tables import read_table
 from tests.support import data_dir, records, table, tuples
@@ -89,6 +93,33 @@ def test_twins_links_codes_and_variants_across_tiles(spark, monkeypatch):
     assert_masters_of_all_pairs(table(spark, "all_products"), table(spark, "listings", rows))
 
 
+@pytest.fixture
+def short_and_long_titles(spark, monkeypatch):
+    monkeypatch.setattr(matching, "_TILE_SIDE", 100)
+    draw = random.Random(3)
+    words = [first + second for first in "bcdfgh" for second in ("ax", "ex", "ix", "ox", "ux")]
+    names = [" ".join(draw.sample(words, draw.randint(2, 20))) for _ in range(900)]
+    rows = [{"name": it, "price": 4 ** draw.randrange(25), "product_url": None} for it in names]
+    return table(spark, "all_products"), table(spark, "listings", rows)
+
+
+def test_bands_of_weight_lose_no_match(short_and_long_titles):
+    assert_masters_of_all_pairs(*short_and_long_titles)
+
+
+def test_titles_of_incompatible_weight_share_no_key(spark, short_and_long_titles):
+    offers = matching._offers(*short_and_long_titles)
+    titles = rarest_first(offers, ["node"]).join(offers.select("node", "kind", "variant"), "node")
+    no_links, count = spark.range(0).selectExpr("id AS node", "id AS block"), titles.count()
+    members = matching._blocks(titles, no_links, count)
+    light, heavy = (
+        matching._prefix_keys(members, count, lighter).groupBy("key").agg(end("title.weight"))
+        for lighter, end in [(True, F.min), (False, F.max)]
+    )
+    ratios = [heaviest / lightest for _, lightest, heaviest in tuples(light.join(heavy, "key"))]
+    assert 2 < max(ratios) < 3
+
+
 def test_the_sample_titles(spark):
     tables = [read_table(spark, data_dir(), it) for it in ("all_products", "listings")]
     assert_masters_of_all_pairs(*tables)
