@@ -1,18 +1,16 @@
-"""Cut a corpus into even blocks of documents, and shuffle small records between blocks in bulk.
+"""Cut a corpus into even blocks of documents, and group rows by block.
 
-Some operators move a record for every word of the corpus. As Spark rows those would outweigh the
-corpus several times, so all records that one task sends to one block travel as a single row, a
-*parcel*: a small compressed Parquet table.
+Some operators shuffle a record for every word of the corpus. As one Spark row each, those would
+outweigh the corpus several times, so the records that a task has for one block form a *bundle*: one
+row with an array column for each field. There are never more bundles than records.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -20,9 +18,7 @@ from shelftrack.llm.arrays import changes
 from shelftrack.llm.columns import limit_arrow_batches
 
 BLOCK_BYTES = 5 * 2**20
-PARCELS = "address int, parcel binary"
 
-_PARCEL_SCHEMA = pa.schema({"address": pa.int32(), "parcel": pa.binary()})
 _SMALLEST_BLOCK = 2**17
 _ROW_BYTES = 16
 # Beyond so many tasks in a stage, a task works through up to so many blocks in turn.
@@ -33,14 +29,12 @@ _MANY_TASKS, _BLOCKS_PER_TASK = 50_000, 32
 class Blocks:
     """A division of a corpus of ``corpus_bytes`` into ``count`` blocks that each fit in memory.
 
-    A task fills at most ``fan_out`` parcels, so parcels stay large at any corpus size. With more
-    blocks than that, records reach their block through further shuffles, one digit of its number
-    at a time.
+    Fewer and larger blocks make fuller bundles, so a large corpus is best cut into blocks as large
+    as its executors can hold.
     """
 
     count: int
     corpus_bytes: int
-    fan_out: int = 2048
 
     @classmethod
     def covering(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
@@ -58,101 +52,44 @@ class Blocks:
 
         Copies of one text spread over all blocks. ``shift`` moves a row on by so many blocks.
         """
-
-        def post_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                records = pa.table(batch).drop_columns("to")
-                yield from self.post(records, batch["to"].to_numpy()).to_batches()
-
         limit_arrow_batches()
         content = F.col("doc_id").cast("bigint"), F.col("text").cast("string")
-        to = (F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(self.count)) + shift) % self.count
-        rows = docs.select(*content, *numbers, to.alias("to"))
-        return self.deliver(rows.mapInArrow(post_documents, PARCELS))
-
-    def post(self, records: pa.Table, to: np.ndarray, hop: int = 0) -> pa.Table:
-        """In a task: the parcels that take each record towards its block in ``to``."""
-        stride = self._strides()[hop]
-        to = to.astype(np.int32, copy=False)
-        addresses = to // stride * stride + TaskContext.get().partitionId() % stride
-        if stride > 1:
-            records = records.append_column("to", pa.array(to))
-        if (addresses[1:] < addresses[:-1]).any():
-            order = np.argsort(addresses, kind="stable")
-            records, addresses = records.take(order), addresses[order]
-        firsts = np.flatnonzero(changes(addresses))
-        encodings = {name: _encoding(records[name], len(firsts)) for name in records.column_names}
-        ends = [*firsts[1:], len(records)]
-        parcels = [_pack(records[first:end], encodings) for first, end in zip(firsts, ends)]
-        return pa.table([addresses[firsts], parcels], _PARCEL_SCHEMA)
-
-    def deliver(self, parcels: DataFrame) -> GroupedData:
-        """Shuffle posted parcels to their blocks, and group them by block."""
-        strides = self._strides()
-        for hop in range(1, len(strides)):
-            relays = math.ceil(self.count / strides[hop - 1]) * strides[hop - 1]
-            parcels = self._relay(_by_address(parcels, relays), hop)
-        return _by_address(parcels, self.count)
-
-    def _relay(self, arrivals: GroupedData, hop: int) -> DataFrame:
-        def forward(parcels: pa.Table) -> pa.Table:
-            records = records_in(parcels)
-            return self.post(records.drop_columns("to"), records["to"].to_numpy(), hop)
-
-        return arrivals.applyInArrow(forward, PARCELS)
-
-    def _strides(self) -> list[int]:
-        """For each shuffle, how many blocks still share a parcel."""
-        hops = max(1, math.ceil(math.log(self.count, self.fan_out)))
-        base = math.ceil(self.count ** (1 / hops))
-        return [base**power for power in reversed(range(hops))]
-
-
-def records_in(parcels: pa.Table) -> pa.Table:
-    """All records of one or more parcels, in no fixed order."""
-    # Workers are reused, and numpy cannot use the memory that Arrow has kept from earlier tasks.
-    pa.default_memory_pool().release_unused()
-    files = (pq.ParquetFile(pa.BufferReader(parcel.as_buffer())) for parcel in parcels["parcel"])
-    return pa.concat_tables(file.read(use_threads=False) for file in files)
+        block = (F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(self.count)) + shift) % self.count
+        return self.group(docs.select(*content, *numbers, block.cast("int").alias("block")))
 
+    def group(self, rows: DataFrame) -> GroupedData:
+        """Rows by their ``block``, with equally many blocks in every task."""
+        tasks = min(self.count, max(_MANY_TASKS, self.count // _BLOCKS_PER_TASK))
+        return rows.repartitionById(tasks, "block").groupBy("block")
 
-def columns_in(parcels: pa.Table, *names: str) -> list[np.ndarray]:
-    """Integer columns of the records of any number of delivered parcels."""
-    if not len(parcels):
-        return [np.zeros(0, np.int64) for _ in names]
-    records = records_in(parcels)
-    return [records[name].to_numpy() for name in names]
 
+def block_order(blocks: np.ndarray) -> np.ndarray:
+    """The stable order of some block numbers; numpy sorts narrow integers in linear time."""
+    return np.argsort(blocks.astype(np.min_scalar_type(blocks.max(initial=0))), kind="stable")
 
-def documents_in(parcels: pa.Table) -> pa.Table:
-    """A block's documents, in the same order on every read: by id, null last."""
-    documents = records_in(parcels)
-    return documents.sort_by([(name, "ascending") for name in documents.column_names])
+
+def bundled(records: pa.Table, blocks: np.ndarray) -> pa.Table:
+    """A row for each ``block`` that has records, with their fields as arrays in their order."""
+    if (blocks[1:] < blocks[:-1]).any():
+        order = block_order(blocks)
+        records, blocks = records.take(order), blocks[order]
+    firsts = np.flatnonzero(changes(blocks))
+    offsets = np.append(firsts, len(blocks))
+    fields = {
+        name: pa.ListArray.from_arrays(offsets, records[name].combine_chunks())
+        for name in records.column_names
+    }
+    return pa.table({"block": blocks[firsts].astype(np.int32), **fields})
 
 
-def _by_address(parcels: DataFrame, count: int) -> GroupedData:
-    tasks = min(count, max(_MANY_TASKS, count // _BLOCKS_PER_TASK))
-    return parcels.repartitionById(tasks, "address").groupBy("address")
-
-
-def _encoding(column: pa.ChunkedArray, parcels: int) -> str:
-    """The Parquet encoding that suits a column: differences for integers that mostly ascend."""
-    if not pa.types.is_integer(column.type):
-        return "DELTA_LENGTH_BYTE_ARRAY"
-    values = column.to_numpy()
-    descents = np.count_nonzero(values[1:] < values[:-1]) - parcels
-    return "DELTA_BINARY_PACKED" if 64 * descents <= len(values) else "BYTE_STREAM_SPLIT"
-
-
-def _pack(records: pa.Table, encodings: dict[str, str]) -> bytes:
-    sink = pa.BufferOutputStream()
-    pq.write_table(
-        records,
-        sink,
-        compression="zstd",
-        column_encoding=encodings,
-        use_dictionary=False,
-        write_statistics=False,
-        store_schema=False,
-    )
-    return sink.getvalue().to_pybytes()
+def columns_in(bundles: pa.Table, *names: str) -> list[np.ndarray]:
+    """Integer fields of all records in any number of bundles."""
+    return [pc.list_flatten(bundles[name]).to_numpy() for name in names]
+
+
+def documents_in(rows: pa.Table) -> pa.Table:
+    """A block's documents, in the same order on every read: by id, null last."""
+    # Workers are reused, and numpy cannot use the memory that Arrow has kept from earlier tasks.
+    pa.default_memory_pool().release_unused()
+    documents = rows.drop_columns("block")
+    return documents.sort_by([(name, "ascending") for name in documents.column_names])

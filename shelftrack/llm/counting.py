@@ -1,6 +1,6 @@
 """Tell every block of documents how often its keys occur in the whole corpus.
 
-A block sends each of its distinct keys once, with its own count, so the commonest word costs one
+A block shuffles each of its distinct keys once, with its own count, so the commonest word costs one
 record per block. No table of all keys is ever built, collected or broadcast.
 """
 
@@ -9,10 +9,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import GroupedData
 
-from shelftrack.llm.arrays import distinct
-from shelftrack.llm.blocks import PARCELS, Blocks, columns_in, documents_in
+from shelftrack.llm.arrays import changes, distinct, offsets_of
+from shelftrack.llm.blocks import Blocks, block_order, bundled, columns_in, documents_in
+
+TALLIES = "block int, high array<int>, low array<int>, count array<int>"
+
+_ANSWERS = "block int, owner int, count array<bigint>"
 
 
 class Tally(NamedTuple):
@@ -23,22 +28,31 @@ class Tally(NamedTuple):
 
 
 def shortened(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Hashes with all but their leading ``bits`` cleared; cleared bits cost nothing to send."""
-    return hashes & np.uint64(2**64 - 2 ** max(0, 64 - bits))
+    """The leading ``bits`` of each hash, which keep the order of the hashes."""
+    return hashes >> max(0, 64 - bits)
+
 
+def bundled_tally(blocks: Blocks, tally: Tally) -> pa.Table:
+    """A tally as ``TALLIES``. A key's owner is the block of its remainder by their number.
 
-def post_tally(blocks: Blocks, tally: Tally, **columns: np.ndarray) -> pa.Table:
-    """Post each key, with its count and any further columns, to the block that owns its range."""
-    high = tally.keys >> 32
-    halves = {"high": high.astype(np.int32), "low": tally.keys.astype(np.int32)}
-    records = pa.table({**halves, "count": tally.counts.astype(np.int32), **columns})
-    return blocks.post(records, high * blocks.count >> 32)
+    The arrays hold the halves of each step from one quotient to the next. Among ascending keys the
+    high half is mostly zero, and so compresses to nothing in a shuffle.
+    """
+    quotients, owners = np.divmod(tally.keys, blocks.count)
+    order = block_order(owners)
+    quotients, owners = quotients[order], owners[order]
+    steps = np.where(changes(owners), quotients, quotients - np.roll(quotients, 1))
+    fields = {"high": steps >> 32, "low": steps, "count": tally.counts[order]}
+    return bundled(pa.table({name: it.astype(np.int32) for name, it in fields.items()}), owners)
 
 
-def tallies_in(parcels: pa.Table, *names: str) -> list[np.ndarray]:
-    """The keys, counts and further columns that ``post_tally`` sent."""
-    high, low, *others = columns_in(parcels, "high", "low", "count", *names)
-    return [high.astype(np.uint64) << 32 | low.view(np.uint32), *others]
+def tallies_in(bundles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The quotients, which tell one owner's keys apart, and the counts in its bundles."""
+    high, low, counts = columns_in(bundles, "high", "low", "count")
+    steps = high.astype(np.uint64) << 32 | low.view(np.uint32)
+    totals, offsets = np.cumsum(steps), _offsets(bundles)
+    earlier = totals[offsets[:-1]] - steps[offsets[:-1]]
+    return totals - np.repeat(earlier, np.diff(offsets)), counts
 
 
 def counts_elsewhere(
@@ -49,26 +63,28 @@ def counts_elsewhere(
     Cogroup the result with ``corpus``, tally again, and hand both to ``corpus_counts``.
     """
 
-    def ask(block: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
-        own = tally(documents_in(parcels))
-        slots = np.arange(len(own.keys), dtype=np.int32)
-        return post_tally(blocks, own, block=np.full_like(slots, block[0].as_py()), slot=slots)
+    def ask(block: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        bundles = bundled_tally(blocks, tally(documents_in(rows)))
+        return bundles.append_column("sender", pa.repeat(block[0], len(bundles)))
 
-    def answer(parcels: pa.Table) -> pa.Table:
-        keys, counts, senders, slots = tallies_in(parcels, "block", "slot")
+    def answer(bundles: pa.Table) -> pa.Table:
+        keys, counts = tallies_in(bundles)
         _, ranks = distinct(keys)
         others = np.bincount(ranks, counts).astype(np.int64)[ranks] - counts
-        shared = others > 0
-        answers = pa.table({"slot": slots[shared], "count": others[shared]})
-        return blocks.post(answers, senders[shared])
+        found = pa.ListArray.from_arrays(_offsets(bundles), others)
+        return pa.table({"block": bundles["sender"], "owner": bundles["block"], "count": found})
 
-    asked = blocks.deliver(corpus.applyInArrow(ask, PARCELS))
-    return blocks.deliver(asked.applyInArrow(answer, PARCELS))
+    asked = blocks.group(corpus.applyInArrow(ask, f"{TALLIES}, sender int"))
+    return blocks.group(asked.applyInArrow(answer, _ANSWERS))
 
 
-def corpus_counts(tally: Tally, answers: pa.Table) -> np.ndarray:
+def corpus_counts(blocks: Blocks, tally: Tally, answers: pa.Table) -> np.ndarray:
     """The count of each key of a block's tally over all blocks."""
-    slots, others = columns_in(answers, "slot", "count")
+    (others,) = columns_in(answers.sort_by("owner"), "count")
     counts = tally.counts.astype(np.int64)
-    counts[slots] += others
+    counts[block_order(tally.keys % blocks.count)] += others
     return counts
+
+
+def _offsets(bundles: pa.Table) -> np.ndarray:
+    return offsets_of(pc.list_value_length(bundles["count"]).to_numpy())

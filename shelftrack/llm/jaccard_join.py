@@ -156,11 +156,12 @@ def _incidence(docs: DataFrame, width: int, percent: int, blocks: Blocks) -> Dat
     def tally_of(documents: pa.Table) -> Tally:
         return _tally(_cells(documents["text"], width), key_bits)[0]
 
-    def as_rows(block: tuple[pa.Scalar, ...], parcels: pa.Table, answers: pa.Table) -> pa.Table:
-        documents = documents_in(parcels)
+    def as_rows(block: tuple[pa.Scalar, ...], given: pa.Table, answers: pa.Table) -> pa.Table:
+        documents = documents_in(given)
         cells = _cells(documents["text"], width)
         tally, slots = _tally(cells, key_bits)
-        frequencies, copies = np.split(corpus_counts(tally, answers)[slots], [len(cells.columns)])
+        counts = corpus_counts(blocks, tally, answers)[slots]
+        frequencies, copies = np.split(counts, [len(cells.columns)])
         sizes, owners = np.diff(cells.offsets), arrays.owners_of(cells.offsets)
         is_shared = frequencies > copies[owners]
         shared = arrays.piece_sums(is_shared, cells.offsets)

@@ -23,13 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.llm import arrays
-from shelftrack.llm.blocks import PARCELS, Blocks, documents_in
+from shelftrack.llm.blocks import Blocks, documents_in
 from shelftrack.llm.columns import arrow_schema, text_slices
 from shelftrack.llm.counting import (
+    TALLIES,
     Tally,
+    bundled_tally,
     corpus_counts,
     counts_elsewhere,
-    post_tally,
     shortened,
     tallies_in,
 )
@@ -135,11 +136,11 @@ def score_texts(
         trained = documents["trains"].to_numpy() > 0
         return stream, *_ngrams(stream, trained, len(priors) + 1, key_bits)
 
-    def score(parcels: pa.Table, answers: pa.Table) -> pa.Table:
-        documents = documents_in(parcels)
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        documents = documents_in(rows)
         stream, levels, tally = ngrams_of(documents)
         sizes = [len(level.ends) for level in levels]
-        counts = np.split(corpus_counts(tally, answers), np.cumsum(sizes)[:-1])
+        counts = np.split(corpus_counts(blocks, tally, answers), np.cumsum(sizes)[:-1])
         del tally
         unigrams = (counts[0] + 0.5) / (n_tokens + 0.5 * (n_types + 1))
         automaton = _automaton(stream, levels, counts, unigrams, priors)
@@ -170,22 +171,22 @@ def _stream(column: pa.Array | pa.ChunkedArray) -> _Stream:
 def _tokens_and_types(docs: DataFrame, blocks: Blocks) -> tuple[int, int]:
     """How many tokens the texts have, and how many different ones."""
 
-    def post_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [batch["text"][part] for part in text_slices(batch["text"])]
             found = [np.unique_counts(_stream(part).tokens[1:]) for part in parts]
             keys, counts = map(np.concatenate, zip(*found))
             firsts, ranks = arrays.distinct(keys)
             tally = Tally(keys[firsts], np.bincount(ranks, counts))
-            yield from post_tally(blocks, tally).to_batches()
+            yield from bundled_tally(blocks, tally).to_batches()
 
-    def total(parcels: pa.Table) -> pa.Table:
-        keys, counts = tallies_in(parcels)
+    def total(bundles: pa.Table) -> pa.Table:
+        keys, counts = tallies_in(bundles)
         types = np.count_nonzero(arrays.changes(np.sort(keys)))
         return pa.table({"tokens": [int(counts.sum())], "types": [int(types)]})
 
-    parcels = docs.select(F.col("text").cast("string")).mapInArrow(post_types, PARCELS)
-    totals = blocks.deliver(parcels).applyInArrow(total, "tokens bigint, types bigint")
+    tallies = docs.select(F.col("text").cast("string")).mapInArrow(tally_types, TALLIES)
+    totals = blocks.group(tallies).applyInArrow(total, "tokens bigint, types bigint")
     tokens, types = totals.agg(F.sum("tokens"), F.sum("types")).first()
     return tokens or 0, types or 0
 

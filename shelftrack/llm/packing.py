@@ -55,8 +55,8 @@ def pack_documents(
         raise ValueError("length must be at least one token")
     schema = arrow_schema(SEQUENCES)
 
-    def pack(shard: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
-        documents = documents_in(parcels)
+    def pack(shard: tuple[pa.Scalar, ...], given: pa.Table) -> pa.Table:
+        documents = documents_in(given)
         doc_ids, texts = documents["doc_id"].combine_chunks(), Texts.of(documents["text"])
         del documents
         rows = _sequences(doc_ids, *tokenizer.encode(texts), length, tokenizer.end_id)

@@ -18,12 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelftrack.llm import arrays
-from shelftrack.llm.blocks import PARCELS, Blocks, columns_in, documents_in, records_in
+from shelftrack.llm.blocks import Blocks, bundled, columns_in, documents_in
 from shelftrack.llm.columns import arrow_schema
 from shelftrack.llm.counting import Tally, corpus_counts, counts_elsewhere, shortened
 from shelftrack.llm.texts import Texts
 
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
+_RUNS = (
+    "block int, doc_id array<bigint>, start array<bigint>, size array<int>, bytes array<binary>, "
+    "home array<int>"
+)
+_SPANS = "block int, start array<bigint>, size array<int>"
 
 _DIGIT_BYTES = 5
 _WINDOWS_PER_RUN = 64
@@ -72,26 +77,26 @@ def remove_repeats(docs: DataFrame, length: int = 50, blocks: Blocks | None = No
         firsts, slots = arrays.distinct(keys)
         return texts, runs, Tally(keys[firsts], np.bincount(slots)), slots
 
-    def post_runs(block: tuple[pa.Scalar, ...], parcels: pa.Table, answers: pa.Table) -> pa.Table:
-        documents = documents_in(parcels)
+    def shared_runs(block: tuple[pa.Scalar, ...], rows: pa.Table, answers: pa.Table) -> pa.Table:
+        documents = documents_in(rows)
         texts, runs, tally, slots = runs_of(documents)
-        counts = corpus_counts(tally, answers)[slots]
+        counts = corpus_counts(blocks, tally, answers)[slots]
         ids, shared = documents["doc_id"].drop_null().to_numpy(), counts > 1
         records, routes = _records(texts, ids, runs.pick(shared), counts[shared] > crowded, length)
-        records = records.append_column("block", pa.repeat(block[0], len(records)))
-        return blocks.post(records, arrays.scramble(routes) % np.uint64(blocks.count))
+        records = records.append_column("home", pa.repeat(block[0], len(records)))
+        return bundled(records, arrays.scramble(routes) % np.uint64(blocks.count))
 
-    def post_spans(parcels: pa.Table) -> pa.Table:
-        return blocks.post(*_repeated_spans(records_in(parcels), length))
+    def spans_in(bundles: pa.Table) -> pa.Table:
+        return bundled(*_repeated_spans(bundles, length))
 
-    def cut(parcels: pa.Table, found: pa.Table) -> pa.Table:
+    def cut(rows: pa.Table, found: pa.Table) -> pa.Table:
         starts, sizes = columns_in(found, "start", "size")
-        return pa.table(_cut(documents_in(parcels), starts, starts + sizes), schema)
+        return pa.table(_cut(documents_in(rows), starts, starts + sizes), schema)
 
     corpus = blocks.split(docs)
     counts = counts_elsewhere(blocks, corpus, lambda documents: runs_of(documents)[2])
-    runs = blocks.deliver(corpus.cogroup(counts).applyInArrow(post_runs, PARCELS))
-    spans = blocks.deliver(runs.applyInArrow(post_spans, PARCELS))
+    runs = blocks.group(corpus.cogroup(counts).applyInArrow(shared_runs, _RUNS))
+    spans = blocks.group(runs.applyInArrow(spans_in, _SPANS))
     return corpus.cogroup(spans).applyInArrow(cut, _RESULT)
 
 
@@ -175,7 +180,7 @@ def _records(
             "doc_id": owners,
             "start": runs.starts,
             "size": np.where(known, sizes, 0).astype(np.int32),
-            "bytes": contents.dictionary.take(pa.array(codes, mask=known)),
+            "bytes": contents.dictionary.take(pa.array(codes, mask=known)).cast(pa.binary()),
         }
         return pa.table(columns), np.where(known, owners.view(np.uint64), runs.anchors)
 
@@ -212,13 +217,10 @@ def _first_anchors(texts: Texts, starts: np.ndarray, length: int) -> np.ndarray:
     return anchors
 
 
-def _repeated_spans(records: pa.Table, length: int) -> tuple[pa.Table, np.ndarray]:
-    """The spans of delivered runs that an earlier document holds too, and the block of each."""
-    texts = Texts.of(records["bytes"])
-    ids, homes, starts, sizes = (
-        records[name].to_numpy() for name in ("doc_id", "block", "start", "size")
-    )
-    del records
+def _repeated_spans(bundles: pa.Table, length: int) -> tuple[pa.Table, np.ndarray]:
+    """The spans of bundled runs that an earlier document holds too, and the block of each."""
+    texts = Texts.of(pc.list_flatten(bundles["bytes"]))
+    ids, homes, starts, sizes = columns_in(bundles, "doc_id", "home", "start", "size")
     known, unknown = np.flatnonzero(sizes), np.flatnonzero(sizes == 0)
     found = [(known, starts[known], sizes[known])]
 
@@ -243,7 +245,8 @@ def _repeated_spans(records: pa.Table, length: int) -> tuple[pa.Table, np.ndarra
 
     run, start, size = map(np.concatenate, zip(*found))
     order = np.argsort(start)
-    return pa.table({"start": start[order], "size": size[order]}), homes[run[order]]
+    spans = pa.table({"start": start[order], "size": size[order].astype(np.int32)})
+    return spans, homes[run[order]]
 
 
 def _cut(documents: pa.Table, starts: np.ndarray, ends: np.ndarray) -> dict:

@@ -39,7 +39,7 @@ def with_odd_rows(texts: Sequence[str]) -> list[tuple]:
 
 def with_clashes(docs: DataFrame, *names: str) -> DataFrame:
     """Add columns named like results and working columns, which an operator must not mind."""
-    usual = "row block to key count size weight host line word score address parcel _key".split()
+    usual = "row block to key count size weight host line word score sender owner _key".split()
     return docs.withColumns({name: F.lit("mine") for name in {*usual, *names}})
 
 

@@ -1,14 +1,17 @@
 """Word splitting, span merging and block shuffles."""
 
+import random
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from shelftrack.llm import arrays
-from shelftrack.llm.blocks import Blocks, documents_in
+from shelftrack.llm.blocks import Blocks, bundled, documents_in
+from shelftrack.llm.counting import Tally, corpus_counts, counts_elsewhere
 from shelftrack.llm.texts import Texts
 from tests.llm import brute_force
 from tests.llm.support import documents
@@ -36,18 +39,52 @@ def test_merged_spans_are_maximal(spans):
     assert (firsts[1:] > ends[:-1]).all()
 
 
-def test_relays_deliver_the_same_even_blocks_as_one_shuffle(spark, monkeypatch):
-    monkeypatch.setattr("shelftrack.llm.blocks._MANY_TASKS", 4)
+@given(st.lists(st.tuples(st.integers(0, 70_000), st.integers(-9, 9))))
+def test_bundles_hold_each_blocks_records_in_order(records):
+    blocks, values = np.array(records, np.int64).reshape(-1, 2).T
+    expected = [
+        {"block": block, "value": [value for own, value in records if own == block]}
+        for block in sorted(set(blocks))
+    ]
+    assert bundled(pa.table({"value": values}), blocks).to_pylist() == expected
+
+
+def test_copies_spread_evenly_whatever_the_number_of_tasks(spark, monkeypatch):
     docs = documents(spark, [(number, "one text") for number in range(1100)]).repartition(4)
 
-    def listed(block: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
-        ids = documents_in(parcels)["doc_id"]
+    def listed(block: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        ids = documents_in(rows)["doc_id"]
         return pa.table({"doc_id": ids, "block": pa.repeat(block[0], len(ids))})
 
-    direct, relayed = (
-        tuples(Blocks(11, 1, fan_out).split(docs).applyInArrow(listed, "doc_id long, block int"))
-        for fan_out in (11, 3)
-    )
-    assert direct == relayed
-    assert [doc_id for doc_id, _ in direct] == list(range(1100))
-    assert max(Counter(block for _, block in direct).values()) < 140
+    def dealt() -> list[tuple]:
+        return tuples(Blocks(11, 1).split(docs).applyInArrow(listed, "doc_id long, block int"))
+
+    apart = dealt()
+    monkeypatch.setattr("shelftrack.llm.blocks._MANY_TASKS", 4)
+    assert apart == dealt()
+    assert [doc_id for doc_id, _ in apart] == list(range(1100))
+    assert max(Counter(block for _, block in apart).values()) < 140
+
+
+@pytest.mark.parametrize("count", [1, 7, 300])
+def test_corpus_counts_equal_a_plain_count(spark, monkeypatch, count):
+    monkeypatch.setattr("shelftrack.llm.blocks._MANY_TASKS", 4)
+    draw = random.Random(count)
+    pool = [0, 1, 2**32, 2**63, 2**64 - 1, *[draw.getrandbits(64) for _ in range(200)]]
+    keys = [draw.choices(pool, k=number % 9) for number in range(120)]
+    docs = documents(spark, [(at, " ".join(map(str, own))) for at, own in enumerate(keys)])
+    blocks = Blocks(count, 1)
+
+    def tally_of(own: pa.Table) -> Tally:
+        found = Counter(int(word) for text in own["text"].to_pylist() for word in text.split())
+        return Tally(np.array([*found], np.uint64), np.array([*found.values()], np.int64))
+
+    def listed(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        tally = tally_of(documents_in(rows))
+        totals = corpus_counts(blocks, tally, answers)
+        return pa.table({"key": tally.keys.view(np.int64), "total": totals})
+
+    corpus = blocks.split(docs)
+    both = corpus.cogroup(counts_elsewhere(blocks, corpus, tally_of))
+    found = tuples(both.applyInArrow(listed, "key long, total long"))
+    assert {(key % 2**64, total) for key, total in found} == set(Counter(sum(keys, [])).items())

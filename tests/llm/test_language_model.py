@@ -20,7 +20,7 @@ def test_odd_rows_match_the_definition(spark, priors):
     trained = [doc_id is not None and doc_id % 3 != 0 for doc_id, _ in rows]
     model = NgramModel([text for (_, text), trains in zip(rows, trained) if trains], priors)
     docs = with_clashes(documents(spark, rows), "trains", "trained")
-    found = score_texts(docs, F.col("doc_id") % 3 != 0, priors, Blocks(4, 10**5, 2 + len(priors)))
+    found = score_texts(docs, F.col("doc_id") % 3 != 0, priors, Blocks(4, 10**5))
     assert_rows(found, [(row[0], it, *model.scores(row[1])) for row, it in zip(rows, trained)])
 
 

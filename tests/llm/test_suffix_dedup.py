@@ -39,7 +39,7 @@ def test_odd_rows_match_brute_force(spark, length):
     draw = random.Random(length)
     parts = [prose(seed, draw.randint(1, 25)) + "é" * (seed % 3) for seed in range(30)]
     texts = [" ".join(draw.choices(parts, k=draw.randint(1, 6))) for _ in range(60)]
-    check(spark, with_odd_rows([*texts, "a" * 200, "ab " * 99]), length, Blocks(5, 10**5, 3))
+    check(spark, with_odd_rows([*texts, "a" * 200, "ab " * 99]), length, Blocks(5, 10**5))
 
 
 def test_the_threshold_is_exact_and_matches_stay_inside_documents(spark):
