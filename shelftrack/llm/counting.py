@@ -1,7 +1,8 @@
 """Tell every block of documents how often its keys occur in the whole corpus.
 
 A block shuffles each of its distinct keys once, with its own count, so the commonest word costs one
-record per block. No table of all keys is ever built, collected or broadcast.
+record per block. A key is summed by its *owner*, the block of its remainder by the number of
+blocks. No table of all keys is ever built, collected or broadcast.
 """
 
 from collections.abc import Callable
@@ -10,18 +11,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import GroupedData
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from shelftrack.llm.arrays import changes, distinct, offsets_of
+from shelftrack.llm.arrays import distinct, offsets_of
 from shelftrack.llm.blocks import Blocks, block_order, bundled, columns_in, documents_in
 
-TALLIES = "block int, high array<int>, low array<int>, count array<int>"
+_TALLIES = "block int, high array<int>, low array<int>, count array<int>, sender int"
+_ANSWERS = "block int, owner int, count array<bigint>, owner_total bigint, owner_keys bigint"
 
-_ANSWERS = "block int, owner int, count array<bigint>"
+_COUNT_CLASSES = 4
 
 
 class Tally(NamedTuple):
-    """A block's distinct unsigned 64-bit hashes, best in ascending order, and its count of each."""
+    """A block's distinct unsigned 64-bit hashes, and its count of each."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -32,59 +35,57 @@ def shortened(hashes: np.ndarray, bits: int) -> np.ndarray:
     return hashes >> max(0, 64 - bits)
 
 
-def bundled_tally(blocks: Blocks, tally: Tally) -> pa.Table:
-    """A tally as ``TALLIES``. A key's owner is the block of its remainder by their number.
-
-    The arrays hold the halves of each step from one quotient to the next. Among ascending keys the
-    high half is mostly zero, and so compresses to nothing in a shuffle.
-    """
-    quotients, owners = np.divmod(tally.keys, blocks.count)
-    order = block_order(owners)
-    quotients, owners = quotients[order], owners[order]
-    steps = np.where(changes(owners), quotients, quotients - np.roll(quotients, 1))
-    fields = {"high": steps >> 32, "low": steps, "count": tally.counts[order]}
-    return bundled(pa.table({name: it.astype(np.int32) for name, it in fields.items()}), owners)
-
-
-def tallies_in(bundles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The quotients, which tell one owner's keys apart, and the counts in its bundles."""
-    high, low, counts = columns_in(bundles, "high", "low", "count")
-    steps = high.astype(np.uint64) << 32 | low.view(np.uint32)
-    totals, offsets = np.cumsum(steps), _offsets(bundles)
-    earlier = totals[offsets[:-1]] - steps[offsets[:-1]]
-    return totals - np.repeat(earlier, np.diff(offsets)), counts
-
-
 def counts_elsewhere(
     blocks: Blocks, corpus: GroupedData, tally: Callable[[pa.Table], Tally]
-) -> GroupedData:
-    """By block, what all other blocks counted for the keys that ``tally`` finds in its documents.
+) -> DataFrame:
+    """What all other blocks counted for the keys that ``tally`` finds in each block's documents.
 
-    Cogroup the result with ``corpus``, tally again, and hand both to ``corpus_counts``.
+    Cogroup the result by block with ``corpus``, tally again, and hand both to ``corpus_counts``.
     """
 
     def ask(block: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        bundles = bundled_tally(blocks, tally(documents_in(rows)))
+        own = tally(documents_in(rows))
+        order = _asking_order(blocks, own)
+        quotients, owners = np.divmod(own.keys[order], blocks.count)
+        # The high half of a short key is zero, and so compresses to nothing in the shuffle.
+        fields = {"high": quotients >> 32, "low": quotients, "count": own.counts[order]}
+        records = pa.table({name: it.astype(np.int32) for name, it in fields.items()})
+        bundles = bundled(records, owners)
         return bundles.append_column("sender", pa.repeat(block[0], len(bundles)))
 
     def answer(bundles: pa.Table) -> pa.Table:
-        keys, counts = tallies_in(bundles)
-        _, ranks = distinct(keys)
-        others = np.bincount(ranks, counts).astype(np.int64)[ranks] - counts
-        found = pa.ListArray.from_arrays(_offsets(bundles), others)
-        return pa.table({"block": bundles["sender"], "owner": bundles["block"], "count": found})
-
-    asked = blocks.group(corpus.applyInArrow(ask, f"{TALLIES}, sender int"))
-    return blocks.group(asked.applyInArrow(answer, _ANSWERS))
+        high, low, counts = columns_in(bundles, "high", "low", "count")
+        _, ranks = distinct(high.astype(np.uint64) << 32 | low.view(np.uint32))
+        totals = np.bincount(ranks, counts).astype(np.int64)
+        offsets = offsets_of(pc.list_value_length(bundles["count"]).to_numpy())
+        found = {
+            "block": bundles["sender"],
+            "owner": bundles["block"],
+            "count": pa.ListArray.from_arrays(offsets, totals[ranks] - counts),
+            "owner_total": np.full(len(bundles), totals.sum()),
+            "owner_keys": np.full(len(bundles), np.count_nonzero(totals)),
+        }
+        return pa.table(found)
+
+    return blocks.group(corpus.applyInArrow(ask, _TALLIES)).applyInArrow(answer, _ANSWERS)
 
 
 def corpus_counts(blocks: Blocks, tally: Tally, answers: pa.Table) -> np.ndarray:
     """The count of each key of a block's tally over all blocks."""
     (others,) = columns_in(answers.sort_by("owner"), "count")
     counts = tally.counts.astype(np.int64)
-    counts[block_order(tally.keys % blocks.count)] += others
+    counts[_asking_order(blocks, tally)] += others
     return counts
 
 
-def _offsets(bundles: pa.Table) -> np.ndarray:
-    return offsets_of(pc.list_value_length(bundles["count"]).to_numpy())
+def corpus_totals(answers: DataFrame) -> tuple[int, int]:
+    """From ``counts_elsewhere``: the sum of all counts, and how many keys were counted at all."""
+    owners = answers.select("owner", "owner_total", "owner_keys").distinct()
+    total, keys = owners.agg(F.sum("owner_total"), F.sum("owner_keys")).first()
+    return total or 0, keys or 0
+
+
+def _asking_order(blocks: Blocks, tally: Tally) -> np.ndarray:
+    """A tally by owner, and then with equal small counts in runs, which compress well."""
+    owners = (tally.keys % blocks.count).view(np.int64)
+    return block_order(owners * _COUNT_CLASSES + np.minimum(tally.counts, _COUNT_CLASSES - 1))

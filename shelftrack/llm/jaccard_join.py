@@ -188,7 +188,8 @@ def _incidence(docs: DataFrame, width: int, percent: int, blocks: Blocks) -> Dat
         return pa.table(found, schema)
 
     corpus = blocks.split(docs, F.xxhash64("text").alias("text_hash"))
-    return corpus.cogroup(counts_elsewhere(blocks, corpus, tally_of)).applyInArrow(as_rows, _ROWS)
+    counts = blocks.group(counts_elsewhere(blocks, corpus, tally_of))
+    return corpus.cogroup(counts).applyInArrow(as_rows, _ROWS)
 
 
 def _multiply(tiles: DataFrame, percent: int, tile_rows: int) -> DataFrame:

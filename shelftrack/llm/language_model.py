@@ -10,10 +10,11 @@ so a failure arc weighs ``prior / (c(history) + prior)``. The empty history give
 ``(c + 0.5) / (N + 0.5 * (V + 1))``, where the extra type stands for all unknown words.
 
 The model is never pruned and never held in one place. A block of documents fetches the corpus-wide
-counts of its own n-grams, and builds just the part of the automaton that its texts can reach.
+counts of its own n-grams, and builds just the part of the automaton that its texts can reach. The
+lengths are counted one after another, so the disk holds the shuffle of only one at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,17 +25,10 @@ from pyspark.sql import functions as F
 
 from shelftrack.llm import arrays
 from shelftrack.llm.blocks import Blocks, documents_in
-from shelftrack.llm.columns import arrow_schema, text_slices
-from shelftrack.llm.counting import (
-    TALLIES,
-    Tally,
-    bundled_tally,
-    corpus_counts,
-    counts_elsewhere,
-    shortened,
-    tallies_in,
-)
+from shelftrack.llm.columns import arrow_schema, stored
+from shelftrack.llm.counting import Tally, corpus_counts, corpus_totals, counts_elsewhere
 from shelftrack.llm.texts import Texts
+from shelftrack.sources.frames import stack
 
 # Near the least perplexity on a fold of the sample corpus's training rows, with or without copies.
 PRIORS = (8000.0, 20.0)
@@ -45,8 +39,7 @@ _RESULT = (
 )
 
 _END = np.uint64(0)
-_LANE_TOKENS = 128
-_LEAST_KEY_BITS, _SPARE_KEY_BITS = 48, 18
+_LANE_TOKENS = 32
 
 
 class _Ngrams(NamedTuple):
@@ -61,6 +54,7 @@ class _Stream(NamedTuple):
 
     tokens: np.ndarray
     offsets: np.ndarray
+    trains: np.ndarray  # for each token, whether the model learns from it
 
 
 @dataclass(frozen=True)
@@ -80,7 +74,11 @@ class BackoffAutomaton:
         waiting = np.flatnonzero(states)
         states = states[waiting]
         while len(waiting):
-            found = arrays.find(self.arcs, states.astype(np.int64) * self.words + words[waiting])
+            wanted = states.astype(np.int64) * self.words + words[waiting]
+            # Arcs that are looked up in ascending order are mostly in the processor's cache.
+            order = np.argsort(wanted)
+            waiting, states = waiting[order], states[order]
+            found = arrays.find(self.arcs, wanted[order])
             fits = found >= 0
             arcs[waiting[fits]] = found[fits]
             waiting, states = waiting[~fits], states[~fits]
@@ -117,8 +115,8 @@ def score_texts(
 
     Each input row gives ``doc_id``, ``trained``, ``n_tokens``, ``n_known`` (tokens that training
     saw), ``train_tokens``, and the text's log10 probability by the empty history alone
-    (``unigram_score``) and by the model (``score``). Words are told apart by 64-bit hashes; longer
-    n-grams by hashes that grow with the corpus, so that about one lookup in a million is confused.
+    (``unigram_score``) and by the model (``score``). Words and n-grams are told apart by 63-bit
+    hashes at every corpus size. ``train`` must give the same answer each time it is read.
 
     A null text counts as empty, and null in ``train`` as false. Repeated rows and rows without an
     id count like any other. Without training rows every score is 0. Other columns are ignored,
@@ -127,21 +125,27 @@ def score_texts(
     """
     trains = F.coalesce(F.lit(train), F.lit(False))
     blocks = blocks or Blocks.covering(docs)
-    n_tokens, n_types = _tokens_and_types(docs.where(trains), blocks)
-    key_bits = max(_LEAST_KEY_BITS, blocks.corpus_bytes.bit_length() + _SPARE_KEY_BITS)
-    schema = arrow_schema(_RESULT)
+    corpus = blocks.split(docs, trains.cast("int").alias("trains"))
+    lengths, schema = range(1, len(priors) + 2), arrow_schema(_RESULT)
+
+    def counted(length: int) -> DataFrame:
+        def tally_of(documents: pa.Table) -> Tally:
+            return _tally(np.sort(_marked_keys(_stream(documents), length)[1]))[0]
 
-    def ngrams_of(documents: pa.Table) -> tuple[_Stream, list[_Ngrams], Tally]:
-        stream = _stream(documents["text"])
-        trained = documents["trains"].to_numpy() > 0
-        return stream, *_ngrams(stream, trained, len(priors) + 1, key_bits)
+        return stored(counts_elsewhere(blocks, corpus, tally_of))
+
+    # The longest n-grams have the largest shuffle, and so go while nothing else is stored.
+    elsewhere = {length: counted(length) for length in reversed(lengths)}
+    n_tokens, n_types = corpus_totals(elsewhere[1])
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         documents = documents_in(rows)
-        stream, levels, tally = ngrams_of(documents)
-        sizes = [len(level.ends) for level in levels]
-        counts = np.split(corpus_counts(blocks, tally, answers), np.cumsum(sizes)[:-1])
-        del tally
+        stream, levels, counts = _stream(documents), [], []
+        for length in lengths:
+            level, tally = _ngrams(stream, length)
+            own = answers.filter(answers["length"].to_numpy() == length)
+            levels.append(level)
+            counts.append(corpus_counts(blocks, tally, own))
         unigrams = (counts[0] + 0.5) / (n_tokens + 0.5 * (n_types + 1))
         automaton = _automaton(stream, levels, counts, unigrams, priors)
         words = levels[0].ranks
@@ -156,64 +160,48 @@ def score_texts(
         }
         return pa.table(columns, schema)
 
-    corpus = blocks.split(docs, trains.cast("int").alias("trains"))
-    answers = counts_elsewhere(blocks, corpus, lambda documents: ngrams_of(documents)[2])
-    return corpus.cogroup(answers).applyInArrow(score, _RESULT)
+    answers = stack(*[it.withColumn("length", F.lit(length)) for length, it in elsewhere.items()])
+    return corpus.cogroup(blocks.group(answers)).applyInArrow(score, _RESULT)
 
 
-def _stream(column: pa.Array | pa.ChunkedArray) -> _Stream:
-    texts = Texts.of(column).lower()
+def _stream(documents: pa.Table) -> _Stream:
+    texts = Texts.of(documents["text"]).lower()
     words = texts.words()
     tokens = np.insert(texts.hashes(words.starts, words.ends), words.offsets, _END)
-    return _Stream(tokens, words.offsets + np.arange(1, len(texts) + 2))
-
-
-def _tokens_and_types(docs: DataFrame, blocks: Blocks) -> tuple[int, int]:
-    """How many tokens the texts have, and how many different ones."""
-
-    def tally_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [batch["text"][part] for part in text_slices(batch["text"])]
-            found = [np.unique_counts(_stream(part).tokens[1:]) for part in parts]
-            keys, counts = map(np.concatenate, zip(*found))
-            firsts, ranks = arrays.distinct(keys)
-            tally = Tally(keys[firsts], np.bincount(ranks, counts))
-            yield from bundled_tally(blocks, tally).to_batches()
-
-    def total(bundles: pa.Table) -> pa.Table:
-        keys, counts = tallies_in(bundles)
-        types = np.count_nonzero(arrays.changes(np.sort(keys)))
-        return pa.table({"tokens": [int(counts.sum())], "types": [int(types)]})
-
-    tallies = docs.select(F.col("text").cast("string")).mapInArrow(tally_types, TALLIES)
-    totals = blocks.group(tallies).applyInArrow(total, "tokens bigint, types bigint")
-    tokens, types = totals.agg(F.sum("tokens"), F.sum("types")).first()
-    return tokens or 0, types or 0
+    offsets = words.offsets + np.arange(1, len(texts) + 2)
+    trains = np.repeat(documents["trains"].to_numpy() > 0, np.diff(offsets))
+    return _Stream(tokens, offsets, np.append(False, trains))
 
 
-def _ngrams(
-    stream: _Stream, trains: np.ndarray, order: int, key_bits: int
-) -> tuple[list[_Ngrams], Tally]:
-    """The n-grams of each length up to ``order``, and how often training texts have them.
+def _marked_keys(stream: _Stream, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where n-grams of one length end, and their hashes, whose last bit says whether they train.
 
     No n-gram reaches past the beginning of its text.
     """
-    sizes = np.diff(stream.offsets)
-    longest = np.append(1, arrays.ranges(2, sizes))
-    counted = np.append(False, np.repeat(trains, sizes))
-    levels, tallies, hashes = [], [], stream.tokens
-    for length in range(1, order + 1):
-        ends = np.flatnonzero(longest >= length)
-        if length > 1:
-            hashes = arrays.scramble(np.roll(hashes, 1) * arrays.GOLDEN + stream.tokens + length)
-        keys = shortened(hashes[ends], key_bits) if length > 1 else hashes
-        firsts, found = arrays.distinct(keys)
-        ranks = np.zeros(len(hashes), np.int32)
-        ranks[ends] = found
-        counts = np.bincount(found[counted[ends]], minlength=len(firsts)).astype(np.int32)
-        levels.append(_Ngrams(ends[firsts].astype(np.int32), ranks))
-        tallies.append((keys[firsts], counts))
-    return levels, Tally(*map(np.concatenate, zip(*tallies)))
+    hashes, fits = arrays.scramble(stream.tokens), np.ones(len(stream.tokens), bool)
+    for longer in range(2, length + 1):
+        hashes = arrays.scramble(np.roll(hashes, 1) * arrays.GOLDEN + stream.tokens + longer)
+        fits = np.append(False, fits[:-1])
+        fits[stream.offsets[:-1]] = longer == 2
+    return np.flatnonzero(fits), (hashes << 1 | stream.trains)[fits]
+
+
+def _tally(marked: np.ndarray) -> tuple[Tally, np.ndarray]:
+    """How often each of some ascending marked keys trains, and a flag on the first of each key."""
+    keys = marked >> 1
+    first = arrays.changes(keys)
+    offsets = np.append(np.flatnonzero(first), len(keys))
+    return Tally(keys[first], np.diff(arrays.offsets_of(marked & 1)[offsets])), first
+
+
+def _ngrams(stream: _Stream, length: int) -> tuple[_Ngrams, Tally]:
+    """The distinct n-grams of one length, and how often training texts have them."""
+    ends, marked = _marked_keys(stream, length)
+    order = np.argsort(marked)
+    ends, (tally, first) = ends[order], _tally(marked[order])
+    ranks = np.zeros(len(stream.tokens), np.int32)
+    ranks[ends] = np.cumsum(first, dtype=np.int32) - 1
+    return _Ngrams(ends[first].astype(np.int32), ranks), tally
 
 
 def _automaton(

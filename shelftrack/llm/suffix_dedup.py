@@ -94,7 +94,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, blocks: Blocks | None = No
         return pa.table(_cut(documents_in(rows), starts, starts + sizes), schema)
 
     corpus = blocks.split(docs)
-    counts = counts_elsewhere(blocks, corpus, lambda documents: runs_of(documents)[2])
+    counts = blocks.group(counts_elsewhere(blocks, corpus, lambda documents: runs_of(documents)[2]))
     runs = blocks.group(corpus.cogroup(counts).applyInArrow(shared_runs, _RUNS))
     spans = blocks.group(runs.applyInArrow(spans_in, _SPANS))
     return corpus.cogroup(spans).applyInArrow(cut, _RESULT)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from shelftrack.llm import arrays
 from shelftrack.llm.blocks import Blocks, bundled, documents_in
-from shelftrack.llm.counting import Tally, corpus_counts, counts_elsewhere
+from shelftrack.llm.counting import Tally, corpus_counts, corpus_totals, counts_elsewhere
 from shelftrack.llm.texts import Texts
 from tests.llm import brute_force
 from tests.llm.support import documents
@@ -85,6 +85,8 @@ def test_corpus_counts_equal_a_plain_count(spark, monkeypatch, count):
         return pa.table({"key": tally.keys.view(np.int64), "total": totals})
 
     corpus = blocks.split(docs)
-    both = corpus.cogroup(counts_elsewhere(blocks, corpus, tally_of))
+    answers, expected = counts_elsewhere(blocks, corpus, tally_of), Counter(sum(keys, []))
+    both = corpus.cogroup(blocks.group(answers))
     found = tuples(both.applyInArrow(listed, "key long, total long"))
-    assert {(key % 2**64, total) for key, total in found} == set(Counter(sum(keys, [])).items())
+    assert {(key % 2**64, total) for key, total in found} == set(expected.items())
+    assert corpus_totals(answers) == (expected.total(), len(expected))
