@@ -53,6 +53,19 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned 64-bit values, fastest if their leading bits tell them apart.
+
+    Sorting values with a position in their last bits is about twice as fast as ``argsort``.
+    """
+    bits = len(hashes).bit_length()
+    placed = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    placed.sort()
+    order = (placed & (2**bits - 1)).view(np.int64)
+    nearly = hashes[order]
+    return order[np.argsort(nearly, kind="stable")] if (nearly[1:] < nearly[:-1]).any() else order
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct value, in ascending order of value, and each value's rank."""
     order = np.argsort(values)
@@ -62,12 +75,32 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[first], ranks
 
 
-def find(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The position of each value in a sorted array, or -1."""
-    if not len(ascending):
-        return np.full(len(values), -1)
-    at = np.searchsorted(ascending, values).clip(max=len(ascending) - 1)
-    return np.where(ascending[at] == values, at, -1)
+class KeyIndex:
+    """The positions of distinct 64-bit integers, in a hash table with linear probing."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._bits = keys, max(1, (2 * len(keys)).bit_length())
+        self._table = np.full(2**self._bits, -1, np.int32)
+        waiting, slots = np.arange(len(keys), dtype=np.int32), self._slots(keys)
+        self._table[slots] = waiting
+        while len(lost := np.flatnonzero(self._table[slots] != waiting)):
+            waiting, slots = waiting[lost], (slots[lost] + 1) % len(self._table)
+            free = self._table[slots] < 0
+            self._table[slots[free]] = waiting[free]
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The position of each key, or -1."""
+        slots = self._slots(keys)
+        found = self._table[slots].astype(np.int64)
+        unsure = np.flatnonzero(found >= 0)
+        while len(unsure := unsure[self._keys[found[unsure]] != keys[unsure]]):
+            slots[unsure] = (slots[unsure] + 1) % len(self._table)
+            found[unsure] = self._table[slots[unsure]]
+            unsure = unsure[found[unsure] >= 0]
+        return found
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * GOLDEN >> 64 - self._bits).view(np.int64)
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,11 @@ from shelftrack.llm.arrays import distinct, offsets_of
 from shelftrack.llm.blocks import Blocks, block_order, bundled, columns_in, documents_in
 
 _TALLIES = "block int, high array<int>, low array<int>, count array<int>, sender int"
-_ANSWERS = "block int, owner int, count array<bigint>, owner_total bigint, owner_keys bigint"
+# Most keys occur in no other block. A bit in ``shared`` marks each one that has a ``count``.
+_ANSWERS = (
+    "block int, owner int, asked int, shared binary, count array<bigint>, owner_total bigint, "
+    "owner_keys bigint"
+)
 
 _COUNT_CLASSES = 4
 
@@ -57,11 +61,15 @@ def counts_elsewhere(
         high, low, counts = columns_in(bundles, "high", "low", "count")
         _, ranks = distinct(high.astype(np.uint64) << 32 | low.view(np.uint32))
         totals = np.bincount(ranks, counts).astype(np.int64)
-        offsets = offsets_of(pc.list_value_length(bundles["count"]).to_numpy())
+        offsets = offsets_of(_sizes(bundles))
+        others = totals[ranks] - counts
+        shared = np.flatnonzero(others)
         found = {
             "block": bundles["sender"],
             "owner": bundles["block"],
-            "count": pa.ListArray.from_arrays(offsets, totals[ranks] - counts),
+            "asked": _sizes(bundles),
+            "shared": [np.packbits(it).tobytes() for it in np.split(others > 0, offsets[1:-1])],
+            "count": pa.ListArray.from_arrays(np.searchsorted(shared, offsets), others[shared]),
             "owner_total": np.full(len(bundles), totals.sum()),
             "owner_keys": np.full(len(bundles), np.count_nonzero(totals)),
         }
@@ -72,9 +80,12 @@ def counts_elsewhere(
 
 def corpus_counts(blocks: Blocks, tally: Tally, answers: pa.Table) -> np.ndarray:
     """The count of each key of a block's tally over all blocks."""
-    (others,) = columns_in(answers.sort_by("owner"), "count")
-    counts = tally.counts.astype(np.int64)
-    counts[_asking_order(blocks, tally)] += others
+    answers, counts = answers.sort_by("owner"), tally.counts.astype(np.int64)
+    (others,) = columns_in(answers, "count")
+    bits = np.unpackbits(np.frombuffer(b"".join(answers["shared"].to_pylist()), np.uint8))
+    padding = offsets_of(-answers["asked"].to_numpy() % 8)[:-1]
+    shared = np.flatnonzero(bits.view(bool)) - np.repeat(padding, _sizes(answers))
+    counts[_asking_order(blocks, tally)[shared]] += others
     return counts
 
 
@@ -85,6 +96,10 @@ def corpus_totals(answers: DataFrame) -> tuple[int, int]:
     return total or 0, keys or 0
 
 
+def _sizes(bundles: pa.Table) -> np.ndarray:
+    return pc.list_value_length(bundles["count"]).to_numpy()
+
+
 def _asking_order(blocks: Blocks, tally: Tally) -> np.ndarray:
     """A tally by owner, and then with equal small counts in runs, which compress well."""
     owners = (tally.keys % blocks.count).view(np.int64)

@@ -39,7 +39,7 @@ _RESULT = (
 )
 
 _END = np.uint64(0)
-_LANE_TOKENS = 32
+_LANE_TOKENS = 128
 
 
 class _Ngrams(NamedTuple):
@@ -62,7 +62,7 @@ class BackoffAutomaton:
     """States with word arcs and one failure arc each. State 0 has an arc for every word."""
 
     words: int
-    arcs: np.ndarray  # ascending, each ``state * words + word``
+    arcs: arrays.KeyIndex  # each ``state * words + word``
     arc_weights: np.ndarray
     arc_targets: np.ndarray
     failure_weights: np.ndarray
@@ -74,11 +74,7 @@ class BackoffAutomaton:
         waiting = np.flatnonzero(states)
         states = states[waiting]
         while len(waiting):
-            wanted = states.astype(np.int64) * self.words + words[waiting]
-            # Arcs that are looked up in ascending order are mostly in the processor's cache.
-            order = np.argsort(wanted)
-            waiting, states = waiting[order], states[order]
-            found = arrays.find(self.arcs, wanted[order])
+            found = self.arcs.find(states.astype(np.int64) * self.words + words[waiting])
             fits = found >= 0
             arcs[waiting[fits]] = found[fits]
             waiting, states = waiting[~fits], states[~fits]
@@ -187,7 +183,7 @@ def _marked_keys(stream: _Stream, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tally(marked: np.ndarray) -> tuple[Tally, np.ndarray]:
-    """How often each of some ascending marked keys trains, and a flag on the first of each key."""
+    """How often each of some marked keys, in ascending order, trains, and a flag on its first."""
     keys = marked >> 1
     first = arrays.changes(keys)
     offsets = np.append(np.flatnonzero(first), len(keys))
@@ -197,7 +193,7 @@ def _tally(marked: np.ndarray) -> tuple[Tally, np.ndarray]:
 def _ngrams(stream: _Stream, length: int) -> tuple[_Ngrams, Tally]:
     """The distinct n-grams of one length, and how often training texts have them."""
     ends, marked = _marked_keys(stream, length)
-    order = np.argsort(marked)
+    order = arrays.hash_order(marked >> 1 << 1)
     ends, (tally, first) = ends[order], _tally(marked[order])
     ranks = np.zeros(len(stream.tokens), np.int32)
     ranks[ends] = np.cumsum(first, dtype=np.int32) - 1
@@ -236,8 +232,8 @@ def _automaton(
 
         keys = (history + first_history).astype(np.int64) * n_words + words[ends]
         seen = np.flatnonzero(count)
-        seen = seen[np.argsort(keys[seen])]
         own = slice(*first_arcs[shorter + 1 : shorter + 3])
         arcs[own], arc_targets[own] = keys[seen], targets[seen]
         weights[own] = np.log10(chances[seen])
-    return BackoffAutomaton(n_words, arcs, weights, arc_targets, failure_weights, failure_targets)
+    index = arrays.KeyIndex(arcs)
+    return BackoffAutomaton(n_words, index, weights, arc_targets, failure_weights, failure_targets)

@@ -39,6 +39,18 @@ def test_merged_spans_are_maximal(spans):
     assert (firsts[1:] > ends[:-1]).all()
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_hash_order_is_a_stable_sort(values):
+    expected = sorted(range(len(values)), key=values.__getitem__)
+    assert arrays.hash_order(np.array(values, np.uint64)).tolist() == expected
+
+
+@given(st.lists(st.integers(-(2**63), 2**63 - 1), unique=True), st.lists(st.integers(-99, 99)))
+def test_the_key_index_finds_exactly_its_keys(keys, others):
+    found = arrays.KeyIndex(np.array(keys, np.int64)).find(np.array(keys + others, np.int64))
+    assert found.tolist() == [keys.index(it) if it in keys else -1 for it in keys + others]
+
+
 @given(st.lists(st.tuples(st.integers(0, 70_000), st.integers(-9, 9))))
 def test_bundles_hold_each_blocks_records_in_order(records):
     blocks, values = np.array(records, np.int64).reshape(-1, 2).T
