@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from shelftrack.cli import main
+from shelftrack.sources.store import StoredTable
 from shelftrack.sources.tables import read_landing
 from shelftrack.streaming import incremental
 from shelftrack.streaming.incremental import IncrementalLoad
@@ -59,3 +60,21 @@ def test_the_stream_goes_on_after_a_backlog(spark, tmp_path):
     warehouse = IncrementalLoad(spark, root).warehouse
     assert prices(warehouse) == ([("A", 20)], [(1, "A", 11), (2, "A", 20)])
     assert tuples(warehouse.rejects()) == []
+
+
+def test_a_backlog_is_filed_by_date_without_a_shuffle(spark, tmp_path):
+    landing, listings, plans = f"{tmp_path}/listings", random_listings(spark), []
+    listings.repartition(2, "listing_id").write.parquet(landing)
+    save = StoredTable.save
+
+    def recorded(stored, rows, folder):
+        if "held_listings" in folder:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        save(stored, rows, folder)
+
+    job = IncrementalLoad(spark, f"{tmp_path}/warehouse")
+    with patch.object(StoredTable, "save", recorded):
+        job.work_off(landing, max_files_per_batch=1)
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert len(list(tmp_path.glob(f"warehouse/held_listings/*/crawl_date={day(2)}"))) == 2
+    assert_loaded(job.warehouse, listings)
