@@ -6,7 +6,7 @@ other by a lookup, and a bound on the overlap shows whether any other could rank
 product for which the bound leaves that open searches its crowded pages further.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrack.functions.numbers import or_zero, total
@@ -20,6 +20,7 @@ from shelftrack.sources.scratch import materialize
 _MIN_SHARED_PAGES = 2
 _PAGE = ["source", "page_id"]
 _PAIR = ["product", "rival"]
+_VISITS_PER_TASK = 200_000
 
 # Two products are near if each has at most so many crowded pages that the other lacks.
 _NEAR = 3
@@ -43,39 +44,45 @@ def co_listed_rivals(listings: DataFrame, limit: int = 5, crowded_above: int = 5
     )
 
 
-def _ranked(shared: DataFrame, products: DataFrame, limit: int) -> DataFrame:
-    rivals = products.select(
-        F.col("product").alias("rival"),
-        F.col("name").alias("rival_name"),
-        F.col("pages").alias("rival_pages"),
-    )
-    common = F.col("shared_pages")
+def _contenders(shared: DataFrame, products: DataFrame, limit: int) -> DataFrame:
+    """The pairs that reach or tie with a product's last place, found without moving any name."""
+    sizes, common = products.select("product", "pages").hint("shuffle_hash"), F.col("shared_pages")
     scored = (
         shared.where(common >= _MIN_SHARED_PAGES)
-        .join(rivals, "rival")
-        .join(products, "product")
+        .join(sizes.toDF("rival", "rival_pages"), "rival")
+        .join(sizes, "product")
         .withColumn("overlap", common / (F.col("pages") + F.col("rival_pages") - common))
     )
+    # Grouping by the join's own key would keep Spark from splitting a hot product's pairs.
+    best = Window.partitionBy(F.bitwise_not("product")).orderBy(F.desc("overlap"), common.desc())
+    placed = scored.select(*_PAIR, common, "overlap", F.rank().over(best).alias("place"))
+    return placed.where(F.col("place") <= limit).drop("place")
+
+
+def _ranked(shared: DataFrame, products: DataFrame, limit: int) -> DataFrame:
+    rivals = products.select(F.col("product").alias("rival"), F.col("name").alias("rival_name"))
+    scored = _contenders(shared, products, limit).join(rivals, "rival")
     order = [F.desc("overlap"), F.desc("shared_pages"), "rival_name"]
-    return top_per_group(scored, PRODUCT_KEY, order, limit, "rival_rank")
+    return top_per_group(scored, ["product"], order, limit, "rival_rank").join(products, "product")
 
 
 def _products_and_visits(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The products on enough pages to have a rival, under a numeric id, and their pages."""
-    first_listing = F.min("listing_id").alias("listing_id")
-    seen = named(listings).groupBy(*PRODUCT_KEY, "page_id").agg(first_listing)
-    products = materialize(
-        seen.groupBy(*PRODUCT_KEY)
-        .agg(F.min("listing_id").alias("product"), F.count("*").alias("pages"))
-        .where(F.col("pages") >= _MIN_SHARED_PAGES)
-    )
-    visits = join_lookup(named(listings), products, PRODUCT_KEY).select(*_PAGE, "product")
-    return products, materialize(visits.distinct())
+    first_listing = F.min("listing_id").alias("product")
+    ids = materialize(named(listings).groupBy(*PRODUCT_KEY).agg(first_listing))
+    seen = join_lookup(named(listings), ids, PRODUCT_KEY).select(*_PAGE, "product")
+    seen = materialize(seen.distinct())
+    sizes = seen.groupBy("product").agg(F.count("*").alias("pages"))
+    products = materialize(ids.join(sizes.where(F.col("pages") >= _MIN_SHARED_PAGES), "product"))
+    return products, materialize(join_lookup(seen, products.select("product"), ["product"]))
 
 
 def _neighbours(visits: DataFrame) -> DataFrame:
     """For each product and neighbour, the number of ordinary pages that they share."""
     pages = visits.groupBy(*_PAGE).agg(F.sort_array(F.collect_list("product")).alias("shown"))
+    # Pages with the same least hash are alike, so a task counts off many repeats of their pairs.
+    likeness = F.array_min(F.transform("shown", lambda product: F.xxhash64(product)))
+    pages = pages.repartitionByRange(1 + visits.count() // _VISITS_PER_TASK, likeness, "page_id")
     later = F.slice("shown", F.col("index") + 2, F.size("shown"))
     counted = (
         pages.select("shown", F.posexplode("shown").alias("index", "low"))

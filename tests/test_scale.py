@@ -111,6 +111,16 @@ def test_rivals_do_not_depend_on_which_pages_count_as_crowded(spark, crowded_abo
     assert_matches_sql(found, plain_sql("co_listed_rivals"), folder)
 
 
+def test_only_rivals_that_can_place_are_given_their_names(spark):
+    visits = [{"name": f"p{it:02d}", "page_id": page} for it in range(2, 32) for page in range(it)]
+    with patch.object(rivals, "top_per_group", wraps=rivals.top_per_group) as ranking:
+        found = co_listed_rivals(table(spark, "listings", visits))
+    # Of the 870 pairs, 150 place and a few tie with those.
+    assert ranking.call_args.args[0].count() < 180 and found.count() == 150
+    best = tuples(found.where("name = 'p31'"), "rival_rank", "rival_name", "shared_pages")
+    assert best == [(rank, f"p{31 - rank}", 31 - rank) for rank in range(1, 6)]
+
+
 def test_rivals_on_two_huge_pages_are_not_found_by_pairing(spark):
     listings = spark.range(200_000).select(
         F.col("id").alias("listing_id"),
