@@ -15,6 +15,7 @@ from shelftrack.queries import loading
 from shelftrack.sources.warehouse import Warehouse
 from tests.brute_force import RowByRowWarehouse
 from tests.support import assert_rows, day, file_rows, records, table, tuples, write_tables
+from tests.test_cards import one_page_at_a_time
 from tests.test_load import prices, run_by_date
 from tests.test_store import all_files
 
@@ -130,3 +131,13 @@ def test_run_with_feed_terms(spark, rough_dir, tmp_path):
     ]
     assert any(row[2] is None for row in expected) and any(row[-1] for row in expected)
     assert_rows(found, expected)
+
+
+def test_a_run_with_feed_terms_holds_the_cards_of_one_page_at_a_time(spark, tmp_path):
+    unused = ("api_pages", "product_pages", "all_products", "price_history", "sale_periods")
+    pages = [search_page(it, 1, A=it) for it in range(1, 201)]
+    write_tables(spark, tmp_path, search_pages=pages, search_terms=[{}])
+    write_tables(spark, tmp_path, **dict.fromkeys(unused, ()))
+    with one_page_at_a_time():
+        report = loading.run_with_feed_terms(spark, str(tmp_path))
+    assert tuples(report, "source", "fetches", "inserted") == [("api", 0, 0), ("web", 200, 1)]
