@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from shelftrack.functions.cards import CardReader, Selector
 from shelftrack.operators.html_feed import html_card_scan
-from shelftrack.plans.feeds import scoped_cards
+from shelftrack.plans.feeds import run_html_feed, scoped_cards
 from shelftrack.queries import extraction, monitoring
 from shelftrack.reports.crawl import card_field_coverage
 from shelftrack.rules import CARD_SELECTORS
@@ -183,3 +183,10 @@ def test_coverage_reads_small_batches_of_pages_and_packs_each_page_at_once(spark
         coverage = card_field_coverage(pages)
     assert tuples(coverage, "page_count", "cardless_pages", "complete_cards") == [(9, 1, 36)]
     assert spark.conf.get(batch_bytes) == str(8 * 2**20)
+
+
+def test_the_html_feed_holds_the_cards_of_one_page_at_a_time(spark, tmp_path):
+    pages = table(spark, "search_pages", [{"html": card(it)} for it in "abcdef"]).coalesce(1)
+    with one_page_at_a_time():
+        listings = run_html_feed(pages, table(spark, "product_pages"), str(tmp_path), term="laptop")
+    assert tuples(listings, "name", "price") == [("f", 1)]
