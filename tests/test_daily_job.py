@@ -141,3 +141,15 @@ def test_a_run_with_feed_terms_holds_the_cards_of_one_page_at_a_time(spark, tmp_
     with one_page_at_a_time():
         report = loading.run_with_feed_terms(spark, str(tmp_path))
     assert tuples(report, "source", "fetches", "inserted") == [("api", 0, 0), ("web", 200, 1)]
+
+
+def test_uniting_the_feeds_holds_the_cards_of_one_page_at_a_time(spark, tmp_path):
+    landed = LandedPages(
+        table(spark, "api_pages", [response(1, 1, A=10)]),
+        table(spark, "search_pages", [search_page(it, 1, B=it) for it in range(1, 7)]).coalesce(1),
+        table(spark, "product_pages"),
+        table(spark, "search_terms", [{}]),
+    )
+    with one_page_at_a_time():
+        listings = union_feeds(landed, str(tmp_path))
+    assert tuples(listings, "source", "name", "price") == [("api", "A", 10), ("web", "B", 6)]
