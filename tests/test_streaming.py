@@ -14,6 +14,7 @@ from shelftrack.streaming.price_changes import PriceChanges
 from shelftrack.streaming.rating_join import RatingJoin
 from shelftrack.streaming.responses import CrawlPasses, JsonListings
 from tests.support import assert_rows, at, day, table, tuples
+from tests.test_cards import one_page_at_a_time
 
 
 @pytest.fixture
@@ -268,3 +269,10 @@ def test_forgetting_ids_drops_no_late_listing(deliver):
     deliver(Forgetful, listings=[{"fetched_at": at(300)}])
     job = deliver(Forgetful, listings=[{"fetched_at": at(300)}, {"fetched_at": at(1)}])
     assert tuples(job.read(), "hour_start", "listing_count") == [(at(1), 1), (at(300), 1)]
+
+
+def test_the_rating_join_holds_the_cards_of_one_page_at_a_time(deliver):
+    page = {"html": '<div data-qa-locator=product-item><a title href="/a"></div>'}
+    with one_page_at_a_time():
+        job = deliver(RatingJoin, search_pages=[page] * 6, product_pages=[])
+    assert tuples(job.read(), "fetch_id", "review_count") == [(it, 0) for it in range(1, 7)]
