@@ -41,5 +41,7 @@ def test_a_benchmark_of_several_parts_and_a_long_conversation(tmp_path):
         f"import sys; sys.path.append({str(Path(__file__).parents[2])!r}); "
         f"import {__name__} as own; own.run_without_the_package_on_workers()"
     )
-    bare = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    paths = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    libraries = [it for it in paths if it and not Path(it, "shelftrack").exists()]
+    bare = os.environ | {"PYTHONPATH": os.pathsep.join(libraries)}
     subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=bare, check=True)
