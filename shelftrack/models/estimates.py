@@ -1,6 +1,9 @@
 """Estimate sold counts and fair prices by ridge regression on their logarithms."""
 
-from pyspark.ml.feature import HashingTF
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from shelftrack.functions.numbers import or_zero
 from shelftrack.functions.text import title_words
 from shelftrack.models.evaluation import is_test_row, report_quality
-from shelftrack.sources.scratch import materialize
+from shelftrack.sources.scratch import materialize, materialize_measured
 
 _RIDGE_PENALTY = 3.0
 # The refit treats a value as at most this far, in logarithms, from the first fit, so that bait
@@ -21,6 +24,12 @@ _BUCKETS_PER_PRODUCT, _MAX_BUCKETS = 16, 2**22
 _ROWS_PER_TASK = 500_000
 _ITERATIONS = 40
 _LARGEST_LOG = 44.0
+# The solver collects a number for each of its weights at every step, so it gets only so many.
+_SOLVER_WEIGHTS = 2**17
+_TURNS, _STEPS_PER_TURN = 2, 2
+_FIXED_POINT = 10**9
+
+_Predictor = Callable[[DataFrame], DataFrame]
 
 
 def _with_split(catalog: DataFrame, target: str, label: Column) -> DataFrame:
@@ -34,22 +43,118 @@ def _clamp(value: Column, limit: float) -> Column:
     return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))
 
 
-def _with_estimate(rows: DataFrame, solver: str) -> DataFrame:
-    """Add ``estimate`` of ``label``, learned from the ``features`` of the train rows, if any."""
+def _set_rare_features_apart(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Leave the commonest of the binary ``features`` in place, and list the others by ``row``.
+
+    A listed feature is ``lone`` if only one train row has it. There is no list if the solver can
+    take all features of the train rows.
+    """
+    used = F.unwrap_udt("features")["indices"].cast("array<string>")
+    numbered = rows.withColumns({"row": F.monotonically_increasing_id(), "used": used})
+    rows = materialize_measured(numbered.drop("features"))
+    uses = rows.select("row", "split", F.explode("used").alias("feature"))
+    counts = uses.where(F.col("split") == "train").groupBy("feature").count()
+    common = materialize(counts.orderBy(F.desc("count"), "feature").limit(_SOLVER_WEIGHTS))
+    if not (found := common.count()):
+        return rows, None
+    packing = CountVectorizer(inputCol="used", outputCol="features", vocabSize=found)
+    rows = packing.fit(common.select(F.array("feature").alias("used"))).transform(rows).drop("used")
+    if found < _SOLVER_WEIGHTS:
+        return rows, None
+    others = counts.join(F.broadcast(common), "feature", "anti")
+    rare = uses.join(F.broadcast(common), "feature", "anti").join(others, "feature")
+    lone = (F.col("count") == 1).alias("lone")
+    return rows, materialize_measured(rare.select("row", "feature", lone))
+
+
+def _steady_sum(value: Column) -> Column:
+    """A sum that does not depend on the order of its terms."""
+    units = F.floor(value * _FIXED_POINT + 0.5).cast("decimal(20,0)")
+    return F.sum(units).cast("double") / _FIXED_POINT
+
+
+def _learn_in_turns(
+    solve: Callable[..., _Predictor], rare: DataFrame, train: DataFrame
+) -> _Predictor:
+    """Fit the common and the ``rare`` features in turns, each to what the others leave over.
+
+    The rare weights stay in a table. Lone features take up a known part of their row's error, so
+    they only lessen the ``trust`` in that row and get their weights last. The other rare ones all
+    move at once, and therefore share their row's error.
+    """
+    label, prediction, offset = F.col("label"), F.col("prediction"), or_zero("offset")
+    trust, lone, error = F.col("trust"), F.col("lone"), label - offset - prediction
+    # The solver divides its penalty by the spread of the labels, and multiplies it by their number.
+    penalty = _RIDGE_PENALTY / (round(train.agg(F.stddev_pop(label)).first()[0], _DECIMALS) or 1)
+
+    def solve_for_rest(rows: DataFrame) -> _Predictor:
+        rows = rows.withColumn("label", label - offset)
+        size, first, second = rows.agg(*[_steady_sum(trust * label**it) for it in range(3)]).first()
+        spread = max(second / size - (first / size) ** 2, 0) ** 0.5
+        return solve(rows, weightCol="trust", regParam=penalty * spread / size)
+
+    def offsets_of(weighted: DataFrame) -> DataFrame:
+        return weighted.groupBy("row").agg(_steady_sum(F.col("weight")).alias("offset"))
+
+    def step(weighted: DataFrame, fitted: DataFrame) -> DataFrame:
+        inertia = _steady_sum(trust * F.col("shares"))
+        pull = _steady_sum(trust * error) + F.first("weight") * inertia
+        uses = weighted.join(offsets_of(weighted), "row").join(fitted, "row")
+        weights = uses.groupBy("feature").agg((pull / (inertia + penalty)).alias("weight"))
+        return materialize_measured(weighted.drop("weight").join(weights, "feature"))
+
+    sizes = rare.groupBy("row").agg(
+        (penalty / (penalty + F.count_if(lone))).alias("trust"), F.count_if(~lone).alias("shares")
+    )
+    train = train.select("row", "id", "label", "features").join(sizes, "row", "left")
+    train = materialize_measured(train.fillna({"trust": 1.0}))
+    weighted = rare.where(~lone).withColumn("weight", F.lit(0.0))
+    shifted = train.withColumn("offset", F.lit(0.0))
+    for _ in range(_TURNS):
+        predict = solve_for_rest(shifted)
+        if weighted.isEmpty():
+            break
+        fitted = materialize_measured(predict(train.where(F.col("shares") > 0)).drop("features"))
+        for _ in range(_STEPS_PER_TURN):
+            weighted = step(weighted, fitted)
+        shifted = materialize_measured(train.join(offsets_of(weighted), "row", "left"))
+
+    leftovers = predict(shifted).select("row", (trust * error / penalty).alias("weight"))
+    lone_weights = rare.where(lone).join(leftovers, "row").select("feature", "weight")
+    weighted = weighted.unionByName(rare.where(lone).join(lone_weights, "feature"))
+    offsets = materialize_measured(offsets_of(weighted))
+
+    def predict_from_all(rows: DataFrame) -> DataFrame:
+        both = predict(rows).join(offsets, "row", "left")
+        return both.withColumn("prediction", prediction + offset).drop("offset")
+
+    return predict_from_all
+
+
+def _with_estimate(rows: DataFrame, solver: str, rare: DataFrame | None = None) -> DataFrame:
+    """Add ``estimate`` of ``label``, learned from the ``features`` of the train rows, if any.
+
+    ``rare`` lists further binary features of each ``row``.
+    """
     train = rows.where(F.col("split") == "train")
     size = train.count()
     if not size:
         return rows.withColumn("estimate", F.lit(None).cast("double"))
-    # A fixed order of rows keeps the solver's path from depending on how the input was stored.
-    train = train.repartition(1 + size // _ROWS_PER_TASK, "id").sortWithinPartitions("id")
     ridge = LinearRegression(
         solver=solver, maxIter=_ITERATIONS, regParam=_RIDGE_PENALTY / size, standardization=False
     )
+
+    def solve(labelled: DataFrame, **settings) -> _Predictor:
+        # A fixed order of rows keeps the solver's path from depending on how the input was stored.
+        ordered = labelled.repartition(1 + size // _ROWS_PER_TASK, "id").sortWithinPartitions("id")
+        return ridge.copy().setParams(**settings).fit(ordered).transform
+
+    learn = solve if rare is None else partial(_learn_in_turns, solve, rare)
     fitted = F.col("prediction")
     tamed = fitted + _clamp(F.col("label") - fitted, _OUTLIER_DISTANCE)
-    model = ridge.fit(ridge.fit(train).transform(train).select("features", tamed.alias("label")))
+    predict = learn(learn(train)(train).withColumn("label", tamed).drop("prediction"))
     estimate = F.round(_clamp(fitted, _LARGEST_LOG), _DECIMALS)
-    return model.transform(rows).withColumn("estimate", estimate)
+    return predict(rows).withColumn("estimate", estimate)
 
 
 def _test_error(estimated: DataFrame) -> DataFrame:
@@ -82,8 +187,8 @@ def sold_count_estimate(catalog: DataFrame, out_dir: str) -> DataFrame:
 def fair_price_estimate(catalog: DataFrame, out_dir: str) -> DataFrame:
     """Each product's ``fair_price`` from its tags and all its title words, and its ratio to that.
 
-    Words are hashed into sparse vectors, so no vocabulary is built. The test error is stored in
-    ``<out_dir>/quality``.
+    Words are hashed into sparse vectors. However many there are, only the weights of a fixed number
+    leave the executors. The test error is stored in ``<out_dir>/quality``.
     """
     tags = [F.concat_ws("", F.lit(f"{it}:"), it) for it in ("source", "brand", "category")]
     terms = F.array_union(title_words("name"), F.array(*tags)).alias("terms")
@@ -91,7 +196,10 @@ def fair_price_estimate(catalog: DataFrame, out_dir: str) -> DataFrame:
     rows = materialize(labelled.select("id", "price", "split", "label", terms))
     buckets = min(_MAX_BUCKETS, _BUCKETS_PER_PRODUCT << rows.count().bit_length())
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
-    estimated = _with_estimate(hashing.transform(rows), solver="l-bfgs")
+    rows, rare = hashing.transform(rows).drop("terms"), None
+    if buckets > _SOLVER_WEIGHTS:
+        rows, rare = _set_rare_features_apart(rows)
+    estimated = _with_estimate(rows, "l-bfgs", rare)
     report_quality("fair prices", _test_error(estimated), out_dir)
 
     fair_price = F.exp("estimate")

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from statistics import fmean, median
+from unittest.mock import patch
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -162,6 +163,33 @@ def test_fair_prices_follow_words_far_outside_the_commonest(spark, tmp_path):
     assert estimated.agg(F.avg(F.abs(F.log10("price_ratio")))).first()[0] < 0.15
 
 
+def test_words_beyond_the_solvers_weights_are_learned_on_the_executors(spark, tmp_path):
+    def offer(number):
+        model = number % 101
+        return {"name": f"model{model} serial{number}", "price": 10 ** (4 + model % 2)}
+
+    catalog, sizes = table(spark, "all_products", map(offer, range(101 * 20))), []
+    fit = estimates.LinearRegression.fit
+
+    def measured_fit(ridge, train):
+        model = fit(ridge, train)
+        sizes.append(model.numFeatures)
+        return model
+
+    def fair_prices():
+        found = estimates.fair_price_estimate(catalog, str(tmp_path))
+        return dict(tuples(found, "id", "fair_price"))
+
+    at_once = fair_prices()
+    with (
+        patch.object(estimates, "_SOLVER_WEIGHTS", 32, create=True),
+        patch.object(estimates.LinearRegression, "fit", measured_fit),
+    ):
+        in_turns = fair_prices()
+    assert set(sizes) == {32}
+    assert in_turns == pytest.approx(at_once, rel=0.05)
+
+
 def test_estimates_from_one_train_row_or_none(spark, tmp_path):
     blank = {"id": 5, "name": "", "brand": None, "category": None}
     for rows, expected in [([blank], (None, None)), ([{}, blank], pytest.approx((10, 100), 1e-5))]:
