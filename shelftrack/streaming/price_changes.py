@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 from itertools import pairwise
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -14,6 +15,7 @@ from shelftrack.functions.text import has_text
 from shelftrack.operators.ordered import running
 from shelftrack.sources.frames import stack
 from shelftrack.sources.partitions import PartitionFolders
+from shelftrack.sources.scratch import materialize
 from shelftrack.streaming.job import StreamJob, days_of
 
 _ORDER = ("fetched_at", "listing_id")
@@ -26,6 +28,12 @@ _SIGHTINGS = {
 }
 _ALERTS = {**_SIGHTINGS, "previous_price": "bigint", "change_pct": "double"}
 
+# A call into Python costs far more than an offer's work, so offers share this many state entries.
+# Saved state depends on the number.
+_STATE_SHARDS = 1024
+# An offer with more sightings on one day is spread over several tasks.
+_FLOOD = 100_000
+
 
 class PriceChanges(StreamJob):
     """Keep a table of the sightings whose price differs by ``min_percent`` from the one before.
@@ -61,20 +69,37 @@ class PriceChanges(StreamJob):
         return self._alerts.read().drop("day")
 
     def _alerts_in(self, sightings: DataFrame) -> DataFrame:
-        """An opening price has no time, and so comes first in its day."""
-        rows = sightings.withColumn("sighting", F.struct(*_ORDER, "price"))
-        hour = time_slot("fetched_at", HOUR)
-        chained = running(rows, ["day", "product_url"], hour, _ORDER, maxima=["sighting"])
         move = exact("price") - F.col("previous_price")
         return (
-            chained.withColumn("previous_price", F.col("sighting_before.price"))
+            _with_previous_price(sightings)
             .where(F.abs(move) * 100 >= exact("previous_price") * self._min_percent)
             .withColumn("change_pct", percent(move, F.col("previous_price")))
         )
 
 
+def _with_previous_price(sightings: DataFrame) -> DataFrame:
+    """An opening price has no time, and so comes first in its day."""
+    key = ["product_url", "day"]
+    # A leading hash spares the sort from comparing links that start alike.
+    digest = F.xxhash64(*key)
+    previous = F.lag("price").over(Window.partitionBy(digest, *key).orderBy(*_ORDER))
+    sizes = sightings.groupBy(digest.alias("digest")).count()
+    floods = materialize(sizes.where(F.col("count") > _FLOOD))
+    if floods.isEmpty():
+        return sightings.withColumn("previous_price", previous)
+    floods, listed = F.broadcast(floods), digest == F.col("digest")
+    usual, flooding = (sightings.join(floods, listed, how) for how in ("anti", "semi"))
+    rows = flooding.withColumn("sighting", F.struct(*_ORDER, "price"))
+    chained = running(rows, key, time_slot("fetched_at", HOUR), _ORDER, maxima=["sighting"])
+    return stack(
+        usual.withColumn("previous_price", previous),
+        chained.select(*sightings.columns, F.col("sighting_before.price").alias("previous_price")),
+    )
+
+
 def _opening_prices(sightings: DataFrame) -> DataFrame:
     """A stream of the ``price`` with which an offer enters a ``day``, whenever that changes."""
+    closing = ("day", "micros", "listing_id", "price")
 
     # Both functions are nested so that they reach the executors by value.
     def last_of_each_day(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,28 +107,36 @@ def _opening_prices(sightings: DataFrame) -> DataFrame:
             in_order = chunk.sort_values(["micros", "listing_id"])
             yield in_order.drop_duplicates(["product_url", "day"], keep="last")
 
-    def track(offer: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        closings = {row[0]: list(row) for row in state.get[0]} if state.exists else {}
+    def track(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        packed, offers, changed = state.get[0] if state.exists else {}, {}, []
+
+        def stored(offer: str) -> dict[int, list]:
+            rows = np.frombuffer(packed.get(offer, b""), "<i8").reshape(-1, len(closing))
+            return {row[0]: row for row in rows.tolist()}
 
-        def openings() -> set[tuple]:
-            return {(*offer, day, closings[eve][-1]) for eve, day in pairwise(sorted(closings))}
+        def openings(closings: dict[int, list]) -> set[tuple]:
+            return {(day, closings[eve][-1]) for eve, day in pairwise(sorted(closings))}
 
-        known = openings()
         for chunk in chunks:
-            for _, *row in chunk.to_numpy(object).tolist():
+            for offer, *row in zip(*(chunk[it].tolist() for it in ("product_url", *closing))):
+                closings = offers.get(offer) or offers.setdefault(offer, stored(offer))
                 closings[row[0]] = max(closings.get(row[0], row), row)
-        state.update((list(closings.values()),))
-        if changed := openings() - known:
-            yield pd.DataFrame(list(changed), columns=["product_url", "day", "price"])
+        for offer, closings in offers.items():
+            changed += [(offer, *it) for it in openings(closings) - openings(stored(offer))]
+            packed[offer] = np.array(list(closings.values()), "<i8").tobytes()
+        state.update((packed,))
+        if changed:
+            yield pd.DataFrame(changed, columns=["product_url", "day", "price"])
 
     day, micros = time_slot("fetched_at", DAY).alias("day"), F.unix_micros("fetched_at")
     rows = sightings.select("product_url", day, micros.alias("micros"), "listing_id", "price")
+    shard = F.pmod(F.xxhash64("product_url"), F.lit(_STATE_SHARDS))
     # An offer that floods the listings shrinks to a row a chunk before it is shuffled.
-    offers = rows.mapInPandas(last_of_each_day, rows.schema).groupBy("product_url")
-    changes = offers.applyInPandasWithState(
+    lasts = rows.dropna().mapInPandas(last_of_each_day, rows.schema).withColumn("shard", shard)
+    changes = lasts.groupBy("shard").applyInPandasWithState(
         track,
         outputStructType="product_url string, day int, price bigint",
-        stateStructType="closings array<array<bigint>>",
+        stateStructType="closings map<string,binary>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -3,11 +3,13 @@
 import random
 from contextlib import contextmanager
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
 from shelftrack.sources.tables import read_landing
 from shelftrack.sources.warehouse import Warehouse
+from shelftrack.streaming import price_changes
 from shelftrack.streaming.incremental import IncrementalLoad
 from shelftrack.streaming.listings import HourlyVolume, LiveCatalog
 from shelftrack.streaming.price_changes import PriceChanges
@@ -276,3 +278,29 @@ def test_the_rating_join_holds_the_cards_of_one_page_at_a_time(deliver):
     with one_page_at_a_time():
         job = deliver(RatingJoin, search_pages=[page] * 6, product_pages=[])
     assert tuples(job.read(), "fetch_id", "review_count") == [(it, 0) for it in range(1, 7)]
+
+
+def test_offers_share_a_fixed_number_of_state_entries(spark, tmp_path):
+    sightings = [
+        {"product_url": f"/{offer}", "fetched_at": at(number), "price": number * offer}
+        for offer in range(1, 3001)
+        for number in (1, 2)
+    ]
+    table(spark, "listings", sightings).write.parquet(f"{tmp_path}/listings")
+    job = PriceChanges(spark, f"{tmp_path}/job")
+    query = job.start(read_landing(spark, f"{tmp_path}/listings", "listings"))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 1024
+    assert tuples(job.read(), "previous_price", "price") == [(it, 2 * it) for it in range(1, 3001)]
+
+
+def test_an_offer_that_floods_a_day_has_the_same_alerts(deliver):
+    hot = [
+        {"product_url": "/hot", "fetched_at": at(1, 2000 * it), "price": 100 + 100 * (it % 2)}
+        for it in range(60)
+    ]
+    calm = [{"product_url": "/calm", "price": it} for it in (10, 20)]
+    with patch.object(price_changes, "_FLOOD", 5):
+        job = deliver(PriceChanges, listings=hot + calm)
+    expected = [(it + 1, 200 - 100 * (it % 2)) for it in range(1, 60)]
+    assert tuples(job.read(), "listing_id", "previous_price") == [*expected, (62, 10)]
