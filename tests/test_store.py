@@ -1,6 +1,7 @@
 """Stored tables, partitions that are written whole, and the warehouse's set-up."""
 
 import re
+from contextlib import contextmanager
 from decimal import Decimal
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -157,3 +158,26 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@contextmanager
+def shuffles_of(frame):
+    """Record the columns and the number of tasks of each ``repartition`` into a given number."""
+    repartition, seen = type(frame).repartition, []
+
+    def recorded(rows, tasks, *keys):
+        if isinstance(tasks, int):
+            seen.append((rows.columns, tasks))
+        return repartition(rows, tasks, *keys)
+
+    with patch.object(type(frame), "repartition", recorded):
+        yield seen
+
+
+def test_an_import_is_checked_and_written_in_tasks_of_bounded_size(spark, tmp_path):
+    history = table(spark, "price_history", [{"name": f"p{it}"} for it in range(199)])
+    warehouse = Warehouse(spark, str(tmp_path), buckets=2)
+    with patch("shelftrack.session._ROWS_PER_TASK", 2, create=True), shuffles_of(history) as seen:
+        warehouse.import_tables(history=history)
+    assert seen == [(["hash"], 100), (["hash"], 100), (history.columns, 100)]
+    assert tuples(warehouse.history.read()) == tuples(history)
