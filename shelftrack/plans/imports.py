@@ -12,6 +12,7 @@ from shelftrack.operators.ordered import serial_number
 from shelftrack.operators.snapshots import foreign_snapshots
 from shelftrack.plans.load import recover
 from shelftrack.schemas import API, COLUMN_DEFAULTS, WEB
+from shelftrack.session import tasks_for
 from shelftrack.sources.frames import conform, stack
 from shelftrack.sources.warehouse import Warehouse
 
@@ -51,7 +52,9 @@ def import_warehouse(
     recover(warehouse)
     old_catalog = conform(catalog, warehouse.catalog.layout, COLUMN_DEFAULTS)
     warehouse.catalog.replace(_merge_catalogs(warehouse.catalog.read(), old_catalog))
-    warehouse.history.append(foreign_snapshots(history, warehouse.history.read()))
+    tasks = max(tasks_for(history.count()), warehouse.spark.sparkContext.defaultParallelism)
+    lacking = foreign_snapshots(history, warehouse.history.read(), tasks)
+    warehouse.history.append(lacking, min_tasks=tasks)
     if calendar is not None:
         running = warehouse.calendar.read()
         unused_id = or_zero(running.agg(F.max("id")).scalar()) + serial_number(["period_name"])

@@ -1,11 +1,14 @@
 """Importing an older warehouse, with other source labels, into one that is running."""
 
+from unittest.mock import patch
+
 import pytest
 
 from shelftrack.cli import main
 from shelftrack.plans.imports import import_warehouse
 from shelftrack.sources.warehouse import ConstraintError, Warehouse
 from tests.support import at, day, table, tuples, write_tables
+from tests.test_store import shuffles_of
 
 LABELS = {"feed": "api"}
 
@@ -72,3 +75,15 @@ def test_the_command_line_maps_labels_and_lists_the_live_folders(spark, tmp_path
         main(["import", "--data", str(tmp_path), *warehouse, "--source", "feed=web"])
     main(["folders", "catalog", *warehouse])
     assert tuples(spark.read.parquet(*capsys.readouterr().out.split()), "source") == [("web",)]
+
+
+def test_old_history_is_matched_numbered_and_written_in_tasks_of_bounded_size(spark, tmp_path):
+    warehouse, catalog = Warehouse(spark, str(tmp_path)), table(spark, "all_products", [{}])
+    warehouse.import_tables(catalog, table(spark, "price_history", [{"name": "p0", "price": 1}]))
+    old = table(spark, "price_history", [{"name": f"p{it}"} for it in range(199)])
+    with patch("shelftrack.session._ROWS_PER_TASK", 2, create=True), shuffles_of(old) as seen:
+        import_warehouse(warehouse, catalog, old)
+    assert [tasks for columns, tasks in seen if "crawl_date" in columns] == [100] * 3
+    stored = warehouse.history.read()
+    assert tuples(stored, "price") == [(1,)] + [(100,)] * 198
+    assert len(set(tuples(stored, "id"))) == 199
