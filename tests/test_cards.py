@@ -224,3 +224,11 @@ def test_coverage_reads_small_batches_of_pages_and_packs_each_page_at_once(spark
         coverage = card_field_coverage(pages)
     assert tuples(coverage, "page_count", "cardless_pages", "complete_cards") == [(9, 1, 36)]
     assert spark.conf.get(batch_bytes) == str(8 * 2**20)
+
+
+def test_a_tag_is_tried_only_against_the_selectors_for_its_name():
+    images = "".join(f'<img src="/{it}.jpg">' for it in range(50))
+    with patch.object(Selector, "matches", autospec=True, side_effect=Selector.matches) as matches:
+        (found,) = read(images + card("a"))
+    assert (found["name_raw"], found["price_raw"]) == ("a", "1 ₫")
+    assert {call.args[1] for call in matches.call_args_list} == {"div", "a", "span"}
