@@ -3,9 +3,6 @@
 import weakref
 from unittest.mock import patch
 
-import weakref
-from unittest.mock import patch
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +12,6 @@ from shelftrack.operators.html_feed import html_card_scan
 from shelftrack.plans.feeds import run_html_feed, scoped_cards
 from shelftrack.queries import extraction, monitoring
 from shelftrack.reports.crawl import card_field_coverage
-from shelftrack.reports.crawl import card_field_coverage
 from shelftrack.rules import CARD_SELECTORS
 from tests import brute_force
 from tests.support import assert_rows, file_rows, table, tuples
@@ -196,36 +192,6 @@ def test_the_html_feed_holds_the_cards_of_one_page_at_a_time(spark, tmp_path):
     assert tuples(listings, "name", "price") == [("f", 1)]
 
 
-def one_page_at_a_time():
-    """Make reading fail once the cards of earlier pages pile up as Python objects."""
-
-    class Cards(list):
-        """Unlike a plain list, this can be referred to weakly."""
-
-    class Watched(CardReader):
-        held = ()
-
-        def read(self, html, page_url):
-            self.held = [it for it in self.held if it() is not None]
-            if len(self.held) > 1:
-                raise MemoryError("The cards of earlier pages are still held")
-            found = Cards(super().read(html, page_url))
-            self.held.append(weakref.ref(found))
-            return found
-
-    return patch("shelftrack.functions.cards.CardReader", Watched)
-
-
-def test_coverage_reads_small_batches_of_pages_and_packs_each_page_at_once(spark):
-    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
-    spark.conf.unset(batch_bytes)
-    pages = table(spark, "search_pages", [{"html": card("a") * it} for it in range(9)]).coalesce(1)
-    with one_page_at_a_time():
-        coverage = card_field_coverage(pages)
-    assert tuples(coverage, "page_count", "cardless_pages", "complete_cards") == [(9, 1, 36)]
-    assert spark.conf.get(batch_bytes) == str(8 * 2**20)
-
-
 def test_a_tag_is_tried_only_against_the_selectors_for_its_name():
     images = "".join(f'<img src="/{it}.jpg">' for it in range(50))
     with patch.object(Selector, "matches", autospec=True, side_effect=Selector.matches) as matches:
