@@ -1,5 +1,6 @@
 """Reading product cards from HTML. All markup here, broken or not, is made up for the tests."""
 
+import tracemalloc
 import weakref
 from unittest.mock import patch
 
@@ -198,3 +199,18 @@ def test_a_tag_is_tried_only_against_the_selectors_for_its_name():
         (found,) = read(images + card("a"))
     assert (found["name_raw"], found["price_raw"]) == ("a", "1 ₫")
     assert {call.args[1] for call in matches.call_args_list} == {"div", "a", "span"}
+
+
+def test_long_tags_are_read_but_not_kept():
+    reader = CardReader({role: Selector(text) for role, text in CARD_SELECTORS.items()})
+    image = "data:image/png;base64," + "A" * 50_000
+    tracemalloc.start()
+    try:
+        for number in range(200):
+            link = f'<a title href="/{number}" data-preview="{image}">'
+            (found,) = reader.read(f'{OPEN}{link}<img src="{image}{number}">a</a></div>', URL)
+            assert found["product_url"] == f"https://shop.example/{number}"
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 2**20
